@@ -1,0 +1,64 @@
+"""Removing archived items and documents from a store, but only in the version that was archived."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from frostline.functions.rows import first_that_applies
+from frostline.jobs.purge import Pace
+from frostline.operators.documents import ID
+from frostline.operators.ordering import with_batch_numbers
+from frostline.operators.versions import newest
+from frostline.plans.entity import DocumentSchema
+from frostline.session import durable
+from frostline.sources.versioned import VersionedTables
+
+OUTCOMES = ("deleted", "already_gone", "conflict")
+
+
+def purge_unchanged(
+    store: VersionedTables,
+    table: str,
+    candidates: DataFrame,
+    keys: Sequence[str],
+    version: str,
+    purge_id: str,
+    *,
+    order: Sequence[str] | None = None,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Delete the candidates whose ``version`` is still the stored one, in batches by ``order``.
+
+    The manifest is committed before anything is deleted. Each step then commits its deletes, its outcomes and the
+    running counts together, so a restart under the same ``purge_id`` resumes after the last finished step. Returns
+    the manifest with ``live_version`` and ``outcome``: deleted, already_gone or conflict.
+    """
+    manifest_table, outcome_table = f"{purge_id}_manifest", f"{purge_id}_outcomes"
+    if manifest_table not in store:
+        store.commit(store.add(manifest_table, with_batch_numbers(candidates, order or keys, pace.batch_size)))
+    manifest = store.read(manifest_table)
+    outcome = {"already_gone": F.col("present").isNull(), "deleted": F.col("live_version") == F.col(version)}
+
+    def judge(rows: DataFrame) -> DataFrame:
+        live = store.read(table).select(*keys, F.col(version).alias("live_version"), F.lit(True).alias("present"))
+        return rows.join(live, list(keys), "left").withColumn("outcome", first_that_applies(outcome, "conflict")).drop("present")
+
+    for first, last, _ in pace.steps(manifest, store.progress.get(purge_id, {}).get("done_through", -1)):
+        counts, before = Observation(), store.progress.get(purge_id, {})
+        judged = judge(manifest.where(F.col("batch_start").between(first, last)))
+        judged = durable(judged.observe(counts, *(F.count_if(F.col("outcome") == n).alias(n) for n in OUTCOMES)))
+        removal = store.remove(table, judged.where(F.col("outcome") == "deleted").select(*keys))
+        progress = {"done_through": last, **{name: before.get(name, 0) + counts.get[name] for name in OUTCOMES}}
+        store.commit(removal, store.add(outcome_table, judged), **{purge_id: progress})
+    return store.read(outcome_table) if outcome_table in store else judge(manifest)
+
+
+def cold_snapshot_documents(usable: DataFrame, schema: DocumentSchema, cutoff: datetime) -> DataFrame:
+    """The documents that were finished by the cutoff as the snapshot archived them, with that version's position."""
+    archived = newest(usable.where(F.col("op") == "snapshot"), ID, ["log_pos"])
+    cold = archived.where(schema.is_finished() & (F.col(schema.date_column) <= cutoff))
+    return cold.select(*ID, schema.date_column, "log_pos")

@@ -1,0 +1,180 @@
+"""Rewriting the archive itself: compaction, expiry, and the rollback of failed batches."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Mapping
+from datetime import datetime
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from frostline.errors import VerificationFailed
+from frostline.functions.rows import sum_or_zero
+from frostline.functions.time import DAY_COLUMNS
+from frostline.operators.files import SMALL_FILE_BYTES, TARGET_FILE_BYTES, files_needed
+from frostline.operators.skew import join_skewed, lookup
+from frostline.operators.versions import BATCH_ID
+from frostline.plans.batches import FAILURES, batches_in, held_batches
+from frostline.plans.entity import Entity
+from frostline.plans.windows import DayRange, parse_instant, years_before
+from frostline.session import concurrently, durable, small_frame
+from frostline.sources.archive import Archive
+from frostline.sources.control_log import ControlLog
+from frostline.sources.day_table import DayTable, day_folder, day_folders_of
+from frostline.sources.storage import write_once
+
+
+def _fingerprints(rows: DataFrame) -> dict[str, tuple]:
+    """Per day folder, the number of rows and a sum of their hashes: equal only if the rows are, in any order."""
+    digest = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")
+    return {row[0]: row[1:] for row in rows.groupBy(day_folder()).agg(F.count("*"), F.sum(digest)).collect()}
+
+
+def compact(
+    table: DayTable, days: DayRange | None = None, small_bytes: int = SMALL_FILE_BYTES, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Rewrite each day that has several small files into as few files as the target size allows.
+
+    Days are never merged with each other, and none is replaced unless its new files hold exactly the old rows.
+    Returns every day with its ``files_before``.
+    """
+    table.recover()
+    listing = durable(
+        table.files(days)
+        .groupBy(*DAY_COLUMNS)
+        .agg(
+            F.count("*").alias("files_before"),
+            F.count_if(F.col("length") < small_bytes).alias("small_files"),
+            files_needed(F.sum("length"), target_bytes).alias("files"),
+        )
+    )
+    worthwhile = listing.where((F.col("small_files") > 1) & (F.col("files_before") > F.col("files")))
+    planned = sorted(worthwhile.select(day_folder(), "files").collect())
+    if planned:
+        # The files of a day go to consecutive tasks, and there are enough tasks for no two of them to meet.
+        slots, total = [], 0
+        for folder, files in planned:
+            slots.append({"_folder": folder, "_first": total, "_files": files})
+            total += files
+        parallelism = int(table.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(max(files for _, files in planned), min(total, parallelism))
+        folders = [folder for folder, _ in planned]
+        rows = table.read(folders)
+        slot = F.col("_first") + F.pmod(F.xxhash64(F.to_json(F.struct(*rows.columns)), F.spark_partition_id()), "_files")
+        arranged = (
+            rows.withColumn("_folder", day_folder())
+            .join(F.broadcast(small_frame(table.spark, slots, "_folder string, _first bigint, _files bigint")), "_folder")
+            .withColumn("_task", (F.when(F.col("_files") == 1, F.col("_first")).otherwise(slot) % tasks).cast("int"))
+            .repartitionById(tasks, "_task")
+            .select(*rows.columns)
+        )
+
+        def check(staged: DataFrame) -> None:
+            before, after = concurrently(table.spark, [partial(_fingerprints, rows), partial(_fingerprints, staged)])
+            if before != after:
+                raise VerificationFailed(f"Compacting {table.path} would have changed rows; it was left as it was")
+
+        table.rewrite(folders, arranged, check=check, arranged=True)
+    return listing.select(*DAY_COLUMNS, "files_before")
+
+
+def _locate(table: DayTable, keys: DataFrame, days: DayRange | None) -> DataFrame:
+    """How many ``rows`` of each batch and day match the keys, which include the batch id."""
+    matching = table.read(days).groupBy(*keys.columns, *DAY_COLUMNS).count().join(keys, keys.columns, "left_semi")
+    return durable(matching.groupBy(BATCH_ID, *DAY_COLUMNS).agg(F.sum("count").alias("rows")))
+
+
+def _remove(table: DayTable, keys: DataFrame, located: DataFrame) -> None:
+    """Rewrite the located days without the matching rows. Other days are not touched."""
+    folders = day_folders_of(located)
+    if folders:
+        table.rewrite(folders, join_skewed(table.read(folders), keys, keys.columns, "left_anti"))
+
+
+def _per_batch(located: list[DataFrame], name: str) -> list[DataFrame]:
+    return [rows.select(BATCH_ID, F.col("rows").alias(name)) for rows in located]
+
+
+def _sum_by_batch(frames: list[DataFrame], *counts: str) -> DataFrame:
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    present = {name: sum_or_zero(name) if name in stacked.columns else F.lit(0).cast("bigint") for name in counts}
+    return stacked.groupBy(BATCH_ID).agg(*(total.alias(name) for name, total in present.items()))
+
+
+def _open_tables(archive: Archive, entity: Entity) -> Mapping[str, DayTable]:
+    tables = {name: archive.table(name) for name in entity.tables}
+    for table in tables.values():
+        table.recover()
+    return tables
+
+
+def expire(
+    archive: Archive, entity: Entity, log_rows: DataFrame, retention_years: int | None, run_time: datetime | str, audit: str
+) -> DataFrame:
+    """Remove the rows that are older than the retention, with their children, unless their batch is under legal hold.
+
+    No retention means forever. What is about to go is first written to ``audit`` by table, batch and day. Children go
+    before their parents, so a run that stops in between finds the rest again. Returns the counts of each batch.
+    """
+    spark, tables = archive.spark, _open_tables(archive, entity)
+    limit = parse_instant(run_time) if retention_years is None else years_before(parse_instant(run_time), retention_years)
+    is_overdue = (F.col(entity.date_column) < limit) & F.lit(retention_years is not None)
+    held, parents, old_days = held_batches(log_rows), tables[entity.table], DayRange(last=limit.date())
+
+    overdue = parents.read(old_days).where(is_overdue).select(entity.key, BATCH_ID)
+    expired = durable(lookup(overdue, held, [BATCH_ID], "left_anti").distinct())
+    keys = {child.table: expired.withColumnRenamed(entity.key, child.foreign_key) for child in entity.children}
+    keys[entity.table] = expired
+    before = parents.read().groupBy(BATCH_ID).agg(F.count("*").alias("rows_before"), F.count_if(is_overdue).alias("overdue"))
+    *found, before = concurrently(spark, [*(partial(_locate, tables[n], keys[n], old_days) for n in keys), partial(durable, before)])
+    located = dict(zip(keys, found))
+
+    removals = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in located.items()]
+    write_once(reduce(DataFrame.union, removals).withColumn("limit", F.lit(limit)), f"{audit}/run={uuid.uuid4().hex}")
+    concurrently(spark, [partial(_remove, tables[c.table], keys[c.table], located[c.table]) for c in entity.children])
+    _remove(parents, expired, located[entity.table])
+
+    counts = [before, *_per_batch(found[-1:], "expired_rows"), *_per_batch(found[:-1], "expired_lines")]
+    return _sum_by_batch(counts, "rows_before", "overdue", "expired_rows", "expired_lines").select(
+        BATCH_ID,
+        "rows_before",
+        "expired_rows",
+        (F.col("overdue") - F.col("expired_rows")).alias("held_rows"),
+        (F.col("rows_before") - F.col("expired_rows")).alias("rows_after"),
+        "expired_lines",
+    )
+
+
+def roll_back_failed(archive: Archive, entity: Entity, source: DataFrame, control: ControlLog) -> DataFrame:
+    """Remove the rows of failed batches from the archive, log that, and report on each such batch.
+
+    ``uncovered_keys`` have no copy in a sound batch and must be archived again. If some of them, the
+    ``sole_copy_keys``, are not in the source either, removal would lose data and the batch is kept.
+    """
+    spark, tables = archive.spark, _open_tables(archive, entity)
+    failed = durable(batches_in(control.read(), FAILURES))
+    marked = lookup(tables[entity.table].read().select(entity.key, BATCH_ID), failed.withColumn("failed", F.lit(True)), [BATCH_ID])
+    copies = durable(marked.distinct())
+    live = source.select(entity.key, F.lit(True).alias("in_source"))
+    exposure = (
+        copies.where("failed")
+        .join(copies.where(F.col("failed").isNull()).select(entity.key).distinct(), entity.key, "left_anti")
+        .join(live, entity.key, "left")
+        .groupBy(BATCH_ID)
+        .agg(F.count("*").alias("uncovered_keys"), F.count_if(F.col("in_source").isNull()).alias("sole_copy_keys"))
+    )
+    located = concurrently(spark, [partial(_locate, table, failed, None) for table in tables.values()])
+    counts = [exposure, *_per_batch(located[:1], "parent_rows"), *_per_batch(located[1:], "line_rows")]
+    report = _sum_by_batch(counts, "parent_rows", "line_rows", "uncovered_keys", "sole_copy_keys")
+    report = durable(report.withColumn("action", F.when(F.col("sole_copy_keys") > 0, "kept").otherwise("removed")))
+
+    removed = report.where(F.col("action") == "removed").select(BATCH_ID)
+    concurrently(
+        spark,
+        [partial(_remove, table, removed, rows.join(removed, BATCH_ID, "left_semi")) for table, rows in zip(tables.values(), located)],
+    )
+    entries = control.latest_entries([row[0] for row in removed.collect()])
+    control.record([{**entries[batch], "archive_record_count": 0, "error_text": "rolled back"} for batch in sorted(entries)])
+    return report
