@@ -11,40 +11,45 @@ from pyspark.sql import functions as F
 from frostline.functions import json_values as json
 from frostline.functions.text import bytes_from_base64, decimal_from_text, time_from_text
 
-# An item as a column: attribute name, then tag, then the tagged JSON value.
-ITEM = "map<string,map<string,variant>>"
 
+def _time(value: Column | str, *names: str) -> Column:
+    return time_from_text(json.any_text(value, *names))
 
-def _decimal(value: Column) -> Column:
-    return decimal_from_text(json.string(value))
 
+def _decimal(value: Column | str, *names: str) -> Column:
+    return decimal_from_text(json.string(value, *names))
 
-def _binary(value: Column) -> Column:
-    return bytes_from_base64(json.string(value))
 
+def _binary(value: Column | str, *names: str) -> Column:
+    return bytes_from_base64(json.string(value, *names))
 
-def _set_of(member: Callable[[Column], Column]) -> Callable[[Column], Column]:
-    return lambda value: F.transform(json.elements(value), member)
+
+def _map(value: Column | str, *names: str) -> Column:
+    return F.when(json.is_object(value, *names), json.member(value, *names))
+
+
+def _set_of(read: Callable[..., Column]) -> Callable[..., Column]:
+    return lambda value, *names: F.transform(json.elements(value, *names), lambda element: read(element))
 
 
 # For each kind of attribute: the tag that it must carry, and how the tagged value is read.
-KINDS: dict[str, tuple[str, Callable[[Column], Column]]] = {
+KINDS: dict[str, tuple[str, Callable[..., Column]]] = {
     "text": ("S", json.string),
-    "time": ("S", lambda value: time_from_text(value.try_cast("string"))),
+    "time": ("S", _time),
     "decimal": ("N", _decimal),
     "binary": ("B", _binary),
     "boolean": ("BOOL", json.boolean),
     "text_set": ("SS", _set_of(json.string)),
     "decimal_set": ("NS", _set_of(_decimal)),
     "binary_set": ("BS", _set_of(_binary)),
-    "map": ("M", lambda value: value.try_cast(ITEM)),
+    "map": ("M", _map),
     "list": ("L", json.elements),
 }
 
 
 @dataclass(frozen=True)
 class Attribute:
-    """A declared attribute of an item. ``kind`` is one of ``KINDS``."""
+    """A declared attribute of an item. ``kind`` is one of ``KINDS``; a decoded map is an item in its turn."""
 
     name: str
     kind: str = "text"
@@ -58,17 +63,13 @@ class Attribute:
     def tag(self) -> str:
         return KINDS[self.kind][0]
 
-    def decode(self, item: Column) -> Column:
-        """The typed value; null if the attribute is absent, carries another tag or is unreadable."""
+    def decode(self, item: Column | str) -> Column:
+        """The typed value; null if the attribute is absent, lacks the declared tag or is unreadable."""
         tag, read = KINDS[self.kind]
-        return read(json.sole_member(item[self.name], tag))
-
-    def state(self, item: Column) -> Column:
-        """Tell apart a ``missing`` attribute, an explicit ``null``, a ``value`` and any ``other`` tag."""
-        tag = json.sole_member_name(item[self.name])
-        return (
-            F.when(~F.map_contains_key(item, self.name), "missing")
-            .when(tag == "NULL", "null")
-            .when(tag == self.tag, "value")
-            .otherwise("other")
-        )
+        return read(item, self.name, tag)
+
+    def state(self, item: Column | str) -> Column:
+        """Tell apart a ``value``, an explicit ``null``, any ``other`` tag and a ``missing`` attribute."""
+        states = {"value": (self.name, self.tag), "null": (self.name, "NULL"), "other": (self.name,)}
+        found = (F.when(F.isnotnull(json.member(item, *names)), state) for state, names in states.items())
+        return F.coalesce(*found, F.lit("missing"))

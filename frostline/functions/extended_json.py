@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,45 +15,73 @@ from frostline.functions.text import bytes_from_base64, decimal_from_text, time_
 MIN_EPOCH_MILLIS = -62_135_596_800_000
 MAX_EPOCH_MILLIS = 253_402_300_799_999
 
+# The types of id, with the wrapper around the text of each.
+ID_WRAPPERS = {"oid": ("$oid",), "long": ("$numberLong",), "string": ()}
+
 
-def _wrapped(value: Column, wrapper: str) -> Column:
-    return json.sole_member(json.members(value), wrapper)
+def _unless_crowded(decoded: Column, value: Column | str, *names: str) -> Column:
+    """A wrapper has one member. An object with more is an ordinary document that happens to use the name."""
+    return F.when(F.coalesce(F.array_size(F.map_keys(json.members(value, *names))), F.lit(1)) == 1, decoded)
 
 
-def document_id(value: Column) -> Column:
+def document_id(value: Column | str, *names: str) -> Column:
     """An id as ``struct<id_type, id_text>``. The type is part of the id: equal text of two types is two ids."""
-    forms = {
-        "oid": json.string(_wrapped(value, "$oid")),
-        "long": json.string(_wrapped(value, "$numberLong")),
-        "string": json.string(value),
-    }
-    return F.coalesce(
-        *(
-            F.when(text.isNotNull(), F.struct(F.lit(id_type).alias("id_type"), text.alias("id_text")))
-            for id_type, text in forms.items()
-        )
+    texts = {id_type: json.string(value, *names, *wrapper) for id_type, wrapper in ID_WRAPPERS.items()}
+    forms = (
+        F.when(F.isnotnull(text), F.named_struct(F.lit("id_type"), F.lit(id_type), F.lit("id_text"), text))
+        for id_type, text in texts.items()
     )
+    return _unless_crowded(F.coalesce(*forms), value, *names)
 
 
-def decimal(value: Column) -> Column:
+def decimal(value: Column | str, *names: str) -> Column:
     """An exact amount. Floating-point forms give null."""
-    return decimal_from_text(json.string(_wrapped(value, "$numberDecimal")))
+    return _unless_crowded(decimal_from_text(json.string(value, *names, "$numberDecimal")), value, *names)
 
 
-def instant(value: Column) -> Column:
+def instant(value: Column | str, *names: str) -> Column:
     """A date given as time text or as epoch milliseconds."""
-    date = _wrapped(value, "$date")
-    millis = F.regexp_extract(json.string(_wrapped(date, "$numberLong")), r"^[+-]?\d+\z", 0).try_cast("bigint")
+    digits = F.regexp_extract(json.string(value, *names, "$date", "$numberLong"), r"^[+-]?\d+\z", 0)
+    millis = digits.try_cast("bigint")
     from_millis = F.when(millis.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS), F.timestamp_millis(millis))
-    return F.coalesce(time_from_text(date.try_cast("string")), from_millis)
+    from_text = time_from_text(json.string(value, *names, "$date"))
+    return _unless_crowded(F.coalesce(from_text, from_millis), value, *names)
 
 
-def binary(value: Column) -> Column:
+def binary(value: Column | str, *names: str) -> Column:
     """The bytes of a binary value, whatever its subtype."""
-    return bytes_from_base64(json.string(F.try_variant_get(_wrapped(value, "$binary"), "$.base64", "variant")))
+    return _unless_crowded(bytes_from_base64(json.string(value, *names, "$binary", "base64")), value, *names)
 
 
-def value_type(value: Column) -> Column:
+def value_type(value: Column | str) -> Column:
     """The wrapper's name, such as ``$date``, for a wrapped value; else the JSON type."""
-    wrapper = json.sole_member_name(json.members(value))
+    wrapper = json.sole_member_name(value)
     return F.when(wrapper.startswith("$"), wrapper).otherwise(json.json_type(value))
+
+
+KINDS: dict[str, Callable[..., Column]] = {
+    "text": json.string,
+    "int": json.int32,
+    "boolean": json.boolean,
+    "id": document_id,
+    "decimal": decimal,
+    "time": instant,
+    "binary": binary,
+}
+
+
+@dataclass(frozen=True)
+class Field:
+    """A typed column of a document. ``kind`` is one of ``KINDS``; a dotted ``path`` may stand in for the name."""
+
+    name: str
+    kind: str = "text"
+    path: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.kind not in KINDS:
+            raise ValueError(f"Unknown field kind {self.kind!r}; choose from {sorted(KINDS)}")
+
+    def decode(self, document: Column | str) -> Column:
+        """The typed value; null if the field is absent or has any other form."""
+        return KINDS[self.kind](document, *(self.path or self.name).split("."))

@@ -1,7 +1,8 @@
 """Rewriting lines of a key-value export from Ion text into tagged JSON.
 
-Ion states a value's type in its syntax where the JSON export states it in a tag, so each Ion token has one JSON
-spelling whatever surrounds it. Nesting and well-formedness are then left to Spark's JSON parser.
+Ion states a value's type in its syntax where the JSON export states it in a tag, so each piece of Ion has one JSON
+spelling whatever surrounds it. The quoted text is taken out of a line, the remaining outline is respelled by a few
+replacements, and the text is put back. Nesting and well-formedness are left to Spark's JSON parser.
 """
 
 from __future__ import annotations
@@ -9,19 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frostline.functions.json_values import OBJECT, with_json_object
-
-# The tokens of the Ion subset that exports use. A set is a list annotated with a symbol that ends in its tag.
-STRING = r'"(?:[^"\\]++|\\.)*+"'
-QUOTED_SYMBOL = r"'(?:[^'\\]++|\\.)*+'"
-BLOB = r"\{\{[^}]*+\}\}"
-ATOM = r"""[^\s{}\[\],:"']++"""
-SET_START = r"'?\$\w+_(SS|NS|BS)'?\s*::\s*\["
-SET = rf'{SET_START}(?:{STRING}|[^\]"]++)*+\]'
-FIELD_NAME = rf"(?:{STRING}|{QUOTED_SYMBOL}|[A-Za-z_$][\w$]*+)\s*:"
-TOKEN = rf"{BLOB}|{SET}|{FIELD_NAME}|{STRING}|{ATOM}|\S"
-NUMBER = r"^-?\d[\d_]*\.?[\d_]*(?:[dDeE][+-]?\d+)?\z"
-VERSION_MARKER = r"^\s*\$ion_1_0\s+"
+from frostline.functions import json_values as json
 
 # Ion escapes that JSON lacks or that could be misread later, with their JSON spelling. The backslash goes first.
 ESCAPES = {
@@ -37,61 +26,62 @@ ESCAPES = {
 }
 WIDE_ESCAPE = r"\\U(?=(?:000[1-9a-fA-F]|0010)[0-9a-fA-F]{4})"
 
-PUNCTUATION = {"{": '{"M":{', "}": "}}", "[": '{"L":[', "]": "]}", ",": ","}
-CONSTANTS = {"true": '{"BOOL":true}', "false": '{"BOOL":false}', "null": '{"NULL":true}'}
-
-
-def _wrap(before: str, text: Column, after: str) -> Column:
-    return F.concat(F.lit(before), text, F.lit(after))
+# Strings, quoted names and blobs. In the outline each is its opening mark followed by the gap that it leaves.
+QUOTED = r"""(")[^"]*+"|(')[^']*+'|(\{\{)[^}]*+\}\}"""
+GAP = "\x01"
+
+# From an Ion outline to a JSON one, in this order. A set is a list annotated with a symbol that ends in its tag.
+RESPELLINGS = (
+    (r"^\s*\$ion_1_0\s+", ""),
+    (r"(?<=[{}\[\],:])\s++|\s++(?=[{}\[\],:])", ""),
+    (r"\{\{" + GAP, "<" + GAP),
+    (r"\{", '{"M":{'),
+    (r"\}", "}}"),
+    (r"\]", "]}"),
+    (r"(?<!::)\[", '{"L":['),
+    (r"\$\w+_(SS|NS|BS)::\[", '{"$1":['),
+    (rf"""(?<=[{{,])(?:["']({GAP})|([A-Za-z_$][\w$]*+)):""", '"$1$2":'),
+    (rf'"{GAP}(?!":)', f'{{"S":"{GAP}"}}'),
+    ("<" + GAP, f'{{"B":"{GAP}"}}'),
+    (r"(?<=[:,\[])(-?\d++\.?\d*+)[dD](?=[+-]?\d)", "$1e"),
+    (r"(?<=[:,\[])-?\d++\.?\d*+(?:[eE][+-]?\d++)?", '{"N":"$0"}'),
+    (r"(?<=[:,\[])(?:true|false)", '{"BOOL":$0}'),
+    (r"(?<=[:,\[])null(?:\.\w++)?", '{"NULL":true}'),
+    (r'("[SNB]S":\[|\G,)\{"[SNB]":("[^"]*+")\}', "$1$2"),
+)
 
 
 def _with_json_escapes(text: Column) -> Column:
-    for ion, json in ESCAPES.items():
-        text = F.replace(text, F.lit(ion), F.lit(json))
-    pieces = F.transform(
-        F.split(text, WIDE_ESCAPE),
-        lambda piece, index: F.when(index == 0, piece).otherwise(
-            F.concat(F.decode(F.unhex(F.substring(piece, 1, 8)), "UTF-32"), F.substr(piece, F.lit(9)))
-        ),
-    )
-    return F.array_join(pieces, "")
+    for ion_escape, json_escape in ESCAPES.items():
+        text = F.replace(text, F.lit(ion_escape), F.lit(json_escape))
 
+    def with_wide_character(piece: Column, index: Column) -> Column:
+        character = F.decode(F.unhex(F.substring(piece, 1, 8)), "UTF-32")
+        return F.when(index == 0, piece).otherwise(F.concat(character, F.substr(piece, F.lit(9))))
 
-def _json_string(token: Column) -> Column:
-    """A string, blob or number as the JSON string that goes inside a tag; anything else as invalid JSON."""
-    return (
-        F.when(token.startswith('"'), F.replace(token, F.lit("\t"), F.lit("\\t")))
-        .when(token.startswith("{{"), _wrap('"', F.regexp_replace(token, r"[{}\s]", ""), '"'))
-        .when(token.rlike(NUMBER), _wrap('"', F.translate(token, "dD_", "ee"), '"'))
-        .otherwise("?")
-    )
+    return F.array_join(F.transform(F.split(text, WIDE_ESCAPE), with_wide_character), "")
 
 
-def _json_token(token: Column) -> Column:
-    fixed = F.create_map(*(F.lit(text) for pair in {**PUNCTUATION, **CONSTANTS}.items() for text in pair))
-    name = F.regexp_replace(token, r"""^["']|["']?\s*:\z""", "")
-    set_members = F.regexp_extract_all(F.regexp_replace(token, f"^{SET_START}", ""), F.lit(f"{STRING}|{BLOB}|{ATOM}"), 0)
-    as_set = F.concat(
-        _wrap('{"', F.regexp_extract(token, SET_START, 1), '":['),
-        F.array_join(F.transform(set_members, _json_string), ","),
-        F.lit("]}"),
-    )
-    tag = F.when(token.startswith('"'), "S").when(token.startswith("{{"), "B").otherwise("N")
-    return F.coalesce(
-        fixed[token],
-        F.when(token.endswith(":") & (token != ":"), _wrap('"', F.replace(name, F.lit('"'), F.lit('\\"')), '":'))
-        .when(token.endswith("]"), as_set)
-        .when(token.startswith("null."), CONSTANTS["null"])
-        .otherwise(F.concat(_wrap('{"', tag, '":'), _json_string(token), F.lit("}"))),
-    )
+def _content(quoted: Column) -> Column:
+    """What stands between the marks of a string, name or blob, as it must stand inside a JSON string."""
+    inner = F.substr(quoted, F.lit(2), F.length(quoted) - 2)
+    text = F.replace(F.replace(inner, F.lit('"'), F.lit('\\"')), F.lit("\t"), F.lit("\\t"))
+    return F.when(quoted.startswith("{{"), F.regexp_replace(text, r"[{}\s]|\\t", "")).otherwise(text)
 
 
 def with_ion_as_json(lines: DataFrame, column: str) -> DataFrame:
     """Replace the Ion text in ``column`` by the JSON that an export would have written. Unreadable text stays."""
-    text = _with_json_escapes(F.regexp_replace(column, VERSION_MARKER, ""))
-    tagged = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 0), _json_token), "")
-    top = F.col("_tagged")["M"]
-    record = F.coalesce(F.try_variant_get(top, "$.Record.M", OBJECT), top.try_cast(OBJECT))
-    images = F.transform_values(record, lambda _, image: F.try_variant_get(image, "$.M", "variant"))
-    parsed = with_json_object(lines, tagged, "_tagged")
-    return parsed.withColumn(column, F.coalesce(F.to_json(images), column)).drop("_tagged")
+    line = F.col(column)
+    escaped = json.evaluated_once(lines, "_ion", F.when(line.contains("\\"), _with_json_escapes(line)).otherwise(line))
+    outline = F.regexp_replace("_ion", QUOTED, "$1$2$3" + GAP)
+    for pattern, replacement in RESPELLINGS:
+        outline = F.regexp_replace(outline, pattern, replacement)
+    refilled = F.zip_with(
+        F.split(outline, GAP),
+        F.regexp_extract_all("_ion", F.lit(QUOTED), 0),
+        lambda piece, quoted: F.concat_ws("", piece, _content(quoted)),
+    )
+    record = F.coalesce(json.members("_tagged", "M", "Record", "M"), json.members("_tagged", "M"))
+    parts = F.transform_values(record, lambda _, part: json.member(part, "M"))
+    parsed = json.with_json_object(escaped, F.array_join(refilled, ""), "_tagged")
+    return parsed.withColumn(column, F.coalesce(F.to_json(parts), line)).drop("_ion", "_tagged")

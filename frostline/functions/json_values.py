@@ -1,7 +1,8 @@
 """Typed access to JSON held in VARIANT columns.
 
 Spark's casts are lenient: they turn the number 2 into the text "2" and back. An archive must not guess, so each
-accessor here gives null unless the value has exactly the JSON type asked for.
+accessor here gives null unless the value has exactly the JSON type asked for. An accessor takes a value and the names
+of the members to descend through.
 """
 
 from __future__ import annotations
@@ -20,69 +21,86 @@ def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
     Catalyst copies a projected expression into every filter that uses it, but never looks through a generator.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_json_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add the members of the JSON object in ``text`` as a map; null unless the text is exactly one object.
+def with_json_object(rows: DataFrame, text: Column | str, name: str, data_type: str = "variant") -> DataFrame:
+    """Add the JSON object in ``text`` as a variant, map or struct; null unless the text is exactly one object.
 
     Spark stops reading after the first value and ignores the rest. The text is therefore parsed as the first of two
     array elements, which fails if anything follows it. Objects that repeat a member name count as unreadable.
     """
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    whole = F.try_variant_get("_pair", "$[1]", "string") == _END_MARK
-    members_if_whole = F.when(whole, F.try_variant_get("_pair", "$[0]", OBJECT))
-    return evaluated_once(evaluated_once(rows, "_pair", pair), name, members_if_whole).drop("_pair")
+    whole_object = F.expr(
+        f"""
+        CASE WHEN try_variant_get(_pair, '$[1]', 'string') = '{_END_MARK}'
+              AND try_variant_get(_pair, '$[0]', 'struct<>') IS NOT NULL
+             THEN try_variant_get(_pair, '$[0]', '{data_type}') END
+        """
+    )
+    return evaluated_once(evaluated_once(rows, "_pair", pair), name, whole_object).drop("_pair")
+
+
+def _get(value: Column | str, names: tuple[str, ...], data_type: str) -> Column:
+    return F.try_variant_get(value, "$" + "".join(f'["{name}"]' for name in names), data_type)
+
 
+def member(value: Column | str, *names: str) -> Column:
+    """A value of any type. A JSON null is a value; only an absent member gives null."""
+    return _get(value, names, "variant")
 
-def members(value: Column) -> Column:
+
+def members(value: Column | str, *names: str) -> Column:
     """The members of an object, by name."""
-    return value.try_cast(OBJECT)
+    return _get(value, names, OBJECT)
 
 
-def elements(value: Column) -> Column:
+def elements(value: Column | str, *names: str) -> Column:
     """The elements of an array."""
-    return value.try_cast(ARRAY)
+    return _get(value, names, ARRAY)
+
+
+def is_object(value: Column | str, *names: str) -> Column:
+    """Whether a value is an object, without reading its members. Never null."""
+    return F.isnotnull(_get(value, names, "struct<>"))
 
 
-def sole_member(wrapper: Column, name: str) -> Column:
-    """The value of a wrapper such as ``{"S": ...}``, given as its members; null if it holds anything else."""
-    return F.when(F.size(wrapper) == 1, wrapper[name])
+def sole_member_name(value: Column | str, *names: str) -> Column:
+    """The name in a wrapper such as ``{"S": ...}``; null unless the value is an object with exactly one member."""
+    keys = F.map_keys(members(value, *names))
+    return F.when(F.array_size(keys) == 1, F.get(keys, 0))
 
 
-def sole_member_name(wrapper: Column) -> Column:
-    """The name of the only member of an object, given as its members."""
-    return F.when(F.size(wrapper) == 1, F.get(F.map_keys(wrapper), 0))
+def any_text(value: Column | str, *names: str) -> Column:
+    """A string, or any other value as JSON. Enough where a pattern follows that only a string can match."""
+    return _get(value, names, "string")
 
 
-def _scalar(value: Column, variant_type: str, data_type: str) -> Column:
-    return F.when(F.schema_of_variant(value) == variant_type, value.try_cast(data_type))
+def _scalar(value: Column | str, names: tuple[str, ...], variant_type: str, data_type: str) -> Column:
+    return F.when(F.schema_of_variant(member(value, *names)) == variant_type, _get(value, names, data_type))
 
 
-def string(value: Column) -> Column:
+def string(value: Column | str, *names: str) -> Column:
     """A JSON string."""
-    return _scalar(value, "STRING", "string")
+    return _scalar(value, names, "STRING", "string")
 
 
-def boolean(value: Column) -> Column:
+def boolean(value: Column | str, *names: str) -> Column:
     """A JSON boolean."""
-    return _scalar(value, "BOOLEAN", "boolean")
+    return _scalar(value, names, "BOOLEAN", "boolean")
 
 
-def int32(value: Column) -> Column:
+def int32(value: Column | str, *names: str) -> Column:
     """A JSON integer that fits 32 bits."""
-    return _scalar(value, "BIGINT", "int")
+    return _scalar(value, names, "BIGINT", "int")
 
 
-def json_type(value: Column) -> Column:
+def json_type(value: Column | str) -> Column:
     """One of null, boolean, string, array, object and number."""
-    # The first character of JSON text tells its type; only a number too large for a double is printed as a string.
-    first = F.substring(F.to_json(value), 1, 1)
-    return (
-        F.when(members(value).isNotNull(), "object")
-        .when(elements(value).isNotNull(), "array")
-        .when(F.schema_of_variant(value) == "STRING", "string")
-        .when(first == "n", "null")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
+    scalar_types = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')")
+    return F.coalesce(
+        F.when(is_object(value), "object"),
+        F.when(F.isnotnull(elements(value)), "array"),
+        F.try_element_at(scalar_types, F.schema_of_variant(value)),
+        F.lit("number"),
     )

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOTAL = "decimal(38,2)"
 
 
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name, with nulls where a frame lacks a column."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
 def first_that_applies(cases: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first true condition."""
-    (label, condition), *rest = cases.items()
-    result = F.when(condition, label)
-    for label, condition in rest:
-        result = result.when(condition, label)
-    return result if otherwise is None else result.otherwise(otherwise)
+    return F.coalesce(*(F.when(condition, label) for label, condition in cases.items()), F.lit(otherwise))
 
 
 def all_that_apply(cases: Mapping[str, Column]) -> Column:

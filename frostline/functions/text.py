@@ -17,7 +17,7 @@ VANISHING_NUMBER = r"^[+-]?(?:[0.]+[eE][+-]?\d+|\d{0,900}(?:\.\d*)?[eE]-0*[1-9]\
 
 def time_from_text(text: Column) -> Column:
     """Read ISO-8601 text with seconds and an explicit offset as an instant."""
-    return F.regexp_extract(text, TIME_TEXT, 0).try_cast("timestamp")
+    return F.try_to_timestamp(F.regexp_extract(text, TIME_TEXT, 0))
 
 
 def decimal_from_text(text: Column, data_type: str = MONEY) -> Column:

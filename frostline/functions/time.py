@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
@@ -16,8 +17,13 @@ MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 DAY_COLUMNS = ("year", "month", "day")
 
 
-def _instant(value: Column | str) -> Column:
-    return (F.col(value) if isinstance(value, str) else value).cast("timestamp")
+def _utc_date_sql(*columns: str) -> str:
+    instant = "coalesce({})".format(", ".join(f"timestamp(`{column}`)" for column in columns))
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY})))"
+
+
+def _micros(instant: Column | str) -> Column:
+    return F.unix_micros(F.to_timestamp_ltz(instant))
 
 
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
@@ -25,36 +31,36 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def utc_date(instant: Column | str) -> Column:
+def utc_date(column: str) -> Column:
     """The UTC date of an instant."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(_instant(instant)) / SECONDS_PER_DAY).cast("int"))
+    return F.expr(_utc_date_sql(column))
 
 
-def utc_month(instant: Column | str) -> Column:
+def utc_month(column: str) -> Column:
     """The first day of an instant's UTC month."""
-    return F.trunc(utc_date(instant), "month")
+    return F.trunc(utc_date(column), "month")
 
 
-def floor_to(instant: Column | str, period_micros: int) -> Column:
-    """The start of the UTC hour or day in which an instant lies."""
-    micros = F.unix_micros(_instant(instant))
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(period_micros)))
+def floor_to(column: str, period_seconds: int) -> Column:
+    """The start of the UTC minute, hour or day in which an instant lies."""
+    seconds = f"unix_seconds(timestamp(`{column}`))"
+    return F.expr(f"timestamp_seconds({seconds} - pmod({seconds}, {period_seconds}))")
 
 
-def closing_midnight(instant: Column | str) -> Column:
+def closing_midnight(column: str) -> Column:
     """The first UTC midnight at or after an instant: the end of the daily window that holds it."""
-    micros = F.unix_micros(_instant(instant))
-    return F.timestamp_micros(micros + F.pmod(-micros, F.lit(MICROS_PER_DAY)))
+    micros = f"unix_micros(timestamp(`{column}`))"
+    return F.expr(f"timestamp_micros({micros} + pmod(-{micros}, {MICROS_PER_DAY}))")
 
 
 def plus_days(instant: Column | str, days: Column) -> Column:
     """Add multiples of 24 hours, whatever daylight saving does in the session's zone."""
-    return F.timestamp_micros(F.unix_micros(_instant(instant)) + days.cast("bigint") * MICROS_PER_DAY)
+    return F.timestamp_micros(_micros(instant) + days * MICROS_PER_DAY)
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from ``start`` to ``end``."""
-    return F.unix_micros(_instant(end)) - F.unix_micros(_instant(start))
+    return _micros(end) - _micros(start)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -64,11 +70,11 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def with_day(rows: DataFrame, *instants: str) -> DataFrame:
     """Add zero-padded ``year``, ``month`` and ``day`` text from the first of ``instants`` that is not null."""
-    text = utc_date(F.coalesce(*instants)).cast("string")
+    date = _utc_date_sql(*instants)
     return rows.withColumns(
         {
-            "year": F.left(text, F.length(text) - 6),
-            "month": F.substring(text, -5, 2),
-            "day": F.substring(text, -2, 2),
+            "year": F.expr(f"if(year({date}) BETWEEN 0 AND 999, lpad(year({date}), 4, '0'), string(year({date})))"),
+            "month": F.expr(f"lpad(month({date}), 2, '0')"),
+            "day": F.expr(f"lpad(day({date}), 2, '0')"),
         }
     )

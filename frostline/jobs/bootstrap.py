@@ -13,7 +13,7 @@ from frostline.functions.time import with_day
 from frostline.operators.verification import compare_counts
 from frostline.plans.entity import Entity, check_names, require_columns
 from frostline.plans.windows import TimeWindow, parse_instant, retention_cutoff
-from frostline.session import durable
+from frostline.session import small_frame
 from frostline.sources.archive import Archive, read_landing
 from frostline.sources.catalog import register
 from frostline.sources.day_table import DayTable
@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 
 def recorded_cutoff(spark: SparkSession, landing: str) -> datetime | None:
-    """The cutoff of the first load into a landing folder. Later jobs read it from here rather than work it out again."""
+    """The cutoff of the first load into a landing folder. Later jobs read it here rather than work it out again."""
     cutoff = Ledger(spark, f"{landing}/_load").latest.get("cutoff")
     return cutoff and parse_instant(cutoff)
 
@@ -38,7 +38,8 @@ def full_load(source: Source, entity: Entity, retention_days: int, run_time: dat
     cutoff = recorded_cutoff(spark, landing)
     if cutoff is None:
         cutoff = retention_cutoff(run_time, retention_days)
-        Ledger(spark, f"{landing}/_load").append({"table": entity.table, "date_column": entity.date_column, "cutoff": cutoff})
+        load = {"table": entity.table, "date_column": entity.date_column, "cutoff": cutoff}
+        Ledger(spark, f"{landing}/_load").append(load)
     if not write_once(source.select(entity, TimeWindow.up_to(cutoff)), f"{landing}/{entity.table}", compression="gzip"):
         log.info("%s was already loaded up to %s", entity.table, cutoff)
     return read_landing(spark, landing).withColumn("cutoff", F.lit(cutoff))
@@ -71,9 +72,9 @@ def verify_first_load(source: Source, archive: Archive, entity: Entity, cutoff:
     """Compare counts and checksum up to the cutoff, in one row; see ``compare_counts``. Changes neither side."""
     scope = TimeWindow.up_to(cutoff)
     live = source.select(entity, scope)
-    archived = entity.select(archive.read(entity.table, scope.days, live.schema), scope)
-    report = durable(compare_counts(live, archived, entity).select(F.lit(scope.end).alias("cutoff"), "*"))
-    duplicates = report.first().duplicate_archive_rows
-    if duplicates:
-        log.warning("The archive of %s holds %d repeated rows up to %s", entity.table, duplicates, scope.end)
-    return report
+    archived = entity.select(archive.read(entity.table, scope.days, like=live.schema), scope)
+    comparison = compare_counts(live, archived, entity)
+    (counts,) = comparison.collect()
+    if counts.duplicate_archive_rows:
+        log.warning("The archive of %s holds %d repeated rows", entity.table, counts.duplicate_archive_rows)
+    return small_frame(source.spark, [counts.asDict()], comparison.schema).select(F.lit(scope.end).alias("cutoff"), "*")

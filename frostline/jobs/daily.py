@@ -23,7 +23,7 @@ from frostline.plans.windows import TimeWindow, midnight, parse_instant, retenti
 from frostline.session import durable
 from frostline.sources.archive import Archive
 from frostline.sources.catalog import register
-from frostline.sources.control_log import ControlLog, log_entry, through_states
+from frostline.sources.control_log import ControlLog, through_states
 from frostline.sources.relational import Source
 
 log = logging.getLogger(__name__)
@@ -90,7 +90,7 @@ class Feed:
 
     def _process(self, window: TimeWindow, settings: Mapping[str, Any], labels: Mapping[str, Any] | None) -> str:
         batch_id = batch_id_of(self.name, window)
-        earlier = self.control.latest_entries([batch_id]).get(batch_id, {})
+        earlier = self.control.latest_entry(batch_id)
         entry = {
             **settings,
             BATCH_ID: batch_id,
@@ -145,15 +145,12 @@ def seed_feeds(policies: DataFrame, control: ControlLog) -> DataFrame:
     No watermark ever changes, and nothing is written for a feed that is refused; see ``plan_seeds``.
     """
     decisions = durable(plan_seeds(policies, control.read()))
-    entries = []
-    for feed in map(log_entry, decisions.where(F.col("action").isin("seed", "upgrade")).orderBy("feed").collect()):
-        is_new = feed["action"] == "seed"
-        entry = {
-            **{name: feed[name] for name in ("feed", *FEED_SETTINGS)},
-            BATCH_ID: f"{feed['feed']}-bootstrap" if is_new else f"{feed['control_batch_id']}-settings",
-            "low_watermark": None if is_new else feed["watermark"],
-            "high_watermark": feed["watermark"],
-        }
-        entries += through_states(entry, UP_TO_PUBLISHED)
-    control.record(entries)
+    entries = decisions.where("action IN ('seed', 'upgrade')").selectExpr(
+        "feed",
+        *FEED_SETTINGS,
+        f"if(action = 'seed', feed || '-bootstrap', control_batch_id || '-settings') AS {BATCH_ID}",
+        "if(action = 'seed', NULL, watermark) AS low_watermark",
+        "watermark AS high_watermark",
+    )
+    control.record_rows(entries.withColumn("status", F.explode(F.lit(list(UP_TO_PUBLISHED)))))
     return decisions.select("feed", "action", "watermark")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from frostline.functions.time import with_day
@@ -16,7 +16,9 @@ from frostline.sources.day_table import DayTable
 from frostline.sources.storage import Folder, stored_once, write_once
 
 
-def archive_documents(records: DataFrame, schema: DocumentSchema, cutoff: datetime, table: DayTable, folder: str) -> None:
+def archive_documents(
+    records: DataFrame, schema: DocumentSchema, cutoff: datetime, table: DayTable, folder: str
+) -> None:
     """Archive the current documents that were finished by the cutoff, as typed rows with their id type and raw text.
 
     ``folder`` belongs to this batch. It receives the records as they came in ``landing``, the unusable ones in
@@ -25,21 +27,22 @@ def archive_documents(records: DataFrame, schema: DocumentSchema, cutoff: dateti
     batch = Folder(table.spark, folder)
     if batch.exists("manifest.json"):
         return
-    decoded = durable(decode_records(stored_once(records, f"{folder}/landing"), schema.fields))
-    reason = F.col("reason")
-    current = current_documents(decoded.where(reason.isNull()).select(*ID, "op", *schema.fields, "log_pos", "doc_json"))
-    cold = durable(current.where(schema.is_finished() & (F.col(schema.date_column) <= cutoff)))
-    unusable = decoded.where(reason.isNotNull()).select(*records.columns, "reason")
+    reached = Observation()
+    decoded = decode_records(stored_once(records, f"{folder}/landing"), schema.fields)
+    decoded = durable(decoded.observe(reached, F.max("log_pos").alias("log_pos")))
+    usable = decoded.where("reason IS NULL").select(*ID, "op", *schema.columns, "log_pos", "doc_json")
+    unusable = decoded.where("reason IS NOT NULL").select(*records.columns, "reason")
+    cold = durable(current_documents(usable).where(schema.is_cold(cutoff)))
+    document_id = F.struct(*ID)
     contents = cold.agg(
-        F.count("*").alias("documents"), F.min(F.struct(*ID)).alias("first_id"), F.max(F.struct(*ID)).alias("last_id")
+        F.count("*").alias("documents"), F.min(document_id).alias("first_id"), F.max(document_id).alias("last_id")
     )
-    *_, summary, position = concurrently(
+    *_, summary = concurrently(
         table.spark,
         [
             partial(table.upsert, with_day(cold, schema.date_column), ID),
             partial(write_once, unusable, f"{folder}/quarantine", ["reason"]),
             contents.first,
-            decoded.select(F.max("log_pos")).first,
         ],
     )
-    batch.create_json("manifest.json", {**summary.asDict(recursive=True), "log_pos": position[0], "cutoff": cutoff})
+    batch.create_json("manifest.json", {**summary.asDict(recursive=True), **reached.get, "cutoff": cutoff})

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,141 +22,133 @@ from frostline.sources.catalog import register
 from frostline.sources.control_log import ControlLog, through_states
 from frostline.sources.day_table import DayTable
 from frostline.sources.exports import Export
-from frostline.sources.storage import Folder, write_files
+from frostline.sources.storage import Folder, write_new_partitions
 from frostline.sources.versioned import VersionedTables
 
 log = logging.getLogger(__name__)
 
 QUARANTINE_SCHEMA = "line_id bigint, export_id string, json_line string, export string, reason string"
+RUN_SCHEMA = "export_id string, outcome string, appended_rows bigint, watermark timestamp"
 
 
-def judge_lines(lines: DataFrame, schema: ItemSchema, strict: bool) -> DataFrame:
-    """Decode lines, keeping ``reason`` and the text only for those to be set aside.
-
-    These are the lines without a keyed record, and if ``strict`` also those with a bad value.
-    """
-    reason = F.col("reason")
-    rejected = reason.isNotNull() if strict else reason.isin(*items.NO_RECORD)
-    return items.decode_lines(lines, schema).select(
-        *items.ORIGIN,
-        "is_delete",
-        *schema.columns,
-        F.when(rejected, reason).alias("reason"),
-        F.when(rejected, F.col("json_line")).alias("json_line"),
-    )
-
-
-def rejected_lines(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNotNull()).select("line_id", "export_id", "json_line", "reason")
-
-
-def accepted_records(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNull()).drop("reason", "json_line")
-
-
-def _replace_exports(rows: DataFrame, path: str, *subfolders: str) -> None:
-    by_export = rows.withColumn("export", folder_name("export_id"))
-    write_files(by_export, path, ["export", *subfolders], mode="overwrite", partitionOverwriteMode="dynamic")
+def _write_by_export(rows: DataFrame, path: str, *subfolders: str) -> None:
+    write_new_partitions(rows.withColumn("export", folder_name("export_id")), path, ["export", *subfolders])
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that were set aside, each with its reason."""
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select("line_id", "export_id", "reason", "json_line")
 
 
 def stage_lines(lines: DataFrame, schema: ItemSchema, staging: str, quarantine: str) -> None:
     """Send each line either, decoded, to staging, or unchanged to quarantine by export and reason.
 
-    A bad line never fails the job, and a rerun replaces the folders of its own exports.
+    A bad line never fails the job, and a rerun adds nothing to the exports that are already there.
     """
-    judged = durable(judge_lines(lines, schema, strict=True))
+    judged = durable(items.judge_lines(lines, schema, strict=True))
     concurrently(
         lines.sparkSession,
         [
-            partial(_replace_exports, accepted_records(judged), staging),
-            partial(_replace_exports, rejected_lines(judged), quarantine, "reason"),
+            partial(_write_by_export, items.accepted_records(judged), staging),
+            partial(_write_by_export, items.rejected_lines(judged), quarantine, "reason"),
         ],
     )
 
 
-def archive_lines(lines: DataFrame, schema: ItemSchema, table: DayTable, quarantine: str) -> int:
-    """Append one image per export and item to the archive, set keyless lines aside, and return the number of images.
+def _outcome(export: Export, watermark: datetime | None) -> str:
+    if watermark is not None and export.end <= watermark:
+        return "stale"
+    if export.start is not None and (watermark is None or watermark < export.start):
+        return "gap"
+    return "committed"
 
-    Deletes remove nothing: the archive is history. Each export leaves a mark before its first write, so that only a
-    retry pays for comparing with the rows already there.
-    """
-    seen = Observation()
-    judged = judge_lines(lines, schema, strict=False).observe(seen, F.collect_set(folder_name("export_id")).alias("exports"))
-    judged = durable(judged)
-    marks = Folder(table.spark, f"{table.path}/_exports")
-    unmarked = [name for name in seen.get["exports"] if not marks.exists(name)]
-    for name in unmarked:
-        marks.create_json(name, {})
-    rows = items.archive_rows(accepted_records(judged), schema)
-    is_retry = len(unmarked) < len(seen.get["exports"])
-    append = partial(table.append_missing, rows, ["export_id", *schema.key]) if is_retry else partial(table.append, rows)
-    set_aside = partial(_replace_exports, rejected_lines(judged), quarantine, "reason")
-    return concurrently(table.spark, [append, set_aside, rows.count])[-1]
-
-
-def archive_export(export: Export, schema: ItemSchema, table: DayTable, quarantine: str) -> int:
-    """Archive the files of one export folder; see ``archive_lines``."""
-    return archive_lines(export.read(table.spark), schema, table, quarantine)
-
-
-def run_exports(
-    exports: Iterable[Export],
-    schema: ItemSchema,
-    table: DayTable,
-    quarantine: str,
-    control: ControlLog,
-    feed: str,
-    table_name: str | None = None,
-) -> DataFrame:
-    """Archive exports in order of their end, committing the feed's watermark after each, and report on all of them.
-
-    An export is 'stale' if it ends at or before the watermark, and a 'gap' if it starts after it or comes before any
-    full export; neither changes anything. Overlap is harmless.
+
+@dataclass(frozen=True)
+class ItemArchive:
+    """The append-only history of a key-value table: one image per export and item, filed by business day.
+
+    Deletes remove nothing from it. Lines without a keyed record go to the folder ``quarantine``. With a
+    ``catalog_name`` the table is registered after each export.
     """
-    watermark, report = control.watermark(feed), []
-    for export in sorted(exports, key=lambda export: (export.end, export.export_id)):
-        outcome, appended = "committed", 0
-        if watermark is not None and export.end <= watermark:
-            outcome = "stale"
-        elif export.start is not None and (watermark is None or watermark < export.start):
-            outcome = "gap"
-            log.error("Export %s of %s starts at %s but the watermark is %s", export.export_id, feed, export.start, watermark)
-        else:
-            appended = archive_export(export, schema, table, quarantine)
-            if table_name:
-                register(table, table_name)
-            entry = {
-                BATCH_ID: f"{feed}-{export.export_id}",
-                "feed": feed,
-                "export_id": export.export_id,
-                "low_watermark": export.start,
-                "high_watermark": export.end,
-                "curated_path": table.path,
-                "archive_record_count": appended,
-            }
-            control.record(through_states(entry, UP_TO_PUBLISHED))
-            watermark = export.end
-        report.append({"export_id": export.export_id, "outcome": outcome, "appended_rows": appended, "watermark": watermark})
-    return small_frame(table.spark, report, "export_id string, outcome string, appended_rows bigint, watermark timestamp")
+
+    table: DayTable
+    schema: ItemSchema
+    quarantine: str
+    catalog_name: str | None = None
+
+    def append_lines(self, lines: DataFrame) -> int:
+        """Archive the lines of one or more exports, and return the number of images that they hold.
+
+        Each export leaves a mark before its first write, so that only a retry pays for comparing with the rows that
+        are there already.
+        """
+        seen, spark = Observation(), self.table.spark
+        judged = items.judge_lines(lines, self.schema, strict=False)
+        judged = durable(judged.observe(seen, F.collect_set(folder_name("export_id")).alias("exports")))
+        marks = Folder(spark, f"{self.table.path}/_exports")
+        unmarked = [name for name in seen.get["exports"] if not marks.exists(name)]
+        for name in unmarked:
+            marks.create_json(name, {})
+
+        rows = items.archive_rows(items.accepted_records(judged), self.schema)
+        append = partial(self.table.append, rows)
+        if len(unmarked) < len(seen.get["exports"]):
+            append = partial(self.table.append_missing, rows, ["export_id", *self.schema.key])
+        set_aside = partial(_write_by_export, items.rejected_lines(judged), self.quarantine, "reason")
+        return concurrently(spark, [append, set_aside, rows.count])[-1]
+
+    def append(self, export: Export) -> int:
+        """Archive the files of one export folder; see ``append_lines``."""
+        appended = self.append_lines(export.read(self.table.spark))
+        if self.catalog_name:
+            register(self.table, self.catalog_name)
+        return appended
+
+    def run(self, exports: Iterable[Export], control: ControlLog, feed: str) -> DataFrame:
+        """Archive exports in order of their end, committing the feed's watermark after each, and report on them all.
+
+        An export is 'stale' if it ends at or before the watermark, and a 'gap' if it starts after it or comes before
+        any full export; neither changes anything. Overlap is harmless.
+        """
+        watermark, report = control.watermark(feed), []
+        for export in sorted(exports, key=lambda export: (export.end, export.export_id)):
+            outcome, appended = _outcome(export, watermark), 0
+            if outcome == "gap":
+                log.error("Gap in %s: %s starts at %s, after %s", feed, export.export_id, export.start, watermark)
+            if outcome == "committed":
+                appended = self.append(export)
+                entry = {
+                    BATCH_ID: f"{feed}-{export.export_id}",
+                    "feed": feed,
+                    "export_id": export.export_id,
+                    "low_watermark": export.start,
+                    "high_watermark": export.end,
+                    "curated_path": self.table.path,
+                    "archive_record_count": appended,
+                }
+                control.record(through_states(entry, UP_TO_PUBLISHED))
+                watermark = export.end
+            report.append(
+                {"export_id": export.export_id, "outcome": outcome, "appended_rows": appended, "watermark": watermark}
+            )
+        return small_frame(self.table.spark, report, RUN_SCHEMA)
 
 
 def merge_exports(lines: DataFrame, schema: ItemSchema, store: VersionedTables, table: str) -> DataFrame:
     """Merge exports one by one into a day-partitioned table of the store's current state, and return the live items.
 
-    A deleted item leaves only a tombstone, which keeps an older export that arrives later from bringing it back. Each
-    merge is one commit that also records its export, so a restart skips what is done.
+    A deleted item leaves only a tombstone, which keeps an older export that arrives later from bringing it back.
+    Tombstones have no business day and share one folder. Each merge is one commit that also records its export, so a
+    restart skips what is done.
     """
-    records = durable(with_day(items.keyed_records(items.decode_lines(lines, schema), schema), *schema.dates))
-    spans = records.groupBy("export_id").agg(F.max("export_to").alias("end")).orderBy("end", "export_id")
-    if table not in store:
-        store.commit(store.add(table, records.limit(0), DAY_COLUMNS))
-    for export_id, _ in spans.collect():
+    dated = with_day(items.keyed_records(lines, schema), *schema.dates)
+    records = durable(dated.withColumns({part: F.expr(f"if(is_delete, NULL, {part})") for part in DAY_COLUMNS}))
+    in_order = records.groupBy("export_id").agg(F.max("export_to").alias("end")).orderBy("end", "export_id")
+    for export_id, _ in in_order.collect():
         merged = store.progress.get(table, [])
         if export_id not in merged:
             rows = records.where(is_one_of("export_id", [export_id]))
-            store.commit(store.merge(table, rows, schema.key, items.recency(schema)), **{table: [*merged, export_id]})
-    return store.read(table).where(~F.col("is_delete")).select(*schema.columns, "export_id", *DAY_COLUMNS)
+            version = store.merge(table, rows, schema.key, items.recency(schema), DAY_COLUMNS)
+            store.commit(version, **{table: [*merged, export_id]})
+    live = store.read_or_empty(table, records.schema).where("NOT is_delete")
+    return live.select(*schema.columns, "export_id", *DAY_COLUMNS)

@@ -60,10 +60,13 @@ def extract_in_chunks(
     concurrently(spark, [partial(land, index) for index in range(len(starts))], at_once)
     schema = rows.withColumn("chunk_no", F.lit(0)).schema
     landed = spark.read.schema(schema).parquet(path) if starts else empty_frame(spark, schema)
-    place = F.struct(F.col(entity.date_column).alias("at"), F.col(entity.key).alias("key"))
+    place = F.struct(entity.date_column, entity.key)
     manifest = landed.groupBy("chunk_no").agg(
         F.count("*").alias("row_count"),
         F.sum(entity.checksum_column or F.lit(0)).cast(TOTAL).alias("total_amount"),
-        *(pick(place)[part].alias(f"{end}_{part}") for end, pick in (("first", F.min), ("last", F.max)) for part in ("at", "key")),
+        F.min(place)[entity.date_column].alias("first_at"),
+        F.min(place)[entity.key].alias("first_key"),
+        F.max(place)[entity.date_column].alias("last_at"),
+        F.max(place)[entity.key].alias("last_key"),
     )
     return stored_once(manifest, f"{path}/_manifest/chunks")

@@ -89,12 +89,12 @@ class DailySummary:
         new_batches = durable(batches.join(self.store.read(counted), BATCH_ID, "left_anti"))
         if new_batches.isEmpty():
             return
-        new_keys = lookup(rows, new_batches, [BATCH_ID], "left_semi").select(key).distinct()
-        placements = rows.select(key, "business_day").distinct()
-        touched = durable(placements.join(new_keys, key, "left_semi").select("business_day").dropna().distinct())
+        new_keys = durable(lookup(rows, new_batches, [BATCH_ID], "left_semi").select(key).distinct())
+        placements = lookup(rows.select(key, "business_day"), new_keys, [key], "left_semi")
+        touched = durable(placements.select("business_day").dropna().distinct())
         candidates = newest_copies(lookup(rows, touched, ["business_day"], "left_semi"), key)
-        latest = rows.groupBy(key).agg(F.max(BATCH_ID).alias(BATCH_ID))
-        fresh = self._summarise(candidates.join(latest, [key, BATCH_ID], "left_semi"))
+        latest = rows.groupBy(key).agg(F.max(BATCH_ID).alias("latest_batch"))
+        fresh = self._summarise(candidates.join(latest, key).where(f"{BATCH_ID} = latest_batch"))
         self.store.commit(self.store.remove(self.name, touched, insert=fresh), self.store.add(counted, new_batches))
 
     def read(self) -> DataFrame:

@@ -20,7 +20,7 @@ from frostline.operators.verification import validate_days
 from frostline.operators.versions import BATCH_ID
 from frostline.plans.batches import UP_TO_PUBLISHED
 from frostline.plans.entity import Child, Entity
-from frostline.session import concurrently
+from frostline.session import concurrently, durable
 from frostline.sources.archive import Archive
 from frostline.sources.control_log import ControlLog, through_states
 from frostline.sources.day_table import DayTable
@@ -42,7 +42,8 @@ def import_archive(parents: DataFrame, children: Mapping[Child, DataFrame], enti
     archive = Archive.under(parents.sparkSession, root, entity)
 
     def file_children(child: Child) -> None:
-        dates = parents.groupBy(F.col(entity.key).alias(child.foreign_key), BATCH_ID).agg(F.max(entity.date_column).alias("_at"))
+        copies = parents.groupBy(F.col(entity.key).alias(child.foreign_key), BATCH_ID)
+        dates = copies.agg(F.max(entity.date_column).alias("_at"))
         dated = join_skewed(children[child], dates, [child.foreign_key, BATCH_ID], "left")
         archive.table(child.table).replace_days(with_day(dated, "_at").select(*children[child].columns, *DAY_COLUMNS))
 
@@ -70,7 +71,8 @@ def publish_validated(
     if blocking:
         raise SchemaMismatch(f"Landed rows do not fit the declared schema: {', '.join(map(str, blocking))}")
     spark, day = landed.sparkSession, utc_date(entity.date_column).alias("business_day")
-    staged = stored_once(landed.select(*schema.names).distinct().select("*", day), f"{folder}/staging", ["business_day"])
+    distinct = landed.select(*schema.names).distinct().select("*", day)
+    staged = durable(stored_once(distinct, f"{folder}/staging", ["business_day"]))
     manifest = stored_once(validate_days(staged.drop("business_day"), source, entity, dimensions), f"{folder}/manifest")
 
     judged = lookup(staged, manifest.select("business_day", "reason"), ["business_day"], "inner")
@@ -95,11 +97,11 @@ def publish_masked(
 
     ``masks`` maps a clear column to its token's name and function. Neither the clear values nor the salt are written.
     """
-    columns = [masks[name][1](F.col(name), salt).alias(masks[name][0]) if name in masks else name for name in rows.columns]
     unknown = set(masks) - set(rows.columns)
     if unknown:
         raise SchemaMismatch(f"Cannot mask {sorted(unknown)}: the table has {rows.columns}")
-    return stored_once(rows.select(*columns), path)
+    tokens = {column: mask(F.col(column), salt).alias(name) for column, (name, mask) in masks.items()}
+    return stored_once(rows.select(*(tokens.get(column, column) for column in rows.columns)), path)
 
 
 def publish_corrections(
@@ -118,7 +120,7 @@ def publish_corrections(
     columns = [name for name in archive.columns if name not in (BATCH_ID, *DAY_COLUMNS)]
     needed = corrections(changes, archive, entity, columns, watermark).withColumn(BATCH_ID, F.lit(batch_id))
     batch = stored_once(needed, f"{root}/batch={batch_id}")
-    if not control.latest_entries([batch_id]):
+    if not control.latest_entry(batch_id):
         entry = {BATCH_ID: batch_id, "feed": entity.table, "curated_path": root, "archive_record_count": batch.count()}
         control.record(through_states(entry, UP_TO_PUBLISHED))
     return batch
@@ -126,4 +128,5 @@ def publish_corrections(
 
 def write_batch_manifests(manifests: DataFrame, path: str) -> bool:
     """Write one JSON manifest per batch, each in a folder named after the batch."""
-    return write_once(manifests.withColumn("batch", folder_name(BATCH_ID)), path, ["batch"], file_format="json", **EXACT_JSON)
+    by_batch = manifests.withColumn("batch", folder_name(BATCH_ID))
+    return write_once(by_batch, path, ["batch"], file_format="json", **EXACT_JSON)

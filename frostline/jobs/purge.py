@@ -8,8 +8,11 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import starmap
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +28,8 @@ from frostline.operators.verification import with_archived_flag
 from frostline.operators.versions import BATCH_ID, packed
 from frostline.plans.batches import AWAITING_PURGE, VISIBLE, batch_states
 from frostline.plans.entity import Entity
-from frostline.plans.windows import DayRange, TimeWindow
-from frostline.session import small_frame
+from frostline.plans.windows import TimeWindow
+from frostline.session import concurrently
 from frostline.sources.archive import Archive
 from frostline.sources.relational import Source
 from frostline.sources.storage import Folder, Ledger, stored_once, write_once
@@ -34,6 +37,17 @@ from frostline.sources.storage import Folder, Ledger, stored_once, write_once
 log = logging.getLogger(__name__)
 
 
+class Step(NamedTuple):
+    """Consecutive batches of a manifest, by the ``batch_start`` of the first and the last, and their number of keys."""
+
+    first: int
+    last: int
+    keys: int
+
+    def of(self, manifest: DataFrame) -> DataFrame:
+        return manifest.where(f"batch_start BETWEEN {self.first} AND {self.last}")
+
+
 @dataclass(frozen=True)
 class Pace:
     """How a purge is cut up.
@@ -45,12 +59,14 @@ class Pace:
     batch_size: int = 500
     batches_per_step: int | None = None
 
-    def steps(self, manifest: DataFrame, done_through: int) -> list[tuple[int, int, int]]:
-        """The first and last ``batch_start`` and the number of keys of each step that is still to do."""
-        start = F.col("batch_start")
-        step = whole_quotient(start, self.batch_size * self.batches_per_step) if self.batches_per_step else F.lit("all")
-        bounds = manifest.where(start > done_through).groupBy(step).agg(F.min(start), F.max(start), F.count("*"))
-        return sorted(tuple(row[1:]) for row in bounds.collect())
+    def steps(self, manifest: DataFrame, done_through: int | None) -> Iterator[Step]:
+        """The steps that are still to do, in order."""
+        to_do = manifest if done_through is None else manifest.where(f"batch_start > {done_through}")
+        bounds = F.min("batch_start").alias("first"), F.max("batch_start"), F.count("*").alias("keys")
+        if self.batches_per_step is None:
+            return starmap(Step, to_do.agg(*bounds).where("keys > 0").collect())
+        step = whole_quotient(F.col("batch_start"), self.batch_size * self.batches_per_step).alias("step")
+        return starmap(Step, to_do.groupBy(step).agg(*bounds).drop("step").orderBy("first").toLocalIterator())
 
 
 def apply_manifest(source: Source, entity: Entity, manifest: DataFrame, folder: str, pace: Pace) -> DataFrame:
@@ -59,17 +75,16 @@ def apply_manifest(source: Source, entity: Entity, manifest: DataFrame, folder:
     Returns the manifest, in which rows that changed before their turn came now have the outcome 'conflict'.
     """
     progress = Ledger(source.spark, f"{folder}/_progress")
-    planned = F.col("outcome") == "deleted"
-    for first, last, keys in pace.steps(manifest.where(planned), progress.latest.get("done_through", -1)):
-        step = manifest.where(planned & F.col("batch_start").between(first, last))
-        deleted = source.delete(entity, step.drop("outcome", "batch_no"))
-        unaccounted = progress.latest.get("unaccounted", 0) + keys - deleted
-        progress.append({"done_through": last, "deleted": deleted, "unaccounted": unaccounted})
-        log.info("Deleted %d of %d rows of %s", deleted, keys, entity.table)
+    planned = manifest.where("outcome = 'deleted'").drop("outcome", "batch_no")
+    for step in pace.steps(planned, progress.latest.get("done_through")):
+        deleted = source.delete(entity, step.of(planned))
+        unaccounted = progress.latest.get("unaccounted", 0) + step.keys - deleted
+        progress.append({"done_through": step.last, "deleted": deleted, "unaccounted": unaccounted})
+        log.info("Deleted %d of %d rows of %s", deleted, step.keys, entity.table)
     if not progress.latest.get("unaccounted"):
         return manifest
-    remaining = source.table(entity.table).select(entity.key, F.lit(True).alias("_remains"))
-    outcome = F.when(planned & F.col("_remains"), "conflict").otherwise(F.col("outcome"))
+    remaining = source.table(entity.table).selectExpr(entity.key, "true AS _remains")
+    outcome = F.expr("if(outcome = 'deleted' AND _remains, 'conflict', outcome)")
     return manifest.join(remaining, entity.key, "left").withColumn("outcome", outcome).drop("_remains")
 
 
@@ -97,6 +112,15 @@ class PurgeResult:
         )
 
 
+def _judge_first_load(source: Source, archive: Archive, entity: Entity, scope: TimeWindow, pace: Pace) -> DataFrame:
+    live = source.select(entity, scope)
+    archived = entity.select(archive.read(entity.table, scope.days, like=live.schema), scope)
+    children = {child: source.child_rows(entity, child, scope) for child in entity.children}
+    marked = with_archived_flag(live.select(*entity.proof_columns), archived, [entity.key])
+    judged = marked.withColumn("outcome", F.expr("if(archived, 'deleted', 'skipped')")).drop("archived")
+    return with_batch_numbers(with_child_counts(judged, entity, children), [entity.key], pace.batch_size)
+
+
 def purge_first_load(
     source: Source,
     archive: Archive,
@@ -113,20 +137,23 @@ def purge_first_load(
     were archived, so use ``purge_windows`` or ``purge_guarded`` where they matter. ``folder`` keeps the manifest and
     the progress: a run that finds a manifest there finishes it.
     """
-    spark, scope = source.spark, TimeWindow.up_to(cutoff)
-    if dry_run or not Folder(spark, folder).exists("manifest"):
-        ok = verify_first_load(source, archive, entity, scope.end).first().ok
-        live = source.select(entity, scope)
-        archived = entity.select(archive.read(entity.table, scope.days, live.schema), scope)
-        children = {child: source.child_rows(entity, child, scope) for child in entity.children}
-        marked = with_archived_flag(live.select(*entity.proof_columns), archived, [entity.key])
-        outcome = first_that_applies({"refused": F.lit(not ok), "deleted": F.col("archived")}, "skipped")
-        judged = with_child_counts(marked, entity, children).withColumn("outcome", outcome).drop("archived")
-        manifest = with_batch_numbers(judged, [entity.key], pace.batch_size)
-        if dry_run or not ok:
-            return PurgeResult(entity, ok, manifest)
-        write_once(manifest, f"{folder}/manifest")
-    return PurgeResult(entity, True, apply_manifest(source, entity, spark.read.parquet(f"{folder}/manifest"), folder, pace))
+    spark, scope, path = source.spark, TimeWindow.up_to(cutoff), f"{folder}/manifest"
+    if not dry_run and Folder(spark, path).exists():
+        manifest = spark.read.parquet(path)
+    else:
+        gate, manifest = concurrently(
+            spark,
+            [
+                lambda: verify_first_load(source, archive, entity, scope.end).first(),
+                lambda: _judge_first_load(source, archive, entity, scope, pace),
+            ],
+        )
+        if not gate.ok:
+            return PurgeResult(entity, False, manifest.withColumn("outcome", F.lit("refused")))
+        if dry_run:
+            return PurgeResult(entity, True, manifest)
+        manifest = stored_once(manifest, path)
+    return PurgeResult(entity, True, apply_manifest(source, entity, manifest, folder, pace))
 
 
 def purge_windows(
@@ -145,7 +172,7 @@ def purge_windows(
     Each run verifies what is left in the source, so after a stop it simply goes on.
     """
     verification = verify_windows(source, archive, entity, span, daily)
-    passed = small_frame(source.spark, [{"window_to": end} for end in verification.passed], "window_to timestamp")
+    passed = verification.report.where("verdict = 'passed'").select("window_to")
     proven = lookup(verification.rows, passed, ["window_to"], "left_semi").withColumn("outcome", F.lit("deleted"))
     manifest = with_batch_numbers(proven, [entity.key], pace.batch_size, within="window_to")
     if not dry_run:
@@ -181,12 +208,37 @@ def write_purge_manifest(
     if not Folder(archive.sparkSession, path).exists():
         is_due = F.col("status").isin(*AWAITING_PURGE) & (F.col("published_at") <= published_by)
         free = _due_versions(archive, log_rows, key, columns, is_due).where(~F.col("held"))
-        chunks = with_batch_numbers(free, [key], chunk_size).select(*columns, BATCH_ID, F.col("batch_no").alias("chunk_no"))
+        chunks = with_batch_numbers(free, [key], chunk_size).selectExpr(*columns, BATCH_ID, "batch_no AS chunk_no")
         write_once(chunks.withColumn("batch", folder_name(BATCH_ID)), path, ["batch"])
-    schema = archive.select(*columns, BATCH_ID, F.lit(0).cast("bigint").alias("chunk_no")).schema
+    schema = archive.selectExpr(*columns, BATCH_ID, "0L AS chunk_no").schema
     return archive.sparkSession.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
+def _judge_guarded(
+    source: Source, archive: Archive, entity: Entity, log_rows: DataFrame, published_by: datetime
+) -> DataFrame:
+    live = source.table(entity.table)
+    is_due = F.col("status").isin(*VISIBLE) & (F.col("published_at") <= published_by)
+    copies = archive.read(entity.table, like=live.withColumn(BATCH_ID, F.lit("")).schema)
+    judged = _due_versions(copies, log_rows, entity.key, live.columns, is_due)
+    judged = judged.join(packed(live, entity.key, live.columns, "live"), entity.key, "left")
+    lines_missing = F.lit(False)
+    for child in entity.children:
+        lines, count = source.table(child.table), child_count_column(child)
+        proof = child_proof(lines, archive.read(child.table, like=lines.schema), child, lines.columns)
+        counts = proof.drop("archive_lines").toDF(entity.key, count, f"missing_{count}")
+        judged = judged.join(counts, entity.key, "left").fillna(0, [count])
+        lines_missing |= F.col(f"missing_{count}") > 0
+    outcome = {
+        "held": F.col("held"),
+        "already_gone": F.isnull("live"),
+        "conflict": F.col("live") != F.struct(*live.columns),
+        "lines_missing": lines_missing,
+    }
+    kept = [*live.columns, BATCH_ID, *map(child_count_column, entity.children)]
+    return judged.select(*kept, first_that_applies(outcome, "deleted").alias("outcome"))
+
+
 def purge_guarded(
     source: Source,
     archive: Archive,
@@ -203,32 +255,15 @@ def purge_guarded(
     The outcome of the others is held, already_gone, conflict or lines_missing; none is ever forced. ``folder`` keeps
     the manifest, the progress and the counts per archive batch.
     """
-    spark = source.spark
-    if dry_run or not Folder(spark, folder).exists("manifest"):
-        live = source.table(entity.table)
-        is_due = F.col("status").isin(*VISIBLE) & (F.col("published_at") <= published_by)
-        copies = archive.read(entity.table, DayRange(), live.withColumn(BATCH_ID, F.lit("")).schema)
-        judged = _due_versions(copies, log_rows, entity.key, live.columns, is_due)
-        judged = judged.join(packed(live, entity.key, live.columns, "live"), entity.key, "left")
-        lines_missing = F.lit(False)
-        for child in entity.children:
-            lines, name = source.table(child.table), child_count_column(child)
-            proof = child_proof(lines, archive.read(child.table, DayRange(), lines.schema), child, lines.columns)
-            counts = proof.select(child.foreign_key, "source_lines", "missing_lines").toDF(entity.key, name, f"missing_{name}")
-            judged = judged.join(counts, entity.key, "left").fillna(0, [name])
-            lines_missing |= F.col(f"missing_{name}") > 0
-        outcome = {
-            "held": F.col("held"),
-            "already_gone": F.col("live").isNull(),
-            "conflict": F.col("live") != F.struct(*live.columns),
-            "lines_missing": lines_missing,
-        }
-        kept = [*live.columns, BATCH_ID, *map(child_count_column, entity.children)]
-        judged = judged.select(*kept, first_that_applies(outcome, "deleted").alias("outcome"))
+    spark, path = source.spark, f"{folder}/manifest"
+    if not dry_run and Folder(spark, path).exists():
+        manifest = spark.read.parquet(path)
+    else:
+        judged = _judge_guarded(source, archive, entity, log_rows, published_by)
         manifest = with_batch_numbers(judged, [entity.key], pace.batch_size)
         if dry_run:
             return PurgeResult(entity, True, manifest)
-        write_once(manifest, f"{folder}/manifest")
-    rows = apply_manifest(source, entity, spark.read.parquet(f"{folder}/manifest"), folder, pace)
+        manifest = stored_once(manifest, path)
+    rows = apply_manifest(source, entity, manifest, folder, pace)
     write_once(rows.groupBy(BATCH_ID, "outcome").count(), f"{folder}/counts", file_format="json")
     return PurgeResult(entity, True, rows)

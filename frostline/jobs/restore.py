@@ -1,8 +1,9 @@
-"""Putting archived rows back into the source after a wrong purge."""
+"""Putting archived rows back into a relational source after a wrong purge."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,65 +13,81 @@ from frostline.functions.rows import first_that_applies
 from frostline.operators.children import all_child_rows, with_child_counts
 from frostline.operators.skew import join_skewed
 from frostline.operators.versions import BATCH_ID, newest_copies, packed
-from frostline.plans.entity import Entity
+from frostline.plans.entity import Child, Entity
 from frostline.session import concurrently
 from frostline.sources.relational import Source
 from frostline.sources.storage import Folder, stored_once, write_once
 
 
+@dataclass(frozen=True)
+class Owner:
+    """A table whose key ``column`` restored rows refer to by the same name. Rows that find no owner get ``action``."""
+
+    table: str
+    column: str
+    action: str = "no_owner"
+
+
+def _compare(copies: DataFrame, live: DataFrame, key: str) -> DataFrame:
+    """Each key's newest copy, with the action skip or conflict if the source has the key."""
+    pairs = newest_copies(copies, key, *live.columns).join(packed(live, key, live.columns, "live"), key, "left")
+    action = {"skip": F.col("live") == F.struct(*live.columns), "conflict": F.isnotnull("live")}
+    return pairs.select(*live.columns, BATCH_ID, first_that_applies(action).alias("action"))
+
+
+def _check_owners(absent: DataFrame, source: Source, owners: Sequence[Owner]) -> DataFrame:
+    for owner in owners:
+        known = source.table(owner.table).selectExpr(owner.column, "true AS _known")
+        unowned = F.when(F.isnull("_known") & F.isnotnull(owner.column), owner.action)
+        checked = join_skewed(absent, known, [owner.column], "left")
+        absent = checked.withColumn("action", F.coalesce("action", unowned)).drop("_known")
+    return absent.fillna("insert", ["action"])
+
+
+def _absent_children(copies: DataFrame, live: DataFrame, child: Child, parent_keys: DataFrame) -> DataFrame:
+    versions = newest_copies(copies, child.key, *live.columns).join(live, child.key, "left_anti").select(*live.columns)
+    parents = parent_keys.toDF(child.foreign_key)
+    return join_skewed(versions, parents, [child.foreign_key], "left_semi", key_sample=copies).select(*live.columns)
+
+
+def _leave_audit(result: DataFrame, compared: DataFrame, entity: Entity, folder: str) -> None:
+    recovery = Folder(result.sparkSession, folder)
+    if not recovery.exists("audit.json"):
+        totals = result.groupBy("action").agg(F.count("*").alias("rows"), F.sum("restored_lines").alias("lines"))
+        keep_conflicts = partial(write_once, compared.where("action = 'conflict'"), f"{folder}/conflicts")
+        _, counts = concurrently(result.sparkSession, [keep_conflicts, totals.collect])
+        recovery.create_json("audit.json", {"table": entity.table, "actions": [row.asDict() for row in counts]})
+
+
 def restore(
-    source: Source,
-    archived: Mapping[str, DataFrame],
-    entity: Entity,
-    folder: str,
-    owners: Mapping[str, tuple[str, str]] | None = None,
+    source: Source, archived: Mapping[str, DataFrame], entity: Entity, folder: str, owners: Sequence[Owner] = ()
 ) -> DataFrame:
     """Insert the archived rows that the source lacks, with their children, and never change a row that it has.
 
-    ``archived`` gives the rows to consider by table name. ``owners`` maps an action, such as 'no_customer', to a table
-    and a column in which an absent row must find its owner. Each key's action is skip (present and equal), conflict
-    (present and different), one of those, or insert.
+    ``archived`` gives the rows to consider by table name. Each key's action is skip (present and equal), conflict
+    (present and different), that of an owner which it lacks, or insert.
 
     Everything is first loaded into ``folder``, the recovery area, where the conflicts and an audit record stay.
     Returns each key with its batch, ``action`` and ``restored_lines``.
     """
-    if any(child.key is None for child in entity.children):
+    if None in entity.keys.values():
         raise ValueError("Child tables need a key of their own to be restored")
-    spark, live = source.spark, source.table(entity.table)
-    copies = newest_copies(archived[entity.table], entity.key, *live.columns)
-    copies = copies.join(packed(live, entity.key, live.columns, "live"), entity.key, "left")
-    action = {"skip": F.col("live") == F.struct(*live.columns), "conflict": F.col("live").isNotNull()}
-    judged = copies.select(*live.columns, BATCH_ID, first_that_applies(action).alias("action"))
-    judged = stored_once(judged, f"{folder}/compared")
-
-    absent = judged.where(F.col("action").isNull())
-    for label, (table, column) in (owners or {}).items():
-        known = source.table(table).select(column, F.lit(True).alias("_known"))
-        unowned = F.when(F.col("_known").isNull() & F.col(column).isNotNull(), label)
-        absent = join_skewed(absent, known, [column], "left").withColumn("action", F.coalesce("action", unowned)).drop("_known")
-    absent = stored_once(absent.fillna("insert", ["action"]), f"{folder}/absent")
-    inserts = {entity.table: absent.where(F.col("action") == "insert").select(*live.columns)}
-
+    live = source.table(entity.table)
+    compared = stored_once(_compare(archived[entity.table], live, entity.key), f"{folder}/compared")
+    absent = stored_once(_check_owners(compared.where("action IS NULL"), source, owners), f"{folder}/absent")
+    parents = absent.where("action = 'insert'").select(*live.columns)
+    children = {}
     for child in entity.children:
-        present = source.table(child.table)
-        versions = newest_copies(archived[child.table], child.key, *present.columns)
-        parents = inserts[entity.table].select(F.col(entity.key).alias(child.foreign_key))
-        lines = join_skewed(versions, parents, [child.foreign_key], "left_semi", key_sample=archived[child.table])
-        lines = lines.join(present, child.key, "left_anti").select(*present.columns)
-        inserts[child.table] = stored_once(lines, f"{folder}/{child.table}")
-    source.insert(entity, inserts)
-
-    restored = with_child_counts(absent, entity, {child: inserts[child.table] for child in entity.children})
+        lines = _absent_children(archived[child.table], source.table(child.table), child, parents.select(entity.key))
+        children[child] = stored_once(lines, f"{folder}/{child.table}")
+    source.insert(entity, {entity.table: parents, **{child.table: rows for child, rows in children.items()}})
+
     result = (
-        restored.withColumn("restored_lines", all_child_rows(entity))
-        .unionByName(judged.dropna(subset="action"), allowMissingColumns=True)
+        with_child_counts(absent, entity, children)
+        .withColumn("restored_lines", all_child_rows(entity))
+        .unionByName(compared.where("action IS NOT NULL"), allowMissingColumns=True)
         .select(entity.key, BATCH_ID, "action", "restored_lines")
         .fillna(0, ["restored_lines"])
     )
-    recovery = Folder(spark, folder)
-    if not recovery.exists("audit.json"):
-        totals = result.groupBy("action").agg(F.count("*").alias("rows"), F.sum("restored_lines").alias("lines"))
-        conflicts = judged.where(F.col("action") == "conflict")
-        _, counts = concurrently(spark, [partial(write_once, conflicts, f"{folder}/conflicts"), totals.collect])
-        recovery.create_json("audit.json", {"table": entity.table, "actions": [row.asDict() for row in counts]})
+    _leave_audit(result, compared, entity, folder)
     return result

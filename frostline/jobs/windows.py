@@ -34,25 +34,30 @@ def batch_id_of(feed: str, window: TimeWindow) -> str:
 
 
 def archive_window(
-    source: Source, entity: Entity, window: TimeWindow, zones: Sequence[Archive], labels: Mapping[str, Any] | None = None
+    source: Source,
+    entity: Entity,
+    window: TimeWindow,
+    zones: Sequence[Archive],
+    labels: Mapping[str, Any] | None = None,
 ) -> None:
     """Copy a window's rows and their children to each zone, all filed under the parent's business day.
 
     ``labels`` become constant columns; by default the batch id. The source is read once, so all zones hold the same
     snapshot. A retry replaces its own rows and no others.
     """
-    constants = {name: F.lit(value) for name, value in (labels or {BATCH_ID: batch_id_of(entity.table, window)}).items()}
+    labels = labels or {BATCH_ID: batch_id_of(entity.table, window)}
     parents = durable(source.select(entity, window))
 
-    def publish(table: str, key: str, rows: DataFrame) -> None:
-        targets = [zone.table(table) for zone in zones]
-        concurrently(source.spark, [partial(t.upsert, rows.withColumns(constants), [key], window.days) for t in targets])
+    def publish(table: str, rows: DataFrame) -> None:
+        labelled = rows.withColumns({name: F.lit(value) for name, value in labels.items()})
+        keys = [entity.parent_keys[table]]
+        concurrently(source.spark, [partial(zone.table(table).upsert, labelled, keys, window.days) for zone in zones])
 
     def publish_children(child: Child) -> None:
-        rows = with_day(select_children(source, entity, child, window, parents), "parent_date").drop("parent_date")
-        publish(child.table, child.foreign_key, durable(rows))
+        rows = select_children(source, entity, child, window, parents)
+        publish(child.table, with_day(durable(rows), "parent_date").drop("parent_date"))
 
-    tasks = [partial(publish, entity.table, entity.key, with_day(parents, entity.date_column))]
+    tasks = [partial(publish, entity.table, with_day(parents, entity.date_column))]
     concurrently(source.spark, tasks + [partial(publish_children, child) for child in entity.children])
 
 
@@ -66,7 +71,6 @@ class Verification:
 
     report: DataFrame
     rows: DataFrame
-    passed: list[datetime]
     failures: dict[datetime, str]
 
 
@@ -79,7 +83,23 @@ def _window_ends(span: TimeWindow, daily: bool) -> list[datetime]:
     return sorted({min(first + timedelta(days=n), span.end) for n in range(len(span.days))})
 
 
-def verify_windows(source: Source, archive: Archive, entity: Entity, span: TimeWindow, daily: bool = True) -> Verification:
+def _explain_failures(
+    windows: Mapping[datetime, Mapping[str, Any]], live: DataFrame, archived: DataFrame, entity: Entity
+) -> dict[datetime, str]:
+    verdicts = {end: window["verdict"] for end, window in windows.items()}
+    failures = {end: verdict for end, verdict in verdicts.items() if verdict not in ("passed", "empty")}
+    if "missing_keys" in failures.values():
+        for end, keys in sample_missing_keys(live, archived, entity).collect():
+            end = collected_instant(end)
+            failures[end] = f"missing_keys: {windows[end]['missing_keys']}, among them {keys}"
+    for end, reason in failures.items():
+        log.warning("The window of %s that ends at %s failed verification: %s", entity.table, end, reason)
+    return failures
+
+
+def verify_windows(
+    source: Source, archive: Archive, entity: Entity, span: TimeWindow, daily: bool = True
+) -> Verification:
     """Judge each day of a span alone, or the span as one window, in a single pass; see ``compare_windows``.
 
     Only the archive days that the span touches are read, and neither side is changed.
@@ -88,25 +108,18 @@ def verify_windows(source: Source, archive: Archive, entity: Entity, span: TimeW
         raise ValueError(f"Verify at most {MAX_VERIFIED_DAYS} days at once, not {span.start} to {span.end}")
     ends = _window_ends(span, daily)
     window_to = F.least(closing_midnight(entity.date_column), F.lit(span.end)) if daily else F.lit(span.end)
+    columns = [*entity.proof_columns, window_to.alias("window_to")]
 
     selected = source.select(entity, span)
     children = {child: source.child_rows(entity, child, span) for child in entity.children}
-    live = with_child_counts(selected.select(*entity.proof_columns, window_to.alias("window_to")), entity, children)
-    live = durable(live)
-    archived = entity.select(archive.read(entity.table, span.days, selected.schema), span).withColumn("window_to", window_to)
-    archived_children = {child: archive.read(child.table, span.days, rows.schema) for child, rows in children.items()}
-    judged = compare_windows(live, archived, archived_children, entity)
+    live = durable(with_child_counts(selected.select(*columns), entity, children))
+    archived = entity.select(archive.read(entity.table, span.days, like=selected.schema), span).select(*columns)
+    copies = {child: archive.read(child.table, span.days, like=rows.schema) for child, rows in children.items()}
+    judged = compare_windows(live, archived, copies, entity)
 
-    nothing = {field.name: Decimal(0) if field.name.endswith("amount") else 0 for field in judged.schema}
+    nothing = {name: Decimal(0) if name.endswith("amount") else 0 for name in judged.columns}
     windows = {end: {**nothing, "verdict": "empty"} for end in ends}
     windows.update({collected_instant(row.window_to): row.asDict() for row in judged.collect()})
-    failures = {end: w["verdict"] for end, w in windows.items() if w["verdict"] not in ("passed", "empty")}
-    if "missing_keys" in failures.values():
-        for end, keys in sample_missing_keys(live, archived, entity).collect():
-            end = collected_instant(end)
-            failures[end] = f"missing_keys: {windows[end]['missing_keys']}, among them {keys}"
-    for end, reason in failures.items():
-        log.warning("The window of %s that ends at %s failed verification: %s", entity.table, end, reason)
-
-    report = small_frame(source.spark, [{**w, "window_to": end} for end, w in windows.items()], judged.schema.toNullable())
-    return Verification(report, live, [end for end, w in windows.items() if w["verdict"] == "passed"], failures)
+    report = [{**window, "window_to": end} for end, window in windows.items()]
+    failures = _explain_failures(windows, live, archived, entity)
+    return Verification(small_frame(source.spark, report, judged.schema.toNullable()), live, failures)

@@ -7,18 +7,29 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from frostline.functions.rows import first_that_applies
 from frostline.operators.skew import join_skewed
-from frostline.session import durable
+from frostline.session import durable_table
 
 
 def _saved(walks: DataFrame) -> tuple[DataFrame, int, int]:
-    """Checkpoint the walks and count those that have ended and those that have not."""
+    """Store the walks and count those that have ended and those that have not."""
     counts = Observation()
-    saved = durable(walks.observe(counts, F.count("chain_state").alias("ended"), F.count("*").alias("walks")))
+    saved = durable_table(walks.observe(counts, F.expr("count(chain_state) AS ended"), F.expr("count(*) AS walks")))
     return saved, counts.get["ended"], counts.get["walks"] - counts.get["ended"]
 
 
+def _first_steps(nodes: DataFrame) -> DataFrame:
+    """A walk is its start ``node``, the ``root`` reached after ``depth`` links, and a ``chain_state`` once it ends."""
+    targets = nodes.selectExpr("node AS link", "true AS found")
+    linked = join_skewed(nodes.where("link IS NOT NULL"), targets, ["link"], "left")
+    return linked.unionByName(nodes.where("link IS NULL"), allowMissingColumns=True).selectExpr(
+        "node",
+        "if(found, link, node) AS root",
+        "if(found, 1L, 0L) AS depth",
+        "CASE WHEN link IS NULL THEN 'rooted' WHEN found IS NULL THEN 'dangling' END AS chain_state",
+    )
+
+
 def follow_links(nodes: DataFrame) -> DataFrame:
     """Walk from each unique ``node`` along ``link`` and add ``chain_state``, ``root``, ``depth`` and ``family_size``.
 
@@ -28,35 +39,22 @@ def follow_links(nodes: DataFrame) -> DataFrame:
     Every pass doubles the distance that the open walks have covered, so a chain of length n takes log2(n) joins. Once
     a pass ends no walk, none of the remaining ones ever will.
     """
-    nodes = durable(nodes)
-    targets = nodes.select(F.col("node").alias("link"), F.lit(True).alias("found"))
-    state, has_ended = F.col("chain_state"), F.col("chain_state").isNotNull()
-    linked = join_skewed(nodes.where(F.col("link").isNotNull()), targets, ["link"], "left")
-    first_steps = (
-        linked.unionByName(nodes.where(F.col("link").isNull()), allowMissingColumns=True)
-        .withColumn("chain_state", first_that_applies({"rooted": F.isnull("link"), "dangling": F.isnull("found")}))
-        .select(
-            "node",
-            F.when(has_ended, F.col("node")).otherwise(F.col("link")).alias("root"),
-            (~has_ended).cast("bigint").alias("depth"),
-            state,
-        )
-    )
-    walks, ended, still_open = _saved(first_steps)
+    has_ended, is_open = "chain_state IS NOT NULL", "chain_state IS NULL"
+    walks, ended, still_open = _saved(_first_steps(durable_table(nodes)))
     finished: list[DataFrame] = []
     while ended and still_open:
         onward = reduce(DataFrame.union, [*finished, walks]).toDF("root", "next_root", "next_depth", "chain_state")
         finished.append(walks.where(has_ended))
-        longer = join_skewed(walks.where(~has_ended).drop("chain_state"), onward, ["root"]).select(
-            "node", F.col("next_root").alias("root"), (F.col("depth") + F.col("next_depth")).alias("depth"), state
+        longer = join_skewed(walks.where(is_open).drop("chain_state"), onward, ["root"])
+        walks, ended, still_open = _saved(
+            longer.selectExpr("node", "next_root AS root", "depth + next_depth AS depth", "chain_state")
         )
-        walks, ended, still_open = _saved(longer)
 
     rooted = reduce(DataFrame.union, [*finished, walks.where(has_ended)])
     families = rooted.groupBy("root").agg(F.count("*").alias("family_size"))
-    cyclic = walks.where(~has_ended).select("node", F.lit("cyclic").alias("chain_state"))
+    cyclic = walks.where(is_open).selectExpr("node", "'cyclic' AS chain_state")
     return (
         join_skewed(rooted, families, ["root"])
         .unionByName(cyclic, allowMissingColumns=True)
-        .select("node", "chain_state", "root", F.col("depth").cast("int"), "family_size")
+        .selectExpr("node", "chain_state", "root", "int(depth) AS depth", "family_size")
     )

@@ -13,25 +13,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.rows import first_that_applies
-from frostline.functions.time import MICROS_PER_SECOND, floor_to, seconds_between, utc_date
+from frostline.functions.time import SECONDS_PER_HOUR, floor_to, seconds_between, utc_date
 from frostline.operators.ordering import in_sequence
 from frostline.operators.versions import BATCH_ID, newest, newest_copies, packed
 from frostline.plans.entity import Entity
 
 SEQUENCE = "change_seq"
-SECONDS_PER_HOUR = 3_600
 
 # Quantile estimates are off by at most one in this many ranks.
 QUANTILE_ACCURACY = 1_000
 
 
 def is_delete() -> Column:
-    return F.col("op") == "D"
+    return F.expr("op = 'D'")
 
 
 def is_purge() -> Column:
     """A delete made by the purge job. It is housekeeping: a replica mirrors it, a history ignores it."""
-    return is_delete() & F.col("made_by").eqNullSafe("purge")
+    return F.expr("op = 'D' AND made_by <=> 'purge'")
 
 
 def business_changes(changes: DataFrame) -> DataFrame:
@@ -112,7 +111,7 @@ def capture_facts(changes: DataFrame) -> DataFrame:
 
 def hourly_metrics(facts: DataFrame, late_after_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
     """Changes by kind, the greatest lag and the late changes, per UTC hour of commit."""
-    return facts.groupBy(floor_to("committed_at", SECONDS_PER_HOUR * MICROS_PER_SECOND).alias("hour_start")).agg(
+    return facts.groupBy(floor_to("committed_at", SECONDS_PER_HOUR).alias("hour_start")).agg(
         F.count("*").alias("changes"),
         F.count_if(F.col("op") == "I").alias("inserts"),
         F.count_if(F.col("op") == "U").alias("updates"),
@@ -125,8 +124,8 @@ def hourly_metrics(facts: DataFrame, late_after_seconds: int = SECONDS_PER_HOUR)
 
 def add_metrics(metrics: DataFrame) -> DataFrame:
     """Combine rows of ``hourly_metrics`` that were computed over different changes of the same hour."""
-    measures = [name for name in metrics.columns if name != "hour_start"]
-    return metrics.groupBy("hour_start").agg(*((F.max if n.startswith("max_") else F.sum)(n).alias(n) for n in measures))
+    measures = {name: F.max if name.startswith("max_") else F.sum for name in metrics.columns if name != "hour_start"}
+    return metrics.groupBy("hour_start").agg(*(combine(name).alias(name) for name, combine in measures.items()))
 
 
 def daily_lag(changes: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:

@@ -1,97 +1,103 @@
 """Reading the snapshot and change log of a document store.
 
 A record has ``log_pos``, ``op`` (snapshot, insert, replace or delete) and ``doc_json``, the whole document. Records
-are decoded before any shuffle, so that only the columns in use travel, never the text.
+are decoded before they are grouped, so that only the columns in use travel, never the text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frostline.functions import extended_json, json_values
+from frostline.functions import json_values as json
+from frostline.functions.extended_json import Field, document_id, value_type
 from frostline.functions.rows import first_that_applies
 from frostline.operators.chains import follow_links
+from frostline.operators.skew import spread
 from frostline.operators.versions import newest
 from frostline.session import durable
 
 ID = ("id_type", "id_text")
 
-Fields = Mapping[str, Callable[[Column], Column]]
 
+def _parsed(records: DataFrame) -> DataFrame:
+    return json.with_json_object(spread(records), "doc_json", "document")
 
-def decode_records(records: DataFrame, fields: Fields) -> DataFrame:
+
+def _identified(records: DataFrame) -> DataFrame:
+    return json.evaluated_once(_parsed(records), "id", document_id("document", "_id"))
+
+
+def _decoded(fields: Sequence[Field], document: Column | str = "document") -> list[Column]:
+    return [field.decode(document).alias(field.name) for field in fields]
+
+
+def decode_records(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add the id, the given fields, and ``reason``: unreadable, bad_id, or null for a usable record."""
-    document = F.col("document")
-    parsed = json_values.with_json_object(records, F.col("doc_json"), "document")
-    identified = json_values.evaluated_once(parsed, "id", extended_json.document_id(document["_id"]))
-    reason = first_that_applies({"unreadable": document.isNull(), "bad_id": F.col("id").isNull()})
-    decoded = [read(document).alias(name) for name, read in fields.items()]
-    return identified.select(*records.columns, "id.*", *decoded, reason.alias("reason"))
+    reason = first_that_applies({"unreadable": F.isnull("document"), "bad_id": F.isnull("id")})
+    return _identified(records).select(*records.columns, "id.*", *_decoded(fields), reason.alias("reason"))
 
 
-def usable_records(records: DataFrame, fields: Fields, *keep: str) -> DataFrame:
+def usable_records(records: DataFrame, fields: Sequence[Field], *keep: Column | str) -> DataFrame:
     """The id, position, operation, fields and ``keep`` columns of the records that name their document."""
-    return decode_records(records, fields).where(F.col("reason").isNull()).select(*ID, "log_pos", "op", *fields, *keep)
+    return _identified(records).where("id IS NOT NULL").select("id.*", "log_pos", "op", *_decoded(fields), *keep)
 
 
 def current_documents(usable: DataFrame) -> DataFrame:
     """Each document's latest record, unless that deleted it. Repeats and arrival order do not matter."""
-    return newest(usable, ID, ["log_pos"]).where(F.col("op") != "delete").drop("op")
+    return newest(usable, ID, ["log_pos"]).where("op != 'delete'").drop("op")
 
 
-def flatten_array(records: DataFrame, field: str, columns: Fields) -> DataFrame:
-    """A child table with one row per element of an array in the current documents, numbered by ``line_no``.
+def snapshot_documents(usable: DataFrame) -> DataFrame:
+    """Each document as the snapshot saw it, whatever happened to it afterwards."""
+    return current_documents(usable.where("op = 'snapshot'"))
 
-    ``columns`` are functions of an element's members, which are null if the element is not an object.
-    """
 
-    def typed(document: Column) -> Column:
-        elements = document[field].try_cast(f"array<{json_values.OBJECT}>")
-        return F.transform(elements, lambda element: F.struct(*(read(element).alias(n) for n, read in columns.items())))
+def flatten_array(records: DataFrame, array: str, fields: Sequence[Field]) -> DataFrame:
+    """A child table with one row per element of an array in the current documents, numbered by ``line_no``.
 
+    ``fields`` are those of an element. They are all null for an element that is not an object.
+    """
+    elements = F.transform(json.elements("document", array), lambda element: F.struct(*_decoded(fields, element)))
     return (
-        current_documents(usable_records(records, {"elements": typed}))
+        current_documents(usable_records(records, (), elements.alias("elements")))
         .select(*ID, F.posexplode("elements").alias("index", "element"))
-        .select(*ID, (F.col("index") + 1).alias("line_no"), "element.*")
+        .selectExpr(*ID, "index + 1 AS line_no", "element.*")
     )
 
 
 def shape_profile(records: DataFrame) -> DataFrame:
     """How many records, and what share, have each top-level field with each type of value."""
-    parsed = json_values.with_json_object(records.where(F.col("op") != "delete"), F.col("doc_json"), "document")
-    shape = F.transform(
-        F.map_entries("document"),
-        lambda field: F.struct(field.key.alias("field_name"), extended_json.value_type(field.value).alias("value_type")),
-    )
+    shape = F.map_entries(F.transform_values(json.members("document"), lambda _, value: value_type(value)))
     # The null entry counts each record once, including those without any field.
     with_marker = F.array_append("shape", F.lit(None))
     profile = durable(
-        parsed.where(F.col("document").isNotNull())
+        _parsed(records.where("op != 'delete'"))
+        .where("document IS NOT NULL")
         .select("log_pos", shape.alias("shape"))
         .distinct()
-        .select("log_pos", F.explode(with_marker).alias("field"))
-        .groupBy("field.field_name", "field.value_type")
+        .select("log_pos", F.inline(with_marker).alias("field_name", "value_type"))
+        .groupBy("field_name", "value_type")
         .agg(F.count("*").alias("records"), F.min("log_pos").alias("first_log_pos"))
     )
-    is_marker = F.col("field_name").isNull()
-    total = profile.where(is_marker).select("records").scalar()
-    return profile.where(~is_marker).select(
+    total = profile.where("field_name IS NULL").select("records").scalar()
+    return profile.where("field_name IS NOT NULL").select(
         "field_name", "value_type", "records", (F.col("records") / total).alias("record_share"), "first_log_pos"
     )
 
 
-def document_families(records: DataFrame, field: str) -> DataFrame:
-    """Follow the ids in ``field`` from each current document to its root; see ``follow_links``."""
-    documents = current_documents(usable_records(records, {"link": lambda doc: extended_json.document_id(doc[field])}))
-
-    def joined(prefix: str) -> Column:
-        return F.concat(f"{prefix}id_type", F.lit(":"), f"{prefix}id_text")
-
-    def split(column: str, prefix: str) -> list[Column]:
-        return [F.split(column, ":", 2)[index].alias(prefix + name) for index, name in enumerate(ID)]
-
-    chains = follow_links(documents.select(joined("").alias("node"), joined("link.").alias("link")))
-    return chains.select(*split("node", ""), "chain_state", *split("root", "root_"), "depth", "family_size")
+def document_families(records: DataFrame, reference: str) -> DataFrame:
+    """Follow the ids in the field ``reference`` from each current document to its root; see ``follow_links``."""
+    documents = current_documents(usable_records(records, [Field("link", "id", reference)]))
+    nodes = documents.selectExpr("id_type || ':' || id_text AS node", "link.id_type || ':' || link.id_text AS link")
+    return follow_links(nodes).selectExpr(
+        "split(node, ':', 2)[0] AS id_type",
+        "split(node, ':', 2)[1] AS id_text",
+        "chain_state",
+        "split(root, ':', 2)[0] AS root_id_type",
+        "split(root, ':', 2)[1] AS root_id_text",
+        "depth",
+        "family_size",
+    )

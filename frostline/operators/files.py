@@ -6,12 +6,13 @@ A listing has ``file_path``, relative to the archive's root, and ``size_bytes``.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frostline.functions.rows import all_that_apply, sum_or_zero
+from frostline.functions.rows import all_that_apply, first_that_applies, sum_or_zero
 from frostline.functions.time import utc_date, whole_quotient
 from frostline.operators.ordering import in_sequence
 from frostline.operators.skew import lookup
@@ -62,11 +63,12 @@ def folder_metrics(files: DataFrame) -> DataFrame:
         F.sum("size_bytes").alias("total_bytes"),
         F.count_if(size < SMALL_FILE_BYTES).alias("small_files"),
     )
-    ranked = lookup(in_sequence(sizes, folder, ["size_bytes"], weight=count, key_sample=listed), totals, folder, "inner")
+    ranked = in_sequence(sizes, folder, ["size_bytes"], weight=count, key_sample=listed)
     # One size straddles the middle, or two meet exactly there.
     is_middle = (2 * up_to >= F.col("files")) & (2 * (up_to - count) <= F.col("files"))
     return (
-        ranked.where(is_middle)
+        lookup(ranked, totals, folder, "inner")
+        .where(is_middle)
         .groupBy(*totals.columns)
         .agg(F.avg(size).alias("median_bytes"))
         .select(*folder, "files", "total_bytes", "median_bytes", "small_files")
@@ -76,7 +78,8 @@ def folder_metrics(files: DataFrame) -> DataFrame:
 
 def scan_estimates(files: DataFrame, limit_bytes: int = SCAN_LIMIT_BYTES) -> DataFrame:
     """The most that a query on one day, month or year of a feed, or on all of it, would read."""
-    days = data_files(files).groupBy("feed", "folder_day").agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
+    folders = data_files(files).groupBy("feed", "folder_day")
+    days = folders.agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
     text = F.col("folder_day").cast("string")
     lengths = {"day": 10, "month": 7, "year": 4, "all": 0}
     periods = F.create_map(*(part for grain, n in lengths.items() for part in (F.lit(grain), F.substring(text, 1, n))))
@@ -89,7 +92,7 @@ def scan_estimates(files: DataFrame, limit_bytes: int = SCAN_LIMIT_BYTES) -> Dat
 
 
 def plan_compaction(files: DataFrame) -> DataFrame:
-    """The groups of readable small files worth merging. Retention and holds follow days and batches, so groups do too."""
+    """The groups of readable small files worth merging. They follow days and batches, as retention and holds do."""
     candidates = data_files(files).where(
         (F.col("size_bytes") < SMALL_FILE_BYTES)
         & F.col(BATCH_ID).isNotNull()
@@ -123,7 +126,8 @@ def file_problems(files: DataFrame, log: DataFrame) -> DataFrame:
         }
     )
     problems = F.when(day.isNull(), F.array(F.lit("stray"))).otherwise(of_data_file)
-    return lookup(curated, visible, [BATCH_ID]).select("file_path", F.explode(problems).alias("problem"), BATCH_ID, "size_bytes")
+    judged = lookup(curated, visible, [BATCH_ID])
+    return judged.select("file_path", F.explode(problems).alias("problem"), BATCH_ID, "size_bytes")
 
 
 def storage_usage(files: DataFrame, policies: DataFrame, log: DataFrame, today: date) -> DataFrame:
@@ -148,21 +152,51 @@ def storage_usage(files: DataFrame, policies: DataFrame, log: DataFrame, today:
     )
 
 
+def class_transitions(files: DataFrame, ages: Mapping[str, int], today: date) -> DataFrame:
+    """The data files that are not in the storage class for their age, by day folder and class.
+
+    ``ages`` gives the age in days at which each class begins; a file without a class is in the first. The ``finding``
+    is 'due' if the target is colder and 'too_early' if it is warmer, where every read pays for a retrieval.
+    """
+    warmest, *colder = sorted(ages, key=ages.get)
+    age = F.datediff(F.lit(today), "folder_day")
+    target = first_that_applies({name: age >= ages[name] for name in reversed(colder)}, warmest)
+    coldness = F.create_map(*(F.lit(part) for pair in ages.items() for part in pair))
+    too_early = F.try_element_at(coldness, "storage_class") > F.try_element_at(coldness, "target_class")
+    return (
+        data_files(files.fillna(warmest, ["storage_class"]))
+        .groupBy("feed", "folder_day", "storage_class", target.alias("target_class"))
+        .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("total_bytes"))
+        .where("storage_class != target_class")
+        .withColumn("finding", first_that_applies({"too_early": too_early}, "due"))
+    )
+
+
+def _row_totals() -> list[Column]:
+    return [sum_or_zero("row_count").alias("total_rows"), F.count_if(F.isnull("row_count")).alias("unread_files")]
+
+
+def _event_span() -> list[Column]:
+    return [F.min("min_event_at").alias("min_event_at"), F.max("max_event_at").alias("max_event_at")]
+
+
+def folder_contents(files: DataFrame) -> DataFrame:
+    """The rows of each day folder, its files that could not be read, and its first and last business time."""
+    return data_files(files).groupBy("feed", "folder_day").agg(*_row_totals(), *_event_span())
+
+
 def batch_manifests(files: DataFrame, log: DataFrame) -> DataFrame:
     """What each batch holds according to the storage alone, next to the status that the log gives it."""
     manifests = (
-        data_files(files)
-        .where(F.col(BATCH_ID).isNotNull())
+        data_files(files.dropna(subset=BATCH_ID))
         .groupBy(BATCH_ID)
         .agg(
             F.count("*").alias("files"),
             F.sum("size_bytes").alias("total_bytes"),
-            sum_or_zero("row_count").alias("total_rows"),
-            F.count_if(F.col("row_count").isNull()).alias("unread_files"),
+            *_row_totals(),
             F.min("folder_day").alias("first_day"),
             F.max("folder_day").alias("last_day"),
-            F.min("min_event_at").alias("min_event_at"),
-            F.max("max_event_at").alias("max_event_at"),
+            *_event_span(),
         )
     )
-    return manifests.join(batch_states(log).select(BATCH_ID, F.col("status").alias("logged_status")), BATCH_ID, "left")
+    return manifests.join(batch_states(log).selectExpr(BATCH_ID, "status AS logged_status"), BATCH_ID, "left")

@@ -6,78 +6,96 @@ image is its ``Item``, else its ``NewImage``; a line with neither but with ``Key
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions import json_values as json
-from frostline.functions.attributes import ITEM, Attribute
+from frostline.functions.attributes import Attribute
 from frostline.functions.rows import first_that_applies, total_amount
 from frostline.functions.time import with_day
 from frostline.operators.ordering import in_sequence
+from frostline.operators.skew import spread
 from frostline.operators.versions import newest
 from frostline.plans.entity import ItemSchema
 from frostline.session import durable
 
 ORIGIN = ("line_id", "export_id", "export_from", "export_to")
 
-# Why a line holds no record at all, as opposed to a record with a bad value.
-NO_RECORD = ("unreadable", "no_record", "bad_key")
+# The parts that a line may have.
+RECORD = "struct<Item:variant,NewImage:variant,OldImage:variant,Keys:variant>"
 
 
-def _part(name: str, data_type: str = ITEM) -> Column:
-    return F.col("record")[name].try_cast(data_type)
+def _part(name: str) -> Column:
+    return F.when(json.is_object(f"record.{name}"), F.expr(f"record.{name}"))
 
 
-def _image(data_type: str = ITEM) -> Column:
-    return F.coalesce(_part("Item", data_type), _part("NewImage", data_type))
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add ``record``, the parts of the line, and its ``image``. Each is null if the line has none."""
+    parsed = json.with_json_object(spread(lines), "json_line", "record", RECORD)
+    return json.evaluated_once(parsed, "image", F.coalesce(_part("Item"), _part("NewImage")))
 
 
-def parse_lines(lines: DataFrame, image_type: str = ITEM) -> DataFrame:
-    """Add ``record``, the members of the line, and its ``image``. Each is null if the line has none."""
-    parsed = json.with_json_object(lines, F.col("json_line"), "record")
-    return json.evaluated_once(parsed, "image", _image(image_type))
-
-
-def images(lines: DataFrame, image_type: str = ITEM) -> DataFrame:
+def images(lines: DataFrame) -> DataFrame:
     """The parsed lines that have an image."""
-    return parse_lines(lines, image_type).where(F.col("image").isNotNull())
+    return parse_lines(lines).where("image IS NOT NULL")
 
 
 def decode_lines(lines: DataFrame, schema: ItemSchema) -> DataFrame:
-    """Add the declared attributes, ``is_delete`` and ``reason``, which is null for a sound line.
+    """Add ``is_delete`` and the declared attributes. A delete has only those of the key."""
+    keyed = json.evaluated_once(parse_lines(lines), "keyed", F.coalesce("image", _part("Keys")))
+    key = F.struct(*(a.decode("keyed").alias(a.name) for a in schema.attributes if a.name in schema.key))
+    others = {a.name: a.decode("image") for a in schema.attributes if a.name not in schema.key}
+    return keyed.select("*", F.inline(F.array(key))).withColumns({"is_delete": F.isnull("image"), **others})
+
+
+def keyed_records(lines: DataFrame, schema: ItemSchema, *extra: Column) -> DataFrame:
+    """The images and deletes that name their item, as plain typed rows."""
+    named = decode_lines(lines, schema).dropna(subset=list(schema.key))
+    return named.select(*ORIGIN, "is_delete", *schema.columns, *extra)
+
+
+def _any_null(names: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in names) or "false")
+
+
+def _value_problems(schema: ItemSchema) -> dict[str, Column]:
+    values = [a for a in schema.attributes if a.name not in schema.key]
+    bad_time = F.lit(False)
+    for attribute in (a for a in values if a.kind == "time"):
+        bad_time |= F.isnull(attribute.name) & attribute.state("image").isin("value", "other")
+    return {
+        "bad_time": bad_time,
+        "bad_amount": _any_null(a.name for a in values if a.required and a.kind == "decimal"),
+        "missing_required": _any_null(a.name for a in values if a.required),
+    }
+
+
+def judge_lines(lines: DataFrame, schema: ItemSchema, strict: bool) -> DataFrame:
+    """Decode every line, and give those that must be set aside a ``reason`` and their text.
 
-    The reason is the first that applies of unreadable, no_record, bad_key, bad_time, bad_amount and missing_required.
+    The reason is the first that applies of unreadable, no_record and bad_key. If ``strict``, an image must also be
+    free of bad_time, bad_amount and missing_required; otherwise such values just decode to null.
     """
-    image = F.col("image")
-    keyed = F.coalesce(image, _part("Keys"))
-    decoded = parse_lines(lines).withColumns(
-        {
-            "is_delete": image.isNull(),
-            **{a.name: a.decode(keyed if a.name in schema.key else image) for a in schema.attributes},
-        }
+    reason = first_that_applies(
+        {"unreadable": F.isnull("record"), "no_record": F.isnull("keyed"), "bad_key": _any_null(schema.key)}
     )
-    problems: dict[str, list[Column]] = {"bad_key": [], "bad_time": [], "bad_amount": [], "missing_required": []}
-    for attribute in schema.attributes:
-        undecoded = F.col(attribute.name).isNull()
-        if attribute.name in schema.key:
-            problems["bad_key"].append(undecoded)
-        elif attribute.kind == "time":
-            problems["bad_time"].append(undecoded & attribute.state(image).isin("value", "other") & image.isNotNull())
-        if attribute.required and attribute.name not in schema.key:
-            reason = "bad_amount" if attribute.kind == "decimal" else "missing_required"
-            problems[reason].append(undecoded & image.isNotNull())
-    reasons = {"unreadable": F.col("record").isNull(), "no_record": keyed.isNull()}
-    for reason, conditions in problems.items():
-        for condition in conditions:
-            reasons[reason] = reasons[reason] | condition if reason in reasons else condition
-    return decoded.withColumn("reason", first_that_applies(reasons))
-
-
-def keyed_records(decoded: DataFrame, schema: ItemSchema, *extra: str | Column) -> DataFrame:
-    """The images and deletes that name their item, as plain typed rows."""
-    return decoded.dropna(subset=list(schema.key)).select(*ORIGIN, "is_delete", *schema.columns, *extra)
+    if strict:
+        reason = F.coalesce(reason, F.when(F.isnotnull("image"), first_that_applies(_value_problems(schema))))
+    judged = decode_lines(lines, schema).withColumn("reason", reason)
+    text = F.expr("if(reason IS NULL, NULL, json_line) AS json_line")
+    return judged.select(*ORIGIN, "is_delete", *schema.columns, "reason", text)
+
+
+def rejected_lines(judged: DataFrame) -> DataFrame:
+    """The lines that ``judge_lines`` set aside."""
+    return judged.where("reason IS NOT NULL").select("line_id", "export_id", "json_line", "reason")
+
+
+def accepted_records(judged: DataFrame) -> DataFrame:
+    """The images and deletes that ``judge_lines`` let through."""
+    return judged.where("reason IS NULL").drop("reason", "json_line")
 
 
 def recency(schema: ItemSchema) -> list[str]:
@@ -85,14 +103,14 @@ def recency(schema: ItemSchema) -> list[str]:
     return ["export_to", schema.version, "line_id"]
 
 
-def latest_records(records: DataFrame, schema: ItemSchema) -> DataFrame:
-    """Each item's newest image or delete."""
-    return newest(records, schema.key, recency(schema))
+def live_items(records: DataFrame, schema: ItemSchema) -> DataFrame:
+    """Each item's newest image, unless a delete is newer."""
+    return newest(records, schema.key, recency(schema)).where("NOT is_delete").drop("is_delete")
 
 
 def archive_rows(records: DataFrame, schema: ItemSchema) -> DataFrame:
     """What exports add to the append-only archive: one image per export and item, with its business day."""
-    kept = records.where(~F.col("is_delete")).select("export_id", "export_to", "line_id", *schema.columns)
+    kept = records.where("NOT is_delete").select("export_id", "export_to", "line_id", *schema.columns)
     latest = newest(kept, ["export_id", *schema.key], recency(schema))
     return with_day(latest.select("export_id", *schema.columns), *schema.dates)
 
@@ -104,54 +122,56 @@ def decode_attributes(lines: DataFrame, columns: Mapping[str, Column]) -> DataFr
 
 def unknown_attributes(lines: DataFrame, schema: ItemSchema, identify_by: Attribute) -> DataFrame:
     """Keep each image's undeclared attributes, tags and all, in one JSON column instead of growing new columns."""
-    image = F.col("image")
-    unknown = F.map_filter(image, lambda name, _: ~name.isin(schema.columns))
-    own = F.create_map(F.lit(identify_by.name), json.members(image[identify_by.name]))
+    unknown = F.map_filter(json.members("image"), lambda name, _: ~name.isin(schema.columns))
     return (
-        images(lines, json.OBJECT)
-        .select("line_id", identify_by.decode(own).alias(identify_by.name), unknown.alias("unknown"))
-        .select(
+        images(lines)
+        .withColumns({identify_by.name: identify_by.decode("image"), "unknown": unknown})
+        .selectExpr(
             "line_id",
             identify_by.name,
-            F.sort_array(F.map_keys("unknown")).alias("unknown_names"),
-            F.when(F.size("unknown") > 0, F.to_json("unknown")).alias("attributes_json"),
+            "sort_array(map_keys(unknown)) AS unknown_names",
+            "if(size(unknown) > 0, to_json(unknown), NULL) AS attributes_json",
         )
     )
 
 
 def attribute_profile(lines: DataFrame, schema: ItemSchema) -> DataFrame:
     """How often, and from when to when, each attribute name occurs with each tag, against the declared tags."""
-    declared = F.create_map(*(F.lit(text) for a in schema.attributes for text in (a.name, a.tag)))[F.col("attribute")]
-    finding = {"unknown": declared.isNull(), "expected": declared == F.col("tag")}
+    tags = F.create_map(*(F.lit(text) for attribute in schema.attributes for text in (attribute.name, attribute.tag)))
+    declared = F.try_element_at(tags, "attribute")
+    finding = {"unknown": F.isnull(declared), "expected": declared == F.col("tag")}
     return (
         images(lines)
-        .select("export_to", F.explode("image").alias("attribute", "value"))
-        .groupBy("attribute", F.coalesce(json.sole_member_name(F.col("value")), F.lit("invalid")).alias("tag"))
-        .agg(F.count("*").alias("images"), F.min("export_to").alias("first_seen"), F.max("export_to").alias("last_seen"))
+        .select("export_to", F.explode_outer(json.members("image")).alias("attribute", "value"))
+        .where("attribute IS NOT NULL")
+        .groupBy("attribute", F.coalesce(json.sole_member_name("value"), F.lit("invalid")).alias("tag"))
+        .agg(
+            F.count("*").alias("images"),
+            F.min("export_to").alias("first_seen"),
+            F.max("export_to").alias("last_seen"),
+        )
         .withColumn("finding", first_that_applies(finding, "wrong_tag"))
     )
 
 
 def change_summary(lines: DataFrame, amount: Attribute) -> DataFrame:
     """Per export: its lines by kind of change, and the net change of an amount."""
-    has = {name: _part(name, "struct<any:variant>").isNotNull() for name in ("Item", "NewImage", "OldImage", "Keys")}
     kinds = {
-        "snapshots": has["Item"],
-        "updates": has["NewImage"] & has["OldImage"],
-        "inserts": has["NewImage"],
-        "deletes": has["Keys"],
+        "snapshots": json.is_object("record.Item"),
+        "updates": json.is_object("record.NewImage") & json.is_object("record.OldImage"),
+        "inserts": json.is_object("record.NewImage"),
+        "deletes": json.is_object("record.Keys"),
     }
-    after, before = (F.coalesce(amount.decode(F.col(item)), F.lit(0)) for item in ("image", "old_image"))
-    kind = F.col("kind")
+    after, before = (F.coalesce(amount.decode(item), F.lit(0)) for item in ("image", "record.OldImage"))
+    counted = ("snapshots", "inserts", "updates", "deletes", "rejects")
     return (
         parse_lines(lines)
-        .select("export_id", "image", _part("OldImage").alias("old_image"), first_that_applies(kinds, "rejects").alias("kind"))
-        .select("export_id", "kind", F.when(kind != "rejects", after - before).alias("delta"))
+        .withColumns({"kind": first_that_applies(kinds, "rejects"), "delta": after - before})
         .groupBy("export_id")
         .agg(
             F.count("*").alias("line_count"),
-            *(F.count_if(kind == name).alias(name) for name in ("snapshots", "inserts", "updates", "deletes", "rejects")),
-            total_amount("delta").alias("amount_delta"),
+            *(F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in counted),
+            total_amount(F.expr("if(kind = 'rejects', NULL, delta)")).alias("amount_delta"),
         )
     )
 
@@ -161,28 +181,19 @@ def broken_image_chains(lines: DataFrame, schema: ItemSchema) -> DataFrame:
 
     Such a break shows a window that was missed or exported twice.
     """
-    old = F.col("old_image")
-    decoded = decode_lines(lines, schema).withColumn("old_image", _part("OldImage"))
-    old_state = F.when(old.isNotNull(), F.struct(*(a.decode(old).alias(a.name) for a in schema.attributes)))
-    records = keyed_records(decoded, schema, old_state.alias("old_state")).select(
-        *ORIGIN, *schema.key, schema.version, "old_state", F.when(~F.col("is_delete"), F.struct(*schema.columns)).alias("state")
-    )
+    old_columns = (attribute.decode("record.OldImage").alias(attribute.name) for attribute in schema.attributes)
+    old_state = F.when(json.is_object("record.OldImage"), F.struct(*old_columns)).alias("old_state")
+    state = F.when(~F.col("is_delete"), F.struct(*schema.columns)).alias("state")
+    records = keyed_records(lines, schema, old_state).select(*ORIGIN, *schema.key, schema.version, "old_state", state)
     kept = durable(newest(records, [*schema.key, "export_to"], [schema.version, "line_id"]))
-    chained = in_sequence(kept, schema.key, ["export_to"], carry=["line_id", "state"])
-    claimed, expected = F.col("old_state"), F.col("previous.state")
     problem = {
-        "unexpected_old": claimed.isNotNull() & expected.isNull(),
-        "missing_old": claimed.isNull() & expected.isNotNull(),
-        "different": claimed != expected,
+        "unexpected_old": F.expr("old_state IS NOT NULL AND previous.state IS NULL"),
+        "missing_old": F.expr("old_state IS NULL AND previous.state IS NOT NULL"),
+        "different": F.expr("old_state != previous.state"),
     }
     return (
-        chained.where(F.col("export_from").isNotNull())
-        .select(
-            "line_id",
-            *schema.key,
-            "export_id",
-            F.col("previous.line_id").alias("previous_line_id"),
-            first_that_applies(problem).alias("problem"),
-        )
-        .where(F.col("problem").isNotNull())
+        in_sequence(kept, schema.key, ["export_to"], carry=["line_id", "state"])
+        .withColumns({"previous_line_id": F.col("previous.line_id"), "problem": first_that_applies(problem)})
+        .where("export_from IS NOT NULL AND problem IS NOT NULL")
+        .select("line_id", *schema.key, "export_id", "previous_line_id", "problem")
     )

@@ -5,22 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frostline.functions.rows import first_that_applies, sum_or_zero, total_amount
+from frostline.functions.rows import first_that_applies, stacked, sum_or_zero, total_amount
 from frostline.functions.time import MICROS_PER_DAY, micros_between, utc_date, utc_month, whole_quotient
 from frostline.operators.children import all_child_rows, with_child_counts
 from frostline.operators.verification import with_archived_flag
 from frostline.operators.versions import BATCH_ID, newest_copies
 from frostline.plans.entity import Child, Entity
-from frostline.plans.windows import DayRange, TimeWindow, midnight, retention_cutoff, years_before
-
-
-def _stack(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+from frostline.plans.windows import DayRange, TimeWindow, expiry_limit, midnight, retention_cutoff
 
 
 @dataclass(frozen=True)
@@ -36,7 +31,7 @@ def lifecycle_stages(
     source: DataFrame, landed: DataFrame, archive: DataFrame, entity: Entity, policy: Lifecycle, run_time: datetime
 ) -> DataFrame:
     """Give each key found anywhere its stage: hot, cooling, landing, archived, deep_archive or expired."""
-    places = _stack(
+    places = stacked(
         [
             source.select(entity.key, F.lit(True).alias("in_source"), F.col(entity.date_column).alias("source_at")),
             landed.select(entity.key, F.lit(True).alias("landed")),
@@ -45,7 +40,7 @@ def lifecycle_stages(
     )
     keys = places.groupBy(entity.key).agg(*(F.max(name).alias(name) for name in places.columns[1:]))
     stage = {
-        "expired": F.col("copy.at") < years_before(run_time, policy.retention_years),
+        "expired": F.col("copy.at") < expiry_limit(run_time, policy.retention_years),
         "deep_archive": F.col("copy.at") < retention_cutoff(run_time, policy.deep_archive_days),
         "archived": F.col("copy").isNotNull(),
         "landing": F.col("landed"),
@@ -65,10 +60,11 @@ def backlog(
     run_time: datetime,
 ) -> DataFrame:
     """Per month: the rows that are due, and those not yet archived under their present business time."""
-    due = TimeWindow.up_to(cutoff)
-    marked = with_archived_flag(entity.select(source, due), entity.select(archive, due), [entity.key, entity.date_column])
+    due, copies = (entity.select(rows, TimeWindow.up_to(cutoff)) for rows in (source, archive))
+    marked = with_archived_flag(due, copies, [entity.key, entity.date_column])
     waiting = ~F.col("archived")
     oldest = F.min(F.when(waiting, F.col(entity.date_column)))
+    age_days = whole_quotient(micros_between(oldest, F.lit(run_time)), MICROS_PER_DAY)
     return (
         with_child_counts(marked, entity, children)
         .groupBy(utc_month(entity.date_column).alias("month_start"))
@@ -78,7 +74,7 @@ def backlog(
             total_amount(F.when(waiting, F.col(entity.checksum_column))).alias("backlog_amount"),
             sum_or_zero(F.when(waiting, all_child_rows(entity))).alias("backlog_lines"),
             oldest.alias("oldest_at"),
-            whole_quotient(micros_between(oldest, F.lit(run_time)), MICROS_PER_DAY).cast("int").alias("oldest_age_days"),
+            age_days.cast("int").alias("oldest_age_days"),
         )
     )
 
@@ -96,7 +92,7 @@ def source_status(
         ),
         *(rows.agg(F.count("*").alias("total_lines")) for rows in children),
     ]
-    return _stack(counts).agg(F.lit(cutoff).alias("cutoff"), *(F.sum(name).alias(name) for name in counts[0].columns))
+    return stacked(counts).agg(F.lit(cutoff).alias("cutoff"), *(F.sum(name).alias(name) for name in counts[0].columns))
 
 
 def retention_options(
@@ -117,7 +113,7 @@ def retention_options(
         .groupBy(entity.key)
         .agg(F.max(micros_between(entity.date_column, "committed_at")).alias("late_by"))
     )
-    facts = _stack([rows.select(entity.date_column, all_child_rows(entity).alias("lines")), lateness.select("late_by")])
+    facts = stacked([rows.withColumn("lines", all_child_rows(entity)), lateness])
 
     def option(days: int) -> Column:
         cold = F.col(entity.date_column) <= retention_cutoff(midnight(run_time), days)
@@ -134,7 +130,8 @@ def retention_options(
 
 def daily_volume(archive: DataFrame, archive_lines: DataFrame, entity: Entity, child: Child) -> DataFrame:
     """One row per archived key, with the ``day`` of its newest copy, ``rows`` = 1 and its distinct ``lines``."""
-    lines = archive_lines.groupBy(F.col(child.foreign_key).alias(entity.key)).agg(F.count_distinct(child.key).alias("lines"))
+    by_parent = archive_lines.groupBy(F.col(child.foreign_key).alias(entity.key))
+    lines = by_parent.agg(F.count_distinct(child.key).alias("lines"))
     return (
         newest_copies(archive, entity.key, entity.date_column)
         .join(lines, entity.key, "left")
@@ -142,7 +139,9 @@ def daily_volume(archive: DataFrame, archive_lines: DataFrame, entity: Entity, c
     )
 
 
-def forecast_growth(volume: DataFrame, series: Mapping[str, str], history: DayRange, first_month: date, months: int) -> DataFrame:
+def forecast_growth(
+    volume: DataFrame, series: Mapping[str, str], history: DayRange, first_month: date, months: int
+) -> DataFrame:
     """Fit a least-squares line to each daily series and sum it over the coming months.
 
     ``series`` maps a name to the column of ``volume`` that adds to it. Days without rows count as 0; they add nothing

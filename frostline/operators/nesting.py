@@ -13,23 +13,57 @@ from frostline.session import durable
 
 LEVELS_PER_PASS = 8
 
+# The kind of JSON value that each tag must hold.
+TAG_CONTENTS = {
+    "S": "string",
+    "N": "string",
+    "B": "string",
+    "BOOL": "boolean",
+    "NULL": "boolean",
+    "SS": "array",
+    "NS": "array",
+    "BS": "array",
+    "M": "object",
+    "L": "array",
+}
 
-def _children(value: Column) -> Column:
+
+def _children() -> Column:
     """The members of a tagged map, or the elements of a tagged list by position; null for any other value."""
-    wrapper = json.members(value)
-    items = json.elements(json.sole_member(wrapper, "L"))
-    positions = F.sequence(F.lit(0), F.size(items) - 1).cast("array<string>")
-    return F.coalesce(
-        json.members(json.sole_member(wrapper, "M")), F.when(F.size(items) > 0, F.map_from_arrays(positions, items))
-    )
+    items = json.elements("value", "L")
+    positions = F.sequence(F.lit(0), F.array_size(items) - 1).cast("array<string>")
+    by_position = F.when(F.array_size(items) > 0, F.map_from_arrays(positions, items))
+    tag = F.when(F.col("open"), json.sole_member_name("value"))
+    return F.when(tag == "M", json.members("value", "M")).when(tag == "L", by_position)
+
+
+def _descend(nodes: DataFrame, levels: int) -> DataFrame:
+    """Replace maps and lists by what they hold. A value stays ``open`` until it has turned out to hold nothing."""
+    children = F.explode_outer(_children()).alias("step", "child")
+    for _ in range(levels):
+        nodes = nodes.select("*", children).selectExpr(
+            "line_id",
+            "concat_ws('/', leaf_path, step) AS leaf_path",
+            "depth + int(step IS NOT NULL) AS depth",
+            "coalesce(child, value) AS value",
+            "step IS NOT NULL AS open",
+        )
+    return nodes
 
 
-def _is_sound_leaf(tag: Column, content: Column) -> Column:
-    return (
-        F.when(tag.isin("S", "N", "B"), json.string(content).isNotNull())
-        .when(tag.isin("BOOL", "NULL"), json.boolean(content).isNotNull())
-        .when(tag.isin("SS", "NS", "BS", "L"), json.elements(content).isNotNull())
-        .when(tag == "M", json.members(content).isNotNull())
+def _described(nodes: DataFrame) -> DataFrame:
+    """Give well-formed values their ``tag`` and ``leaf_text``, and keep ``value`` only where more is nested in it."""
+    contents = F.create_map(*(F.lit(text) for pair in TAG_CONTENTS.items() for text in pair))
+    is_well_formed = F.try_element_at(contents, "tag") == json.json_type("content")
+    return nodes.withColumns(
+        {"tag": json.sole_member_name("value"), "content": F.get(F.map_values(json.members("value")), 0)}
+    ).select(
+        "line_id",
+        "leaf_path",
+        "depth",
+        F.when(is_well_formed, F.col("tag")).alias("tag"),
+        F.when(F.expr("tag IN ('S', 'N', 'B', 'BOOL')"), json.any_text("content")).alias("leaf_text"),
+        F.when(F.size(_children()) > 0, F.col("value")).alias("value"),
     )
 
 
@@ -39,40 +73,18 @@ def flatten_nested(lines: DataFrame) -> DataFrame:
     A leaf is a scalar, a set, or an empty map or list; malformed values are skipped. Each pass descends several
     levels without a shuffle and hands only the values that are nested deeper to the next.
     """
-    value, step = F.col("value"), F.col("step")
-    wrapper = json.members(value)
-    tag, content = F.col("tag"), F.col("content")
-    expand = F.explode_outer(F.when(F.col("open"), _children(value))).alias("step", "child")
-    descend = [
-        F.concat_ws("/", "leaf_path", "step").alias("leaf_path"),
-        (F.col("depth") + step.isNotNull().cast("int")).alias("depth"),
-        F.coalesce("child", "value").alias("value"),
-        step.isNotNull().alias("open"),
-    ]
     nodes = (
-        images(lines, json.OBJECT)
-        .select("line_id", F.explode("image").alias("leaf_path", "value"))
-        .where(json.sole_member_name(wrapper).isin("M", "L"))
-        .withColumns({"depth": F.lit(1), "open": F.lit(True)})
+        images(lines)
+        .select("line_id", F.explode_outer(json.members("image")).alias("leaf_path", "value"))
+        .where(json.is_object("value", "M") | F.isnotnull(json.elements("value", "L")))
+        .withColumn("depth", F.lit(1))
     )
     leaves = []
     while True:
-        for _ in range(LEVELS_PER_PASS):
-            nodes = nodes.select("*", expand).select("line_id", *descend)
         unfinished = Observation()
-        reached = durable(
-            nodes.withColumns({"tag": json.sole_member_name(wrapper), "content": F.get(F.map_values(wrapper), 0)})
-            .select(
-                "line_id",
-                "leaf_path",
-                "depth",
-                F.when(_is_sound_leaf(tag, content), tag).alias("tag"),
-                F.when(tag.isin("S", "N", "B", "BOOL"), content.try_cast("string")).alias("leaf_text"),
-                F.when(F.col("open") & (F.size(_children(value)) > 0), value).alias("value"),
-            )
-            .observe(unfinished, F.count("value").alias("values"))
-        )
-        leaves.append(reached.where(value.isNull() & tag.isNotNull()).drop("value"))
+        reached = _described(_descend(nodes.withColumn("open", F.lit(True)), LEVELS_PER_PASS))
+        reached = durable(reached.observe(unfinished, F.count("value").alias("values")))
+        leaves.append(reached.where("value IS NULL AND tag IS NOT NULL").drop("value"))
         if not unfinished.get["values"]:
             return reduce(DataFrame.unionByName, leaves)
-        nodes = reached.where(value.isNotNull()).select("line_id", "leaf_path", "depth", "value", F.lit(True).alias("open"))
+        nodes = reached.where("value IS NOT NULL").select("line_id", "leaf_path", "depth", "value")

@@ -21,7 +21,7 @@ def duplicate_keys(archive: DataFrame, key: str, columns: Sequence[str]) -> Data
 
     A batch holds one version of a key, however often it repeats it.
     """
-    copies = archive.groupBy(*columns, BATCH_ID).count()
+    copies = archive.groupBy(*columns, BATCH_ID).count().repartition(key)
     keys = copies.groupBy(key).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("batches"),

@@ -85,5 +85,6 @@ class SchemaVersion:
         columns = []
         for target in current.schema:
             name = self.renamed.get(target.name, target.name)
-            columns.append((F.col(name) if name in rows.columns else F.lit(None)).cast(target.dataType).alias(target.name))
+            value = F.col(name) if name in rows.columns else F.lit(None)
+            columns.append(value.cast(target.dataType).alias(target.name))
         return rows.select(*columns, F.lit(self.number).alias("schema_version"))

@@ -1,4 +1,4 @@
-"""Joins that stay parallel when one key holds a large share of the rows."""
+"""Keeping work spread over the tasks when one key holds a large share of the rows, or the input has few splits."""
 
 from __future__ import annotations
 
@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = ("spark.frostline.hotKeyRows", 200_000)
 BROADCAST_ROWS = ("spark.frostline.broadcastRows", 200_000)
 
+# Input whose files are no larger than this times a setting above is small enough to need no count or sample.
+STORED_BYTES_PER_ROW = 12
+
 SAMPLED_ROWS_PER_HOT_KEY = 200
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 1_024
+SMALLEST_SPLIT_BYTES = 32 << 10
+FULL_SPLIT_BYTES = 32 << 20
 
 _SALT = "_salt"
 
@@ -23,24 +28,38 @@ def _setting(rows: DataFrame, setting: tuple[str, int]) -> int:
     return int(rows.sparkSession.conf.get(key, str(default)))
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """The size that Spark derives from the input files to choose its own broadcasts. Asking for it runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to the cores before costly work on each, unless the input is large enough to fill them anyway."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, planned_bytes(rows)
+    tasks = min(cores, size // SMALLEST_SPLIT_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * FULL_SPLIT_BYTES else rows
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate for the heaviest keys, estimated from a sample of the key columns; None if no key is heavy.
 
     The estimate only decides how work is split. A key that it misses takes the ordinary path, with the same result.
     """
     threshold = _setting(rows, HOT_KEY_ROWS)
+    if planned_bytes(rows) <= threshold * STORED_BYTES_PER_ROW:
+        return None
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    key_hash = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
     heaviest = (
         rows.select(*keys)
         .sample(fraction, seed=1)
-        .groupBy(key_hash.alias("key_hash"))
+        .groupBy(F.expr(key_hash))
         .count()
-        .where(F.col("count") >= threshold * fraction)
-        .orderBy(F.desc("count"))
+        .where(f"count >= {threshold * fraction}")
+        .orderBy("count", ascending=False)
         .take(MAX_HOT_KEYS)
     )
-    return key_hash.isin([row.key_hash for row in heaviest]) if heaviest else None
+    return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value, _ in heaviest)})") if heaviest else None
 
 
 def join_skewed(
@@ -56,14 +75,15 @@ def join_skewed(
     if is_hot is None:
         return many.join(one, list(on), how)
     salts = min(int(many.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    typed = one.withColumns({key: F.col(key).cast(many.schema[key].dataType) for key in on})
+    typed = one.withColumns({key: F.col(key).try_cast(many.schema[key].dataType) for key in on})
     salted = many.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     repeated = typed.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(repeated, [*on, _SALT], how).drop(_SALT)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a narrow table with one row per key: broadcast if a count shows it to be small, else by ``join_skewed``."""
-    if table.count() <= _setting(rows, BROADCAST_ROWS):
+    """Join a narrow table with one row per key: broadcast if its files or its count are small, else salted."""
+    limit = _setting(rows, BROADCAST_ROWS)
+    if planned_bytes(table) <= limit * STORED_BYTES_PER_ROW or table.count() <= limit:
         return rows.join(F.broadcast(table), list(on), how)
     return join_skewed(rows, table, on, how)

@@ -189,7 +189,8 @@ def validate_days(staged: DataFrame, source: DataFrame, entity: Entity, dimensio
     The result is also the day's manifest: it holds the staged counts, bounds and total, and ``state`` and ``reason``.
     """
     day = utc_date(entity.date_column).alias("business_day")
-    stacked = both_sides(source, staged, [day, *dimensions, entity.key, entity.date_column, _checksum(entity).alias("checksum")])
+    checksum = _checksum(entity).alias("checksum")
+    stacked = both_sides(source, staged, [day, *dimensions, entity.key, entity.date_column, checksum])
     bounds = {
         "first_at": (F.min, entity.date_column),
         "last_at": (F.max, entity.date_column),
@@ -204,7 +205,7 @@ def validate_days(staged: DataFrame, source: DataFrame, entity: Entity, dimensio
             for name, (pick, column) in bounds.items()
         ),
     )
-    cell_agrees = (F.col("source_rows") == F.col("archive_rows")) & F.col("source_amount").eqNullSafe(F.col("archive_amount"))
+    cell_agrees = F.expr("source_rows = archive_rows AND source_amount <=> archive_amount")
     source_bounds, staged_bounds = (
         F.struct(*(pick(f"{side}_{name}").alias(name) for name, (pick, _) in bounds.items())) for side in _sides()
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions.rows import TOTAL, total_amount
 from frostline.functions.time import utc_month
-from frostline.operators.skew import join_skewed, lookup
+from frostline.operators.skew import lookup
 from frostline.operators.versions import BATCH_ID, newest, newest_copies
 from frostline.plans.batches import VISIBLE, batches_in
 from frostline.plans.entity import Entity
@@ -22,8 +22,11 @@ PREVIEW_ROWS = 20
 
 def status_summary(rows: DataFrame, status: str = "status", amount: str = "amount") -> DataFrame:
     """Count and exact total per status, the most frequent first."""
-    totals = rows.groupBy(status).agg(F.count("*").alias("total_orders"), F.sum(amount).cast(TOTAL).alias("total_amount"))
-    return totals.orderBy(F.desc("total_orders"), status)
+    return (
+        rows.groupBy(status)
+        .agg(F.count("*").alias("total_orders"), F.sum(amount).cast(TOTAL).alias("total_amount"))
+        .orderBy(F.desc("total_orders"), status)
+    )
 
 
 def preview(rows: DataFrame, order: Sequence[str], size: int = PREVIEW_ROWS) -> DataFrame:
@@ -70,7 +73,7 @@ def totals_by_owner_group(
     """
     per_owner = facts.groupBy(*by, owner).agg(F.count("*").alias("rows"), *(F.sum(v).alias(n) for n, v in sums.items()))
     return (
-        join_skewed(per_owner, owners.select(owner, group), [owner], "left")
+        per_owner.join(owners.select(owner, group), owner, "left")
         .fillna("unknown", [group])
         .groupBy(*by, group)
         .agg(F.sum("rows").alias("rows"), F.count("*").alias("owners"), *(F.sum(name).alias(name) for name in sums))

@@ -33,16 +33,16 @@ LEGAL_STEPS = (
 
 
 def _is_published() -> Column:
-    return F.col("status") == "PUBLISHED"
+    return F.expr("status = 'PUBLISHED'")
 
 
 def batch_states(log: DataFrame) -> DataFrame:
     """One row per batch: its latest ``feed``, ``status`` and ``held``, and when it was first ``published_at``."""
     return log.groupBy(BATCH_ID).agg(
-        F.max_by("feed", "log_id").alias("feed"),
-        F.max_by("status", "log_id").alias("status"),
-        F.coalesce(F.max_by("legal_hold", "log_id"), F.lit(False)).alias("held"),
-        F.min(F.when(_is_published(), F.col("logged_at"))).alias("published_at"),
+        F.expr("max_by(feed, log_id) AS feed"),
+        F.expr("max_by(status, log_id) AS status"),
+        F.expr("max_by(legal_hold, log_id) IS TRUE AS held"),
+        F.expr("min(logged_at) FILTER (WHERE status = 'PUBLISHED') AS published_at"),
     )
 
 

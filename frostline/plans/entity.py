@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frostline.errors import SchemaMismatch
 from frostline.functions.attributes import Attribute
+from frostline.functions.extended_json import Field
 from frostline.plans.windows import TimeWindow
 
 
@@ -63,6 +64,16 @@ class Entity:
     def tables(self) -> list[str]:
         return [self.table, *(child.table for child in self.children)]
 
+    @property
+    def keys(self) -> dict[str, str | None]:
+        """The column that identifies a row, by table, the parent first."""
+        return {self.table: self.key, **{child.table: child.key for child in self.children}}
+
+    @property
+    def parent_keys(self) -> dict[str, str]:
+        """The column that holds the parent's key, by table, the parent first."""
+        return {self.table: self.key, **{child.table: child.foreign_key for child in self.children}}
+
     @property
     def proof_columns(self) -> list[str]:
         """The columns that a verification reads, and that must be unchanged when a verified row is deleted."""
@@ -104,15 +115,36 @@ class ItemSchema:
 
 @dataclass(frozen=True)
 class DocumentSchema:
-    """The typed columns of a document collection, each a function of the document's top-level members.
+    """The typed columns of a document collection.
 
     A document is finished when ``status_column`` holds one of ``terminal_statuses`` and ``date_column`` is not null.
     """
 
-    fields: Mapping[str, Callable[[Column], Column]]
+    fields: tuple[Field, ...]
     date_column: str
     terminal_statuses: tuple[str, ...]
     status_column: str = "status"
 
+    def __post_init__(self) -> None:
+        check_names(*self.columns)
+        undeclared = {self.date_column, self.status_column} - set(self.columns)
+        if undeclared:
+            raise ValueError(f"Fields are used but not declared: {sorted(undeclared)}")
+
+    @property
+    def columns(self) -> list[str]:
+        return [field.name for field in self.fields]
+
+    def only(self, *columns: str) -> list[Field]:
+        return [field for field in self.fields if field.name in columns]
+
+    @property
+    def retention_fields(self) -> list[Field]:
+        """The fields that decide when a document is archived."""
+        return self.only(self.status_column, self.date_column)
+
     def is_finished(self) -> Column:
-        return F.col(self.status_column).isin(*self.terminal_statuses) & F.col(self.date_column).isNotNull()
+        return F.col(self.status_column).isin(*self.terminal_statuses) & F.isnotnull(self.date_column)
+
+    def is_cold(self, cutoff: datetime) -> Column:
+        return self.is_finished() & (F.col(self.date_column) <= cutoff)

@@ -26,18 +26,16 @@ def _feeds_with_watermark(policies: DataFrame, log: DataFrame, ingest_mode: str)
 
 def plan_windows(policies: DataFrame, log: DataFrame, run_time: datetime) -> DataFrame:
     """For each batch feed, the window from its watermark to the midnight at which its hot retention begins."""
-    watermark = F.col("watermark")
     cutoff = plus_days(F.lit(midnight(run_time)), -F.col("hot_retention_days"))
-    runs = watermark < cutoff
-    return _feeds_with_watermark(policies, log, "batch").select(
+    feeds = _feeds_with_watermark(policies, log, "batch").withColumn("cutoff", cutoff)
+    return feeds.selectExpr(
         "feed",
         "watermark",
-        cutoff.alias("cutoff"),
-        first_that_applies({"no_watermark": watermark.isNull(), "run": runs}, "skip").alias("action"),
-        F.when(runs, watermark).alias("window_from"),
-        F.when(runs, cutoff).alias("window_to"),
-        F.when(runs, utc_date(cutoff)).alias("batch_date"),
-    )
+        "cutoff",
+        "CASE WHEN watermark IS NULL THEN 'no_watermark' WHEN watermark < cutoff THEN 'run' ELSE 'skip' END AS action",
+        "if(watermark < cutoff, watermark, NULL) AS window_from",
+        "if(watermark < cutoff, cutoff, NULL) AS window_to",
+    ).withColumn("batch_date", utc_date("window_to"))
 
 
 def plan_exports(policies: DataFrame, log: DataFrame, run_time: datetime) -> DataFrame:
@@ -87,7 +85,8 @@ def plan_seeds(policies: DataFrame, log: DataFrame) -> DataFrame:
 def window_continuity(log: DataFrame) -> DataFrame:
     """Compare each published window with the one before it in its feed: contiguous, gap or overlap."""
     published = log.where((F.col("status") == "PUBLISHED") & F.col("high_watermark").isNotNull())
-    windows = newest(published.select(BATCH_ID, "feed", "low_watermark", "high_watermark", "log_id"), [BATCH_ID], ["log_id"])
+    spans = published.select(BATCH_ID, "feed", "low_watermark", "high_watermark", "log_id")
+    windows = newest(spans, [BATCH_ID], ["log_id"])
     ordered = in_sequence(windows, ["feed"], ["high_watermark", BATCH_ID], key_sample=published)
     low, previous = F.col("low_watermark"), F.col("previous.high_watermark")
     relation = {"first": previous.isNull(), "overlap": low.isNull() | (low < previous), "gap": low > previous}

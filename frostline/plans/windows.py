@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import calendar
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,12 +35,13 @@ def retention_cutoff(run_time: datetime | str, retention_days: int) -> datetime:
     return parse_instant(run_time) - timedelta(days=retention_days)
 
 
-def years_before(instant: datetime, years: int) -> datetime:
-    """Go back calendar years; 29 February becomes the 28th where it must."""
-    year = instant.year - years
-    if year < date.min.year:
+def expiry_limit(run_time: datetime | str, retention_years: int | None) -> datetime:
+    """The instant so many calendar years before the run; without a retention, one before which nothing lies."""
+    now = parse_instant(run_time)
+    if retention_years is None or retention_years >= now.year:
         return datetime.min.replace(tzinfo=UTC)
-    return instant.replace(year=year, day=min(instant.day, calendar.monthrange(year, instant.month)[1]))
+    year = now.year - retention_years
+    return now.replace(year=year, day=min(now.day, calendar.monthrange(year, now.month)[1]))
 
 
 @dataclass(frozen=True)
@@ -62,9 +63,14 @@ class DayRange:
     def __len__(self) -> int:
         return max((self.last - self.first).days + 1, 0)
 
+    def contains(self, column: str) -> Column:
+        """A predicate on an instant that Parquet evaluates itself. A null is on no day."""
+        first, last = datetime.combine(self.first, time.min, UTC), datetime.combine(self.last, time.max, UTC)
+        return F.col(column).between(first, last)
+
     def partition_filter(self) -> Column:
         """One comparison on the partition columns, which Spark prunes by however long the range is."""
-        return F.concat_ws("-", "year", "month", "day").between(self.first.isoformat(), self.last.isoformat())
+        return F.expr(f"concat_ws('-', year, month, day) BETWEEN '{self.first}' AND '{self.last}'")
 
 
 @dataclass(frozen=True)

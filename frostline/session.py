@@ -24,6 +24,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -78,6 +79,16 @@ def durable(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def durable_table(rows: DataFrame) -> DataFrame:
+    """Like ``durable``, but as a written table, whose true size Spark knows.
+
+    A checkpoint keeps the size that was estimated for it, and a loop of self-joins squares that estimate in each pass.
+    """
+    path = new_workspace(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def small_frame(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
     """Turn a few control records into a DataFrame without starting Python workers. Absent fields are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

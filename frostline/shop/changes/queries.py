@@ -16,17 +16,11 @@ from frostline.session import new_workspace
 from frostline.shop.dataset import ARCHIVED, ORDER_COLUMNS, ORDERS, RUN_TIME, Shop
 from frostline.sources.versioned import VersionedTables
 from frostline.streaming.changes import follow_metrics, follow_replica
-from frostline.streaming.files import landed_files
 
 # The times at which the changes that had landed by then were merged; a last merge takes the rest.
 MERGE_TIMES = ("2025-03-01T00:00:00Z", "2025-05-01T00:00:00Z")
 
 
-def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    shop = Shop(spark, data_dir)
-    return landed_files(spark, shop.path("order_changes"), shop.schema("order_changes"))
-
-
 def cdc_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the change log to the orders that it leaves behind."""
     return changes.current_state(Shop(spark, data_dir)["order_changes"], ORDERS.key, ORDER_COLUMNS)
@@ -58,9 +52,9 @@ def cdc_merge_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def correction_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the late changes of days that are already archived as a new batch."""
     shop, work = Shop(spark, data_dir), new_workspace(spark, "corrections")
-    batch_id = f"{ORDERS.table}-{RUN_TIME:%Y%m%d}c"
+    batch_id, control = f"{ORDERS.table}-{RUN_TIME:%Y%m%d}c", shop.control_log(work)
     batch = publish_corrections(
-        shop["order_changes"], shop["archived_orders"], ORDERS, ARCHIVED.end, f"{work}/curated", batch_id, shop.control_log(work)
+        shop["order_changes"], shop["archived_orders"], ORDERS, ARCHIVED.end, f"{work}/curated", batch_id, control
     )
     return batch.drop(BATCH_ID)
 
@@ -72,9 +66,10 @@ def approx_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cdc_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the changes as a stream, and show the stored replica with its deleted and purged orders."""
-    return follow_replica(_stream(spark, data_dir), ORDERS.key, ORDER_COLUMNS, new_workspace(spark, "replica"))
+    stream = Shop(spark, data_dir).stream("order_changes")
+    return follow_replica(stream, ORDERS.key, ORDER_COLUMNS, new_workspace(spark, "replica"))
 
 
 def stream_change_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the changes as a stream, and show the stored hourly throughput and lag."""
-    return follow_metrics(_stream(spark, data_dir), new_workspace(spark, "metrics"))
+    return follow_metrics(Shop(spark, data_dir).stream("order_changes"), new_workspace(spark, "metrics"))

@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from frostline.functions import extended_json, json_values
 from frostline.functions.attributes import Attribute
+from frostline.functions.extended_json import Field
 from frostline.plans.entity import Child, DocumentSchema, Entity, ItemSchema
-from frostline.plans.windows import TimeWindow, midnight, parse_instant, retention_cutoff
+from frostline.plans.windows import DayRange, TimeWindow, midnight, parse_instant, retention_cutoff
 from frostline.sources.archive import Archive
 from frostline.sources.control_log import ControlLog
 from frostline.sources.relational import FolderSource
+from frostline.streaming.files import landed_files
 
 RUN_TIME = parse_instant("2025-07-01T02:00:00Z")
 HOT_RETENTION_DAYS = 90
 GRACE_PERIOD_DAYS = 45
+DEEP_ARCHIVE_DAYS = 270
 
 # Where the first load ended, how far the archive reaches, and how far it would reach after today's run.
 FIRST_LOAD = TimeWindow.up_to("2024-10-01T09:45:00Z")
 ARCHIVED = TimeWindow.up_to("2025-03-01T00:00:00Z")
 COLD = TimeWindow.up_to(midnight(retention_cutoff(RUN_TIME, HOT_RETENTION_DAYS)))
 
+PEAK_DAY = DayRange.of_day(date(2024, 11, 14))
+
 FINISHED = ("CLOSED", "CANCELLED")
 
 ORDER_COLUMNS = ("order_id", "customer_id", "status", "amount", "currency", "created_at_utc", "closed_at_utc")
@@ -50,16 +55,16 @@ ORDER_ITEMS = ItemSchema(
 )
 
 ORDER_DOCUMENTS = DocumentSchema(
-    fields={
-        "customer_id": lambda doc: json_values.string(F.try_variant_get(doc["customer"], "$.id", "variant")),
-        "status": lambda doc: json_values.string(doc["status"]),
-        "amount": lambda doc: extended_json.decimal(doc["amount"]),
-        "currency": lambda doc: json_values.string(doc["currency"]),
-        "created_at": lambda doc: extended_json.instant(doc["created_at"]),
-        "updated_at": lambda doc: extended_json.instant(doc["updated_at"]),
-        "closed_at": lambda doc: extended_json.instant(doc["closed_at"]),
-        "signature": lambda doc: extended_json.binary(doc["signature"]),
-    },
+    fields=(
+        Field("customer_id", path="customer.id"),
+        Field("status"),
+        Field("amount", "decimal"),
+        Field("currency"),
+        Field("created_at", "time"),
+        Field("updated_at", "time"),
+        Field("closed_at", "time"),
+        Field("signature", "binary"),
+    ),
     date_column="closed_at",
     terminal_statuses=FINISHED,
 )
@@ -77,7 +82,9 @@ TABLES = {
     "landed_orders": f"{ORDER_DDL}, load_file string",
     "archived_orders": f"{ORDER_DDL}, archive_batch_id string",
     "archived_order_items": f"{LINE_DDL}, archive_batch_id string",
-    "order_changes": f"change_seq bigint, op string, made_by string, committed_at timestamp, landed_at timestamp, {ORDER_DDL}",
+    "order_changes": (
+        f"change_seq bigint, op string, made_by string, committed_at timestamp, landed_at timestamp, {ORDER_DDL}"
+    ),
     "kv_export_lines": "line_id bigint, export_id string, export_from timestamp, export_to timestamp, json_line string",
     "order_documents": "log_pos bigint, op string, landed_at timestamp, doc_json string",
     "archive_files": (
@@ -98,6 +105,11 @@ TABLES = {
 }
 
 
+def catalog_name(workspace: str) -> str:
+    """A table name that belongs to one workspace, so that runs never take over each other's tables."""
+    return workspace.rsplit("/", 1)[1]
+
+
 class Shop:
     """The shop's tables, each a Parquet file or folder ``NAME.parquet`` in ``data_dir``."""
 
@@ -114,6 +126,9 @@ class Shop:
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
 
+    def stream(self, table: str) -> DataFrame:
+        return landed_files(self.spark, self.path(table), self.schema(table))
+
     def source(self, workspace: str | None = None) -> FolderSource:
         """The relational source: read-only, or a writable copy whose changes are kept in ``workspace``."""
         tables = [*ORDERS.tables, "shop_customers"]
@@ -122,7 +137,9 @@ class Shop:
 
     def archive(self) -> Archive:
         """The archive as earlier runs left it."""
-        return Archive(self.spark, {ORDERS.table: self.path("archived_orders"), LINES.table: self.path("archived_order_items")})
+        stored = {ORDERS.table: "archived_orders", LINES.table: "archived_order_items"}
+        paths, schemas = ({table: find(name) for table, name in stored.items()} for find in (self.path, TABLES.get))
+        return Archive(self.spark, paths, schemas)
 
     def control_log(self, workspace: str) -> ControlLog:
         """A writable continuation of the control log."""

@@ -1,10 +1,7 @@
--- uses: usable_order_documents
-WITH archived AS (
-    FROM usable_order_documents WHERE op = 'snapshot' QUALIFY row_number() OVER (PARTITION BY id_type, id_text ORDER BY log_pos DESC) = 1
-), latest AS (
-    FROM usable_order_documents QUALIFY row_number() OVER (PARTITION BY id_type, id_text ORDER BY log_pos DESC) = 1
-)
-SELECT id_type, id_text, a.closed_at, (row_number() OVER (ORDER BY a.closed_at, id_type, id_text) - 1) // 500 + 1 AS batch_no,
-       CASE WHEN l.log_pos = a.log_pos THEN 'deleted' WHEN l.op = 'delete' THEN 'already_gone' ELSE 'conflict' END AS outcome
-FROM archived a JOIN latest l USING (id_type, id_text)
+-- uses: snapshot_order_documents, current_order_documents
+SELECT id_type, id_text, a.closed_at,
+       (row_number() OVER (ORDER BY a.closed_at, id_type, id_text) - 1) // 500 + 1 AS batch_no,
+       CASE WHEN l.log_pos IS NULL THEN 'already_gone' WHEN l.log_pos = a.log_pos THEN 'deleted'
+            ELSE 'conflict' END AS outcome
+FROM snapshot_order_documents a LEFT JOIN current_order_documents l USING (id_type, id_text)
 WHERE a.status IN ('CLOSED', 'CANCELLED') AND a.closed_at <= TIMESTAMPTZ '2024-10-17 00:00:00+00'

@@ -1,11 +1,11 @@
-"""Archiving, purging and inspecting the order documents."""
+"""Archiving, purging, restoring and inspecting the order documents."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from frostline.functions import extended_json, json_values
-from frostline.jobs.conditional_purge import cold_snapshot_documents, purge_unchanged
+from frostline.functions.extended_json import Field
+from frostline.jobs.conditional import Collection
 from frostline.jobs.documents import archive_documents
 from frostline.operators import documents
 from frostline.operators.documents import ID
@@ -15,9 +15,10 @@ from frostline.shop.dataset import COLD, HOT_RETENTION_DAYS, ORDER_DOCUMENTS, RU
 from frostline.sources.day_table import DayTable
 from frostline.sources.versioned import VersionedTables
 from frostline.streaming.documents import follow_queue
-from frostline.streaming.files import landed_files
 
+FEED = "doc_orders"
 SNAPSHOT_TIME = "2025-01-15T03:00:00Z"
+LINE_FIELDS = (Field("sku"), Field("quantity", "int"), Field("unit_price", "decimal"))
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,34 +27,38 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the cold, finished documents by day, and read their typed columns back."""
-    work = new_workspace(spark, "doc_orders")
+    work = new_workspace(spark, FEED)
     table = DayTable(spark, f"{work}/curated")
     archive_documents(_records(spark, data_dir), ORDER_DOCUMENTS, COLD.end, table, f"{work}/batch")
     return table.read().drop("doc_json")
 
 
-def document_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the documents that were cold in the snapshot from a copy of the collection, unless they changed since."""
-    records = _records(spark, data_dir)
-    fields = {name: ORDER_DOCUMENTS.fields[name] for name in ("status", "closed_at")}
-    usable = durable(documents.usable_records(records, fields, "doc_json"))
-    store = VersionedTables(spark, new_workspace(spark, "doc_orders"))
+def _live_copy(usable: DataFrame) -> Collection:
+    """A writable copy of the collection as all records leave it."""
+    store = VersionedTables(usable.sparkSession, new_workspace(usable.sparkSession, FEED))
     store.commit(store.add("documents", documents.current_documents(usable.select(*ID, "log_pos", "op", "doc_json"))))
+    return Collection(store, "documents", ID, "log_pos")
 
+
+def document_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the documents that were cold in the snapshot from a copy of the collection, unless they changed since."""
+    usable = durable(documents.usable_records(_records(spark, data_dir), ORDER_DOCUMENTS.retention_fields, "doc_json"))
     cutoff = midnight(retention_cutoff(SNAPSHOT_TIME, HOT_RETENTION_DAYS))
-    candidates = cold_snapshot_documents(usable.drop("doc_json"), ORDER_DOCUMENTS, cutoff)
-    outcomes = purge_unchanged(store, "documents", candidates, ID, "log_pos", "cold_documents", order=["closed_at", *ID])
+    cold = documents.snapshot_documents(usable.drop("doc_json")).where(ORDER_DOCUMENTS.is_cold(cutoff))
+    outcomes = _live_copy(usable).purge(cold, "cold_documents", order=["closed_at", *ID])
     return outcomes.select(*ID, "closed_at", "batch_no", "outcome")
 
 
+def document_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the snapshot's documents that have gone since back into a copy of the collection, overwriting none."""
+    usable = durable(documents.usable_records(_records(spark, data_dir), (), "doc_json"))
+    outcomes = _live_copy(usable).restore(documents.snapshot_documents(usable), "snapshot")
+    return outcomes.withColumnsRenamed({"log_pos": "archived_log_pos", "live_version": "live_log_pos"})
+
+
 def document_lines_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the lines embedded in the current documents into a child table."""
-    columns = {
-        "sku": lambda line: json_values.string(line["sku"]),
-        "quantity": lambda line: json_values.int32(line["quantity"]),
-        "unit_price": lambda line: extended_json.decimal(line["unit_price"]),
-    }
-    return documents.flatten_array(_records(spark, data_dir), "lines", columns)
+    return documents.flatten_array(_records(spark, data_dir), "lines", LINE_FIELDS)
 
 
 def document_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +73,5 @@ def document_reference_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_archive_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the records as a stream, and show the finished documents with the day on which each turns cold."""
-    shop = Shop(spark, data_dir)
-    records = landed_files(spark, shop.path("order_documents"), shop.schema("order_documents"))
+    records = Shop(spark, data_dir).stream("order_documents")
     return follow_queue(records, ORDER_DOCUMENTS, HOT_RETENTION_DAYS, RUN_TIME.date(), new_workspace(spark, "queue"))

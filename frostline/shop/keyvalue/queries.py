@@ -1,27 +1,32 @@
-"""Archiving, merging, purging and inspecting the exports of the key-value orders."""
+"""Archiving, merging, purging, restoring and inspecting the exports of the key-value orders."""
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.attributes import Attribute
-from frostline.functions.time import DAY_COLUMNS
 from frostline.jobs import exports
-from frostline.jobs.conditional_purge import purge_unchanged
+from frostline.jobs.conditional import Collection
 from frostline.operators import items, views
 from frostline.operators.nesting import flatten_nested
 from frostline.plans.windows import DayRange, retention_cutoff
 from frostline.session import durable, new_workspace
-from frostline.shop.dataset import AMOUNT, FINISHED, HOT_RETENTION_DAYS, ORDER_ID, ORDER_ITEMS, Shop
+from frostline.shop.dataset import (
+    AMOUNT,
+    FINISHED,
+    HOT_RETENTION_DAYS,
+    ORDER_ID,
+    ORDER_ITEMS,
+    PEAK_DAY,
+    Shop,
+    catalog_name,
+)
 from frostline.sources.control_log import ControlLog
 from frostline.sources.day_table import DayTable
 from frostline.sources.exports import land_lines, landed_exports, read_landed_lines
 from frostline.sources.versioned import VersionedTables
 from frostline.streaming.exports import follow_exports
-from frostline.streaming.files import landed_files
 
 FEED = "kv_orders"
 FULL_EXPORT_TIME = "2025-03-01T00:55:00Z"
@@ -31,12 +36,17 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Shop(spark, data_dir)["kv_export_lines"]
 
 
+def _new_archive(spark: SparkSession) -> exports.ItemArchive:
+    work = new_workspace(spark, FEED)
+    curated = DayTable(spark, f"{work}/curated")
+    return exports.ItemArchive(curated, ORDER_ITEMS, f"{work}/quarantine", catalog_name(work))
+
+
 def archive_of(lines: DataFrame) -> DayTable:
     """The append-only archive of the given lines, in a new workspace."""
-    work = new_workspace(lines.sparkSession, FEED)
-    table = DayTable(lines.sparkSession, f"{work}/curated")
-    exports.archive_lines(lines, ORDER_ITEMS, table, f"{work}/quarantine")
-    return table
+    archive = _new_archive(lines.sparkSession)
+    archive.append_lines(lines)
+    return archive.table
 
 
 def kv_export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,17 +58,10 @@ def kv_export_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kv_export_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the exports in order from their own folders, and show each one's outcome and the watermark after it."""
-    lines, work = _lines(spark, data_dir), new_workspace(spark, FEED)
-    land_lines(lines, f"{work}/landing")
-    return exports.run_exports(
-        landed_exports(lines, f"{work}/landing"),
-        ORDER_ITEMS,
-        DayTable(spark, f"{work}/curated"),
-        f"{work}/quarantine",
-        ControlLog(spark, f"{work}/control_log"),
-        FEED,
-        table_name=work.rsplit("/", 1)[1],
-    )
+    lines, landing = _lines(spark, data_dir), new_workspace(spark, "landing")
+    land_lines(lines, landing)
+    control = ControlLog(spark, new_workspace(spark, "control_log"))
+    return _new_archive(spark).run(landed_exports(lines, landing), control, FEED)
 
 
 def kv_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +70,8 @@ def kv_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kv_day_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the first twenty archived versions of 14 November 2024, reading only that day."""
-    day = archive_of(_lines(spark, data_dir)).read(DayRange.of_day(date(2024, 11, 14)))
-    return views.preview(day, [*ORDER_ITEMS.key, "export_id"])
+    """Show the first twenty archived versions of the peak day, reading only that day."""
+    return views.preview(archive_of(_lines(spark, data_dir)).read(PEAK_DAY), [*ORDER_ITEMS.key, "export_id"])
 
 
 def kv_merge_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,19 +80,35 @@ def kv_merge_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.merge_exports(_lines(spark, data_dir), ORDER_ITEMS, store, "items")
 
 
+def _live_and_archived(spark: SparkSession, data_dir: str) -> tuple[Collection, DataFrame]:
+    """A writable copy of the table as all exports leave it, and the items as the full export archived them."""
+    records = durable(items.keyed_records(_lines(spark, data_dir), ORDER_ITEMS))
+    live, archived = (
+        items.live_items(rows, ORDER_ITEMS).select(*ORDER_ITEMS.columns)
+        for rows in (records, records.where("export_from IS NULL AND NOT is_delete"))
+    )
+    store = VersionedTables(spark, new_workspace(spark, FEED))
+    store.commit(store.add("items", live))
+    return Collection(store, "items", ORDER_ITEMS.key, ORDER_ITEMS.version), archived
+
+
+def _with_both_versions(outcomes: DataFrame) -> DataFrame:
+    versions = "updated_at AS archived_updated_at", "live_version AS live_updated_at"
+    return outcomes.selectExpr(*ORDER_ITEMS.key, *versions, "outcome")
+
+
 def kv_conditional_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the items that were cold in the full export from a copy of the live table, unless they changed since."""
-    records = durable(items.keyed_records(items.decode_lines(_lines(spark, data_dir), ORDER_ITEMS), ORDER_ITEMS))
-    is_image = ~F.col("is_delete")
-    store = VersionedTables(spark, new_workspace(spark, FEED))
-    store.commit(store.add("items", items.latest_records(records, ORDER_ITEMS).where(is_image).select(*ORDER_ITEMS.columns)))
+    live, archived = _live_and_archived(spark, data_dir)
+    cutoff = retention_cutoff(FULL_EXPORT_TIME, HOT_RETENTION_DAYS)
+    cold = archived.where(F.col("status").isin(*FINISHED) & (F.col("closed_at") <= cutoff))
+    return _with_both_versions(live.purge(cold.select(*live.keys, live.version), "cold_items"))
 
-    archived = items.latest_records(records.where(is_image & F.col("export_from").isNull()), ORDER_ITEMS)
-    is_cold = F.col("status").isin(*FINISHED) & (F.col("closed_at") <= retention_cutoff(FULL_EXPORT_TIME, HOT_RETENTION_DAYS))
-    candidates = archived.where(is_cold).select(*ORDER_ITEMS.key, "updated_at")
-    return purge_unchanged(store, "items", candidates, ORDER_ITEMS.key, "updated_at", "cold_items").select(
-        *ORDER_ITEMS.key, F.col("updated_at").alias("archived_updated_at"), F.col("live_version").alias("live_updated_at"), "outcome"
-    )
+
+def kv_restore_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the full export's items that have gone since back into a copy of the live table, overwriting none."""
+    live, archived = _live_and_archived(spark, data_dir)
+    return _with_both_versions(live.restore(archived, "full_export"))
 
 
 def kv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,17 +120,17 @@ def kv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kv_decode_all_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the optional attributes: booleans, sets, binary, a map member and a list, and null versus missing."""
-    image, coupon = F.col("image"), Attribute("coupon")
+    coupon = Attribute("coupon")
     columns = {
-        "gift": Attribute("gift", "boolean").decode(image),
-        "coupon": coupon.decode(image),
-        "coupon_state": coupon.state(image),
-        "tags": Attribute("tags", "text_set").decode(image),
-        "weights": Attribute("weights", "decimal_set").decode(image),
-        "receipt": Attribute("receipt", "binary").decode(image),
-        "seals": Attribute("seals", "binary_set").decode(image),
-        "shipping_country": Attribute("country").decode(Attribute("shipping", "map").decode(image)),
-        "scan_count": F.array_size(Attribute("scans", "list").decode(image)),
+        "gift": Attribute("gift", "boolean").decode("image"),
+        "coupon": coupon.decode("image"),
+        "coupon_state": coupon.state("image"),
+        "tags": Attribute("tags", "text_set").decode("image"),
+        "weights": Attribute("weights", "decimal_set").decode("image"),
+        "receipt": Attribute("receipt", "binary").decode("image"),
+        "seals": Attribute("seals", "binary_set").decode("image"),
+        "shipping_country": Attribute("country").decode(Attribute("shipping", "map").decode("image")),
+        "scan_count": F.array_size(Attribute("scans", "list").decode("image")),
     }
     return items.decode_attributes(_lines(spark, data_dir), columns)
 
@@ -144,6 +162,5 @@ def kv_image_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the export lines as a stream, and show the archive of distinct item versions."""
-    shop, work = Shop(spark, data_dir), new_workspace(spark, FEED)
-    lines = landed_files(spark, shop.path("kv_export_lines"), shop.schema("kv_export_lines"))
-    return follow_exports(lines, ORDER_ITEMS, f"{work}/curated", f"{work}/stream").select(*ORDER_ITEMS.columns, *DAY_COLUMNS)
+    lines, work = Shop(spark, data_dir).stream("kv_export_lines"), new_workspace(spark, FEED)
+    return follow_exports(lines, ORDER_ITEMS, f"{work}/curated", f"{work}/stream")

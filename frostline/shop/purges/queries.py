@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from frostline.functions.rows import TOTAL
 from frostline.jobs import purge
 from frostline.jobs.bootstrap import verify_first_load
-from frostline.jobs.restore import restore
+from frostline.jobs.restore import Owner, restore
 from frostline.jobs.windows import verify_windows
 from frostline.operators import ordering
 from frostline.operators.lifecycle import source_status
@@ -31,14 +31,14 @@ def bootstrap_verify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_purge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what the purge after the first load would delete and skip. The source is opened read-only."""
-    shop = Shop(spark, data_dir)
-    return purge.purge_first_load(shop.source(), shop.archive(), ORDERS, FIRST_LOAD.end, new_workspace(spark, "purge")).summary()
+    shop, work = Shop(spark, data_dir), new_workspace(spark, "purge")
+    return purge.purge_first_load(shop.source(), shop.archive(), ORDERS, FIRST_LOAD.end, work).summary()
 
 
 def bootstrap_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the archived orders of the first load with their lines, and show what became of each order in scope."""
     shop, work = Shop(spark, data_dir), new_workspace(spark, "purge")
-    result = purge.purge_first_load(shop.source(work), shop.archive(), ORDERS, FIRST_LOAD.end, f"{work}/purge", dry_run=False)
+    result = purge.purge_first_load(shop.source(work), shop.archive(), ORDERS, FIRST_LOAD.end, work, dry_run=False)
     return result.rows.select("order_id", "batch_no", "outcome", purge.deleted_child_rows(ORDERS))
 
 
@@ -51,16 +51,16 @@ def daily_window_verify(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_window_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the orders of the daily windows that pass verification, and list them."""
     shop, work = Shop(spark, data_dir), new_workspace(spark, "purge")
-    _, result = purge.purge_windows(shop.source(work), shop.archive(), ORDERS, DAILY_WINDOWS, f"{work}/purge", dry_run=False)
+    _, result = purge.purge_windows(shop.source(work), shop.archive(), ORDERS, DAILY_WINDOWS, work, dry_run=False)
     deleted = result.rows.where(F.col("outcome") == "deleted")
     return deleted.select("order_id", "window_to", "batch_no", purge.deleted_child_rows(ORDERS))
 
 
 def guarded_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete only orders that are past the grace period, off legal hold, unchanged and archived with all their lines."""
+    """Delete only orders past the grace period that are off legal hold, unchanged and archived with all lines."""
     shop, work = Shop(spark, data_dir), new_workspace(spark, "purge")
     result = purge.purge_guarded(
-        shop.source(work), shop.archive(), ORDERS, shop["batch_log"], PUBLISHED_BY, f"{work}/purge", dry_run=False
+        shop.source(work), shop.archive(), ORDERS, shop["batch_log"], PUBLISHED_BY, work, dry_run=False
     )
     return result.rows.select("order_id", BATCH_ID, "outcome", purge.deleted_child_rows(ORDERS))
 
@@ -91,7 +91,8 @@ def partition_drop_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyset_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the next 500 cold order keys after a saved one, as a resumed purge does."""
     cold = ORDERS.select(Shop(spark, data_dir)["shop_orders"], ARCHIVED).select(ORDERS.key, ORDERS.date_column)
-    return ordering.keyset_page(cold, ORDERS.key, after="SO-3", size=500).select("order_id", "page_position", "closed_at_utc")
+    page = ordering.keyset_page(cold, ORDERS.key, after="SO-3", size=500)
+    return page.select("order_id", "page_position", "closed_at_utc")
 
 
 def source_purge_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +103,8 @@ def source_purge_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restore_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the archived orders that the source lacks back with their lines, provided that their customer still exists."""
+    """Put the archived orders that the source lacks back with their lines, if their customer still exists."""
     shop, work = Shop(spark, data_dir), new_workspace(spark, "restore")
     archived = {ORDERS.table: shop["archived_orders"], LINES.table: shop["archived_order_items"]}
-    return restore(shop.source(work), archived, ORDERS, f"{work}/recovery", {"no_customer": ("shop_customers", "customer_id")})
+    customer = Owner("shop_customers", "customer_id", action="no_customer")
+    return restore(shop.source(work), archived, ORDERS, f"{work}/recovery", [customer])

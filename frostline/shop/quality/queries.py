@@ -34,7 +34,8 @@ def duplicate_archive_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def control_totals_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the amounts of source and archive overall and by status, currency and day."""
-    return verification.control_totals(*_with_archive(spark, data_dir, "shop_orders", ARCHIVED), ORDERS, ["status", "currency"])
+    source, archive = _with_archive(spark, data_dir, "shop_orders", ARCHIVED)
+    return verification.control_totals(source, archive, ORDERS, ["status", "currency"])
 
 
 def archive_content_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,8 @@ def archive_content_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def child_archive_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders whose lines a purge would lose, and those with archived lines but no archived order."""
     shop = Shop(spark, data_dir)
-    return reconciliation.child_gaps(shop["shop_order_items"], shop["archived_orders"], shop["archived_order_items"], ORDERS, LINES)
+    lines, archived_lines = shop["shop_order_items"], shop["archived_order_items"]
+    return reconciliation.child_gaps(lines, shop["archived_orders"], archived_lines, ORDERS, LINES)
 
 
 def landing_archive_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +59,12 @@ def landing_archive_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the order tables, with the schemas that their files really have, against a proposed version."""
     shop, names = Shop(spark, data_dir), ("shop_orders", "landed_orders", "archived_orders", "order_changes")
-    return check_tables({name: spark.read.parquet(shop.path(name)) for name in names}, StructType.fromDDL(PROPOSED_SCHEMA))
+    tables = {name: spark.read.parquet(shop.path(name)) for name in names}
+    return check_tables(tables, StructType.fromDDL(PROPOSED_SCHEMA))
 
 
 def approx_key_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each month's distinct orders and customers, as a cheap look before the exact proof."""
-    estimates = verification.estimate_keys(*_with_archive(spark, data_dir, "shop_orders", ARCHIVED), ORDERS, "customer_id")
+    source, archive = _with_archive(spark, data_dir, "shop_orders", ARCHIVED)
+    estimates = verification.estimate_keys(source, archive, ORDERS, "customer_id")
     return estimates.withColumnRenamed("archive_owners", "archive_customers")

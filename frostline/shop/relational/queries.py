@@ -18,7 +18,7 @@ from frostline.jobs.publish import publish_by_day, publish_masked, publish_valid
 from frostline.jobs.windows import archive_window
 from frostline.operators.children import all_child_rows, with_child_counts
 from frostline.operators.verification import DAY_CHECKS
-from frostline.plans.windows import DayRange, TimeWindow, parse_instant
+from frostline.plans.windows import TimeWindow, parse_instant
 from frostline.session import new_workspace
 from frostline.shop.dataset import (
     ARCHIVED,
@@ -33,6 +33,7 @@ from frostline.shop.dataset import (
     ORDERS,
     RUN_TIME,
     Shop,
+    catalog_name,
 )
 from frostline.sources.archive import Archive
 from frostline.sources.catalog import register, smoke_test
@@ -44,22 +45,17 @@ HANDOVER_WINDOW_ENDS = ("2024-10-02T00:00:00Z", "2024-11-13T00:00:00Z", "2024-11
 MASKING_SALT = "archive-v1:"
 
 
-def catalog_name(workspace: str) -> str:
-    """A table name that belongs to one workspace, so that runs never take over each other's tables."""
-    return workspace.rsplit("/", 1)[1]
-
-
 def bootstrap_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every order that closed at least 90 days ago, and show the landing zone with the cutoff used."""
-    return full_load(Shop(spark, data_dir).source(), ORDERS, HOT_RETENTION_DAYS, RUN_TIME, new_workspace(spark, "landing"))
+    source, landing = Shop(spark, data_dir).source(), new_workspace(spark, "landing")
+    return full_load(source, ORDERS, HOT_RETENTION_DAYS, RUN_TIME, landing)
 
 
 def bootstrap_repartition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the landed first load into a registered table of day folders, and read it back."""
-    target = new_workspace(spark, "orders")
-    landing = Shop(spark, data_dir).path("landed_orders")
-    table = publish_landing(spark, landing, target, ORDERS.date_column, table_name=catalog_name(target), columns=ORDER_COLUMNS)
-    return table.read()
+    landing, target = Shop(spark, data_dir).path("landed_orders"), new_workspace(spark, "orders")
+    name = catalog_name(target)
+    return publish_landing(spark, landing, target, ORDERS.date_column, table_name=name, columns=ORDER_COLUMNS).read()
 
 
 def bootstrap_daily_handover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +64,12 @@ def bootstrap_daily_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     The runs end within a day or exactly at midnight, so neighbours share a day folder; none loses a row to another.
     """
     work, orders = new_workspace(spark, "handover"), replace(ORDERS, children=())
-    curated = Archive.under(spark, f"{work}/curated", orders)
-    feed = Feed(orders.table, Shop(spark, data_dir).source(), orders, ControlLog(spark, f"{work}/control_log"), curated, work)
+    control, curated = ControlLog(spark, f"{work}/control_log"), Archive.under(spark, f"{work}/curated", orders)
+    feed = Feed(orders.table, Shop(spark, data_dir).source(), orders, control, curated, work)
     feed.load_first(FIRST_LOAD.end, {"run_no": 1})
     for run_no, end in enumerate(HANDOVER_WINDOW_ENDS, 2):
         feed.advance_to(end, {"run_no": run_no})
-    return curated.table(orders.table).read().select("order_id", "amount", "closed_at_utc", "run_no", *DAY_COLUMNS)
+    return curated.read(orders.table).select("order_id", "amount", "closed_at_utc", "run_no", *DAY_COLUMNS)
 
 
 def _archive_todays_window(spark: SparkSession, data_dir: str) -> Archive:
@@ -115,15 +111,16 @@ def daily_archive_run(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, work = Shop(spark, data_dir), new_workspace(spark, "daily")
     source, control = shop.source(work), shop.control_log(work)
     raw, curated = (Archive.under(spark, f"{work}/{zone}", ORDERS) for zone in ("raw", "curated"))
-    feed = Feed(ORDERS.table, source, ORDERS, control, curated, f"{work}/purges", raw, f"{catalog_name(work)}_", PurgeMode.ON)
+    prefix = f"{catalog_name(work)}_"
+    feed = Feed(ORDERS.table, source, ORDERS, control, curated, f"{work}/purges", raw, prefix, PurgeMode.ON)
     feed.run(shop["retention_policies"], RUN_TIME)
 
     def found_in(place: str, orders: DataFrame, lines: DataFrame) -> DataFrame:
-        counted = with_child_counts(orders, ORDERS, {LINES: lines})
-        return counted.select("order_id", F.lit(place).alias("place"), "amount", all_child_rows(ORDERS).alias("line_rows"))
+        counted = with_child_counts(orders, ORDERS, {LINES: lines}).withColumn("place", F.lit(place))
+        return counted.select("order_id", "place", "amount", all_child_rows(ORDERS).alias("line_rows"))
 
     in_source = found_in("source", *(source.table(name) for name in ORDERS.tables))
-    in_archive = found_in("archive", *(curated.read(name, DayRange(), shop.schema(name)) for name in ORDERS.tables))
+    in_archive = found_in("archive", *(curated.read(name, like=shop.schema(name)) for name in ORDERS.tables))
     return in_source.union(in_archive).withColumn("watermark", F.lit(control.watermark(feed.name)).cast("timestamp"))
 
 
@@ -137,9 +134,8 @@ def chunked_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the cold orders in eight even chunks, and show each chunk's range and totals."""
     landing, batch_id = new_workspace(spark, "chunks"), f"{ORDERS.table}-{COLD.end:%Y%m%d}"
     manifest = extract_in_chunks(Shop(spark, data_dir).source(), ORDERS, COLD, landing, batch_id, chunks=8)
-    return manifest.withColumnsRenamed(
-        {"first_at": "first_closed_at", "first_key": "first_order_id", "last_at": "last_closed_at", "last_key": "last_order_id"}
-    )
+    ranges = "first_closed_at", "first_order_id", "last_closed_at", "last_order_id"
+    return manifest.toDF("chunk_no", "row_count", "total_amount", *ranges)
 
 
 def validated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,8 +150,8 @@ def validated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         DayTable(spark, f"{work}/curated"),
         f"{work}/first_load",
     )
-    closed_day = F.col("business_day").alias("closed_day")
-    return days.select(closed_day, "staged_rows", "source_rows", *DAY_CHECKS, "state", "published_rows", "quarantined_rows")
+    outcome = "state", "published_rows", "quarantined_rows"
+    return days.selectExpr("business_day AS closed_day", "staged_rows", "source_rows", *DAY_CHECKS, *outcome)
 
 
 def catalog_registration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,4 +169,5 @@ def catalog_registration(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_customer_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customers with stable tokens in place of their names and e-mail addresses."""
     masks = {"full_name": ("name_token", masking.token), "email": ("email_token", masking.email_token)}
-    return publish_masked(Shop(spark, data_dir)["shop_customers"], masks, MASKING_SALT, new_workspace(spark, "customers"))
+    customers = Shop(spark, data_dir)["shop_customers"]
+    return publish_masked(customers, masks, MASKING_SALT, new_workspace(spark, "customers"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.rows import TOTAL
-from frostline.functions.time import utc_month
+from frostline.functions.time import utc_month, with_day
 from frostline.jobs.merge import DailySummary
 from frostline.jobs.publish import publish_by_day
 from frostline.operators import documents, items, lifecycle, views
@@ -18,41 +18,40 @@ from frostline.session import new_workspace
 from frostline.shop.dataset import (
     ARCHIVED,
     COLD,
+    DEEP_ARCHIVE_DAYS,
     FINISHED,
     HOT_RETENTION_DAYS,
     LINES,
     ORDER_DOCUMENTS,
     ORDER_ITEMS,
     ORDERS,
+    PEAK_DAY,
     RUN_TIME,
     Shop,
 )
 from frostline.sources.day_table import DayTable
 from frostline.sources.versioned import VersionedTables
 
-PEAK_DAY = DayRange.of_day(date(2024, 11, 14))
 RETENTION_CANDIDATES = (7, 30, 60, 90, 180, 365)
 
 
-def _day_table(spark: SparkSession, data_dir: str) -> DayTable:
-    """The archived orders in day folders, the layout that saved reports run on."""
-    return publish_by_day(Shop(spark, data_dir)["archived_orders"], ORDERS.date_column, new_workspace(spark, "orders"))
-
-
 def day_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and total the peak day's archived orders by status, reading only that day."""
-    return views.status_summary(_day_table(spark, data_dir).read(PEAK_DAY))
+    """Publish the archived orders by day, then count and total the peak day's by status from that folder alone."""
+    orders = Shop(spark, data_dir)["archived_orders"]
+    table = publish_by_day(orders, ORDERS.date_column, new_workspace(spark, "orders"))
+    return views.status_summary(table.read(PEAK_DAY))
 
 
 def day_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first twenty archived orders of the peak day, reading only that day."""
-    return views.preview(_day_table(spark, data_dir).read(PEAK_DAY), [ORDERS.key, BATCH_ID])
+    day = Shop(spark, data_dir).archive().rows_of(ORDERS, PEAK_DAY)
+    return views.preview(with_day(day, ORDERS.date_column), [ORDERS.key, BATCH_ID])
 
 
 def customer_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """List one customer's archived orders of the first quarter of 2025, reading only those months."""
-    quarter = _day_table(spark, data_dir).read(DayRange.of_months(2025, 1, 3))
-    return quarter.where(F.col("customer_id") == "C-700").select("order_id", "status", "amount", "currency", "closed_at_utc")
+    quarter = Shop(spark, data_dir).archive().rows_of(ORDERS, DayRange.of_months(2025, 1, 3))
+    return quarter.where("customer_id = 'C-700'").select("order_id", "status", "amount", "currency", "closed_at_utc")
 
 
 def published_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +62,8 @@ def published_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the metadata columns that all feeds share to every archived order."""
-    shop = Shop(spark, data_dir)
-    return views.with_envelope(shop["archived_orders"], shop["batch_log"], ORDERS, views.Origin("shop", "relational", "orders"))
+    shop, origin = Shop(spark, data_dir), views.Origin("shop", "relational", "orders")
+    return views.with_envelope(shop["archived_orders"], shop["batch_log"], ORDERS, origin)
 
 
 def hot_cold_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,21 +76,21 @@ def hot_cold_country_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report closed orders, customers, revenue and units by month, country and currency over source and archive."""
     shop = Shop(spark, data_dir)
     orders = views.source_over_archive(shop["shop_orders"].drop("created_at_utc"), shop["archived_orders"], ORDERS.key)
-    lines = views.source_over_archive(shop["shop_order_items"].drop("sku", "unit_price"), shop["archived_order_items"], LINES.key)
+    quantities = shop["shop_order_items"].select(LINES.key, "order_id", "quantity")
+    lines = views.source_over_archive(quantities, shop["archived_order_items"], LINES.key)
     closed = (
-        orders.where((F.col("status") == "CLOSED") & F.col("closed_at_utc").isNotNull())
+        orders.where("status = 'CLOSED' AND closed_at_utc IS NOT NULL")
         .join(lines.groupBy("order_id").agg(F.sum("quantity").alias("units")), "order_id", "left")
         .withColumn("month_start", utc_month("closed_at_utc"))
     )
-    sums = {"revenue": F.col("amount"), "units": F.coalesce("units", F.lit(0))}
-    report = views.totals_by_owner_group(closed, shop["shop_customers"], "customer_id", "country", ["month_start", "currency"], sums)
-    return report.select(
+    by, sums = ["month_start", "currency"], {"revenue": F.col("amount"), "units": F.coalesce("units", F.lit(0))}
+    return views.totals_by_owner_group(closed, shop["shop_customers"], "customer_id", "country", by, sums).selectExpr(
         "month_start",
         "country",
         "currency",
-        F.col("rows").alias("order_count"),
-        F.col("owners").alias("customer_count"),
-        F.col("revenue").cast(TOTAL),
+        "rows AS order_count",
+        "owners AS customer_count",
+        f"cast(revenue AS {TOTAL})",
         "units",
     )
 
@@ -100,13 +99,12 @@ def multi_source_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the finished orders of all three stores by month, in the terms that they share."""
     shop, shared = Shop(spark, data_dir), ("status", "currency", "amount", "closed_at")
     relational = shop["archived_orders"].withColumnRenamed(ORDERS.date_column, "closed_at")
-    records = items.keyed_records(items.decode_lines(shop["kv_export_lines"], ORDER_ITEMS), ORDER_ITEMS)
-    records = records.select(*ORDER_ITEMS.key, *items.recency(ORDER_ITEMS), *shared)
-    usable = documents.usable_records(shop["order_documents"], {name: ORDER_DOCUMENTS.fields[name] for name in shared})
+    records = items.keyed_records(shop["kv_export_lines"], ORDER_ITEMS)
+    records = records.select(*ORDER_ITEMS.key, *items.recency(ORDER_ITEMS), "is_delete", *shared)
+    usable = documents.usable_records(shop["order_documents"], ORDER_DOCUMENTS.only(*shared))
     sources = {
         "relational": newest_copies(relational, ORDERS.key, *shared),
-        # An item whose newest record is a delete has no status, and so is not counted.
-        "keyvalue": items.latest_records(records, ORDER_ITEMS),
+        "keyvalue": items.live_items(records, ORDER_ITEMS),
         "document": documents.current_documents(usable),
     }
     return views.finished_by_month(sources, FINISHED)
@@ -115,7 +113,8 @@ def multi_source_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily summary from the batches before 2025, refresh it with the rest, and read it back."""
     archive = Shop(spark, data_dir)["archived_orders"]
-    summary = DailySummary(VersionedTables(spark, new_workspace(spark, "summary")), "daily", ORDERS, ["status", "currency"])
+    store = VersionedTables(spark, new_workspace(spark, "summary"))
+    summary = DailySummary(store, "daily", ORDERS, ["status", "currency"])
     summary.refresh(archive.where(F.col(BATCH_ID) < "shop_orders-2025"))
     summary.refresh(archive)
     return summary.read().withColumnsRenamed({"business_day": "closed_day", "row_count": "order_count"})
@@ -123,23 +122,27 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every known order its stage, from hot to expired."""
-    shop, policy = Shop(spark, data_dir), lifecycle.Lifecycle(HOT_RETENTION_DAYS, deep_archive_days=270, retention_years=1)
-    return lifecycle.lifecycle_stages(shop["shop_orders"], shop["landed_orders"], shop["archived_orders"], ORDERS, policy, RUN_TIME)
+    shop = Shop(spark, data_dir)
+    policy = lifecycle.Lifecycle(HOT_RETENTION_DAYS, DEEP_ARCHIVE_DAYS, retention_years=1)
+    places = (shop[name] for name in ("shop_orders", "landed_orders", "archived_orders"))
+    return lifecycle.lifecycle_stages(*places, ORDERS, policy, RUN_TIME)
 
 
 def archive_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by month the orders that are due for archiving but not archived, and the age of the oldest."""
     shop = Shop(spark, data_dir)
-    months = lifecycle.backlog(shop["shop_orders"], shop["archived_orders"], {LINES: shop["shop_order_items"]}, ORDERS, COLD.end, RUN_TIME)
-    return months.withColumnsRenamed({"due_rows": "due_orders", "backlog_rows": "backlog_orders", "oldest_at": "oldest_closed_at"})
+    lines = {LINES: shop["shop_order_items"]}
+    months = lifecycle.backlog(shop["shop_orders"], shop["archived_orders"], lines, ORDERS, COLD.end, RUN_TIME)
+    return months.withColumnsRenamed(
+        {"due_rows": "due_orders", "backlog_rows": "backlog_orders", "oldest_at": "oldest_closed_at"}
+    )
 
 
 def retention_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh six hot retentions: what each moves out of the source against the orders that still change after it."""
     shop = Shop(spark, data_dir)
-    options = lifecycle.retention_options(
-        shop["shop_orders"], {LINES: shop["shop_order_items"]}, shop["order_changes"], ORDERS, RETENTION_CANDIDATES, RUN_TIME
-    )
+    orders, lines = shop["shop_orders"], {LINES: shop["shop_order_items"]}
+    options = lifecycle.retention_options(orders, lines, shop["order_changes"], ORDERS, RETENTION_CANDIDATES, RUN_TIME)
     return options.withColumnsRenamed({"cold_rows": "cold_orders", "late_changed_rows": "late_changed_orders"})
 
 

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.jobs import maintenance
-from frostline.jobs.publish import import_archive, write_batch_manifests
+from frostline.jobs.publish import import_archive, publish_by_day, write_batch_manifests
+from frostline.jobs.removal import expire, roll_back_failed
 from frostline.operators import files
 from frostline.session import durable, new_workspace
-from frostline.shop.dataset import LINES, ORDERS, RUN_TIME, Shop
+from frostline.shop.dataset import DEEP_ARCHIVE_DAYS, HOT_RETENTION_DAYS, LINES, ORDERS, RUN_TIME, Shop
 from frostline.sources.archive import Archive
+from frostline.sources.inventory import take_inventory
+
+# The age in days from which a day's files belong in each storage class.
+STORAGE_CLASS_AGES = {"standard": 0, "infrequent": HOT_RETENTION_DAYS, "deep": DEEP_ARCHIVE_DAYS}
 
 
 def file_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +44,18 @@ def storage_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.storage_usage(shop["archive_files"], shop["retention_policies"], shop["batch_log"], RUN_TIME.date())
 
 
+def storage_transition_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the day folders whose files are due for a colder storage class, or went to one too early."""
+    return files.class_transitions(Shop(spark, data_dir)["archive_files"], STORAGE_CLASS_AGES, RUN_TIME.date())
+
+
+def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the archived orders by day, then recover each day's rows and time span from the files alone."""
+    orders = Shop(spark, data_dir)["archived_orders"]
+    table = publish_by_day(orders, ORDERS.date_column, new_workspace(spark, "orders"))
+    return files.folder_contents(take_inventory(table, ORDERS.table, ORDERS.date_column))
+
+
 def rebuild_batch_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and write each batch's manifest from the storage listing, for when the control log is in doubt."""
     shop = Shop(spark, data_dir)
@@ -57,13 +73,13 @@ def expire_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, work = Shop(spark, data_dir), new_workspace(spark, "expiry")
     policy = shop["retention_policies"].where(F.col("feed") == ORDERS.table).first()
     years = None if policy is None else policy.archive_retention_years
-    return maintenance.expire(_archive_copy(shop, work), ORDERS, shop["batch_log"], years, RUN_TIME, f"{work}/audit")
+    return expire(_archive_copy(shop, work), ORDERS, shop["batch_log"], years, RUN_TIME, f"{work}/audit")
 
 
 def rollback_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove failed batches from a copy of the archive, unless one holds the only copy of an order."""
     shop, work = Shop(spark, data_dir), new_workspace(spark, "rollback")
-    report = maintenance.roll_back_failed(_archive_copy(shop, work), ORDERS, shop["shop_orders"], shop.control_log(work))
+    report = roll_back_failed(_archive_copy(shop, work), ORDERS, shop["shop_orders"], shop.control_log(work))
     return report.withColumnsRenamed(
         {"parent_rows": "order_rows", "uncovered_keys": "uncovered_orders", "sole_copy_keys": "sole_copy_orders"}
     )

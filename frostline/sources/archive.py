@@ -15,11 +15,18 @@ from frostline.sources.storage import Folder
 
 
 class Archive:
-    """One zone of the archive: a folder for each source table, by the source table's name."""
+    """One zone of the archive: a folder for each source table, by the source table's name.
 
-    def __init__(self, spark: SparkSession, paths: Mapping[str, str]) -> None:
+    A table is normally in day folders. One that another tool left as flat Parquet can be read as well; ``schemas``
+    may declare its columns.
+    """
+
+    def __init__(
+        self, spark: SparkSession, paths: Mapping[str, str], schemas: Mapping[str, str] | None = None
+    ) -> None:
         self.spark = spark
         self.paths = dict(paths)
+        self._schemas = dict(schemas or {})
 
     @classmethod
     def under(cls, spark: SparkSession, root: str, entity: Entity) -> Archive:
@@ -29,16 +36,22 @@ class Archive:
     def table(self, name: str) -> DayTable:
         return DayTable(self.spark, self.paths[name])
 
-    def read(self, name: str, days: DayRange, like: StructType) -> DataFrame:
-        """Read the given days of a table; one that is not in day folders is left to the caller's filter.
+    def read(self, name: str, days: DayRange | None = None, *, like: StructType | None = None) -> DataFrame:
+        """Read at least the given days of a table: only their folders if it has day folders, else everything.
 
-        A table that was never written reads as empty, with the columns of ``like``, so it proves nothing. Every
+        With ``like``, a table that was never written reads as empty with those columns, and so proves nothing. Every
         other failure to read is raised.
         """
-        if not Folder(self.spark, self.paths[name]).exists():
+        if like is not None and not Folder(self.spark, self.paths[name]).exists():
             return empty_frame(self.spark, like)
         table = self.table(name)
-        return self.spark.read.parquet(table.path) if table.schema is None else table.read(days)
+        if table.schema is None:
+            return self.spark.read.load(table.path, "parquet", self._schemas.get(name))
+        return table.read(days)
+
+    def rows_of(self, entity: Entity, days: DayRange) -> DataFrame:
+        """Exactly the entity's rows of the given days. Other day folders, or other row groups, are not read."""
+        return self.read(entity.table, days).where(days.contains(entity.date_column))
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:

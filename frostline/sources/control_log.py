@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+import time
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from typing import Any
 
@@ -10,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from frostline.functions.rows import is_one_of
-from frostline.operators.versions import BATCH_ID, newest
-from frostline.plans.batches import control_rows
+from frostline.errors import ArchiveError
+from frostline.operators.versions import BATCH_ID
 from frostline.plans.windows import collected_instant
 from frostline.session import empty_frame, small_frame
 from frostline.sources.storage import Folder, write_files
@@ -41,18 +41,20 @@ LOG_SCHEMA = T.StructType(
 )
 
 
-def log_entry(row: T.Row) -> dict[str, Any]:
-    """A collected log row as an entry that can be changed and recorded again."""
-    return {k: collected_instant(v) if isinstance(v, datetime) else v for k, v in row.asDict().items()}
-
-
 def through_states(entry: Mapping[str, Any], statuses: Iterable[str]) -> list[dict[str, Any]]:
     """The same entry once for each status."""
     return [{**entry, "status": status} for status in statuses]
 
 
+def _greatest(rows: DataFrame, *order: str) -> dict[str, Any]:
+    """The last row in an order, as an entry that can be changed and recorded again; empty if there is no row."""
+    row = rows.orderBy(*order, ascending=False).first()
+    values = {} if row is None else row.asDict()
+    return {name: collected_instant(value) if isinstance(value, datetime) else value for name, value in values.items()}
+
+
 class ControlLog:
-    """The log in ``path``. ``history`` is a read-only folder of earlier rows that it continues."""
+    """The log in ``path``, which many feeds may share. ``history`` is a read-only folder of earlier rows."""
 
     def __init__(self, spark: SparkSession, path: str, history: str | None = None) -> None:
         self.spark = spark
@@ -68,24 +70,39 @@ class ControlLog:
 
     def control_row(self, feed: str) -> dict[str, Any]:
         """The entry that holds a feed's watermark and settings; empty if the feed has none."""
-        found = control_rows(self.read().where(F.col("feed") == feed)).collect()
-        return log_entry(found[0]) if found else {}
+        published = self.read().where("status = 'PUBLISHED' AND high_watermark IS NOT NULL")
+        return _greatest(published.where(F.col("feed") == feed), "high_watermark", "log_id")
 
     def watermark(self, feed: str) -> datetime | None:
         return self.control_row(feed).get("high_watermark")
 
-    def latest_entries(self, batch_ids: Collection[str]) -> dict[str, dict[str, Any]]:
-        """The latest entry of each of the given batches that has one."""
-        rows = newest(self.read().where(is_one_of(BATCH_ID, batch_ids)), [BATCH_ID], ["log_id"])
-        return {row[BATCH_ID]: log_entry(row) for row in rows.collect()}
+    def latest_entry(self, batch_id: str) -> dict[str, Any]:
+        """A batch's latest entry; empty if it was never logged."""
+        return _greatest(self.read().where(F.col(BATCH_ID) == batch_id), "log_id")
 
-    def record(self, entries: Sequence[Mapping[str, Any]]) -> None:
-        """Append entries in their order. They are one file, so they appear together or not at all."""
-        if not entries:
-            return
+    def _next_id(self) -> int:
+        """Ids follow the clock, which orders the entries of different jobs, but never fall behind the log."""
         if self._last_id is None:
-            self._last_id = self.read().select(F.max("log_id")).first()[0] or 0
-        first_id, self._last_id = self._last_id + 1, self._last_id + len(entries)
-        now = datetime.now(UTC)
-        rows = [{**entry, "log_id": n, "logged_at": now} for n, entry in enumerate(entries, first_id)]
-        write_files(small_frame(self.spark, rows, LOG_SCHEMA).coalesce(1), self._folder.path, mode="append")
+            self._last_id = _greatest(self.read().select("log_id"), "log_id").get("log_id", 0)
+        return max(self._last_id + 1, time.time_ns())
+
+    def record(self, entries: Sequence[Mapping[str, Any]]) -> None:
+        """Append a few entries in their order. They are one file, so they appear together or not at all."""
+        first_id, now = self._next_id(), datetime.now(UTC)
+        rows = [{**entry, "log_id": log_id, "logged_at": now} for log_id, entry in enumerate(entries, first_id)]
+        write_files(small_frame(self.spark, rows, LOG_SCHEMA).coalesce(1), self._folder.path, append=True)
+        self._last_id = first_id + len(rows)
+
+    def record_rows(self, entries: DataFrame) -> None:
+        """Append entries that Spark computed. Those in one partition keep their order; absent columns are null."""
+        log_id = F.monotonically_increasing_id() + self._next_id()
+        numbered = entries.withColumns({"log_id": log_id, "logged_at": F.current_timestamp()})
+        write_files(numbered.to(LOG_SCHEMA), self._folder.path, append=True)
+        self._last_id = None
+
+    def set_legal_hold(self, batch_id: str, held: bool) -> None:
+        """Place or lift the hold that keeps a batch's rows from being purged or expired."""
+        entry = self.latest_entry(batch_id)
+        if not entry:
+            raise ArchiveError(f"Batch {batch_id} is not in the control log")
+        self.record([{**entry, "legal_hold": held}])

@@ -19,7 +19,11 @@ from frostline.plans.windows import DayRange
 from frostline.session import empty_frame
 from frostline.sources.storage import Folder, Ledger, write_files
 
+# A range of days, some day folders, or None for everything, rows without a day included.
+Days = DayRange | Collection[str] | None
+
 _DAY_FIELDS = [StructField(name, StringType()) for name in DAY_COLUMNS]
+_DAY_PATTERN = "year=*/month=*/day=*"
 _DAY_FOLDER = "concat_ws('/', {})".format(
     ", ".join(f"concat('{name}=', coalesce({name}, '__HIVE_DEFAULT_PARTITION__'))" for name in DAY_COLUMNS)
 )
@@ -70,11 +74,12 @@ class DayTable:
     @property
     def schema(self) -> StructType | None:
         """The recorded schema, else that of files written by another tool, else None."""
+        self._schemas.reload()
         if self._schemas.latest:
             return StructType.fromJson(self._schemas.latest)
         return _with_text_days(self.spark.read.parquet(self.path).schema) if self.has_rows() else None
 
-    def _locations(self, days: DayRange | Collection[str] | None) -> list[str]:
+    def _locations(self, days: Days) -> list[str]:
         """The folders to list: only the months that hold the days, however large the table is."""
         if days is None:
             return [self.path] if self._folder.exists() else []
@@ -85,9 +90,7 @@ class DayTable:
         wanted = {folder.rsplit("/", 1)[0] for folder in days}
         return [f"{self.path}/{month}" for month in months if month in wanted]
 
-    def _load(
-        self, reader: DataFrameReader, schema: StructType, days: DayRange | Collection[str] | None
-    ) -> DataFrame:
+    def _load(self, reader: DataFrameReader, schema: StructType, days: Days) -> DataFrame:
         self._rewrites.reload()
         if self._rewrites.latest.get("days"):
             raise UnfinishedRewrite(f"A rewrite of {self.path} was interrupted; run the job again to finish it")
@@ -99,8 +102,8 @@ class DayTable:
             return rows
         return rows.where(days.partition_filter() if isinstance(days, DayRange) else is_one_of(_DAY_FOLDER, days))
 
-    def read(self, days: DayRange | Collection[str] | None = None, *, scan_limit: int | None = None) -> DataFrame:
-        """Read a range of days, some day folders, or everything; refuse to if that is over ``scan_limit`` bytes."""
+    def read(self, days: Days = None, *, scan_limit: int | None = None, skip_damaged: bool = False) -> DataFrame:
+        """Read the given days; refuse to if they hold more than ``scan_limit`` bytes."""
         schema = self.schema
         if schema is None:
             raise FileNotFoundError(f"No table at {self.path}")
@@ -108,12 +111,12 @@ class DayTable:
             scan_bytes = self.files(days).select(sum_or_zero("length")).first()[0]
             if scan_bytes > scan_limit:
                 raise ScanLimitExceeded(f"Reading {scan_bytes} bytes of {self.path} is over the limit of {scan_limit}")
-        return self._load(self.spark.read.format("parquet"), schema, days)
+        return self._load(self.spark.read.format("parquet").option("ignoreCorruptFiles", skip_damaged), schema, days)
 
-    def files(self, days: DayRange | Collection[str] | None = None) -> DataFrame:
-        """The ``path``, ``length`` and day of each data file, from the listing alone."""
+    def files(self, days: Days = None) -> DataFrame:
+        """The ``path``, ``modificationTime``, ``length`` and day of each data file, from the listing alone."""
         listing = self._load(self.spark.read.format("binaryFile"), StructType.fromDDL(_LISTING), days)
-        return listing.select("path", "length", *DAY_COLUMNS)
+        return listing.drop("content")
 
     def _prepare_write(self, rows: DataFrame) -> None:
         self.recover()
@@ -128,12 +131,15 @@ class DayTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows. Running this twice adds them twice; the other ways of writing are safe to repeat."""
         self._prepare_write(rows)
-        write_files(rows, self.path, DAY_COLUMNS, mode="append")
+        write_files(rows, self.path, DAY_COLUMNS, append=True)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows``, and no others. For loads that hold whole days."""
-        self._prepare_write(rows)
-        write_files(rows, self.path, DAY_COLUMNS, mode="overwrite", partitionOverwriteMode="dynamic")
+        self.recover()
+        if self.has_rows():
+            self.rewrite(day_folders_of(rows), rows)
+        else:
+            self.append(rows)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows, unique by ``keys``, that their day does not hold yet. Null keys are equal to each other."""
@@ -175,7 +181,7 @@ class DayTable:
         """Make ``rows`` the whole content of the given day folders; a day without rows disappears.
 
         The new files are staged, passed to ``check``, and swapped in by renames that a later run finishes if this one
-        stops. The former files are kept under ``_replaced`` for the storage's lifecycle rule to expire.
+        stops. The former files are kept under ``_replaced``, where no reader sees them, so a rewrite can be undone.
         """
         if not folders:
             return
@@ -183,7 +189,7 @@ class DayTable:
         run = uuid.uuid4().hex
         staging = f"{self.path}/_staged/{run}"
         write_files(rows, staging, DAY_COLUMNS, arranged=arranged)
-        staged = Folder(self.spark, staging).glob("year=*/month=*/day=*")
+        staged = Folder(self.spark, staging).glob(_DAY_PATTERN)
         if not set(staged) <= set(folders):
             raise ValueError(f"Rows lie outside the days being rewritten: {sorted(set(staged) - set(folders))[:10]}")
         if check is not None:
@@ -197,13 +203,13 @@ class DayTable:
         plan = self._rewrites.latest
         if not plan.get("days"):
             return
-        run, staged = plan["run"], set(plan["staged"])
+        run = plan["run"]
+        waiting = set(Folder(self.spark, f"{self.path}/_staged/{run}").glob(_DAY_PATTERN))
+        swapped_in = set(plan["staged"]) - waiting
+        present = set(self._folder.glob(_DAY_PATTERN))
         for day in plan["days"]:
-            new = f"_staged/{run}/{day}"
-            if day in staged and not self._folder.exists(new):
-                continue
-            if self._folder.exists(day):
+            if day in present and day not in swapped_in:
                 self._folder.move(day, f"_replaced/{run}/{day}")
-            if day in staged:
-                self._folder.move(new, day)
+            if day in waiting:
+                self._folder.move(f"_staged/{run}/{day}", day)
         self._rewrites.append({"run": run})

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from frostline.functions.ion import with_ion_as_json
 from frostline.functions.rows import folder_name
+from frostline.operators.skew import spread
 from frostline.plans.windows import collected_instant
 from frostline.sources.storage import EXACT_JSON, write_once
 
@@ -59,12 +60,13 @@ class Export:
                 F.col("value").alias("json_line"),
             )
         )
-        return with_ion_as_json(lines, "json_line") if self.file_format == ExportFormat.ION else lines
+        return with_ion_as_json(spread(lines), "json_line") if self.file_format == ExportFormat.ION else lines
 
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The landed lines at any depth of a folder, be it that of one export or of many."""
-    return spark.read.schema(LINE_SCHEMA).options(recursiveFileLookup="true", mode="FAILFAST", **EXACT_JSON).json(folder)
+    reader = spark.read.schema(LINE_SCHEMA).options(recursiveFileLookup="true", mode="FAILFAST", **EXACT_JSON)
+    return reader.json(folder)
 
 
 def land_lines(lines: DataFrame, root: str) -> None:
@@ -74,9 +76,9 @@ def land_lines(lines: DataFrame, root: str) -> None:
 
 
 def landed_exports(lines: DataFrame, root: str) -> list[Export]:
-    """The exports that ``land_lines`` made of the lines, in the order in which they apply."""
-    spans = lines.groupBy("export_id").agg(F.min("export_from").alias("start"), F.max("export_to").alias("end"))
+    """The exports that ``land_lines`` made of the lines."""
+    spans = lines.groupBy("export_id").agg(F.min("export_from"), F.max("export_to"), folder_name("export_id"))
     return [
-        Export(export_id, collected_instant(start), collected_instant(end), f"{root}/export={name}", ExportFormat.LANDED)
-        for export_id, start, end, name in spans.select("*", folder_name("export_id")).orderBy("end", "export_id").collect()
+        Export(name, collected_instant(start), collected_instant(end), f"{root}/export={folder}", ExportFormat.LANDED)
+        for name, start, end, folder in spans.collect()
     ]

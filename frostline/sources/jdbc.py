@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from frostline.operators.children import child_count_column
 from frostline.plans.entity import Child, Entity, check_names
-from frostline.plans.windows import TimeWindow, collected_instant
+from frostline.plans.windows import TimeWindow
 
-_PARENT = "parent__"
+SPLITTABLE_TYPES = (T.IntegralType, T.DateType, T.TimestampType)
+
+# PostgreSQL's way to make the space of deleted rows reusable and to refresh a table's statistics.
+RECLAIM_STATEMENT = "VACUUM (ANALYZE) {table}"
+
+_PARENT_DATE = "parent__date"
 
 
 def _quoted(*names: str) -> str:
@@ -25,8 +31,8 @@ def _quoted(*names: str) -> str:
 class JdbcSource:
     """Tables of one database schema.
 
-    ``options`` are Spark's JDBC options, such as user and password. No more than ``connections`` tasks read or write
-    at once, which bounds the load on the database.
+    ``options`` are Spark's JDBC options, such as user and password. A table is read or written over no more than
+    ``connections`` connections, which bounds the load on the database.
     """
 
     def __init__(
@@ -48,74 +54,81 @@ class JdbcSource:
         return _quoted(table) if self._schema is None else f"{_quoted(self._schema)}.{_quoted(table)}"
 
     def _read(self, relation: str, **options: str) -> DataFrame:
-        return self.spark.read.format("jdbc").options(url=self._url, dbtable=relation, **self._options, **options).load()
-
-    def _split_by_time(self, entity: Entity, window: TimeWindow, column: str) -> dict[str, str]:
-        """Options that read a window in parallel. The bounds only place the cuts; they do not filter."""
-        start = window.start or collected_instant(
-            self._read(f'(SELECT MIN({_quoted(entity.date_column)}) AS "first" FROM {self._name(entity.table)}) t')
-            .select(F.col("first").cast("timestamp"))
-            .first()[0]
-        )
-        if start is None or start >= window.end:
-            return {}
-        lower, upper = (bound.strftime("%Y-%m-%d %H:%M:%S") for bound in (start, window.end))
-        return {
-            "partitionColumn": column,
-            "lowerBound": lower,
-            "upperBound": upper,
-            "numPartitions": str(self._connections),
-        }
+        reader = self.spark.read.format("jdbc").options(**self._options)
+        return reader.options(url=self._url, dbtable=relation, **options).load()
+
+    def _range_of(self, table: str, column: str) -> tuple[Any, Any]:
+        name = _quoted(column)
+        return self._read(f'(SELECT MIN({name}) AS "low", MAX({name}) AS "high" FROM {self._name(table)}) t').first()
+
+    def _read_in_parallel(self, relation: str, column: str, low: Any, high: Any) -> DataFrame:
+        """The bounds only place the cuts between the connections; they do not filter."""
+        if isinstance(low, datetime):
+            low, high = (f"{bound:%Y-%m-%d %H:%M:%S}" for bound in (low, high))
+        if low is None or low >= high:
+            return self._read(relation)
+        cuts = {"lowerBound": str(low), "upperBound": str(high), "numPartitions": str(self._connections)}
+        return self._read(relation, partitionColumn=column, **cuts)
+
+    def _read_window(self, relation: str, column: str, entity: Entity, window: TimeWindow) -> DataFrame:
+        start = window.start or self._range_of(entity.table, entity.date_column)[0]
+        return self._read_in_parallel(relation, column, start, window.end)
 
     def table(self, name: str) -> DataFrame:
-        return self._read(self._name(name))
+        """The read is split by the table's first integer, date or time column."""
+        whole = self._read(self._name(name))
+        for field in whole.schema:
+            if isinstance(field.dataType, SPLITTABLE_TYPES):
+                return self._read_in_parallel(self._name(name), field.name, *self._range_of(name, field.name))
+        return whole
 
     def select(self, entity: Entity, window: TimeWindow) -> DataFrame:
-        split = self._split_by_time(entity, window, entity.date_column)
-        return entity.select(self._read(self._name(entity.table), **split), window)
+        return entity.select(self._read_window(self._name(entity.table), entity.date_column, entity, window), window)
 
     def child_rows(self, entity: Entity, child: Child, window: TimeWindow) -> DataFrame:
         """The database joins the parent, so only the window's child rows cross the network."""
-        parent_date = _PARENT + entity.date_column
         joined = (
-            f"(SELECT c.*, p.{_quoted(entity.date_column)} AS {_quoted(parent_date)} "
+            f"(SELECT c.*, p.{_quoted(entity.date_column)} AS {_quoted(_PARENT_DATE)} "
             f"FROM {self._name(child.table)} c JOIN {self._name(entity.table)} p "
             f"ON p.{_quoted(entity.key)} = c.{_quoted(child.foreign_key)}) t"
         )
-        rows = self._read(joined, **self._split_by_time(entity, window, parent_date))
-        return rows.where(window.contains(parent_date)).drop(parent_date)
+        rows = self._read_window(joined, _PARENT_DATE, entity, window)
+        return rows.where(window.contains(_PARENT_DATE)).drop(_PARENT_DATE)
+
+    def _connect(self) -> Any:
+        """A connection for the statements that DataFrames cannot express. No table rows pass through it."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self._options.items():
+            properties.setProperty(name, value)
+        return java.sql.DriverManager.getConnection(self._url, properties)
 
     @contextmanager
-    def _connection(self) -> Iterator[Any]:
-        """A connection made as Spark makes its own, for the statements that DataFrames cannot express."""
-        jvm = self.spark._jvm
-        settings = jvm.PythonUtils.toScalaMap({"url": self._url, "dbtable": "unused", **self._options})
-        options = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")(settings)
-        dialect = getattr(jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self._url)
-        connection = dialect.createConnectionFactory(options).apply(-1)
-        try:
-            connection.setTransactionIsolation(getattr(jvm, "java.sql.Connection").TRANSACTION_SERIALIZABLE)
+    def _transactions(self) -> Iterator[Any]:
+        """A connection whose transactions are serializable, so that no row changes between its check and its delete."""
+        with closing(self._connect()) as connection:
+            connection.setTransactionIsolation(self.spark._jvm.java.sql.Connection.TRANSACTION_SERIALIZABLE)
             connection.setAutoCommit(False)
             yield connection
-        finally:
-            connection.close()
 
     @staticmethod
-    def _transaction(connection: Any, statements: Sequence[str]) -> list[int]:
-        statement = connection.createStatement()
-        try:
-            counts = [statement.executeUpdate(sql) for sql in statements]
-            connection.commit()
-            return counts
-        except BaseException:
-            connection.rollback()
-            raise
-        finally:
-            statement.close()
+    def _commit(connection: Any, statements: Sequence[str]) -> list[int]:
+        """Run statements as one transaction and return the number of rows that each changed."""
+        with closing(connection.createStatement()) as statement:
+            try:
+                counts = [statement.executeUpdate(sql) for sql in statements]
+                connection.commit()
+                return counts
+            except BaseException:
+                connection.rollback()
+                raise
 
     @contextmanager
     def _staged(self, connection: Any, rows: DataFrame, like: str, counters: Sequence[str] = ()) -> Iterator[str]:
-        """Load rows, from the executors, into a table of this run that has the column types of ``like``."""
+        """Load rows, from the executors, into a table of this run that has the column types of ``like``.
+
+        ``counters`` are further whole-number columns, of which the first is indexed.
+        """
         name = f"frostline_{uuid.uuid4().hex[:16]}"
         staging = self._name(name)
         copied = _quoted(*(column for column in rows.columns if column not in counters))
@@ -123,55 +136,64 @@ class JdbcSource:
         setup += [f"ALTER TABLE {staging} ADD COLUMN {_quoted(column)} BIGINT" for column in counters]
         if counters:
             setup.append(f"CREATE INDEX {_quoted(name + '_batch')} ON {staging} ({_quoted(counters[0])})")
-        self._transaction(connection, setup)
+        self._commit(connection, setup)
         try:
-            options = {"url": self._url, "dbtable": staging, "numPartitions": str(self._connections), **self._options}
-            rows.write.format("jdbc").options(**options).mode("append").save()
+            writer = rows.write.format("jdbc").mode("append").options(**self._options)
+            writer.options(url=self._url, dbtable=staging, numPartitions=str(self._connections)).save()
             yield staging
         finally:
-            self._transaction(connection, [f"DROP TABLE {staging}"])
+            self._commit(connection, [f"DROP TABLE {staging}"])
+
+    def _has_changed(self, entity: Entity, staging: str, guards: Sequence[str]) -> str:
+        """The condition that a staged row no longer describes its source row or that row's children."""
+        key = _quoted(entity.key)
+        same = [f"p.{key} = {staging}.{key}"] + [
+            f"(p.{column} = {staging}.{column} OR p.{column} IS NULL AND {staging}.{column} IS NULL)"
+            for column in map(_quoted, guards)
+        ]
+        changes = [f"NOT EXISTS (SELECT 1 FROM {self._name(entity.table)} p WHERE {' AND '.join(same)})"] + [
+            f"{_quoted(child_count_column(child))} <> (SELECT COUNT(*) FROM {self._name(child.table)} c "
+            f"WHERE c.{_quoted(child.foreign_key)} = {staging}.{key})"
+            for child in entity.children
+        ]
+        return " OR ".join(changes)
 
     def delete(self, entity: Entity, manifest: DataFrame) -> int:
         """Stage the manifest in the database, then delete there in one short transaction per batch."""
-        table, key = self._name(entity.table), _quoted(entity.key)
-        guards = [name for name in self.table(entity.table).columns if name in manifest.columns]
+        guards = [name for name in self._read(self._name(entity.table)).columns if name in manifest.columns]
         counters = ["batch_start", *map(child_count_column, entity.children)]
+        targets = [(child.table, child.foreign_key) for child in entity.children] + [(entity.table, entity.key)]
+        batches = manifest.select("batch_start").distinct().orderBy("batch_start")
         deleted = 0
         with (
-            self._connection() as connection,
+            self._transactions() as connection,
             self._staged(connection, manifest.select(*guards, *counters), entity.table, counters) as staging,
         ):
-            same_values = " AND ".join(
-                f"(p.{column} = {staging}.{column} OR p.{column} IS NULL AND {staging}.{column} IS NULL)"
-                for column in map(_quoted, guards)
-            )
-            changed = [f"NOT EXISTS (SELECT 1 FROM {table} p WHERE p.{key} = {staging}.{key} AND {same_values})"]
-            changed += [
-                f"{_quoted(child_count_column(child))} <> (SELECT COUNT(*) FROM {self._name(child.table)} c "
-                f"WHERE c.{_quoted(child.foreign_key)} = {staging}.{key})"
-                for child in entity.children
-            ]
-            targets = [(child.table, child.foreign_key) for child in entity.children] + [(entity.table, entity.key)]
-            for (batch,) in manifest.select("batch_start").distinct().orderBy("batch_start").toLocalIterator():
-                in_batch = f'FROM {staging} WHERE "batch_start" = {batch}'
-                statements = [f"DELETE {in_batch} AND ({' OR '.join(changed)})"]
-                statements += [
-                    f"DELETE FROM {self._name(name)} WHERE {_quoted(column)} IN (SELECT {key} {in_batch})"
-                    for name, column in targets
-                ]
-                deleted += self._transaction(connection, statements)[-1]
+            has_changed = self._has_changed(entity, staging, guards)
+            for (batch,) in batches.toLocalIterator():
+                from_batch = f'FROM {staging} WHERE "batch_start" = {batch}'
+                keys = f"SELECT {_quoted(entity.key)} {from_batch}"
+                deletes = [f"DELETE FROM {self._name(table)} WHERE {_quoted(by)} IN ({keys})" for table, by in targets]
+                deleted += self._commit(connection, [f"DELETE {from_batch} AND ({has_changed})", *deletes])[-1]
         return deleted
 
     def insert(self, entity: Entity, rows: Mapping[str, DataFrame]) -> None:
         """Stage the rows, where a repeated task does no harm, and move them over in one transaction."""
-        keys = {entity.table: entity.key, **{child.table: child.key for child in entity.children}}
-        with self._connection() as connection, ExitStack() as stack:
+        with self._transactions() as connection, ExitStack() as stack:
             statements = []
-            for name, key in keys.items():
+            for name, key in entity.keys.items():
                 staging = stack.enter_context(self._staged(connection, rows[name], name))
                 table, columns = self._name(name), _quoted(*rows[name].columns)
                 statements.append(
                     f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging} s "
                     f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{_quoted(key)} = s.{_quoted(key)})"
                 )
-            self._transaction(connection, statements)
+            self._commit(connection, statements)
+
+    def reclaim(self, entity: Entity, statement: str = RECLAIM_STATEMENT) -> None:
+        """Run the database's upkeep on the entity's tables after a purge, outside any transaction."""
+        for table in map(self._name, entity.tables):
+            # Reading the table's columns makes Spark load the connector class that the connection needs.
+            self._read(table)
+            with closing(self._connect()) as connection, closing(connection.createStatement()) as upkeep:
+                upkeep.execute(statement.format(table=table))

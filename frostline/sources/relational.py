@@ -84,14 +84,12 @@ class FolderSource:
             manifest.select(entity.key, version), [entity.key, "version"], "left_semi"
         )
         keys = durable(unchanged.select(entity.key))
-        removals = [(child.table, keys.toDF(child.foreign_key)) for child in entity.children] + [(entity.table, keys)]
-        *changes, deleted = concurrently(
-            self.spark, [*(partial(self._tables.remove, *removal) for removal in removals), keys.count]
-        )
-        self._tables.commit(*changes)
+        children_first = reversed(entity.parent_keys.items())
+        removals = [partial(self._tables.remove, table, keys.toDF(column)) for table, column in children_first]
+        *versions, deleted = concurrently(self.spark, [*removals, keys.count])
+        self._tables.commit(*versions)
         return deleted
 
     def insert(self, entity: Entity, rows: Mapping[str, DataFrame]) -> None:
-        keys = {entity.table: entity.key, **{child.table: child.key for child in entity.children}}
-        absent = {name: rows[name].join(self.table(name), key, "left_anti") for name, key in keys.items()}
+        absent = {name: rows[name].join(self.table(name), key, "left_anti") for name, key in entity.keys.items()}
         self._tables.commit(*concurrently(self.spark, [partial(self._tables.add, *item) for item in absent.items()]))

@@ -1,7 +1,7 @@
 """Folders and small JSON records on any file system that Spark can reach, and the ways to write Parquet there.
 
-Nothing here deletes. Output becomes visible by a rename, as with Spark's own committer, and each location is
-expected to have one writing job at a time.
+Output becomes visible by a rename, as with Spark's own committer, and each location is expected to have one writing
+job at a time. Nothing here deletes or overwrites a file.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def _at(self, name: str) -> Any:
@@ -76,16 +77,23 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
+        self.number = 0
+        self.latest: dict[str, Any] = {}
         self.reload()
 
+    @property
+    def _next_name(self) -> str:
+        return f"{self.number + 1:010d}.json"
+
     def reload(self) -> None:
-        names = self._folder.glob("[0-9]*.json")
-        self.number = int(names[-1].removesuffix(".json")) if names else 0
-        self.latest: dict[str, Any] = self._folder.read_json(names[-1]) if names else {}
+        """Pick up the records that others have added."""
+        if self._folder.exists(self._next_name):
+            name = self._folder.glob("[0-9]*.json")[-1]
+            self.number, self.latest = int(name.removesuffix(".json")), self._folder.read_json(name)
 
     def append(self, record: Mapping[str, Any]) -> None:
         """Add the next record. Fails if another writer has added one since this ledger was loaded."""
-        self._folder.create_json(f"{self.number + 1:010d}.json", record)
+        self._folder.create_json(self._next_name, record)
         self.number += 1
         self.latest = json.loads(json.dumps(record, default=str))
 
@@ -95,7 +103,7 @@ def write_files(
     path: str,
     partition_by: Sequence[str] = (),
     *,
-    mode: str = "errorifexists",
+    append: bool = False,
     file_format: str = "parquet",
     arranged: bool = False,
     **options: str,
@@ -107,10 +115,10 @@ def write_files(
     """
     if partition_by and not arranged:
         rows = rows.hint("rebalance", *partition_by)
-    if mode == "append":
+    if append:
         # A committer publishes every finished task in its attempt folder, those of a killed job included.
         options["mapreduce.job.application.attempt.id"] = str(random.SystemRandom().randrange(1, 2**31))
-    writer = rows.write.format(file_format).mode(mode).options(**options)
+    writer = rows.write.format(file_format).mode("append" if append else "errorifexists").options(**options)
     with write_defaults(rows.sparkSession):
         (writer.partitionBy(*partition_by) if partition_by else writer).save(path)
 
@@ -127,6 +135,15 @@ def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **o
     return True
 
 
+def write_new_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Like ``write_once`` for each folder of the first partition column: those that exist already stay as they are."""
+    table, draft = Folder(rows.sparkSession, path), f"_drafts/{uuid.uuid4().hex}"
+    write_files(rows, f"{table.path}/{draft}", partition_by)
+    for name in Folder(rows.sparkSession, f"{table.path}/{draft}").glob(f"{partition_by[0]}=*"):
+        if not table.exists(name):
+            table.move(f"{draft}/{name}", name)
+
+
 def stored_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``write_once``, but return what the folder holds: after a restart, the rows of the first run."""
     write_once(rows, path, partition_by)

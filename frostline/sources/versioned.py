@@ -1,4 +1,4 @@
-"""Parquet tables whose changes appear whole or not at all.
+"""Parquet tables whose changes appear whole or not at all, for clusters that have no table format installed.
 
 A change writes a new folder and names the files that it makes obsolete. It takes effect when one small JSON record,
 the next version, lists it; a job that stops earlier leaves the last version as it was. Only the files that hold a
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 from urllib.parse import unquote, urlparse
 
@@ -19,20 +19,31 @@ from pyspark.sql.types import StructType
 
 from frostline.errors import ArchiveError
 from frostline.functions.rows import is_one_of
-from frostline.operators.skew import join_skewed
+from frostline.operators.skew import join_skewed, planned_bytes
 from frostline.operators.versions import newest
 from frostline.session import durable, empty_frame
 from frostline.sources.storage import Folder, Ledger, write_files
 
+# A table is rewritten whole if it would fit one file, or has come to lie in so many folders that listing them drags.
+ONE_FILE_BYTES = 128 << 20
+MAX_FOLDERS = 100
+
 _FILE = "_metadata.file_path"
 
 
 @dataclass(frozen=True)
-class Change:
-    """A table as it will be once the change is committed."""
+class TableVersion:
+    """A table as one commit has it, or will have it: the files of ``folders`` less the ``obsolete`` ones."""
+
+    name: str
+    schema: dict[str, Any]
+    partition_by: Sequence[str] = ()
+    folders: Sequence[str] = ()
+    obsolete: Sequence[str] = ()
+
 
-    table: str
-    state: dict[str, Any]
+def _plain_path(uri: str) -> str:
+    return unquote(urlparse(uri).path)
 
 
 class VersionedTables:
@@ -51,104 +62,103 @@ class VersionedTables:
     ) -> None:
         self.spark = spark
         self._root = root and Folder(spark, root).qualified()
-        self._versions = root and Ledger(spark, f"{root}/_versions")
+        self._commits = root and Ledger(spark, f"{root}/_versions")
         self._base = dict(base or {})
         self._schemas = dict(schemas or {})
-        self._listings: dict[tuple[str, ...], DataFrame] = {}
+        self._listings: dict[str, tuple[list[str], DataFrame]] = {}
 
-    @property
-    def _committed(self) -> dict[str, Any]:
-        return self._versions.latest if self._versions else {}
+    def _committed(self, part: str) -> dict[str, Any]:
+        return self._commits.latest.get(part, {}) if self._commits else {}
 
     @property
     def progress(self) -> dict[str, Any]:
         """The values passed to ``commit`` so far."""
-        return self._committed.get("progress", {})
+        return self._committed("progress")
 
     def __contains__(self, table: str) -> bool:
-        return table in self._committed.get("tables", {}) or table in self._base
+        return table in self._committed("tables") or table in self._base
 
-    def _state(self, table: str) -> dict[str, Any]:
-        if table in self._committed.get("tables", {}):
-            return self._committed["tables"][table]
-        path = self._base[table]
+    def _current(self, table: str) -> TableVersion:
+        if table in self._committed("tables"):
+            return TableVersion(**self._committed("tables")[table])
         if table not in self._schemas:
-            self._schemas[table] = self.spark.read.parquet(path).schema
-        return {"schema": self._schemas[table].jsonValue(), "partition_by": [], "folders": [path], "obsolete": []}
-
-    def _listing(self, table: str, state: Mapping[str, Any]) -> DataFrame:
-        folders = (table, *state["folders"])
-        if folders not in self._listings:
-            reader = self.spark.read.schema(StructType.fromJson(state["schema"]))
-            if state["partition_by"]:
-                reader = reader.option("basePath", f"{self._root}/{table}")
-            self._listings = {key: rows for key, rows in self._listings.items() if key[0] != table}
-            self._listings[folders] = reader.parquet(*state["folders"])
-        return self._listings[folders]
-
-    def _scan(self, table: str, files: Collection[str] | None = None) -> DataFrame:
+            self._schemas[table] = self.spark.read.parquet(self._base[table]).schema
+        return TableVersion(table, self._schemas[table].jsonValue(), folders=[self._base[table]])
+
+    def _listing(self, version: TableVersion) -> DataFrame:
+        """The rows of all files in the version's folders. Storage is listed once for each version."""
+        folders, rows = self._listings.get(version.name, (None, None))
+        if folders != list(version.folders):
+            reader = self.spark.read.schema(StructType.fromJson(version.schema))
+            if version.partition_by:
+                reader = reader.option("basePath", f"{self._root}/{version.name}")
+            rows = reader.parquet(*version.folders)
+            self._listings[version.name] = list(version.folders), rows
+        return rows
+
+    def _scan(self, version: TableVersion, files: Collection[str] | None = None) -> DataFrame:
         """The live rows, or those of the given files, with the file of each in ``_file``."""
-        state = self._state(table)
-        schema = StructType.fromJson(state["schema"])
-        if not state["folders"]:
-            return empty_frame(self.spark, schema).withColumn("_file", F.lit(""))
-        rows = self._listing(table, state)
-        if files is not None:
-            rows = rows.where(is_one_of(_FILE, files))
-        elif state["obsolete"]:
-            rows = rows.where(~is_one_of(_FILE, state["obsolete"]))
-        return rows.select(*schema.names, F.col(_FILE).alias("_file"))
+        schema = StructType.fromJson(version.schema)
+        wanted = ~is_one_of(_FILE, version.obsolete) if files is None else is_one_of(_FILE, files)
+        return self._listing(version).where(wanted).select(*schema.names, F.expr(f"{_FILE} AS _file"))
 
     def read(self, table: str) -> DataFrame:
         """The table as of the last commit. The result does not change with later commits."""
-        return self._scan(table).drop("_file")
+        return self._scan(self._current(table)).drop("_file")
 
     def read_or_empty(self, table: str, schema: StructType) -> DataFrame:
         """Like ``read``, for a table that may not have had its first commit yet."""
         return self.read(table) if table in self else empty_frame(self.spark, schema)
 
-    def _files_with(self, table: str, keys: DataFrame) -> list[str]:
-        located = self._scan(table).select(*keys.columns, "_file").distinct()
-        return [row[0] for row in located.join(keys, keys.columns, "left_semi").select("_file").distinct().collect()]
-
-    def _without(self, table: str, files: Collection[str]) -> dict[str, Any]:
-        """The table's state with some files made obsolete, forgetting the folders that have no live file left."""
-        state = self._state(table)
+    def _without(self, version: TableVersion, files: Collection[str]) -> TableVersion:
+        """Make files obsolete, and forget the folders that have no live file left."""
         if not files:
-            return state
-        obsolete = {_local(file): file for file in [*state["obsolete"], *files]}
-        live = {_local(file) for file in self._listing(table, state).inputFiles()} - obsolete.keys()
-        prefixes = {folder: urlparse(Folder(self.spark, folder).qualified()).path + "/" for folder in state["folders"]}
-        kept = {folder: prefix for folder, prefix in prefixes.items() if any(f.startswith(prefix) for f in live)}
-        still_listed = [file for local, file in obsolete.items() if local.startswith(tuple(kept.values()))]
-        return {**state, "folders": list(kept), "obsolete": still_listed}
-
-    def add(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), replacing: Collection[str] = ()
-    ) -> Change:
-        """Prepare adding rows in place of some files. ``partition_by`` applies if this creates the table."""
+            return version
+        obsolete = {_plain_path(file): file for file in [*version.obsolete, *files]}
+        live = {_plain_path(file) for file in self._listing(version).inputFiles()} - obsolete.keys()
+        prefixes = {folder: urlparse(Folder(self.spark, folder).qualified()).path for folder in version.folders}
+        kept = {folder: prefix for folder, prefix in prefixes.items() if any(path.startswith(prefix) for path in live)}
+        still_listed = [file for path, file in obsolete.items() if path.startswith(tuple(kept.values()))]
+        return replace(version, folders=list(kept), obsolete=still_listed)
+
+    def _take_out(self, version: TableVersion, keys: DataFrame) -> tuple[DataFrame, TableVersion]:
+        """Split a table into the rows of the files that may hold one of the keys, and a version of the other files."""
+        rows = self._scan(version)
+        if self._fits_one_file(version):
+            return rows.drop("_file"), replace(version, folders=(), obsolete=())
+        located = rows.select(*keys.columns, "_file").distinct().join(keys, keys.columns, "left_semi")
+        files = [file for (file,) in located.select("_file").distinct().collect()]
+        return self._scan(version, files).drop("_file"), self._without(version, files)
+
+    def _fits_one_file(self, version: TableVersion) -> bool:
+        return not version.partition_by and planned_bytes(self._listing(version)) < ONE_FILE_BYTES
+
+    def _with_rows(self, version: TableVersion, rows: DataFrame) -> TableVersion:
         if self._root is None:
-            raise ArchiveError(f"{table} was opened read-only")
+            raise ArchiveError(f"{version.name} was opened read-only")
+        rows = rows.to(StructType.fromJson(version.schema).toNullable())
+        if len(version.folders) >= MAX_FOLDERS:
+            rows = rows.unionByName(self._scan(version).drop("_file"))
+            version = replace(version, folders=(), obsolete=())
+        folder = f"{self._root}/{version.name}/version=v{uuid.uuid4().hex}"
+        write_files(rows, folder, version.partition_by)
+        return replace(version, folders=[*version.folders, folder])
+
+    def add(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> TableVersion:
+        """Prepare adding rows. ``partition_by`` applies if this creates the table."""
         if table in self:
-            state = self._without(table, replacing)
-        else:
-            schema = rows.schema.toNullable().jsonValue()
-            state = {"schema": schema, "partition_by": list(partition_by), "folders": [], "obsolete": []}
-        folder = f"{self._root}/{table}/version=v{uuid.uuid4().hex}"
-        write_files(rows.to(StructType.fromJson(state["schema"]).toNullable()), folder, state["partition_by"])
-        return Change(table, {**state, "folders": [*state["folders"], folder]})
-
-    def remove(self, table: str, keys: DataFrame, insert: DataFrame | None = None) -> Change:
+            return self._with_rows(self._current(table), rows)
+        return self._with_rows(TableVersion(table, rows.schema.toNullable().jsonValue(), partition_by), rows)
+
+    def remove(self, table: str, keys: DataFrame, insert: DataFrame | None = None) -> TableVersion:
         """Prepare removing the rows that match a row of ``keys`` in all its columns, and adding ``insert``."""
-        files = self._files_with(table, keys)
-        if not files:
-            return Change(table, self._state(table)) if insert is None else self.add(table, insert)
-        kept = join_skewed(self._scan(table, files).drop("_file"), keys, keys.columns, "left_anti")
-        return self.add(table, kept if insert is None else kept.unionByName(insert), replacing=files)
+        affected, untouched = self._take_out(self._current(table), keys)
+        kept = join_skewed(affected, keys, keys.columns, "left_anti")
+        return self._with_rows(untouched, kept if insert is None else kept.unionByName(insert))
 
     def merge(
         self, table: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], partition_by: Sequence[str] = ()
-    ) -> Change:
+    ) -> TableVersion:
         """Prepare keeping, for each key, the greatest in ``order`` of the stored row and ``rows``.
 
         The outcome does not depend on the order or the repetition of merges, and a row whose partition changes leaves
@@ -156,17 +166,12 @@ class VersionedTables:
         """
         if table not in self:
             return self.add(table, newest(rows, keys, order), partition_by)
-        incoming = durable(newest(rows, keys, order))
-        files = self._files_with(table, incoming.select(*keys))
-        if files:
-            incoming = newest(self._scan(table, files).drop("_file").unionByName(incoming), keys, order)
-        return self.add(table, incoming, replacing=files)
-
-    def commit(self, *changes: Change, **progress: Any) -> None:
-        """Publish the changes, at most one per table, and the job's progress as one new version."""
-        tables = {**self._committed.get("tables", {}), **{change.table: change.state for change in changes}}
-        self._versions.append({"tables": tables, "progress": {**self.progress, **progress}})
-
-
-def _local(uri: str) -> str:
-    return unquote(urlparse(uri).path)
+        version = self._current(table)
+        incoming = rows if self._fits_one_file(version) else durable(newest(rows, keys, order))
+        affected, untouched = self._take_out(version, incoming.select(*keys))
+        return self._with_rows(untouched, newest(affected.unionByName(incoming), keys, order))
+
+    def commit(self, *versions: TableVersion, **progress: Any) -> None:
+        """Publish prepared versions, at most one per table, and the job's progress all at once."""
+        tables = {**self._committed("tables"), **{version.name: asdict(version) for version in versions}}
+        self._commits.append({"tables": tables, "progress": {**self.progress, **progress}})

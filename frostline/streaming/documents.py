@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.time import utc_date
 from frostline.operators.documents import ID, usable_records
 from frostline.plans.entity import DocumentSchema
+from frostline.session import empty_frame
 from frostline.sources.versioned import VersionedTables
 from frostline.streaming.files import catch_up
 
@@ -20,18 +21,21 @@ def follow_queue(records: DataFrame, schema: DocumentSchema, retention_days: int
     The stored table also remembers documents that were reopened or deleted, so a late record cannot queue them again.
     Each commit records the greatest ``log_pos`` applied.
     """
-    fields = {name: schema.fields[name] for name in (schema.status_column, schema.date_column)}
-    states = usable_records(records, fields)
 
     def upsert(batch: DataFrame, _: int) -> None:
-        store, applied = VersionedTables(batch.sparkSession, root), Observation()
-        change = store.merge("documents", batch.observe(applied, F.max("log_pos").alias("log_pos")), ID, ["log_pos"])
-        positions = [p for p in (applied.get.get("log_pos"), store.progress.get("log_pos")) if p is not None]
-        store.commit(change, log_pos=max(positions, default=None))
-
-    catch_up(states, f"{root}/_checkpoint", upsert)
-    stored = VersionedTables(records.sparkSession, root).read_or_empty("documents", states.schema)
+        store = VersionedTables(batch.sparkSession, root)
+        version = store.merge("documents", usable_records(batch, schema.retention_fields), ID, ["log_pos"])
+        reached = F.greatest(F.max("log_pos"), F.lit(store.progress.get("log_pos")).cast("bigint"))
+        store.commit(version, log_pos=batch.select(reached).first()[0])
+
+    catch_up(records, f"{root}/_checkpoint", upsert)
+    store = VersionedTables(records.sparkSession, root)
+    if "documents" in store:
+        stored = store.read("documents")
+    else:
+        stored = usable_records(empty_frame(store.spark, records.schema), schema.retention_fields)
     due_day = F.date_add(utc_date(schema.date_column), retention_days)
-    return stored.where((F.col("op") != "delete") & schema.is_finished()).select(
-        *ID, *fields, "log_pos", due_day.alias("due_day"), (due_day <= today).alias("is_due")
+    queued = stored.where("op != 'delete'").where(schema.is_finished()).drop("op")
+    return queued.select(*ID, schema.status_column, schema.date_column, "log_pos").withColumns(
+        {"due_day": due_day, "is_due": due_day <= today}
     )

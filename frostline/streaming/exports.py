@@ -5,10 +5,9 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from frostline.functions.time import with_day
-from frostline.jobs.exports import accepted_records, judge_lines, rejected_lines
+from frostline.operators.items import accepted_records, judge_lines, rejected_lines
 from frostline.plans.entity import ItemSchema
 from frostline.session import concurrently, durable, empty_frame
 from frostline.sources.day_table import DayTable
@@ -24,11 +23,11 @@ def follow_exports(lines: DataFrame, schema: ItemSchema, target: str, root: str)
     """
 
     def versions(judged: DataFrame) -> DataFrame:
-        images = accepted_records(judged).where(~F.col("is_delete"))
+        images = accepted_records(judged).where("NOT is_delete")
         return with_day(images.select(*schema.columns).distinct(), *schema.dates)
 
     def append(batch: DataFrame, number: int) -> None:
-        judged = durable(batch)
+        judged = durable(judge_lines(batch, schema, strict=False))
         concurrently(
             batch.sparkSession,
             [
@@ -37,7 +36,8 @@ def follow_exports(lines: DataFrame, schema: ItemSchema, target: str, root: str)
             ],
         )
 
-    stream = judge_lines(lines, schema, strict=False)
-    catch_up(stream, f"{root}/_checkpoint", append)
+    catch_up(lines, f"{root}/_checkpoint", append)
     table = DayTable(lines.sparkSession, target)
-    return versions(empty_frame(table.spark, stream.schema)) if table.schema is None else table.read()
+    if table.schema is None:
+        return versions(judge_lines(empty_frame(table.spark, lines.schema), schema, strict=False))
+    return table.read()

@@ -9,13 +9,16 @@ from pyspark.sql.types import StructType
 
 from frostline.sources.storage import EXACT_JSON
 
+# A backlog is worked off in batches of this size, so that a stop loses little work.
+BYTES_PER_BATCH = 64 << 30
+
 
 def landed_files(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the rows of all files that are, or will be, at any depth of ``path``. Each file is read once."""
-    options = {"recursiveFileLookup": "true", **EXACT_JSON}
-    options |= {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {"maxBytesPerTrigger": str(64 << 30)}
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    options = {"recursiveFileLookup": "true", **EXACT_JSON, **limit}
     parent, name = path.rstrip("/").rsplit("/", 1)
     # As a pattern with one alternative, the path may name a single file as well as a folder.
     return spark.readStream.schema(schema).format(file_format).options(**options).load(f"{parent}/{{{name}}}")
