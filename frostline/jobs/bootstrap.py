@@ -9,8 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.functions.time import with_day
+from frostline.jobs.publish import publish_by_day
 from frostline.operators.verification import compare_counts
+from frostline.operators.versions import BATCH_ID
 from frostline.plans.entity import Entity, check_names, require_columns
 from frostline.plans.windows import TimeWindow, parse_instant, retention_cutoff
 from frostline.session import small_frame
@@ -22,6 +23,9 @@ from frostline.sources.storage import Ledger, write_once
 
 log = logging.getLogger(__name__)
 
+# A feed's name and this make the batch id of a landed first load, which sorts before that of every later window.
+FIRST_LOAD_SUFFIX = "-00000000"
+
 
 def recorded_cutoff(spark: SparkSession, landing: str) -> datetime | None:
     """The cutoff of the first load into a landing folder. Later jobs read it here rather than work it out again."""
@@ -53,6 +57,7 @@ def publish_landing(
     *,
     table_name: str | None = None,
     columns: Sequence[str] | None = None,
+    batch_id: str | None = None,
 ) -> DayTable:
     """File the landed rows under their business day, replacing those days, and register the table if it is named.
 
@@ -61,8 +66,8 @@ def publish_landing(
     check_names(date_column)
     landed = read_landing(spark, landing)
     require_columns(landed, date_column)
-    table = DayTable(spark, target)
-    table.replace_days(with_day(landed.select(*(columns or landed.columns)).dropna(subset=date_column), date_column))
+    rows = landed.select(*(columns or landed.columns))
+    table = publish_by_day(rows.withColumn(BATCH_ID, F.lit(batch_id)) if batch_id else rows, date_column, target)
     if table_name:
         register(table, table_name)
     return table

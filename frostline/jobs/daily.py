@@ -7,12 +7,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.errors import VerificationFailed
+from frostline.jobs.bootstrap import FIRST_LOAD_SUFFIX
 from frostline.jobs.purge import Pace, purge_windows
 from frostline.jobs.windows import archive_window, batch_id_of
 from frostline.operators.versions import BATCH_ID
@@ -25,6 +27,7 @@ from frostline.sources.archive import Archive
 from frostline.sources.catalog import register
 from frostline.sources.control_log import ControlLog, through_states
 from frostline.sources.relational import Source
+from frostline.sources.storage import Ledger
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +47,7 @@ class PurgeMode(StrEnum):
 class Feed:
     """A relational entity and the places where its archive and its control state are kept.
 
-    ``work`` holds purge manifests. With a ``catalog_prefix``, curated tables are registered under that prefix.
+    ``work`` holds its attempts and purges. With a ``catalog_prefix``, curated tables are registered under it.
     """
 
     name: str
@@ -67,30 +70,47 @@ class Feed:
         return self.advance_to(midnight(retention_cutoff(run_time, policy.hot_retention_days)))
 
     def load_first(self, cutoff: datetime | str, labels: Mapping[str, Any] | None = None) -> str:
-        """Archive everything up to the cutoff and make that the first watermark, unless the feed has one."""
+        """Archive everything up to the cutoff and make that the first watermark, unless the feed has one.
+
+        A first load that was interrupted keeps its cutoff.
+        """
         if self.control.control_row(self.name):
             return "skip"
         settings = {"date_column": self.entity.date_column, "curated_path": self.curated.paths[self.entity.table]}
-        return self._process(TimeWindow.up_to(cutoff), settings, labels)
+        self._process(TimeWindow.up_to(self._last_attempt() or cutoff), settings, labels)
+        return "committed"
 
     def advance_to(self, end: datetime | str, labels: Mapping[str, Any] | None = None) -> str:
         """Archive, register, verify and purge the window from the watermark to ``end``, and only then commit it.
 
-        Returns committed, skip or no_watermark. After a stop at any stage the watermark is unchanged and the next run
-        does the window again, which neither loses nor doubles a row.
+        Returns committed, skip or no_watermark. After a stop at any stage the watermark is unchanged. The next run,
+        even on a later day, first does that same window again, because its batch may hold the only copy of some rows.
         """
         control = self.control.control_row(self.name)
         if not control:
             log.error("Feed %s has no watermark; run its first load or seed it", self.name)
             return "no_watermark"
-        if control["high_watermark"] >= parse_instant(end):
-            return "skip"
-        settings = {name: control[name] for name in FEED_SETTINGS}
-        return self._process(TimeWindow(control["high_watermark"], end), settings, labels)
-
-    def _process(self, window: TimeWindow, settings: Mapping[str, Any], labels: Mapping[str, Any] | None) -> str:
+        watermark, settings = control["high_watermark"], {name: control[name] for name in FEED_SETTINGS}
+        for target in (self._last_attempt(), parse_instant(end)):
+            if target is not None and target > watermark:
+                self._process(TimeWindow(watermark, target), settings, labels)
+                watermark = target
+        return "skip" if watermark == control["high_watermark"] else "committed"
+
+    @cached_property
+    def _attempts(self) -> Ledger:
+        return Ledger(self.source.spark, f"{self.work}/_attempts")
+
+    def _last_attempt(self) -> datetime | None:
+        """The end of the window that was begun last."""
+        self._attempts.reload()
+        return parse_instant(self._attempts.latest["end"]) if self._attempts.latest else None
+
+    def _begin(self, window: TimeWindow, settings: Mapping[str, Any]) -> dict[str, Any]:
+        """Log the start of a batch and return its entry. A retry keeps the hold, and closes a run that was killed."""
         batch_id = batch_id_of(self.name, window)
-        earlier = self.control.latest_entry(batch_id)
+        earlier = self.control.latest_entry(batch_id) if self._last_attempt() == window.end else {}
+        self._attempts.append({"end": window.end})
         entry = {
             **settings,
             BATCH_ID: batch_id,
@@ -100,23 +120,30 @@ class Feed:
             "batch_date": window.end.date(),
             "legal_hold": earlier.get("legal_hold"),
         }
-        was_killed = earlier and earlier["status"] not in FAILURES
-        self.control.record(through_states(entry, ["FAILED"] * bool(was_killed) + ["PLANNED", "INGESTING"]))
+        closing = ["FAILED"] if earlier and earlier["status"] not in FAILURES else []
+        self.control.record(through_states(entry, [*closing, "PLANNED", "INGESTING"]))
+        return entry
+
+    def _process(self, window: TimeWindow, settings: Mapping[str, Any], labels: Mapping[str, Any] | None) -> None:
+        entry = self._begin(window, settings)
+        deleting = self.purge == PurgeMode.ON and not entry["legal_hold"]
         try:
             zones = [zone for zone in (self.raw, self.curated) if zone]
-            archive_window(self.source, self.entity, window, zones, {BATCH_ID: batch_id, **(labels or {})})
-            if self.catalog_prefix is not None:
-                for table in self.entity.tables:
-                    register(self.curated.table(table), self.catalog_prefix + table)
-            deleting = self.purge == PurgeMode.ON and not entry["legal_hold"]
-            counts = {} if self.purge == PurgeMode.OFF else self._verify_and_purge(window, batch_id, deleting)
+            archive_window(self.source, self.entity, window, zones, {BATCH_ID: entry[BATCH_ID], **(labels or {})})
+            self.refresh_catalog()
+            counts = {} if self.purge == PurgeMode.OFF else self._verify_and_purge(window, entry[BATCH_ID], deleting)
         except Exception as error:
             status = "VALIDATION_FAILED" if isinstance(error, VerificationFailed) else "FAILED"
             self.control.record([{**entry, "status": status, "error_text": type(error).__name__}])
             raise
         states = MAIN_LINE if deleting else UP_TO_PUBLISHED
         self.control.record(through_states({**entry, **counts}, states[states.index("INGESTED") :]))
-        return "committed"
+
+    def refresh_catalog(self) -> None:
+        """Make the curated tables and their new days visible to SQL, if the feed has a catalog prefix."""
+        if self.catalog_prefix is not None:
+            for table in self.entity.tables:
+                register(self.curated.table(table), self.catalog_prefix + table)
 
     def _verify_and_purge(self, window: TimeWindow, batch_id: str, deleting: bool) -> dict[str, int]:
         verification, result = purge_windows(
@@ -148,7 +175,7 @@ def seed_feeds(policies: DataFrame, control: ControlLog) -> DataFrame:
     entries = decisions.where("action IN ('seed', 'upgrade')").selectExpr(
         "feed",
         *FEED_SETTINGS,
-        f"if(action = 'seed', feed || '-bootstrap', control_batch_id || '-settings') AS {BATCH_ID}",
+        f"if(action = 'seed', feed || '{FIRST_LOAD_SUFFIX}', control_batch_id || '-settings') AS {BATCH_ID}",
         "if(action = 'seed', NULL, watermark) AS low_watermark",
         "watermark AS high_watermark",
     )

@@ -19,6 +19,7 @@ from frostline.operators.skew import spread
 from frostline.operators.versions import newest
 from frostline.session import durable
 
+RECORD_SCHEMA = "log_pos bigint, op string, landed_at timestamp, doc_json string"
 ID = ("id_type", "id_text")
 
 

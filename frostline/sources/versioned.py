@@ -140,7 +140,7 @@ class VersionedTables:
         if len(version.folders) >= MAX_FOLDERS:
             rows = rows.unionByName(self._scan(version).drop("_file"))
             version = replace(version, folders=(), obsolete=())
-        folder = f"{self._root}/{version.name}/version=v{uuid.uuid4().hex}"
+        folder = f"{self._root}/{version.name}/frostline_commit=c{uuid.uuid4().hex}"
         write_files(rows, folder, version.partition_by)
         return replace(version, folders=[*version.folders, folder])
 

@@ -14,7 +14,11 @@ BYTES_PER_BATCH = 64 << 30
 
 
 def landed_files(
-    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """A stream of the rows of all files that are, or will be, at any depth of ``path``. Each file is read once."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
