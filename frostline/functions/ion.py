@@ -1,4 +1,4 @@
-"""Rewriting lines of a key-value export from Ion text into tagged JSON.
+"""Reading the Ion text of a key-value export as the tagged JSON that the same export could have been.
 
 Ion states a value's type in its syntax where the JSON export states it in a tag, so each piece of Ion has one JSON
 spelling whatever surrounds it. The quoted text is taken out of a line, the remaining outline is respelled by a few
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frostline.functions import json_values as json
+from frostline.functions.json_values import with_json_object
+from frostline.functions.rows import evaluated_once
 
 # Ion escapes that JSON lacks or that could be misread later, with their JSON spelling. The backslash goes first.
 ESCAPES = {
@@ -26,34 +27,49 @@ ESCAPES = {
 }
 WIDE_ESCAPE = r"\\U(?=(?:000[1-9a-fA-F]|0010)[0-9a-fA-F]{4})"
 
-# Strings, quoted names and blobs. In the outline each is its opening mark followed by the gap that it leaves.
+# Strings, quoted names and blobs, each with its opening mark.
 QUOTED = r"""(")[^"]*+"|(')[^']*+'|(\{\{)[^}]*+\}\}"""
-GAP = "\x01"
+
+# Control characters, which Ion does not allow outside quotes, stand in for what was taken out of the line.
+GAP, TEXT, BLOB = "\x01", "\x02", "\x03"
+
+
+def _replace(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
+
 
 # From an Ion outline to a JSON one, in this order. A set is a list annotated with a symbol that ends in its tag.
 RESPELLINGS = (
-    (r"^\s*\$ion_1_0\s+", ""),
-    (r"(?<=[{}\[\],:])\s++|\s++(?=[{}\[\],:])", ""),
-    (r"\{\{" + GAP, "<" + GAP),
-    (r"\{", '{"M":{'),
-    (r"\}", "}}"),
-    (r"\]", "]}"),
-    (r"(?<!::)\[", '{"L":['),
-    (r"\$\w+_(SS|NS|BS)::\[", '{"$1":['),
-    (rf"""(?<=[{{,])(?:["']({GAP})|([A-Za-z_$][\w$]*+)):""", '"$1$2":'),
-    (rf'"{GAP}(?!":)', f'{{"S":"{GAP}"}}'),
-    ("<" + GAP, f'{{"B":"{GAP}"}}'),
-    (r"(?<=[:,\[])(-?\d++\.?\d*+)[dD](?=[+-]?\d)", "$1e"),
-    (r"(?<=[:,\[])-?\d++\.?\d*+(?:[eE][+-]?\d++)?", '{"N":"$0"}'),
-    (r"(?<=[:,\[])(?:true|false)", '{"BOOL":$0}'),
-    (r"(?<=[:,\[])null(?:\.\w++)?", '{"NULL":true}'),
-    (r'("[SNB]S":\[|\G,)\{"[SNB]":("[^"]*+")\}', "$1$2"),
+    # Stand-ins, and the version marker and spacing, which mean nothing.
+    (_replace, '"' + GAP, TEXT),
+    (_replace, "'" + GAP, TEXT),
+    (_replace, "{{" + GAP, BLOB),
+    (F.regexp_replace, r"\A\s*\$ion_1_0\s", ""),
+    (F.regexp_replace, r"\s(?:(?<=[{}\[\],:]\s)\s*+|\s*+(?=[{}\[\],:]))", ""),
+    # Numbers, set members and names become text.
+    (F.regexp_replace, r"([:,\[]-?\d++\.?\d*+)[dD]", "$1e"),
+    (F.regexp_replace, r"(S::\[|\G,)([^,\]]++)", '$1"$2"'),
+    (F.regexp_replace, rf"([{{,])({TEXT}|[A-Za-z_$][\w$]*+):(?!:)", '$1"$2":'),
+    (_replace, f'"{TEXT}"', f'"{GAP}"'),
+    (_replace, f'"{BLOB}"', f'"{GAP}"'),
+    # Containers get their tags.
+    (_replace, "{", '{"M":{'),
+    (_replace, "}", "}}"),
+    (_replace, "[", '{"L":['),
+    (_replace, "]", "]}"),
+    (F.regexp_replace, r'\$\w+_(SS|NS|BS)::\{"L"', '{"$1"'),
+    # So do the remaining values.
+    (F.regexp_replace, r"([:,\[])(-?\d++\.?\d*+(?:[eE][+-]?\d++)?)", '$1{"N":"$2"}'),
+    (F.regexp_replace, r"([:,\[])(true|false)", '$1{"BOOL":$2}'),
+    (F.regexp_replace, r"([:,\[])null(?:\.\w++)?", '$1{"NULL":true}'),
+    (_replace, TEXT, f'{{"S":"{GAP}"}}'),
+    (_replace, BLOB, f'{{"B":"{GAP}"}}'),
 )
 
 
 def _with_json_escapes(text: Column) -> Column:
     for ion_escape, json_escape in ESCAPES.items():
-        text = F.replace(text, F.lit(ion_escape), F.lit(json_escape))
+        text = _replace(text, ion_escape, json_escape)
 
     def with_wide_character(piece: Column, index: Column) -> Column:
         character = F.decode(F.unhex(F.substring(piece, 1, 8)), "UTF-32")
@@ -65,23 +81,20 @@ def _with_json_escapes(text: Column) -> Column:
 def _content(quoted: Column) -> Column:
     """What stands between the marks of a string, name or blob, as it must stand inside a JSON string."""
     inner = F.substr(quoted, F.lit(2), F.length(quoted) - 2)
-    text = F.replace(F.replace(inner, F.lit('"'), F.lit('\\"')), F.lit("\t"), F.lit("\\t"))
-    return F.when(quoted.startswith("{{"), F.regexp_replace(text, r"[{}\s]|\\t", "")).otherwise(text)
+    text = _replace(_replace(inner, '"', '\\"'), "\t", "\\t")
+    return F.when(quoted.startswith("{{"), F.regexp_replace(inner, r"[{}\s]", "")).otherwise(text)
 
 
-def with_ion_as_json(lines: DataFrame, column: str) -> DataFrame:
-    """Replace the Ion text in ``column`` by the JSON that an export would have written. Unreadable text stays."""
+def with_ion_value(lines: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the one Ion value in a text column as a variant of tagged JSON; null if the text is unreadable."""
     line = F.col(column)
-    escaped = json.evaluated_once(lines, "_ion", F.when(line.contains("\\"), _with_json_escapes(line)).otherwise(line))
+    escaped = evaluated_once(lines, "_ion", F.when(line.contains("\\"), _with_json_escapes(line)).otherwise(line))
     outline = F.regexp_replace("_ion", QUOTED, "$1$2$3" + GAP)
-    for pattern, replacement in RESPELLINGS:
-        outline = F.regexp_replace(outline, pattern, replacement)
+    for respell, old, new in RESPELLINGS:
+        outline = respell(outline, old, new)
     refilled = F.zip_with(
         F.split(outline, GAP),
         F.regexp_extract_all("_ion", F.lit(QUOTED), 0),
         lambda piece, quoted: F.concat_ws("", piece, _content(quoted)),
     )
-    record = F.coalesce(json.members("_tagged", "M", "Record", "M"), json.members("_tagged", "M"))
-    parts = F.transform_values(record, lambda _, part: json.member(part, "M"))
-    parsed = json.with_json_object(escaped, F.array_join(refilled, ""), "_tagged")
-    return parsed.withColumn(column, F.coalesce(F.to_json(parts), line)).drop("_ion", "_tagged")
+    return with_json_object(escaped, F.array_join(refilled, ""), name).drop("_ion")

@@ -10,20 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from frostline.functions.rows import evaluated_once
+
 OBJECT = "map<string,variant>"
 ARRAY = "array<variant>"
 
 _END_MARK = "frostline:end-of-record"
 
 
-def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that later filters read it instead of computing it again.
-
-    Catalyst copies a projected expression into every filter that uses it, but never looks through a generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def with_json_object(rows: DataFrame, text: Column | str, name: str, data_type: str = "variant") -> DataFrame:
     """Add the JSON object in ``text`` as a variant, map or struct; null unless the text is exactly one object.
 

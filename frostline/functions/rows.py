@@ -16,6 +16,19 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def columns_first(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Put the named columns first, which undoes a join's moving of its keys to the front."""
+    return rows.select(*dict.fromkeys([*names, *rows.columns]))
+
+
+def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that later filters read it instead of computing it again.
+
+    Catalyst copies a projected expression into every filter that uses it, but never looks through a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def first_that_applies(cases: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first true condition."""
     return F.coalesce(*(F.when(condition, label) for label, condition in cases.items()), F.lit(otherwise))

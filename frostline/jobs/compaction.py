@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,12 +21,10 @@ from frostline.sources.day_table import DayTable, day_folder
 _NESTED_TYPES = (T.MapType, T.ArrayType, T.StructType, T.VariantType)
 
 
-def _fingerprints(rows: DataFrame) -> dict[str, tuple]:
-    """Per day folder, the number of rows and the total of their hashes: equal if the rows are, in any order."""
+def _fingerprint(rows: DataFrame) -> Row:
+    """The number of rows and the total of their hashes, day included: equal if the rows are, in any order."""
     values = (F.to_json(f.name) if isinstance(f.dataType, _NESTED_TYPES) else f.name for f in rows.schema)
-    digest = F.xxhash64(*values).cast("decimal(20,0)")
-    totals = rows.groupBy(*DAY_COLUMNS).agg(F.count("*").alias("rows"), F.sum(digest).alias("digest"))
-    return {row[0]: row[1:] for row in totals.select(day_folder(), "rows", "digest").collect()}
+    return rows.agg(F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(20,0)"))).first()
 
 
 def _one_task_per_file(rows: DataFrame, files_by_folder: Mapping[str, int]) -> DataFrame:
@@ -73,7 +71,7 @@ def compact(
         rows = table.read(list(files_by_folder))
 
         def check(staged: DataFrame) -> None:
-            before, after = concurrently(table.spark, [partial(_fingerprints, rows), partial(_fingerprints, staged)])
+            before, after = concurrently(table.spark, [partial(_fingerprint, rows), partial(_fingerprint, staged)])
             if before != after:
                 raise VerificationFailed(f"Compacting {table.path} would have changed rows; it was left as it was")
 

@@ -53,7 +53,7 @@ class Collection:
             remaining = store.remove(self.table, judged.where("outcome = 'deleted'").select(*self.keys))
             totals = {name: before.get(name, 0) + count for name, count in counts.get.items()}
             progress = {purge_id: {**totals, "done_through": step.last}}
-            store.commit(remaining, store.add(outcome_table, judged), **progress)
+            store.commit(remaining, store.add(outcome_table, judged), progress=progress)
         return store.read_or_empty(outcome_table, self._compare(manifest, "already_gone", "deleted").schema)
 
     def restore(self, archived: DataFrame, restore_id: str) -> DataFrame:

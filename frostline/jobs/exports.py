@@ -22,6 +22,7 @@ from frostline.sources.catalog import register
 from frostline.sources.control_log import ControlLog, through_states
 from frostline.sources.day_table import DayTable
 from frostline.sources.exports import Export
+from frostline.sources.keyed_table import KeyedTable
 from frostline.sources.storage import Folder, write_new_partitions
 from frostline.sources.versioned import VersionedTables
 
@@ -139,16 +140,16 @@ def merge_exports(lines: DataFrame, schema: ItemSchema, store: VersionedTables,
 
     A deleted item leaves only a tombstone, which keeps an older export that arrives later from bringing it back.
     Tombstones have no business day and share one folder. Each merge is one commit that also records its export, so a
-    restart skips what is done.
+    restart skips what is done. At the end every item lies in its own day's folder and in no other.
     """
     dated = with_day(items.keyed_records(lines, schema), *schema.dates)
     records = durable(dated.withColumns({part: F.expr(f"if(is_delete, NULL, {part})") for part in DAY_COLUMNS}))
+    current = KeyedTable(store, table, schema.key, items.recency(schema), DAY_COLUMNS)
     in_order = records.groupBy("export_id").agg(F.max("export_to").alias("end")).orderBy("end", "export_id")
     for export_id, _ in in_order.collect():
         merged = store.progress.get(table, [])
         if export_id not in merged:
-            rows = records.where(is_one_of("export_id", [export_id]))
-            version = store.merge(table, rows, schema.key, items.recency(schema), DAY_COLUMNS)
-            store.commit(version, **{table: [*merged, export_id]})
-    live = store.read_or_empty(table, records.schema).where("NOT is_delete")
+            current.merge(records.where(is_one_of("export_id", [export_id])), {table: [*merged, export_id]})
+    current.settle()
+    live = (current.read() if current.exists() else records).where("NOT is_delete")
     return live.select(*schema.columns, "export_id", *DAY_COLUMNS)

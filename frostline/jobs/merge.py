@@ -15,6 +15,7 @@ from frostline.operators.skew import lookup
 from frostline.operators.versions import BATCH_ID, newest_copies
 from frostline.plans.entity import Entity
 from frostline.session import durable
+from frostline.sources.keyed_table import KeyedTable
 from frostline.sources.versioned import VersionedTables
 
 
@@ -32,22 +33,27 @@ class MergedTable:
     columns: Sequence[str]
     dates: Sequence[str]
 
+    @property
+    def _table(self) -> KeyedTable:
+        return KeyedTable(self.store, self.name, [self.key], [SEQUENCE], DAY_COLUMNS)
+
     def start_from(self, archive: DataFrame) -> None:
         """Write each key's newest archived copy as the base, unless the table exists."""
-        if self.name not in self.store:
-            base = newest_copies(archive, self.key, *self.columns).select(
-                *self.columns, F.lit(None).cast("bigint").alias(SEQUENCE), F.lit(False).alias("is_deleted")
-            )
-            self.store.commit(self.store.add(self.name, with_day(base, *self.dates), DAY_COLUMNS))
-
-    def apply(self, changes: DataFrame) -> None:
-        """Merge one batch of changes as one new version."""
-        rows = business_changes(changes).select(*self.columns, SEQUENCE, is_delete().alias("is_deleted"))
-        self.store.commit(self.store.merge(self.name, with_day(rows, *self.dates), [self.key], [SEQUENCE], DAY_COLUMNS))
+        if not self._table.exists():
+            copies = newest_copies(archive, self.key, *self.columns)
+            base = copies.selectExpr(*self.columns, f"bigint(NULL) AS {SEQUENCE}", "false AS is_deleted")
+            self._table.merge(with_day(base, *self.dates))
+
+    def apply(self, *batches: DataFrame) -> None:
+        """Merge batches of changes, each as one new version. Afterwards every row lies only in its own day's folder."""
+        for changes in batches:
+            rows = business_changes(changes).select(*self.columns, SEQUENCE, is_delete().alias("is_deleted"))
+            self._table.merge(with_day(rows, *self.dates))
+        self._table.settle()
 
     def read(self) -> DataFrame:
         business_day = F.make_date(*DAY_COLUMNS).alias("business_day")
-        return self.store.read(self.name).where(~F.col("is_deleted")).select(*self.columns, SEQUENCE, business_day)
+        return self._table.read().where("NOT is_deleted").select(*self.columns, SEQUENCE, business_day)
 
 
 @dataclass(frozen=True)
@@ -95,7 +101,10 @@ class DailySummary:
         candidates = newest_copies(lookup(rows, touched, ["business_day"], "left_semi"), key)
         latest = rows.groupBy(key).agg(F.max(BATCH_ID).alias("latest_batch"))
         fresh = self._summarise(candidates.join(latest, key).where(f"{BATCH_ID} = latest_batch"))
-        self.store.commit(self.store.remove(self.name, touched, insert=fresh), self.store.add(counted, new_batches))
+        summary = self.store.rewrite(
+            self.name, touched, lambda stored: stored.join(touched, "business_day", "left_anti").unionByName(fresh)
+        )
+        self.store.commit(summary, self.store.add(counted, new_batches))
 
     def read(self) -> DataFrame:
         return self.store.read(self.name)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from frostline.errors import SchemaMismatch
-from frostline.functions.rows import folder_name
+from frostline.functions.rows import columns_first, folder_name
 from frostline.functions.time import DAY_COLUMNS, utc_date, with_day
 from frostline.operators.changes import corrections
 from frostline.operators.schemas import compare_schemas
@@ -44,8 +44,9 @@ def import_archive(parents: DataFrame, children: Mapping[Child, DataFrame], enti
     def file_children(child: Child) -> None:
         copies = parents.groupBy(F.col(entity.key).alias(child.foreign_key), BATCH_ID)
         dates = copies.agg(F.max(entity.date_column).alias("_at"))
-        dated = join_skewed(children[child], dates, [child.foreign_key, BATCH_ID], "left")
-        archive.table(child.table).replace_days(with_day(dated, "_at").select(*children[child].columns, *DAY_COLUMNS))
+        rows = children[child]
+        dated = join_skewed(rows, dates, [child.foreign_key, BATCH_ID], "left", keep_salt=True)
+        archive.table(child.table).replace_days(columns_first(with_day(dated, "_at").drop("_at"), rows.columns))
 
     file_parents = partial(archive.table(entity.table).replace_days, with_day(parents, entity.date_column))
     concurrently(archive.spark, [file_parents, *(partial(file_children, child) for child in entity.children)])

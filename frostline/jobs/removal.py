@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions.rows import stacked, sum_or_zero
 from frostline.functions.time import DAY_COLUMNS
-from frostline.operators.skew import lookup
+from frostline.operators.skew import fits_broadcast, join_skewed, lookup
 from frostline.operators.versions import BATCH_ID, newest
 from frostline.plans.batches import FAILURES, batches_in, held_batches
 from frostline.plans.entity import Entity
@@ -49,8 +49,14 @@ class _Removal:
     def apply(self) -> None:
         """Rewrite the located days without the rows. Other days are not touched."""
         folders = day_folders_of(self.located)
-        if folders:
-            self.table.rewrite(folders, lookup(self.table.read(folders), self.keys, self.keys.columns, "left_anti"))
+        if not folders:
+            return
+        rows, on = self.table.read(folders), self.keys.columns
+        if fits_broadcast(self.keys):
+            # Without a shuffle the rows stay grouped as they were stored.
+            self.table.rewrite(folders, rows.join(F.broadcast(self.keys), on, "left_anti"), arranged=True)
+        else:
+            self.table.rewrite(folders, join_skewed(rows, self.keys, on, "left_anti", keep_salt=True))
 
 
 def _sum_by_batch(frames: Sequence[DataFrame], *counts: str) -> DataFrame:

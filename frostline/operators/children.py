@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from frostline.functions.rows import columns_first
 from frostline.operators.skew import join_skewed
 from frostline.plans.entity import Child, Entity
 
@@ -30,9 +31,9 @@ def with_child_counts(parents: DataFrame, entity: Entity, children: Mapping[Chil
 
 
 def with_parent_date(rows: DataFrame, child: Child, parents: DataFrame, entity: Entity) -> DataFrame:
-    """Keep the child rows of ``parents`` and add the parent's business date as ``parent_date``."""
+    """Keep the child rows of ``parents``, adding the parent's business date as ``parent_date``, and any salt."""
     dates = parents.select(F.col(entity.key).alias(child.foreign_key), F.col(entity.date_column).alias("parent_date"))
-    return join_skewed(rows, dates, [child.foreign_key]).select(*rows.columns, "parent_date")
+    return columns_first(join_skewed(rows, dates, [child.foreign_key], keep_salt=True), rows.columns)
 
 
 def both_sides(source: DataFrame, archive: DataFrame, columns: Sequence[str | Column]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions import json_values as json
 from frostline.functions.extended_json import Field, document_id, value_type
-from frostline.functions.rows import first_that_applies
+from frostline.functions.rows import evaluated_once, first_that_applies
 from frostline.operators.chains import follow_links
 from frostline.operators.skew import spread
 from frostline.operators.versions import newest
@@ -28,7 +28,7 @@ def _parsed(records: DataFrame) -> DataFrame:
 
 
 def _identified(records: DataFrame) -> DataFrame:
-    return json.evaluated_once(_parsed(records), "id", document_id("document", "_id"))
+    return evaluated_once(_parsed(records), "id", document_id("document", "_id"))
 
 
 def _decoded(fields: Sequence[Field], document: Column | str = "document") -> list[Column]:

@@ -12,12 +12,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frostline.functions.rows import all_that_apply, first_that_applies, sum_or_zero
+from frostline.functions.rows import all_that_apply, evaluated_once, first_that_applies, sum_or_zero
 from frostline.functions.time import utc_date, whole_quotient
 from frostline.operators.ordering import in_sequence
 from frostline.operators.skew import lookup
 from frostline.operators.versions import BATCH_ID
 from frostline.plans.batches import VISIBLE, batch_states, batches_in, held_batches
+from frostline.session import durable
 
 MIB = 1 << 20
 
@@ -29,19 +30,18 @@ SCAN_LIMIT_BYTES = 1_024 * MIB
 DATA_FILE = r"^curated/[^/]+/year=((?!0000)\d{4}/month=\d\d/day=\d\d)/[^/_.][^/]*\.parquet\z"
 
 
-def _segment(number: int) -> Column:
-    return F.split_part("file_path", F.lit("/"), F.lit(number))
-
-
 def with_location(files: DataFrame) -> DataFrame:
     """Add ``lake_zone``, ``feed`` and ``folder_day``, which is null unless the path is that of a data file."""
-    day_text = F.regexp_replace(F.regexp_extract("file_path", DATA_FILE, 1), r"/\w+=", "-")
-    return files.withColumns({"lake_zone": _segment(1), "feed": _segment(2), "folder_day": day_text.try_cast("date")})
+    day_text = F.regexp_extract("file_path", DATA_FILE, 1)
+    for label in ("/month=", "/day="):
+        day_text = F.replace(day_text, F.lit(label), F.lit("-"))
+    segments = {"lake_zone": F.expr("split_part(file_path, '/', 1)"), "feed": F.expr("split_part(file_path, '/', 2)")}
+    return evaluated_once(files, "folder_day", F.try_to_date(day_text)).withColumns(segments)
 
 
 def data_files(files: DataFrame) -> DataFrame:
     """The curated Parquet files in a real day folder, without markers and temporary files."""
-    return with_location(files.where(F.col("file_path").startswith("curated/"))).where(F.col("folder_day").isNotNull())
+    return with_location(files.where("file_path LIKE 'curated/%'")).where("folder_day IS NOT NULL")
 
 
 def files_needed(total_bytes: Column, target_bytes: int = TARGET_FILE_BYTES) -> Column:
@@ -55,24 +55,20 @@ def folder_metrics(files: DataFrame) -> DataFrame:
     The median comes from running counts over the distinct sizes, so no folder's files gather in one task.
     """
     folder = ["feed", "folder_day"]
-    listed = data_files(files)
-    size, count, up_to = F.col("size_bytes"), F.col("count"), F.col("running")
-    sizes = listed.groupBy(*folder, "size_bytes").count()
-    totals = listed.groupBy(*folder).agg(
-        F.count("*").alias("files"),
-        F.sum("size_bytes").alias("total_bytes"),
-        F.count_if(size < SMALL_FILE_BYTES).alias("small_files"),
+    sizes = durable(data_files(files).groupBy(*folder, "size_bytes").count())
+    totals = sizes.groupBy(*folder).agg(
+        F.expr("sum(count) AS files"),
+        F.expr("sum(count * size_bytes) AS total_bytes"),
+        F.expr(f"sum(if(size_bytes < {SMALL_FILE_BYTES}, count, 0)) AS small_files"),
     )
-    ranked = in_sequence(sizes, folder, ["size_bytes"], weight=count, key_sample=listed)
+    ranked = in_sequence(sizes, folder, ["size_bytes"], weight=F.col("count"))
     # One size straddles the middle, or two meet exactly there.
-    is_middle = (2 * up_to >= F.col("files")) & (2 * (up_to - count) <= F.col("files"))
+    middle = lookup(ranked, totals, folder, "inner").where("files BETWEEN 2 * (running - count) AND 2 * running")
     return (
-        lookup(ranked, totals, folder, "inner")
-        .where(is_middle)
-        .groupBy(*totals.columns)
-        .agg(F.avg(size).alias("median_bytes"))
+        middle.groupBy(*totals.columns)
+        .agg(F.expr("avg(size_bytes) AS median_bytes"))
         .select(*folder, "files", "total_bytes", "median_bytes", "small_files")
-        .withColumn("small_share", F.col("small_files") / F.col("files"))
+        .withColumn("small_share", F.expr("small_files / files"))
     )
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from frostline.functions import json_values as json
 from frostline.functions.attributes import Attribute
-from frostline.functions.rows import first_that_applies, total_amount
+from frostline.functions.ion import with_ion_value
+from frostline.functions.rows import evaluated_once, first_that_applies, total_amount
 from frostline.functions.time import with_day
 from frostline.operators.ordering import in_sequence
 from frostline.operators.skew import spread
@@ -24,17 +25,29 @@ from frostline.session import durable
 ORIGIN = ("line_id", "export_id", "export_from", "export_to")
 
 # The parts that a line may have.
-RECORD = "struct<Item:variant,NewImage:variant,OldImage:variant,Keys:variant>"
+PARTS = ("Item", "NewImage", "OldImage", "Keys")
+RECORD = "struct<{}>".format(",".join(f"{part}:variant" for part in PARTS))
 
 
 def _part(name: str) -> Column:
     return F.when(json.is_object(f"record.{name}"), F.expr(f"record.{name}"))
 
 
+def parse_ion_lines(lines: DataFrame) -> DataFrame:
+    """Add ``record`` to lines whose text is Ion, after which all functions here treat them like lines of JSON."""
+    parts = (
+        F.coalesce(json.member("_value", "M", "Record", "M", part, "M"), json.member("_value", "M", part, "M"))
+        for part in PARTS
+    )
+    record = F.when(json.is_object("_value", "M"), F.struct(*parts).cast(RECORD))
+    return evaluated_once(with_ion_value(spread(lines), "json_line", "_value"), "record", record).drop("_value")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``record``, the parts of the line, and its ``image``. Each is null if the line has none."""
-    parsed = json.with_json_object(spread(lines), "json_line", "record", RECORD)
-    return json.evaluated_once(parsed, "image", F.coalesce(_part("Item"), _part("NewImage")))
+    if "record" not in lines.columns:
+        lines = json.with_json_object(spread(lines), "json_line", "record", RECORD)
+    return evaluated_once(lines, "image", F.coalesce(_part("Item"), _part("NewImage")))
 
 
 def images(lines: DataFrame) -> DataFrame:
@@ -44,7 +57,7 @@ def images(lines: DataFrame) -> DataFrame:
 
 def decode_lines(lines: DataFrame, schema: ItemSchema) -> DataFrame:
     """Add ``is_delete`` and the declared attributes. A delete has only those of the key."""
-    keyed = json.evaluated_once(parse_lines(lines), "keyed", F.coalesce("image", _part("Keys")))
+    keyed = evaluated_once(parse_lines(lines), "keyed", F.coalesce("image", _part("Keys")))
     key = F.struct(*(a.decode("keyed").alias(a.name) for a in schema.attributes if a.name in schema.key))
     others = {a.name: a.decode("image") for a in schema.attributes if a.name not in schema.key}
     return keyed.select("*", F.inline(F.array(key))).withColumns({"is_delete": F.isnull("image"), **others})

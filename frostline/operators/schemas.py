@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from functools import reduce
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from frostline.functions.rows import stacked
+from frostline.session import small_frame
+
 
 @dataclass(frozen=True)
 class ColumnFinding:
@@ -42,27 +44,24 @@ def compare_schemas(expected: StructType, actual: StructType) -> list[ColumnFind
     return [ColumnFinding(name, wanted.get(name), found.get(name)) for name in {**wanted, **found}]
 
 
+def _null_rows(table: str, rows: DataFrame) -> DataFrame:
+    counts = F.create_map(*(part for name in rows.columns for part in (F.lit(name), F.count_if(F.isnull(rows[name])))))
+    by_column = rows.agg(counts.alias("counts")).select(F.explode("counts").alias("column_name", "null_rows"))
+    return by_column.withColumn("table_name", F.lit(table))
+
+
 def check_tables(tables: Mapping[str, DataFrame], expected: StructType) -> DataFrame:
     """One row per table and column, with its finding and its null rows, from one scan of each table."""
-
-    def report(table: str, rows: DataFrame) -> DataFrame:
-        entries = [
-            F.struct(
-                F.lit(table).alias("table_name"),
-                F.lit(column.column_name).alias("column_name"),
-                F.lit(column.expected_type).cast("string").alias("expected_type"),
-                F.lit(column.actual_type).cast("string").alias("actual_type"),
-                F.lit(column.finding).alias("finding"),
-                (F.count_if(F.isnull(f"`{column.column_name}`")) if column.actual_type else F.lit(None))
-                .cast("bigint")
-                .alias("null_rows"),
-                F.lit(column.blocks_publish).alias("blocks_publish"),
-            )
-            for column in compare_schemas(expected, rows.schema)
-        ]
-        return rows.agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
-
-    return reduce(DataFrame.unionByName, (report(table, rows) for table, rows in tables.items()))
+    findings = [
+        {"table_name": table, **asdict(column), "finding": column.finding, "blocks_publish": column.blocks_publish}
+        for table, rows in tables.items()
+        for column in compare_schemas(expected, rows.schema)
+    ]
+    nulls = stacked(_null_rows(table, rows) for table, rows in tables.items())
+    texts = ["table_name", "column_name", "expected_type", "actual_type", "finding"]
+    schema = "".join(f"{name} string, " for name in texts) + "blocks_publish boolean"
+    described = small_frame(nulls.sparkSession, findings, schema)
+    return described.join(nulls, ["table_name", "column_name"], "left").select(*texts, "null_rows", "blocks_publish")
 
 
 @dataclass(frozen=True)

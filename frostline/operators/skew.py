@@ -20,7 +20,7 @@ MAX_SALTS = 1_024
 SMALLEST_SPLIT_BYTES = 32 << 10
 FULL_SPLIT_BYTES = 32 << 20
 
-_SALT = "_salt"
+SALT = "_salt"
 
 
 def _setting(rows: DataFrame, setting: tuple[str, int]) -> int:
@@ -34,10 +34,12 @@ def planned_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to the cores before costly work on each, unless the input is large enough to fill them anyway."""
+    """Deal rows out to the cores before costly work on each, unless their files are large or many enough already."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, planned_bytes(rows)
     tasks = min(cores, size // SMALLEST_SPLIT_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * FULL_SPLIT_BYTES else rows
+    if tasks <= 1 or size >= cores * FULL_SPLIT_BYTES or len(rows.inputFiles()) >= 4 * cores:
+        return rows
+    return rows.repartition(tasks)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -63,27 +65,40 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def join_skewed(
-    many: DataFrame, one: DataFrame, on: Sequence[str], how: str = "inner", key_sample: DataFrame | None = None
+    many: DataFrame,
+    one: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    key_sample: DataFrame | None = None,
+    keep_salt: bool = False,
 ) -> DataFrame:
     """Join rows to a side that has one row per key, spreading each hot key of ``many`` over many tasks.
 
     The salt is the input partition. Unlike a hash it also spreads exact copies, and unlike a random number it is the
     same when a lost task runs again. ``how`` is inner, left, left_semi or left_anti. ``key_sample`` is a cheaper
-    DataFrame with the same keys in which to look for hot ones.
+    DataFrame with the same keys in which to look for hot ones. With ``keep_salt`` a salted result keeps its ``SALT``
+    column, so that ``write_files`` can split the hot keys too.
     """
     is_hot = find_hot_keys(many if key_sample is None else key_sample, on)
     if is_hot is None:
         return many.join(one, list(on), how)
     salts = min(int(many.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
     typed = one.withColumns({key: F.col(key).try_cast(many.schema[key].dataType) for key in on})
-    salted = many.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    repeated = typed.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(repeated, [*on, _SALT], how).drop(_SALT)
+    salted = many.withColumn(SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    repeated = typed.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    joined = salted.join(repeated, [*on, SALT], how)
+    return joined if keep_salt else joined.drop(SALT)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a narrow table is small enough for every executor, by the size of its files or else by a count."""
+    limit = _setting(table, BROADCAST_ROWS)
+    return planned_bytes(table) <= limit * STORED_BYTES_PER_ROW or table.count() <= limit
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a narrow table with one row per key: broadcast if its files or its count are small, else salted."""
-    limit = _setting(rows, BROADCAST_ROWS)
-    if planned_bytes(table) <= limit * STORED_BYTES_PER_ROW or table.count() <= limit:
+    """Join a narrow table with one row per key: broadcast if it fits, else by ``join_skewed``."""
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     return join_skewed(rows, table, on, how)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions.rows import TOTAL, total_amount
 from frostline.functions.time import utc_month
-from frostline.operators.skew import lookup
+from frostline.operators.skew import join_skewed, lookup
 from frostline.operators.versions import BATCH_ID, newest, newest_copies
 from frostline.plans.batches import VISIBLE, batches_in
 from frostline.plans.entity import Entity
@@ -41,11 +41,12 @@ def published_rows(archive: DataFrame, log: DataFrame, key: str) -> DataFrame:
 
 
 def source_over_archive(source: DataFrame, archive: DataFrame, key: str) -> DataFrame:
-    """Each key's source row, or else its newest archived copy, in one shuffle. The batch id is null for source rows."""
-    stacked = source.withColumn("_live", F.lit(True)).unionByName(
-        archive.select(*source.columns, BATCH_ID, F.lit(False).alias("_live")), allowMissingColumns=True
-    )
-    return newest(stacked, [key], ["_live", BATCH_ID]).drop("_live")
+    """Each key's source row, or else its newest archived copy. The batch id is null for source rows.
+
+    Of the source only the keys are shuffled, and copies are compared only for the keys that have left it.
+    """
+    purged = join_skewed(archive.select(*source.columns, BATCH_ID), source.select(key), [key], "left_anti")
+    return source.unionByName(newest_copies(purged, key), allowMissingColumns=True)
 
 
 def hot_and_cold(source: DataFrame, archive: DataFrame, entity: Entity, boundary: datetime) -> DataFrame:

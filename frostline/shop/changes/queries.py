@@ -44,8 +44,7 @@ def cdc_merge_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     table = MergedTable(store, "orders", ORDERS.key, ORDER_COLUMNS, dates=("closed_at_utc", "created_at_utc"))
     table.start_from(shop["archived_orders"])
     landed_by = [F.lit(False), *(landed_at <= parse_instant(time) for time in MERGE_TIMES), F.lit(True)]
-    for earlier, now in pairwise(landed_by):
-        table.apply(shop["order_changes"].where(now & ~earlier))
+    table.apply(*(shop["order_changes"].where(now & ~earlier) for earlier, now in pairwise(landed_by)))
     return table.read()
 
 

@@ -29,7 +29,6 @@ from frostline.shop.dataset import (
     RUN_TIME,
     Shop,
 )
-from frostline.sources.day_table import DayTable
 from frostline.sources.versioned import VersionedTables
 
 RETENTION_CANDIDATES = (7, 30, 60, 90, 180, 365)

@@ -14,7 +14,7 @@ from frostline.errors import ScanLimitExceeded, SchemaMismatch, UnfinishedRewrit
 from frostline.functions.rows import is_one_of, sum_or_zero
 from frostline.functions.time import DAY_COLUMNS
 from frostline.operators.schemas import compare_schemas
-from frostline.operators.skew import join_skewed
+from frostline.operators.skew import SALT, join_skewed
 from frostline.plans.windows import DayRange
 from frostline.session import empty_frame
 from frostline.sources.storage import Folder, Ledger, write_files
@@ -44,7 +44,7 @@ def day_folders_of(rows: DataFrame) -> list[str]:
 
 
 def _with_text_days(schema: StructType) -> StructType:
-    data = [field for field in schema if field.name not in DAY_COLUMNS]
+    data = [field for field in schema if field.name not in (*DAY_COLUMNS, SALT)]
     return StructType(data + _DAY_FIELDS).toNullable()
 
 
@@ -167,7 +167,7 @@ class DayTable:
             return
         in_taken_day = is_one_of(_DAY_FOLDER, taken)
         kept = join_skewed(self.read(taken), incoming, keys, "left_anti")
-        self.rewrite(taken, rows.where(in_taken_day).unionByName(kept))
+        self.rewrite(taken, rows.where(in_taken_day).unionByName(kept, allowMissingColumns=True))
         self.append(rows.where(~in_taken_day))
 
     def rewrite(

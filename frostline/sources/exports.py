@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from frostline.functions.ion import with_ion_as_json
 from frostline.functions.rows import folder_name
-from frostline.operators.skew import spread
+from frostline.operators.items import parse_ion_lines
 from frostline.plans.windows import collected_instant
 from frostline.sources.storage import EXACT_JSON, write_once
 
@@ -60,7 +59,7 @@ class Export:
                 F.col("value").alias("json_line"),
             )
         )
-        return with_ion_as_json(spread(lines), "json_line") if self.file_format == ExportFormat.ION else lines
+        return parse_ion_lines(lines) if self.file_format == ExportFormat.ION else lines
 
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,12 +13,17 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from frostline.operators.skew import SALT
 from frostline.session import write_defaults
 
 # JSON options that keep microseconds and do not depend on the session's zone.
 EXACT_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+# A hot key is written by this many tasks at least; Spark adds more when the size calls for it.
+HOT_KEY_FILES = 16
+
 
 class Folder:
     """A location, with the few file operations that DataFrames do not offer. Names are relative to it."""
@@ -111,9 +116,12 @@ def write_files(
     """Write rows, in few and even files per partition folder.
 
     A rebalance brings each folder's rows together and lets Spark split the folders that are too large for one task,
-    such as a peak day. Pass ``arranged`` if the rows are already distributed as they should be stored.
+    such as a peak day. Rows that carry the salt of a hot key are split sooner; the salt is not written. Pass
+    ``arranged`` if the rows are already distributed as they should be stored.
     """
-    if partition_by and not arranged:
+    if SALT in rows.columns:
+        rows = rows.withColumn(SALT, F.col(SALT) % HOT_KEY_FILES).hint("rebalance", *partition_by, SALT).drop(SALT)
+    elif partition_by and not arranged:
         rows = rows.hint("rebalance", *partition_by)
     if append:
         # A committer publishes every finished task in its attempt folder, those of a killed job included.

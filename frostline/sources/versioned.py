@@ -8,7 +8,7 @@ changed key are rewritten, and no file is ever modified or deleted.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 from urllib.parse import unquote, urlparse
@@ -20,8 +20,7 @@ from pyspark.sql.types import StructType
 from frostline.errors import ArchiveError
 from frostline.functions.rows import is_one_of
 from frostline.operators.skew import join_skewed, planned_bytes
-from frostline.operators.versions import newest
-from frostline.session import durable, empty_frame
+from frostline.session import empty_frame
 from frostline.sources.storage import Folder, Ledger, write_files
 
 # A table is rewritten whole if it would fit one file, or has come to lie in so many folders that listing them drags.
@@ -124,15 +123,12 @@ class VersionedTables:
     def _take_out(self, version: TableVersion, keys: DataFrame) -> tuple[DataFrame, TableVersion]:
         """Split a table into the rows of the files that may hold one of the keys, and a version of the other files."""
         rows = self._scan(version)
-        if self._fits_one_file(version):
+        if not version.partition_by and planned_bytes(self._listing(version)) < ONE_FILE_BYTES:
             return rows.drop("_file"), replace(version, folders=(), obsolete=())
         located = rows.select(*keys.columns, "_file").distinct().join(keys, keys.columns, "left_semi")
         files = [file for (file,) in located.select("_file").distinct().collect()]
         return self._scan(version, files).drop("_file"), self._without(version, files)
 
-    def _fits_one_file(self, version: TableVersion) -> bool:
-        return not version.partition_by and planned_bytes(self._listing(version)) < ONE_FILE_BYTES
-
     def _with_rows(self, version: TableVersion, rows: DataFrame) -> TableVersion:
         if self._root is None:
             raise ArchiveError(f"{version.name} was opened read-only")
@@ -150,28 +146,19 @@ class VersionedTables:
             return self._with_rows(self._current(table), rows)
         return self._with_rows(TableVersion(table, rows.schema.toNullable().jsonValue(), partition_by), rows)
 
-    def remove(self, table: str, keys: DataFrame, insert: DataFrame | None = None) -> TableVersion:
-        """Prepare removing the rows that match a row of ``keys`` in all its columns, and adding ``insert``."""
+    def rewrite(self, table: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> TableVersion:
+        """Prepare passing the rows of the files that hold one of the ``keys`` through ``change``."""
         affected, untouched = self._take_out(self._current(table), keys)
-        kept = join_skewed(affected, keys, keys.columns, "left_anti")
-        return self._with_rows(untouched, kept if insert is None else kept.unionByName(insert))
-
-    def merge(
-        self, table: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], partition_by: Sequence[str] = ()
-    ) -> TableVersion:
-        """Prepare keeping, for each key, the greatest in ``order`` of the stored row and ``rows``.
-
-        The outcome does not depend on the order or the repetition of merges, and a row whose partition changes leaves
-        its former one.
-        """
-        if table not in self:
-            return self.add(table, newest(rows, keys, order), partition_by)
-        version = self._current(table)
-        incoming = rows if self._fits_one_file(version) else durable(newest(rows, keys, order))
-        affected, untouched = self._take_out(version, incoming.select(*keys))
-        return self._with_rows(untouched, newest(affected.unionByName(incoming), keys, order))
-
-    def commit(self, *versions: TableVersion, **progress: Any) -> None:
+        return self._with_rows(untouched, change(affected))
+
+    def remove(self, table: str, keys: DataFrame) -> TableVersion:
+        """Prepare removing the rows that match a row of ``keys`` in all its columns."""
+        return self.rewrite(table, keys, lambda rows: join_skewed(rows, keys, keys.columns, "left_anti"))
+
+    def commit(
+        self, *versions: TableVersion, drop: Collection[str] = (), progress: Mapping[str, Any] | None = None
+    ) -> None:
         """Publish prepared versions, at most one per table, and the job's progress all at once."""
-        tables = {**self._committed("tables"), **{version.name: asdict(version) for version in versions}}
-        self._commits.append({"tables": tables, "progress": {**self.progress, **progress}})
+        tables = {name: version for name, version in self._committed("tables").items() if name not in drop}
+        tables |= {version.name: asdict(version) for version in versions}
+        self._commits.append({"tables": tables, "progress": {**self.progress, **(progress or {})}})

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.rows import first_that_applies
 from frostline.operators.changes import SEQUENCE, add_metrics, capture_facts, hourly_metrics, is_delete, is_purge
 from frostline.session import durable, empty_frame
+from frostline.sources.keyed_table import KeyedTable
 from frostline.sources.versioned import VersionedTables
 from frostline.streaming.files import catch_up
 
@@ -26,12 +27,12 @@ def follow_replica(changes: DataFrame, key: str, columns: Sequence[str], root: s
     state = first_that_applies({"purged": is_purge(), "deleted": is_delete()}, "live")
     rows = changes.select(*columns, SEQUENCE, state.alias("row_state"))
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        store = VersionedTables(batch.sparkSession, root)
-        store.commit(store.merge("replica", batch, [key], [SEQUENCE]))
+    def replica(spark: SparkSession) -> KeyedTable:
+        return KeyedTable(VersionedTables(spark, root), "replica", [key], [SEQUENCE])
 
-    catch_up(rows, f"{root}/_checkpoint", upsert)
-    return VersionedTables(changes.sparkSession, root).read_or_empty("replica", rows.schema)
+    catch_up(rows, f"{root}/_checkpoint", lambda batch, _: replica(batch.sparkSession).merge(batch))
+    table = replica(changes.sparkSession)
+    return table.read() if table.exists() else empty_frame(changes.sparkSession, rows.schema)
 
 
 def follow_metrics(changes: DataFrame, root: str) -> DataFrame:
@@ -45,18 +46,18 @@ def follow_metrics(changes: DataFrame, root: str) -> DataFrame:
         store = VersionedTables(batch.sparkSession, root)
         facts = durable(capture_facts(batch))
         if "metrics" not in store:
-            change = store.add("metrics", hourly_metrics(facts))
+            metrics = store.add("metrics", hourly_metrics(facts))
         else:
             low, high = facts.select(F.min(SEQUENCE), F.max(SEQUENCE)).first()
             counted = store.read("counted").where(F.col(SEQUENCE).between(low, high))
             facts = durable(facts.join(counted, SEQUENCE, "left_anti"))
-            added = durable(hourly_metrics(facts))
+            added = hourly_metrics(facts)
             hours = added.select("hour_start")
-            so_far = store.read("metrics").join(hours, "hour_start", "left_semi")
-            change = store.remove("metrics", hours, insert=add_metrics(so_far.unionByName(added)))
-        store.commit(change, store.add("counted", facts.select(SEQUENCE)))
+            metrics = store.rewrite("metrics", hours, lambda stored: add_metrics(stored.unionByName(added)))
+        store.commit(metrics, store.add("counted", facts.select(SEQUENCE)))
 
     catch_up(changes, f"{root}/_checkpoint", count_new)
-    spark = changes.sparkSession
-    schema = hourly_metrics(capture_facts(empty_frame(spark, changes.schema))).schema
-    return VersionedTables(spark, root).read_or_empty("metrics", schema)
+    store = VersionedTables(changes.sparkSession, root)
+    if "metrics" not in store:
+        return hourly_metrics(capture_facts(empty_frame(store.spark, changes.schema)))
+    return store.read("metrics")

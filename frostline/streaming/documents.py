@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.time import utc_date
 from frostline.operators.documents import ID, usable_records
 from frostline.plans.entity import DocumentSchema
 from frostline.session import empty_frame
+from frostline.sources.keyed_table import KeyedTable
 from frostline.sources.versioned import VersionedTables
 from frostline.streaming.files import catch_up
 
@@ -22,18 +23,20 @@ def follow_queue(records: DataFrame, schema: DocumentSchema, retention_days: int
     Each commit records the greatest ``log_pos`` applied.
     """
 
+    def documents(spark: SparkSession) -> KeyedTable:
+        return KeyedTable(VersionedTables(spark, root), "documents", ID, ["log_pos"])
+
     def upsert(batch: DataFrame, _: int) -> None:
-        store = VersionedTables(batch.sparkSession, root)
-        version = store.merge("documents", usable_records(batch, schema.retention_fields), ID, ["log_pos"])
-        reached = F.greatest(F.max("log_pos"), F.lit(store.progress.get("log_pos")).cast("bigint"))
-        store.commit(version, log_pos=batch.select(reached).first()[0])
+        table = documents(batch.sparkSession)
+        reached = F.greatest(F.max("log_pos"), F.lit(table.store.progress.get("log_pos")).cast("bigint"))
+        table.merge(usable_records(batch, schema.retention_fields), {"log_pos": batch.select(reached).first()[0]})
 
     catch_up(records, f"{root}/_checkpoint", upsert)
-    store = VersionedTables(records.sparkSession, root)
-    if "documents" in store:
-        stored = store.read("documents")
+    table = documents(records.sparkSession)
+    if table.exists():
+        stored = table.read()
     else:
-        stored = usable_records(empty_frame(store.spark, records.schema), schema.retention_fields)
+        stored = usable_records(empty_frame(records.sparkSession, records.schema), schema.retention_fields)
     due_day = F.date_add(utc_date(schema.date_column), retention_days)
     queued = stored.where("op != 'delete'").where(schema.is_finished()).drop("op")
     return queued.select(*ID, schema.status_column, schema.date_column, "log_pos").withColumns(

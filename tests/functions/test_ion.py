@@ -2,8 +2,12 @@ from __future__ import annotations
 
 import json
 
-from frostline.functions.ion import with_ion_as_json
+from pyspark.sql import functions as F
+
+from frostline.functions.ion import with_ion_value
+from frostline.operators.items import parse_ion_lines
 from frostline.session import small_frame
+from tests.builders import export_lines, frame
 from tests.support import rows
 
 # Ion values with the tagged JSON that means the same.
@@ -24,6 +28,7 @@ VALUES = {
     '$store_SS::["a]", "b"]': {"SS": ["a]", "b"]},
     "$store_NS::[1.,2d1]": {"NS": ["1.", "2e1"]},
     "$store_BS::[{{YQ==}}]": {"BS": ["YQ=="]},
+    "[true,$store_NS::[1.]]": {"L": [{"BOOL": True}, {"NS": ["1."]}]},
     "[]": {"L": []},
     "{}": {"M": {}},
     '[ $store_SS::["a"], "b", [1.] ]': {"L": [{"SS": ["a"]}, {"S": "b"}, {"L": [{"N": "1."}]}]},
@@ -36,26 +41,29 @@ VALUES = {
 
 def converted(spark, lines):
     numbered = small_frame(spark, [{"n": n, "line": line} for n, line in enumerate(lines)], "n int, line string")
-    return [line for _, line in rows(with_ion_as_json(numbered, "line"))]
+    texts = rows(with_ion_value(numbered, "line", "value"), "n", F.to_json("value"))
+    return [text and json.loads(text) for _, text in texts]
 
 
 def test_every_type_gets_its_tag(spark):
-    lines = converted(spark, ["$ion_1_0 {Item:{a:" + value + "}}" for value in VALUES])
-    assert [json.loads(line) for line in lines] == [{"Item": {"a": tagged}} for tagged in VALUES.values()]
+    found = converted(spark, ["$ion_1_0 {a:" + value + "}" for value in VALUES])
+    assert found == [{"M": {"a": tagged}} for tagged in VALUES.values()]
 
 
-def test_an_incremental_record_loses_its_wrapper(spark):
-    (line,) = converted(spark, ['$ion_1_0 {Record:{Keys:{id:"1"},OldImage:{id:"1"}}}'])
-    assert json.loads(line) == {"Keys": {"id": {"S": "1"}}, "OldImage": {"id": {"S": "1"}}}
+def test_full_and_incremental_records_get_the_parts_of_json_lines(spark):
+    texts = ['$ion_1_0 {Item:{id:"1"}}', '$ion_1_0 {Record:{Keys:{id:"1"},OldImage:{id:"1"}}}']
+    lines = parse_ion_lines(frame(spark, "kv_export_lines", export_lines("e", None, "2025-01-01", texts)))
+    key = {"id": {"S": "1"}}
+    records = [json.loads(text) for _, text in rows(lines, "line_id", F.to_json("record"))]
+    assert records == [{"Item": key}, {"Keys": key, "OldImage": key}]
 
 
 def test_long_text_is_converted_whole(spark):
     text = 'a "quoted" word, ' * 20_000
-    (line,) = converted(spark, ["{Item:{a:" + json.dumps(text) + "}}"])
-    assert json.loads(line)["Item"]["a"]["S"] == text
+    assert converted(spark, ["{a:" + json.dumps(text) + "}"]) == [{"M": {"a": {"S": text}}}]
 
 
-def test_broken_lines_stay_as_they_are(spark):
+def test_broken_lines_are_unreadable(spark):
     # Deliberately broken Ion, made up for the test.
     broken = ["", "$ion_1_0 {Item:{a:", '{Item:{a:"open}}', "{Item:{a:word}}", "{Item:{a:1. 2.}}", "{Item:{}} more"]
-    assert converted(spark, broken) == broken
+    assert converted(spark, broken) == [None] * len(broken)

@@ -21,7 +21,8 @@ def test_only_days_that_agree_are_published_and_a_retry_doubles_nothing(spark, w
         publish_validated(landed.drop("status"), source, ORDERS, ["currency"], source.schema, curated, work)
     for _ in range(2):
         days = publish_validated(landed, source, ORDERS, ["currency"], source.schema, curated, work)
-    assert rows(days, "state", "published_rows", "quarantined_rows") == [("PUBLISHED", 1, 0), ("VALIDATION_FAILED", 0, 1)]
+    outcomes = rows(days, "state", "published_rows", "quarantined_rows")
+    assert outcomes == [("PUBLISHED", 1, 0), ("VALIDATION_FAILED", 0, 1)]
     assert values(curated.read(), "order_id") == ["sound"]
     assert values(spark.read.parquet(f"{work}/quarantine/reason=totals_equal"), "order_id") == ["stale"]
 

@@ -105,8 +105,9 @@ def test_the_guards_spare_held_changed_incomplete_and_recent_orders(shop_with, w
 
 
 def test_a_manifest_is_never_overwritten(shop, work):
+    archive, log = shop["archived_orders"], shop["batch_log"]
     for published_by in (at("2025-01-01"), at("2000-01-01")):
-        stored = purge.write_purge_manifest(shop["archived_orders"], shop["batch_log"], "order_id", published_by, work, 2)
+        stored = purge.write_purge_manifest(archive, log, "order_id", published_by, work, chunk_size=2)
         assert rows(stored, "order_id", "chunk_no") == [("a", 1), ("b", 1), ("gone", 2)]
     assert {folder.name for folder in Path(work).glob("batch=*")} == {"batch=b1", "batch=b2"}
 

@@ -6,9 +6,10 @@ import pytest
 
 from frostline import TimeWindow
 from frostline.jobs.windows import archive_window, verify_windows
-from frostline.shop.dataset import LINES, ORDERS
+from frostline.shop.dataset import LINE_COLUMNS, LINES, ORDERS
 from frostline.sources.archive import Archive
-from tests.builders import at, in_batch, line, order
+from frostline.sources.relational import FolderSource
+from tests.builders import at, in_batch, line, order, write_table
 from tests.support import rows, values
 
 MAY_1, MAY_2 = (TimeWindow(at(f"2024-05-0{day}"), at(f"2024-05-0{day + 1}")) for day in (1, 2))
@@ -62,3 +63,15 @@ def test_too_long_a_span_is_refused(shop_with):
     shop = shop_with()
     with pytest.raises(ValueError, match="3660"):
         verify_windows(shop.source(), shop.archive(), ORDERS, TimeWindow(at("2014-01-01"), at("2024-05-01")))
+
+
+def test_the_lines_of_a_hot_order_are_written_by_several_tasks(spark, shop_with, work, as_if_large):
+    shop = shop_with(shop_orders=[order("hot", "2024-05-02")])
+    for part in range(4):
+        write_table(Path(work, "lines", f"{part}.parquet"), LINES.table, [line(part * 9 + n, "hot") for n in range(9)])
+    source = FolderSource(spark, {ORDERS.table: shop.path(ORDERS.table), LINES.table: f"{work}/lines"})
+    archive = Archive.under(spark, f"{work}/curated", ORDERS)
+    archive_window(source, ORDERS, MAY_1, [archive])
+    stored = spark.read.parquet(archive.paths[LINES.table])
+    assert values(stored, "order_item_id") == list(range(36)) and len(stored.inputFiles()) > 1
+    assert stored.columns == [*LINE_COLUMNS, "archive_batch_id", "year", "month", "day"]

@@ -16,7 +16,8 @@ JANUARY = DayRange.of_months(2024, 1)
 def forecast(spark, counts):
     days = [{"day": JANUARY.first + timedelta(n), "rows": count} for n, count in enumerate(counts) if count]
     volume = small_frame(spark, days, "day date, rows int")
-    return rows(forecast_growth(volume, {"orders": "rows"}, JANUARY, date(2024, 2, 1), 1), "daily_slope", "forecast_rows")
+    february = forecast_growth(volume, {"orders": "rows"}, JANUARY, date(2024, 2, 1), months=1)
+    return rows(february, "daily_slope", "forecast_rows")
 
 
 def test_the_trend_is_the_least_squares_line_over_all_days(spark):

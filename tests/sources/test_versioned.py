@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from frostline.errors import ArchiveError
 from frostline.sources import versioned
@@ -9,32 +8,15 @@ from frostline.sources.versioned import VersionedTables
 from tests.support import rows, values
 
 
-def versions(spark, *records):
-    return spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, records))} AS t(key, version, part)")
-
-
 def test_nothing_shows_before_the_commit_and_everything_after(spark, work):
     store = VersionedTables(spark, work)
     prepared = [store.add(name, spark.range(1)) for name in ("a", "b")]
     assert "a" not in VersionedTables(spark, work)
-    store.commit(*prepared, step=1)
+    store.commit(*prepared, progress={"step": 1})
     reopened = VersionedTables(spark, work)
     assert (rows(reopened.read("a")), rows(reopened.read("b")), reopened.progress) == ([(0,)], [(0,)], {"step": 1})
 
 
-def test_a_merge_moves_changed_rows_and_rewrites_only_their_files(spark, work):
-    store = VersionedTables(spark, f"{work}/with space")
-
-    def merge(*records):
-        store.commit(store.merge("t", versions(spark, *records), ["key"], ["version"], ["part"]))
-        return dict(rows(store.read("t"), "key", F.input_file_name()))
-
-    before = merge(("moves", 1, "x"), ("newer", 5, "x"), ("stays", 1, "y"))
-    after = merge(("moves", 2, "z"), ("newer", 4, "z"))
-    assert rows(store.read("t")) == [("moves", 2, "z"), ("newer", 5, "x"), ("stays", 1, "y")]
-    assert after["stays"] == before["stays"] and after["newer"] != before["newer"]
-
-
 @pytest.mark.parametrize("one_file_bytes", [0, versioned.ONE_FILE_BYTES])
 def test_a_base_folder_is_never_changed(spark, work, monkeypatch, one_file_bytes):
     monkeypatch.setattr(versioned, "ONE_FILE_BYTES", one_file_bytes)
