@@ -115,9 +115,10 @@ def verify(run: Run, *, start: datetime, end: datetime) -> DataFrame:
 
 def purge(run: Run, *, start: datetime, end: datetime, apply: bool = False) -> DataFrame:
     """Verify each day of a span and delete those that pass; fail afterwards if any did not."""
-    feed = run.relational_feed()
+    feed, span = run.relational_feed(), TimeWindow(start, end)
+    folder = f"{feed.work}/{batch_id_of(feed.name, span)}"
     verification, result = purges.purge_windows(
-        feed.source, feed.curated, feed.entity, TimeWindow(start, end), feed.work, dry_run=not apply, pace=feed.pace
+        feed.source, feed.curated, feed.entity, span, folder, dry_run=not apply, pace=feed.pace
     )
     if verification.failures:
         raise VerificationFailed(f"{len(verification.failures)} windows failed and were left in the source")

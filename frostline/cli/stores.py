@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from frostline.cli.config import Run
-from frostline.errors import ArchiveError
+from frostline.errors import ArchiveError, VerificationFailed
 from frostline.jobs.documents import archive_documents
 from frostline.jobs.exports import ItemArchive, merge_exports
 from frostline.operators.documents import RECORD_SCHEMA
@@ -20,6 +20,10 @@ from frostline.streaming.documents import follow_queue
 from frostline.streaming.files import landed_files
 
 
+def _item_archive(run: Run) -> ItemArchive:
+    return ItemArchive(run.curated, run.config.declaration, run.folder("quarantine"), run.catalog_name)
+
+
 def plan(run: Run) -> DataFrame:
     """Show which export to request next: a full one, an incremental one or none."""
     return plan_exports(run.policy("incremental-export"), run.control.read(), run.time)
@@ -35,13 +39,22 @@ def archive_export(
     file_format: ExportFormat = ExportFormat.JSON,
 ) -> DataFrame:
     """Append one export to the archive and commit its end as the watermark. A full export has no start."""
-    archive = ItemArchive(run.curated, run.config.declaration, run.folder("quarantine"), run.catalog_name)
-    report = archive.run([Export(export_id, start, end, folder, file_format)], run.control, run.config.name)
+    report = _item_archive(run).run([Export(export_id, start, end, folder, file_format)], run.control, run.config.name)
     if report.first().outcome == "gap":
         raise ArchiveError(f"Export {export_id} does not reach back to the watermark")
     return report
 
 
+def verify_export(
+    run: Run, *, export_id: str, folder: str, end: datetime, file_format: ExportFormat = ExportFormat.JSON
+) -> str:
+    """Check row by row that the archive holds exactly the items of one export."""
+    differences = _item_archive(run).verify(Export(export_id, None, end, folder, file_format)).count()
+    if differences:
+        raise VerificationFailed(f"Export {export_id} and the archive differ in {differences} rows")
+    return "passed"
+
+
 def merge_export(
     run: Run, *, export_id: str, folder: str, end: datetime, file_format: ExportFormat = ExportFormat.JSON
 ) -> str:
@@ -67,5 +80,5 @@ def queue(run: Run, *, folder: str) -> DataFrame:
     return queued.where("is_due")
 
 
-ITEM_COMMANDS = (plan, archive_export, merge_export)
+ITEM_COMMANDS = (plan, archive_export, verify_export, merge_export)
 DOCUMENT_COMMANDS = (archive, queue)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from frostline.functions.rows import folder_name, is_one_of
 from frostline.functions.time import DAY_COLUMNS, with_day
 from frostline.operators import items
+from frostline.operators.reconciliation import reconcile_landing
 from frostline.operators.versions import BATCH_ID
 from frostline.plans.batches import UP_TO_PUBLISHED
 from frostline.plans.entity import ItemSchema
@@ -105,6 +106,12 @@ class ItemArchive:
             register(self.table, self.catalog_name)
         return appended
 
+    def verify(self, export: Export) -> DataFrame:
+        """Decode an export again and list the rows of which it and the archive hold different numbers of copies."""
+        expected = items.archive_rows(items.keyed_records(export.read(self.table.spark), self.schema), self.schema)
+        stored = self.table.read().where(F.col("export_id") == export.export_id)
+        return reconcile_landing(expected, stored, expected.columns)
+
     def run(self, exports: Iterable[Export], control: ControlLog, feed: str) -> DataFrame:
         """Archive exports in order of their end, committing the feed's watermark after each, and report on them all.
 

@@ -169,9 +169,12 @@ def purge_windows(
 ) -> tuple[Verification, PurgeResult]:
     """Verify the windows of a span and delete the rows of those that pass. Failed windows stay untouched.
 
-    Each run verifies what is left in the source, so after a stop it simply goes on.
+    ``folder`` belongs to the span and keeps the manifest of each attempt. After a stop, the next attempt verifies
+    what is left in the source and goes on.
     """
-    verification = verify_windows(source, archive, entity, span, daily)
+    earlier = [f"{folder}/{name}" for name in Folder(source.spark, folder).glob("attempt-*/manifest")]
+    begun = source.spark.read.parquet(*earlier) if earlier else None
+    verification = verify_windows(source, archive, entity, span, daily, begun)
     passed = verification.report.where("verdict = 'passed'").select("window_to")
     proven = lookup(verification.rows, passed, ["window_to"], "left_semi").withColumn("outcome", F.lit("deleted"))
     manifest = with_batch_numbers(proven, [entity.key], pace.batch_size, within="window_to")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions.time import closing_midnight, with_day
 from frostline.operators.children import with_child_counts
+from frostline.operators.skew import join_skewed
 from frostline.operators.verification import compare_windows, sample_missing_keys
 from frostline.operators.versions import BATCH_ID
 from frostline.plans.entity import Child, Entity
@@ -98,11 +99,18 @@ def _explain_failures(
 
 
 def verify_windows(
-    source: Source, archive: Archive, entity: Entity, span: TimeWindow, daily: bool = True
+    source: Source,
+    archive: Archive,
+    entity: Entity,
+    span: TimeWindow,
+    daily: bool = True,
+    begun: DataFrame | None = None,
 ) -> Verification:
     """Judge each day of a span alone, or the span as one window, in a single pass; see ``compare_windows``.
 
-    Only the archive days that the span touches are read, and neither side is changed.
+    Only the archive days that the span touches are read, and neither side is changed. ``begun`` is the manifest of an
+    interrupted purge. The rows that it has deleted are left out of the archive's side too, or else a negative amount
+    among them would fail the rest of their window for good.
     """
     if span.start is not None and span.end - span.start > timedelta(days=MAX_VERIFIED_DAYS):
         raise ValueError(f"Verify at most {MAX_VERIFIED_DAYS} days at once, not {span.start} to {span.end}")
@@ -114,6 +122,10 @@ def verify_windows(
     children = {child: source.child_rows(entity, child, span) for child in entity.children}
     live = durable(with_child_counts(selected.select(*columns), entity, children))
     archived = entity.select(archive.read(entity.table, span.days, like=selected.schema), span).select(*columns)
+    if begun is not None:
+        place = ["window_to", entity.key]
+        deleted = begun.select(*place).distinct().join(live, place, "left_anti")
+        archived = join_skewed(archived, deleted, place, "left_anti")
     copies = {child: archive.read(child.table, span.days, like=rows.schema) for child, rows in children.items()}
     judged = compare_windows(live, archived, copies, entity)
 

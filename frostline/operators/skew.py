@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Session settings, with their defaults: the rows from which a key is split, and up to which a side is broadcast.
-HOT_KEY_ROWS = ("spark.frostline.hotKeyRows", 200_000)
+HOT_KEY_ROWS = ("spark.frostline.hotKeyRows", 100_000)
 BROADCAST_ROWS = ("spark.frostline.broadcastRows", 200_000)
 
 # Input whose files are no larger than this times a setting above is small enough to need no count or sample.
-STORED_BYTES_PER_ROW = 12
+STORED_BYTES_PER_ROW = 24
 
 SAMPLED_ROWS_PER_HOT_KEY = 200
 MAX_HOT_KEYS = 1_000
@@ -102,3 +102,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     return join_skewed(rows, table, on, how)
+
+
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows that match the one column of ``keys``, and as few others as is possible without a shuffle.
+
+    Few keys are broadcast. Of many, the range is used, by which Parquet skips row groups where keys rise with time.
+    """
+    (key,), limit = keys.columns, _setting(rows, BROADCAST_ROWS)
+    if planned_bytes(rows) <= limit * STORED_BYTES_PER_ROW:
+        return rows
+    value = F.col(key).try_cast(rows.schema[key].dataType)
+    count, low, high = keys.agg(F.count(value), F.min(value), F.max(value)).first()
+    in_range = rows.where(F.col(key).between(low, high))
+    return in_range.join(F.broadcast(keys), key, "left_semi").select(*rows.columns) if count <= limit else in_range

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 BATCH_ID = "archive_batch_id"
 
 
+def _struct(names: Sequence[str]) -> str:
+    return "struct({})".format(", ".join(f"`{name}`" for name in names))
+
+
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the row of each key that is greatest in ``order``, where null is lowest.
 
@@ -17,8 +21,8 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     Select the needed columns first: all the others travel along.
     """
     rest = [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*rest), F.struct(*order)).alias("_newest")
-    return rows.groupBy(*keys).agg(winner).select(*(n if n in keys else f"_newest.{n}" for n in rows.columns))
+    winners = rows.groupBy(*keys).agg(F.expr(f"max_by({_struct(rest)}, {_struct(order)}) AS _newest"))
+    return winners.selectExpr(*(f"`{name}`" if name in keys else f"_newest.`{name}`" for name in rows.columns))
 
 
 def newest_copies(archive: DataFrame, key: str, *columns: str) -> DataFrame:

@@ -1,6 +1,8 @@
 WITH steps AS (
-    SELECT log_id, archive_batch_id, feed, lag(status) OVER (PARTITION BY archive_batch_id ORDER BY log_id) AS previous_status, status,
-           ['PLANNED', 'INGESTING', 'INGESTED', 'VALIDATING', 'PUBLISHED', 'GRACE_PERIOD', 'PURGING', 'COMPLETED'] AS main
+    SELECT log_id, archive_batch_id, feed,
+           lag(status) OVER (PARTITION BY archive_batch_id ORDER BY log_id) AS previous_status, status,
+           ['PLANNED', 'INGESTING', 'INGESTED', 'VALIDATING', 'PUBLISHED', 'GRACE_PERIOD', 'PURGING',
+            'COMPLETED'] AS main
     FROM batch_log
 )
 SELECT * EXCLUDE (main) FROM steps

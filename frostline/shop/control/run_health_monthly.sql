@@ -4,7 +4,8 @@ WITH first_rows AS (
     FROM batch_log QUALIFY row_number() OVER (PARTITION BY archive_batch_id ORDER BY log_id) = 1
 )
 SELECT f.feed, date_trunc('month', timezone('UTC', f.logged_at))::DATE AS month_start, count(*) AS batches,
-       count(published_at) AS published_batches, sum(failed)::BIGINT AS failures, count(published_at) / count(*) AS success_rate,
+       count(published_at) AS published_batches, sum(failed)::BIGINT AS failures,
+       count(published_at) / count(*) AS success_rate,
        count(published_at) / count(*) >= 0.99 AS meets_target,
        avg(epoch_us(published_at) - epoch_us(f.logged_at)) / 1e6 AS mean_publish_seconds,
        coalesce(sum(l.purged_record_count), 0)::BIGINT AS purged_records,

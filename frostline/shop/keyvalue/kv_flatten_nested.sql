@@ -5,8 +5,11 @@ WITH RECURSIVE nodes(line_id, leaf_path, depth, content) AS (
     SELECT line_id, leaf_path || '/' || step, depth + 1, child
     FROM (
         SELECT line_id, leaf_path, depth, unnest(children) AS child,
-               unnest(if(json_keys(content) = ['M'], json_keys(content, '$.M'), range(len(children))::VARCHAR[])) AS step
-        FROM (SELECT *, CASE json_keys(content) WHEN ['M'] THEN content -> '$.M.*' WHEN ['L'] THEN content -> '$.L[*]' END AS children
+               unnest(if(json_keys(content) = ['M'], json_keys(content, '$.M'), range(len(children))::VARCHAR[]))
+                   AS step
+        FROM (SELECT *,
+                CASE json_keys(content) WHEN ['M'] THEN content -> '$.M.*'
+                     WHEN ['L'] THEN content -> '$.L[*]' END AS children
               FROM nodes)
     )
 ), tagged AS (
@@ -14,6 +17,7 @@ WITH RECURSIVE nodes(line_id, leaf_path, depth, content) AS (
 )
 SELECT line_id, leaf_path, depth, tag, if(tag IN ('S', 'N', 'B', 'BOOL'), inside ->> '$', NULL) AS leaf_text
 FROM tagged
-WHERE CASE WHEN tag IN ('S', 'N', 'B') THEN json_type(inside) = 'VARCHAR' WHEN tag IN ('BOOL', 'NULL') THEN json_type(inside) = 'BOOLEAN'
+WHERE CASE WHEN tag IN ('S', 'N', 'B') THEN json_type(inside) = 'VARCHAR'
+           WHEN tag IN ('BOOL', 'NULL') THEN json_type(inside) = 'BOOLEAN'
            WHEN tag IN ('SS', 'NS', 'BS') THEN json_type(inside) = 'ARRAY'
            WHEN tag = 'M' THEN inside::VARCHAR = '{}' WHEN tag = 'L' THEN inside::VARCHAR = '[]' END

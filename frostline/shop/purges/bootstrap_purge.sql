@@ -4,7 +4,8 @@ SELECT order_id, (row_number() OVER (ORDER BY order_id) - 1) // 500 + 1 AS batch
 FROM (
     SELECT order_id, lines,
            CASE WHEN NOT ok THEN 'refused'
-                WHEN order_id IN (SELECT order_id FROM archived_orders WHERE closed_at_utc <= TIMESTAMPTZ '2024-10-01 09:45:00+00')
+                WHEN order_id IN (SELECT order_id FROM archived_orders
+                                  WHERE closed_at_utc <= TIMESTAMPTZ '2024-10-01 09:45:00+00')
                 THEN 'deleted' ELSE 'skipped' END AS outcome
     FROM shop_orders LEFT JOIN order_line_counts USING (order_id), bootstrap_verify
     WHERE closed_at_utc <= cutoff

@@ -12,9 +12,12 @@ WITH windows AS (
            (SELECT count(*) FROM a WHERE a.window_to = w.window_to) AS archive_rows,
            (SELECT count(DISTINCT order_id) FROM a WHERE a.window_to = w.window_to) AS archive_keys,
            (SELECT coalesce(sum(amount), 0) FROM a WHERE a.window_to = w.window_to)::DECIMAL(38, 6) AS archive_amount,
-           (SELECT count(*) FROM s ANTI JOIN a USING (window_to, order_id) WHERE s.window_to = w.window_to) AS missing_keys,
-           (SELECT count(*) FROM s JOIN shop_order_items USING (order_id) WHERE s.window_to = w.window_to) AS source_lines,
-           (SELECT count(*) FROM (SELECT DISTINCT window_to, order_id FROM a) k JOIN archived_order_items USING (order_id)
+           (SELECT count(*) FROM s ANTI JOIN a USING (window_to, order_id)
+            WHERE s.window_to = w.window_to) AS missing_keys,
+           (SELECT count(*) FROM s JOIN shop_order_items USING (order_id)
+            WHERE s.window_to = w.window_to) AS source_lines,
+           (SELECT count(*)
+            FROM (SELECT DISTINCT window_to, order_id FROM a) k JOIN archived_order_items USING (order_id)
             WHERE k.window_to = w.window_to) AS archive_lines
     FROM windows w
 )

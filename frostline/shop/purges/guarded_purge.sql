@@ -5,12 +5,16 @@ WITH versions AS (
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY archive_batch_id DESC) = 1
 ), judged AS (
     SELECT v.order_id, v.archive_batch_id,
-           CASE WHEN v.order_id IN (SELECT order_id FROM archived_orders JOIN latest_batch_rows USING (archive_batch_id) WHERE legal_hold)
+           CASE WHEN v.order_id IN (SELECT order_id FROM archived_orders JOIN latest_batch_rows USING (archive_batch_id)
+                                    WHERE legal_hold)
                 THEN 'held'
                 WHEN v.order_id NOT IN (SELECT order_id FROM shop_orders) THEN 'already_gone'
-                WHEN v.order_id IN (SELECT order_id FROM (SELECT * EXCLUDE (archive_batch_id) FROM versions EXCEPT FROM shop_orders))
+                WHEN v.order_id IN (SELECT order_id
+                                    FROM (SELECT * EXCLUDE (archive_batch_id) FROM versions EXCEPT FROM shop_orders))
                 THEN 'conflict'
-                WHEN v.order_id IN (SELECT order_id FROM (FROM shop_order_items EXCEPT SELECT * EXCLUDE (archive_batch_id) FROM archived_order_items))
+                WHEN v.order_id IN (SELECT order_id
+                        FROM (FROM shop_order_items
+                              EXCEPT SELECT * EXCLUDE (archive_batch_id) FROM archived_order_items))
                 THEN 'lines_missing' ELSE 'deleted' END AS outcome
     FROM versions v
 )

@@ -2,7 +2,8 @@
 WITH judged AS (
     SELECT a.archive_batch_id, a.order_id, s.order_id IS NULL AS gone,
            NOT gone AND (a.customer_id, a.status, a.amount, a.currency, a.created_at_utc, a.closed_at_utc)
-               IS NOT DISTINCT FROM (s.customer_id, s.status, s.amount, s.currency, s.created_at_utc, s.closed_at_utc) AS same
+               IS NOT DISTINCT FROM (s.customer_id, s.status, s.amount, s.currency, s.created_at_utc,
+                                     s.closed_at_utc) AS same
     FROM (SELECT DISTINCT * FROM archived_orders) a LEFT JOIN shop_orders s ON a.order_id = s.order_id
 )
 SELECT archive_batch_id, status, count(*) AS manifest_keys, count(*) FILTER (gone) AS deleted,

@@ -1,7 +1,8 @@
 -- uses: latest_batch_rows
 WITH marked AS (
     SELECT order_id, archive_batch_id, coalesce(legal_hold, false) AS held,
-           coalesce(closed_at_utc < (SELECT timezone('UTC', TIMESTAMP '2025-07-01 02:00:00' - to_years(archive_retention_years))
+           coalesce(closed_at_utc < (SELECT timezone('UTC',
+                   TIMESTAMP '2025-07-01 02:00:00' - to_years(archive_retention_years))
                                      FROM retention_policies WHERE feed = 'shop_orders'), false) AS overdue
     FROM archived_orders LEFT JOIN latest_batch_rows USING (archive_batch_id)
 ), removed_lines AS (

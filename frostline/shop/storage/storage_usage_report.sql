@@ -1,5 +1,6 @@
 -- uses: located_files, latest_batch_rows
-SELECT lake_zone, feed, coalesce(storage_class, 'standard') AS storage_class, count(*) AS files, sum(size_bytes)::BIGINT AS total_bytes,
+SELECT lake_zone, feed, coalesce(storage_class, 'standard') AS storage_class, count(*) AS files,
+       sum(size_bytes)::BIGINT AS total_bytes,
        coalesce(sum(size_bytes) FILTER (overdue AND legal_hold IS NOT TRUE), 0)::BIGINT AS expirable_bytes,
        coalesce(sum(size_bytes) FILTER (overdue AND legal_hold), 0)::BIGINT AS held_bytes
 FROM (

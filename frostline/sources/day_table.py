@@ -16,7 +16,6 @@ from frostline.functions.time import DAY_COLUMNS
 from frostline.operators.schemas import compare_schemas
 from frostline.operators.skew import SALT, join_skewed
 from frostline.plans.windows import DayRange
-from frostline.session import empty_frame
 from frostline.sources.storage import Folder, Ledger, write_files
 
 # A range of days, some day folders, or None for everything, rows without a day included.
@@ -24,13 +23,8 @@ Days = DayRange | Collection[str] | None
 
 _DAY_FIELDS = [StructField(name, StringType()) for name in DAY_COLUMNS]
 _DAY_PATTERN = "year=*/month=*/day=*"
-_DAY_FOLDER = "concat_ws('/', {})".format(
-    ", ".join(f"concat('{name}=', coalesce({name}, '__HIVE_DEFAULT_PARTITION__'))" for name in DAY_COLUMNS)
-)
-_LISTING = (
-    "path string NOT NULL, modificationTime timestamp NOT NULL, length bigint NOT NULL, content binary, "
-    "year string, month string, day string"
-)
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_DAY_FOLDER = " || '/' || ".join(f"'{name}=' || coalesce({name}, '{_NO_DAY}')" for name in DAY_COLUMNS)
 
 
 def day_folder() -> Column:
@@ -43,6 +37,12 @@ def day_folders_of(rows: DataFrame) -> list[str]:
     return sorted(row[0] for row in rows.select(*DAY_COLUMNS).distinct().select(day_folder()).collect())
 
 
+def _within(rows: DataFrame, days: Days) -> DataFrame:
+    if days is None:
+        return rows
+    return rows.where(days.partition_filter() if isinstance(days, DayRange) else is_one_of(_DAY_FOLDER, days))
+
+
 def _with_text_days(schema: StructType) -> StructType:
     data = [field for field in schema if field.name not in (*DAY_COLUMNS, SALT)]
     return StructType(data + _DAY_FIELDS).toNullable()
@@ -90,17 +90,11 @@ class DayTable:
         wanted = {folder.rsplit("/", 1)[0] for folder in days}
         return [f"{self.path}/{month}" for month in months if month in wanted]
 
-    def _load(self, reader: DataFrameReader, schema: StructType, days: Days) -> DataFrame:
+    def _load(self, reader: DataFrameReader, days: Days) -> DataFrame:
         self._rewrites.reload()
         if self._rewrites.latest.get("days"):
             raise UnfinishedRewrite(f"A rewrite of {self.path} was interrupted; run the job again to finish it")
-        locations = self._locations(days)
-        if not locations:
-            return empty_frame(self.spark, schema)
-        rows = reader.schema(schema).option("basePath", self.path).load(locations)
-        if days is None:
-            return rows
-        return rows.where(days.partition_filter() if isinstance(days, DayRange) else is_one_of(_DAY_FOLDER, days))
+        return reader.load(self._locations(days))
 
     def read(self, days: Days = None, *, scan_limit: int | None = None, skip_damaged: bool = False) -> DataFrame:
         """Read the given days; refuse to if they hold more than ``scan_limit`` bytes."""
@@ -111,12 +105,17 @@ class DayTable:
             scan_bytes = self.files(days).select(sum_or_zero("length")).first()[0]
             if scan_bytes > scan_limit:
                 raise ScanLimitExceeded(f"Reading {scan_bytes} bytes of {self.path} is over the limit of {scan_limit}")
-        return self._load(self.spark.read.format("parquet").option("ignoreCorruptFiles", skip_damaged), schema, days)
+        reader = self.spark.read.format("parquet").schema(schema)
+        return _within(self._load(reader.options(basePath=self.path, ignoreCorruptFiles=skip_damaged), days), days)
 
     def files(self, days: Days = None) -> DataFrame:
         """The ``path``, ``modificationTime``, ``length`` and day of each data file, from the listing alone."""
-        listing = self._load(self.spark.read.format("binaryFile"), StructType.fromDDL(_LISTING), days)
-        return listing.drop("content")
+        listing = self._load(self.spark.read.format("binaryFile").option("recursiveFileLookup", "true"), days)
+        day_parts = [
+            f"nullif(substring_index(split_part(path, '/', {place}), '=', -1), '{_NO_DAY}') AS {name}"
+            for place, name in enumerate(DAY_COLUMNS, -4)
+        ]
+        return _within(listing.selectExpr("path", "modificationTime", "length", *day_parts), days)
 
     def _prepare_write(self, rows: DataFrame) -> None:
         self.recover()
@@ -128,10 +127,10 @@ class DayTable:
         if current is None or len(incoming) > len(current) or not self._schemas.latest:
             self._schemas.append(incoming.jsonValue())
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Add rows. Running this twice adds them twice; the other ways of writing are safe to repeat."""
         self._prepare_write(rows)
-        write_files(rows, self.path, DAY_COLUMNS, append=True)
+        write_files(rows, self.path, DAY_COLUMNS, append=True, arranged=arranged)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows``, and no others. For loads that hold whole days."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from frostline.operators.children import child_count_column, with_child_counts, with_parent_date
+from frostline.operators.skew import narrowed_to
 from frostline.plans.entity import Child, Entity
 from frostline.plans.windows import TimeWindow
 from frostline.session import concurrently, durable
@@ -72,11 +73,14 @@ class FolderSource:
         return entity.select(self.table(entity.table), window)
 
     def child_rows(self, entity: Entity, child: Child, window: TimeWindow) -> DataFrame:
-        return self.table(child.table)
+        return self._rows_of(entity, child.table, self.select(entity, window))
+
+    def _rows_of(self, entity: Entity, table: str, parents: DataFrame) -> DataFrame:
+        return narrowed_to(self.table(table), parents.select(entity.key).toDF(entity.parent_keys[table]))
 
     def delete(self, entity: Entity, manifest: DataFrame) -> int:
-        parents = self.table(entity.table)
-        live = with_child_counts(parents, entity, {child: self.table(child.table) for child in entity.children})
+        parents, *children = (self._rows_of(entity, table, manifest) for table in entity.tables)
+        live = with_child_counts(parents, entity, dict(zip(entity.children, children)))
         guards = [name for name in parents.columns if name in manifest.columns]
         guards += [child_count_column(child) for child in entity.children]
         version = F.struct(*guards).alias("version")

@@ -30,8 +30,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._jvm = spark._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def _at(self, name: str) -> Any:
@@ -86,19 +85,24 @@ class Ledger:
         self.latest: dict[str, Any] = {}
         self.reload()
 
-    @property
-    def _next_name(self) -> str:
-        return f"{self.number + 1:010d}.json"
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"
 
     def reload(self) -> None:
-        """Pick up the records that others have added."""
-        if self._folder.exists(self._next_name):
-            name = self._folder.glob("[0-9]*.json")[-1]
-            self.number, self.latest = int(name.removesuffix(".json")), self._folder.read_json(name)
+        """Pick up the records that others have added. Numbers have no gaps, so the last is found without a listing."""
+        number, stride = self.number, 1
+        while stride:
+            if self._folder.exists(self._name(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number > self.number:
+            self.number, self.latest = number, self._folder.read_json(self._name(number))
 
     def append(self, record: Mapping[str, Any]) -> None:
         """Add the next record. Fails if another writer has added one since this ledger was loaded."""
-        self._folder.create_json(self._next_name, record)
+        self._folder.create_json(self._name(self.number + 1), record)
         self.number += 1
         self.latest = json.loads(json.dumps(record, default=str))
 

@@ -14,7 +14,6 @@ from typing import Any
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from frostline.errors import ArchiveError
@@ -97,9 +96,9 @@ class VersionedTables:
 
     def _scan(self, version: TableVersion, files: Collection[str] | None = None) -> DataFrame:
         """The live rows, or those of the given files, with the file of each in ``_file``."""
-        schema = StructType.fromJson(version.schema)
+        columns = (f"`{field['name']}`" for field in version.schema["fields"])
         wanted = ~is_one_of(_FILE, version.obsolete) if files is None else is_one_of(_FILE, files)
-        return self._listing(version).where(wanted).select(*schema.names, F.expr(f"{_FILE} AS _file"))
+        return self._listing(version).where(wanted).selectExpr(*columns, f"{_FILE} AS _file")
 
     def read(self, table: str) -> DataFrame:
         """The table as of the last commit. The result does not change with later commits."""

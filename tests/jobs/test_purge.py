@@ -69,6 +69,15 @@ def test_a_stopped_purge_leaves_whole_batches_and_resumes(shop, work, run):
     assert left_in(shop.source()) == ["abc", "aabc"]
 
 
+def test_a_window_resumes_after_its_refund_was_deleted(shop_with, work):
+    refund, sale = order("a", "2024-05-02", "-5.00"), order("b", "2024-05-02")
+    shop = shop_with(shop_orders=[refund, sale], archived_orders=in_batch("b1", refund, sale))
+    with stopped_at(VersionedTables, "commit", call=2):
+        windows(shop, work, dry_run=False, pace=ONE_BY_ONE)
+    assert windows(shop, work, dry_run=False).ok
+    assert left_in(shop.source(work)) == ["", ""]
+
+
 def test_a_failed_gate_refuses_everything(shop_with, work):
     shop = shop_with(shop_orders=[A, B], archived_orders=in_batch("b1", A))
     result = first_load(shop, work, dry_run=False)

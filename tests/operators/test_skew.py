@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from frostline.operators.skew import find_hot_keys, join_skewed, lookup, spread
+from frostline.operators.skew import find_hot_keys, join_skewed, lookup, narrowed_to, spread
 from tests.support import rows
 
 
@@ -35,3 +35,14 @@ def test_only_heavy_keys_are_hot(many, as_if_large):
 @pytest.mark.parametrize(("size", "tasks"), [(10, 1), (100_000, 4), (10**10, 1)])
 def test_only_middling_input_is_dealt_out(spark, size, tasks):
     assert spread(spark.range(0, size, 1, 1)).rdd.getNumPartitions() == tasks
+
+
+@pytest.mark.parametrize(("step", "expected"), [(1_000, 500), (2, 499_999)])
+def test_large_rows_are_narrowed_to_few_keys_exactly_and_to_many_by_range(spark, step, expected):
+    narrowed = narrowed_to(spark.range(1_000_000), spark.range(100_000, 600_000, step))
+    assert narrowed.count() == expected
+
+
+def test_keys_of_another_type_are_ranged_in_the_order_of_the_rows(spark, as_if_large):
+    texts = spark.range(9, 12).selectExpr("string(id) AS id")
+    assert rows(narrowed_to(spark.range(20), texts)) == [(9,), (10,), (11,)]

@@ -26,3 +26,10 @@ def test_two_writers_cannot_take_the_same_ledger_number(spark, work):
         second.append({"by": "second"})
     second.reload()
     assert (second.number, second.latest) == (1, {"by": "first"})
+
+
+def test_the_last_of_many_records_is_found(spark, work):
+    writer = Ledger(spark, work)
+    for number in range(1, 13):
+        writer.append({"number": number})
+        assert Ledger(spark, work).latest == {"number": number}

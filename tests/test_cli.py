@@ -95,6 +95,8 @@ def test_a_key_value_feed(spark, capsys, tmp_path):
     arguments = f"--export-id e1 --folder {export} --end 2024-07-01T00:00:00Z"
     feed.run(f"archive-export {arguments} --start 2024-06-01T00:00:00Z", exit_code=1)
     assert "|e1|committed|1|" in feed.run(f"archive-export {arguments}")
+    assert "passed" in feed.run(f"verify-export {arguments}")
+    feed.run(f"verify-export {arguments} --export-id never-archived", exit_code=1)
     assert "|incremental|" in feed.run("plan")
     assert "|K-1|" in feed.run("preview --day 2024-11-01")
     assert "1liveitems" in feed.run(f"merge-export {arguments}")
