@@ -1,8 +1,11 @@
-"""Extracting a large window in even chunks that can be retried one by one."""
+"""Extracting a large window in even chunks, of which only the unfinished ones are retried."""
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,56 +15,41 @@ from frostline.functions.time import whole_quotient
 from frostline.operators.ordering import with_position
 from frostline.plans.entity import Entity
 from frostline.plans.windows import TimeWindow
-from frostline.session import concurrently, empty_frame
 from frostline.sources.relational import Source
-from frostline.sources.storage import Folder, stored_once, write_once
+from frostline.sources.storage import Folder, stored_once, write_new_partitions, write_once
 
 
 def _chunk_starts(rows: DataFrame, entity: Entity, chunks: int) -> DataFrame:
     """The first time and key of each chunk, found from those two columns alone."""
     placed = with_position(rows.select(entity.date_column, entity.key), [entity.date_column, entity.key])
     total = max(placed.count(), 1)
-    scaled = F.col("position") * chunks
-    return placed.where(scaled % total < chunks).select(
-        (whole_quotient(scaled, total) + 1).cast("int").alias("chunk_no"),
+
+    def chunk_at(position: Column) -> Column:
+        return whole_quotient(position * chunks, total) + 1
+
+    position = F.col("position")
+    return placed.where((position == 0) | (chunk_at(position) > chunk_at(position - 1))).select(
+        chunk_at(position).cast("int").alias("chunk_no"),
         F.unix_micros(F.col(entity.date_column).cast("timestamp")).alias("micros"),
         F.col(entity.key).alias("key"),
     )
 
 
-def _from(start: Row, entity: Entity) -> Column:
-    """The rows at or after a chunk's start, as comparisons that the source can answer from an index."""
-    time, at = F.col(entity.date_column), F.timestamp_micros(F.lit(start.micros))
-    return (time >= at) & ((time > at) | (F.col(entity.key) >= start.key))
+def _chunk_ranges(starts: Sequence[Row], entity: Entity) -> dict[int, Column]:
+    """For each chunk, comparisons that a source can answer from an index. The outer chunks are open-ended."""
+    time, key = F.col(entity.date_column), F.col(entity.key)
 
+    def at_or_after(start: Row) -> Column:
+        instant = F.timestamp_micros(F.lit(start.micros))
+        return (time >= instant) & ((time > instant) | (key >= start.key))
 
-def extract_in_chunks(
-    source: Source, entity: Entity, window: TimeWindow, landing: str, batch_id: str, chunks: int = 8, at_once: int = 4
-) -> DataFrame:
-    """Land a window in chunks of equal size, ordered by time and key, and return the manifest of what landed.
+    reached = [F.lit(True), *map(at_or_after, starts[1:]), F.lit(False)]
+    return {start.chunk_no: own & ~following for start, (own, following) in zip(starts, pairwise(reached))}
 
-    Each chunk runs from its first key up to the next chunk's, so every row lies in exactly one even if the source
-    changes meanwhile. The cuts are stored first; a restart keeps them and reads only the unfinished chunks.
-    """
-    if chunks < 1 or at_once < 1:
-        raise ValueError("chunks and at_once must be at least 1")
-    spark, path = source.spark, f"{landing}/batch={batch_id}"
-    rows = source.select(entity, window)
-    if not Folder(spark, path).exists("_cuts/starts"):
-        write_once(_chunk_starts(rows, entity, chunks), f"{path}/_cuts/starts")
-    starts = sorted(spark.read.parquet(f"{path}/_cuts/starts").collect())
-
-    def land(index: int) -> None:
-        chunk = rows if index == 0 else rows.where(_from(starts[index], entity))
-        if index + 1 < len(starts):
-            chunk = chunk.where(~_from(starts[index + 1], entity))
-        write_once(chunk, f"{path}/chunk_no={starts[index].chunk_no}")
-
-    concurrently(spark, [partial(land, index) for index in range(len(starts))], at_once)
-    schema = rows.withColumn("chunk_no", F.lit(0)).schema
-    landed = spark.read.schema(schema).parquet(path) if starts else empty_frame(spark, schema)
+
+def _manifest(landed: DataFrame, entity: Entity) -> DataFrame:
     place = F.struct(entity.date_column, entity.key)
-    manifest = landed.groupBy("chunk_no").agg(
+    return landed.groupBy("chunk_no").agg(
         F.count("*").alias("row_count"),
         F.sum(entity.checksum_column or F.lit(0)).cast(TOTAL).alias("total_amount"),
         F.min(place)[entity.date_column].alias("first_at"),
@@ -69,4 +57,31 @@ def extract_in_chunks(
         F.max(place)[entity.date_column].alias("last_at"),
         F.max(place)[entity.key].alias("last_key"),
     )
-    return stored_once(manifest, f"{path}/_manifest/chunks")
+
+
+def extract_in_chunks(
+    source: Source, entity: Entity, window: TimeWindow, landing: str, batch_id: str, chunks: int = 8, at_once: int = 4
+) -> DataFrame:
+    """Land a window in chunks of equal size, ordered by time and key, and return the manifest of what landed.
+
+    Each chunk runs from its first key up to the next chunk's, so every row lies in exactly one even if rows arrive
+    meanwhile. ``at_once`` chunks share one read of the source. The cuts are stored first; a restart keeps them.
+    """
+    if chunks < 1 or at_once < 1:
+        raise ValueError("chunks and at_once must be at least 1")
+    spark, rows = source.spark, source.select(entity, window)
+    batch = Folder(spark, f"{landing}/batch={batch_id}")
+    if not batch.exists("cuts"):
+        write_once(_chunk_starts(rows, entity, chunks), f"{batch.path}/cuts")
+    ranges = _chunk_ranges(sorted(spark.read.parquet(f"{batch.path}/cuts").collect()), entity)
+
+    unfinished = [number for number in ranges if not batch.exists(f"rows/chunk_no={number}")]
+    for first in range(0, len(unfinished), at_once):
+        wave = {number: ranges[number] for number in unfinished[first : first + at_once]}
+        chunk_no = F.coalesce(*(F.when(in_range, number) for number, in_range in wave.items()))
+        numbered = rows.where(reduce(or_, wave.values())).withColumn("chunk_no", chunk_no)
+        write_new_partitions(numbered, f"{batch.path}/rows", ["chunk_no"], arranged=True)
+
+    reader = spark.read.schema(rows.withColumn("chunk_no", F.lit(0)).schema)
+    landed = reader.load([f"{batch.path}/rows"] if ranges else [], "parquet")
+    return stored_once(_manifest(landed, entity), f"{batch.path}/manifest")

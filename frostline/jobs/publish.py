@@ -20,7 +20,7 @@ from frostline.operators.verification import validate_days
 from frostline.operators.versions import BATCH_ID
 from frostline.plans.batches import UP_TO_PUBLISHED
 from frostline.plans.entity import Child, Entity
-from frostline.session import concurrently, durable
+from frostline.session import concurrently
 from frostline.sources.archive import Archive
 from frostline.sources.control_log import ControlLog, through_states
 from frostline.sources.day_table import DayTable
@@ -73,7 +73,7 @@ def publish_validated(
         raise SchemaMismatch(f"Landed rows do not fit the declared schema: {', '.join(map(str, blocking))}")
     spark, day = landed.sparkSession, utc_date(entity.date_column).alias("business_day")
     distinct = landed.select(*schema.names).distinct().select("*", day)
-    staged = durable(stored_once(distinct, f"{folder}/staging", ["business_day"]))
+    staged = stored_once(distinct, f"{folder}/staging", ["business_day"])
     manifest = stored_once(validate_days(staged.drop("business_day"), source, entity, dimensions), f"{folder}/manifest")
 
     judged = lookup(staged, manifest.select("business_day", "reason"), ["business_day"], "inner")

@@ -147,10 +147,10 @@ def write_once(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **o
     return True
 
 
-def write_new_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def write_new_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], **options: Any) -> None:
     """Like ``write_once`` for each folder of the first partition column: those that exist already stay as they are."""
     table, draft = Folder(rows.sparkSession, path), f"_drafts/{uuid.uuid4().hex}"
-    write_files(rows, f"{table.path}/{draft}", partition_by)
+    write_files(rows, f"{table.path}/{draft}", partition_by, **options)
     for name in Folder(rows.sparkSession, f"{table.path}/{draft}").glob(f"{partition_by[0]}=*"):
         if not table.exists(name):
             table.move(f"{draft}/{name}", name)

@@ -53,13 +53,13 @@ def test_an_extract_redoes_only_unfinished_chunks(spark, shop_with, work):
     def run():
         return extract.extract_in_chunks(source, ORDERS, TimeWindow.up_to(at("2025-01-01")), work, "b", 3, at_once=1)
 
-    with stopped_at(extract, "write_once", call=3):
+    with stopped_at(extract, "write_new_partitions", call=2):
         run()
-    finished = data_files(work)
-    assert {file.split("/")[1] for file in finished} == {"chunk_no=1"}
+    finished = data_files(f"{work}/batch=b/rows")
+    assert {Path(file).parent.name for file in finished} == {"chunk_no=1"}
     manifest = rows(run(), "chunk_no", "row_count", "first_key", "last_key")
     assert manifest == [(1, 3, "o0", "o2"), (2, 2, "o3", "o4"), (3, 2, "o5", "o6")]
-    assert finished < data_files(work)
+    assert finished < data_files(f"{work}/batch=b/rows")
 
 
 def test_fewer_rows_than_chunks_leave_chunks_out(shop_with, work):
