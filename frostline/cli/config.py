@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from frostline.functions.attributes import Attribute
 from frostline.functions.extended_json import Field
 from frostline.jobs.daily import Feed, PurgeMode
-from frostline.jobs.purge import Pace
+from frostline.jobs.manifests import Pace
 from frostline.jobs.restore import Owner
 from frostline.operators.documents import ID
 from frostline.operators.files import MIB, SCAN_LIMIT_BYTES

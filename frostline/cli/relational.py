@@ -11,15 +11,16 @@ from frostline.cli.config import Run
 from frostline.errors import ArchiveError, VerificationFailed
 from frostline.jobs import bootstrap, removal
 from frostline.jobs import purge as purges
-from frostline.jobs.daily import seed_feeds
+from frostline.jobs.daily import Feed, seed_feeds
 from frostline.jobs.extract import extract_in_chunks
 from frostline.jobs.restore import restore as restore_rows
 from frostline.jobs.windows import archive_window, batch_id_of, verify_windows
 from frostline.operators.lifecycle import source_status
 from frostline.operators.versions import BATCH_ID
-from frostline.plans.watermarks import plan_windows
+from frostline.plans.batches import holds_on
+from frostline.plans.watermarks import plan_seeds, plan_windows
 from frostline.plans.windows import TimeWindow, retention_cutoff
-from frostline.sources.archive import read_landing
+from frostline.sources.archive import Archive, read_landing
 from frostline.sources.jdbc import JdbcSource
 from frostline.streaming.changes import follow_replica
 from frostline.streaming.files import landed_files
@@ -32,6 +33,18 @@ def _landed_cutoff(run: Run) -> datetime:
     return cutoff
 
 
+def _refuse_if_held(run: Run, window: TimeWindow) -> None:
+    held = holds_on(run.control.read(), run.config.name, window).first()
+    if held:
+        raise ArchiveError(f"Batch {held[BATCH_ID]} is under legal hold; purge-due deletes around holds")
+
+
+def _written_zones(feed: Feed) -> list[Archive]:
+    """The raw zone, if all its tables have been written, and then the curated one."""
+    has_raw = all(feed.raw.table(table).schema for table in feed.entity.tables)
+    return [feed.raw, feed.curated] if has_raw else [feed.curated]
+
+
 def first_load(run: Run) -> str:
     """Archive all cold rows with their children straight from the source, and set the first watermark."""
     return run.relational_feed().load_first(run.cutoff)
@@ -70,6 +83,7 @@ def purge_landing(run: Run, *, apply: bool = False) -> DataFrame:
     """Delete the rows that the landed load archived, and their children, which it did not archive."""
     feed = run.relational_feed()
     folder, cutoff = f"{feed.work}/first_load", _landed_cutoff(run)
+    _refuse_if_held(run, TimeWindow.up_to(cutoff))
     result = purges.purge_first_load(
         feed.source, feed.curated, feed.entity, cutoff, folder, dry_run=not apply, pace=feed.pace
     )
@@ -85,10 +99,12 @@ def plan(run: Run) -> DataFrame:
 
 def daily(run: Run) -> str:
     """Archive the next window, verify and purge it as the file says, and commit the watermark."""
-    outcome = run.relational_feed().advance_to(run.cutoff)
-    if outcome == "no_watermark":
+    standing = plan_seeds(run.policy("batch"), run.control.read()).first().action
+    if standing == "no_bootstrap":
         raise ArchiveError(f"Feed {run.config.name} has no watermark; run first-load")
-    return outcome
+    if standing in ("column_conflict", "path_conflict"):
+        raise ArchiveError(f"The watermark of {run.config.name} belongs to other settings: {standing}")
+    return run.relational_feed().advance_to(run.cutoff)
 
 
 def archive(run: Run, *, start: datetime, end: datetime) -> str:
@@ -117,6 +133,7 @@ def purge(run: Run, *, start: datetime, end: datetime, apply: bool = False) -> D
     """Verify each day of a span and delete those that pass; fail afterwards if any did not."""
     feed, span = run.relational_feed(), TimeWindow(start, end)
     folder = f"{feed.work}/{batch_id_of(feed.name, span)}"
+    _refuse_if_held(run, span)
     verification, result = purges.purge_windows(
         feed.source, feed.curated, feed.entity, span, folder, dry_run=not apply, pace=feed.pace
     )
@@ -159,13 +176,15 @@ def restore(run: Run, *, batch: str) -> DataFrame:
 
 
 def expire(run: Run) -> DataFrame:
-    """Remove the archived rows that are past the archive retention and off legal hold."""
+    """Remove the rows that are past the archive retention and off legal hold from both zones."""
     feed, years = run.relational_feed(), run.config.archive_retention_years
-    return removal.expire(feed.curated, feed.entity, run.control.read(), years, run.time, run.folder("audit"))
+    for zone in _written_zones(feed):
+        counts = removal.expire(zone, feed.entity, run.control.read(), years, run.time, run.folder("audit"))
+    return counts
 
 
 def roll_back(run: Run) -> DataFrame:
-    """Remove the rows of failed batches from the archive, unless they are the only copy."""
+    """Remove the rows of failed batches from the curated zone, unless they are the only copy."""
     feed = run.relational_feed()
     return removal.roll_back_failed(feed.curated, feed.entity, feed.source.table(feed.entity.table), run.control)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from frostline.functions.rows import first_that_applies
-from frostline.jobs.purge import Pace
+from frostline.jobs.manifests import Pace
 from frostline.operators.ordering import with_batch_numbers
 from frostline.session import durable
 from frostline.sources.versioned import VersionedTables

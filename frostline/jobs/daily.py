@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from frostline.errors import VerificationFailed
 from frostline.jobs.bootstrap import FIRST_LOAD_SUFFIX
-from frostline.jobs.purge import Pace, purge_windows
+from frostline.jobs.manifests import Pace
+from frostline.jobs.purge import purge_windows
 from frostline.jobs.windows import archive_window, batch_id_of
 from frostline.operators.versions import BATCH_ID
 from frostline.plans.batches import FAILURES, MAIN_LINE, UP_TO_PUBLISHED

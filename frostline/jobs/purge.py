@@ -6,110 +6,28 @@ never by evaluating its selection again. A row that arrives or changes in betwee
 
 from __future__ import annotations
 
-import logging
 import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass
 from datetime import datetime
-from itertools import starmap
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frostline.functions.rows import first_that_applies, folder_name, sum_or_zero
-from frostline.functions.time import whole_quotient
+from frostline.functions.rows import first_that_applies, folder_name
 from frostline.jobs.bootstrap import verify_first_load
+from frostline.jobs.manifests import Pace, PurgeResult, apply_manifest
 from frostline.jobs.windows import Verification, verify_windows
-from frostline.operators.children import all_child_rows, child_count_column, child_proof, with_child_counts
+from frostline.operators.children import child_count_column, child_proof, with_child_counts
 from frostline.operators.ordering import with_batch_numbers
 from frostline.operators.skew import lookup
 from frostline.operators.verification import with_archived_flag
 from frostline.operators.versions import BATCH_ID, packed
-from frostline.plans.batches import AWAITING_PURGE, VISIBLE, batch_states
+from frostline.plans.batches import AWAITING_PURGE, VISIBLE, batch_states, held_batches
 from frostline.plans.entity import Entity
 from frostline.plans.windows import TimeWindow
-from frostline.session import concurrently
+from frostline.session import concurrently, durable
 from frostline.sources.archive import Archive
 from frostline.sources.relational import Source
-from frostline.sources.storage import Folder, Ledger, stored_once, write_once
-
-log = logging.getLogger(__name__)
-
-
-class Step(NamedTuple):
-    """Consecutive batches of a manifest, by the ``batch_start`` of the first and the last, and their number of keys."""
-
-    first: int
-    last: int
-    keys: int
-
-    def of(self, manifest: DataFrame) -> DataFrame:
-        return manifest.where(f"batch_start BETWEEN {self.first} AND {self.last}")
-
-
-@dataclass(frozen=True)
-class Pace:
-    """How a purge is cut up.
-
-    ``batch_size`` keys are deleted in one transaction. Progress is saved after ``batches_per_step`` batches, or only
-    at the end if that is None, which suits folders: they rewrite each affected file once per step.
-    """
-
-    batch_size: int = 500
-    batches_per_step: int | None = None
-
-    def steps(self, manifest: DataFrame, done_through: int | None) -> Iterator[Step]:
-        """The steps that are still to do, in order."""
-        to_do = manifest if done_through is None else manifest.where(f"batch_start > {done_through}")
-        bounds = F.min("batch_start").alias("first"), F.max("batch_start"), F.count("*").alias("keys")
-        if self.batches_per_step is None:
-            return starmap(Step, to_do.agg(*bounds).where("keys > 0").collect())
-        step = whole_quotient(F.col("batch_start"), self.batch_size * self.batches_per_step).alias("step")
-        return starmap(Step, to_do.groupBy(step).agg(*bounds).drop("step").orderBy("first").toLocalIterator())
-
-
-def apply_manifest(source: Source, entity: Entity, manifest: DataFrame, folder: str, pace: Pace) -> DataFrame:
-    """Delete the rows whose ``outcome`` is 'deleted', resuming after the last step that ``folder`` records.
-
-    Returns the manifest, in which rows that changed before their turn came now have the outcome 'conflict'.
-    """
-    progress = Ledger(source.spark, f"{folder}/_progress")
-    planned = manifest.where("outcome = 'deleted'").drop("outcome", "batch_no")
-    for step in pace.steps(planned, progress.latest.get("done_through")):
-        deleted = source.delete(entity, step.of(planned))
-        unaccounted = progress.latest.get("unaccounted", 0) + step.keys - deleted
-        progress.append({"done_through": step.last, "deleted": deleted, "unaccounted": unaccounted})
-        log.info("Deleted %d of %d rows of %s", deleted, step.keys, entity.table)
-    if not progress.latest.get("unaccounted"):
-        return manifest
-    remaining = source.table(entity.table).selectExpr(entity.key, "true AS _remains")
-    outcome = F.expr("if(outcome = 'deleted' AND _remains, 'conflict', outcome)")
-    return manifest.join(remaining, entity.key, "left").withColumn("outcome", outcome).drop("_remains")
-
-
-def deleted_child_rows(entity: Entity) -> Column:
-    return F.when(F.col("outcome") == "deleted", all_child_rows(entity)).otherwise(0).alias("deleted_child_rows")
-
-
-@dataclass(frozen=True)
-class PurgeResult:
-    """``rows`` has one row per key with its ``batch_no`` and ``outcome``; in a dry run, the outcome it would have."""
-
-    entity: Entity
-    ok: bool
-    rows: DataFrame
-
-    def summary(self) -> DataFrame:
-        """One row with the deleted rows, child rows and batches, and the rows that were spared."""
-        outcome = F.col("outcome")
-        return self.rows.agg(
-            F.lit(self.ok).alias("ok"),
-            F.count_if(outcome == "deleted").alias("deleted_rows"),
-            sum_or_zero(deleted_child_rows(self.entity)).alias("deleted_child_rows"),
-            F.count_if(~outcome.isin("deleted", "refused")).alias("skipped_rows"),
-            F.count_distinct(F.when(outcome == "deleted", F.col("batch_start"))).alias("batches"),
-        )
+from frostline.sources.storage import Folder, stored_once, write_once
 
 
 def _judge_first_load(source: Source, archive: Archive, entity: Entity, scope: TimeWindow, pace: Pace) -> DataFrame:
@@ -242,6 +160,17 @@ def _judge_guarded(
     return judged.select(*kept, first_that_applies(outcome, "deleted").alias("outcome"))
 
 
+def _with_later_holds(
+    manifest: DataFrame, source: Source, archive: Archive, entity: Entity, log_rows: DataFrame
+) -> DataFrame:
+    """Spare the rows of an earlier manifest that are still in the source and have come under legal hold since."""
+    copies = archive.read(entity.table, like=manifest.schema).select(entity.key, BATCH_ID)
+    held = lookup(copies, held_batches(log_rows), [BATCH_ID], "inner").drop(BATCH_ID).distinct()
+    remaining = held.join(source.table(entity.table), entity.key, "left_semi")
+    marked = manifest.join(remaining, entity.key, "left")
+    return durable(marked.withColumn("outcome", F.expr("if(held, 'held', outcome)")).drop("held"))
+
+
 def purge_guarded(
     source: Source,
     archive: Archive,
@@ -256,11 +185,11 @@ def purge_guarded(
     """Delete the rows of batches past their grace period that are off legal hold, unchanged and archived line by line.
 
     The outcome of the others is held, already_gone, conflict or lines_missing; none is ever forced. ``folder`` keeps
-    the manifest, the progress and the counts per archive batch.
+    the manifest, the progress and the counts per archive batch. A resumed purge also heeds holds placed meanwhile.
     """
     spark, path = source.spark, f"{folder}/manifest"
     if not dry_run and Folder(spark, path).exists():
-        manifest = spark.read.parquet(path)
+        manifest = _with_later_holds(spark.read.parquet(path), source, archive, entity, log_rows)
     else:
         judged = _judge_guarded(source, archive, entity, log_rows, published_by)
         manifest = with_batch_numbers(judged, [entity.key], pace.batch_size)

@@ -90,7 +90,7 @@ def expire(
     ]
     totals, *removals = concurrently(spark, [partial(durable, totals), *searches])
 
-    trail = stacked([r.located.withColumn("table_name", F.lit(table)) for table, r in zip(entity.tables, removals)])
+    trail = stacked(removal.located.withColumn("table_path", F.lit(removal.table.path)) for removal in removals)
     write_once(trail.withColumn("limit", F.lit(limit)), f"{audit}/run={uuid.uuid4().hex}")
     of_parents, *of_children = removals
     concurrently(spark, [removal.apply for removal in of_children])

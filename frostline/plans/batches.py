@@ -13,6 +13,7 @@ from frostline.functions.time import MICROS_PER_SECOND, micros_between, plus_day
 from frostline.operators.ordering import in_sequence
 from frostline.operators.skew import lookup
 from frostline.operators.versions import BATCH_ID, newest
+from frostline.plans.windows import TimeWindow
 
 # The states of a batch, and the steps between them that are legal.
 MAIN_LINE = ("PLANNED", "INGESTING", "INGESTED", "VALIDATING", "PUBLISHED", "GRACE_PERIOD", "PURGING", "COMPLETED")
@@ -56,6 +57,13 @@ def held_batches(log: DataFrame) -> DataFrame:
     return batch_states(log).where("held").select(BATCH_ID, "held")
 
 
+def holds_on(log: DataFrame, feed: str, window: TimeWindow) -> DataFrame:
+    """The ids of the feed's batches that are under legal hold and may have rows in the window."""
+    held = newest(log.where(F.col("feed") == feed), [BATCH_ID], ["log_id"]).where("legal_hold")
+    apart = (F.col("low_watermark") >= window.end) | (F.col("high_watermark") <= window.start)
+    return held.where(~F.coalesce(apart, F.lit(False))).select(BATCH_ID)
+
+
 def control_rows(log: DataFrame) -> DataFrame:
     """Each feed's published row with the greatest high watermark. Failed attempts never move a watermark."""
     published = log.where(_is_published() & F.col("high_watermark").isNotNull())

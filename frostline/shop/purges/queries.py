@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from frostline.functions.rows import TOTAL
 from frostline.jobs import purge
 from frostline.jobs.bootstrap import verify_first_load
+from frostline.jobs.manifests import deleted_child_rows
 from frostline.jobs.restore import Owner, restore
 from frostline.jobs.windows import verify_windows
 from frostline.operators import ordering
@@ -39,7 +40,7 @@ def bootstrap_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the archived orders of the first load with their lines, and show what became of each order in scope."""
     shop, work = Shop(spark, data_dir), new_workspace(spark, "purge")
     result = purge.purge_first_load(shop.source(work), shop.archive(), ORDERS, FIRST_LOAD.end, work, dry_run=False)
-    return result.rows.select("order_id", "batch_no", "outcome", purge.deleted_child_rows(ORDERS))
+    return result.rows.select("order_id", "batch_no", "outcome", deleted_child_rows(ORDERS))
 
 
 def daily_window_verify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def daily_window_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, work = Shop(spark, data_dir), new_workspace(spark, "purge")
     _, result = purge.purge_windows(shop.source(work), shop.archive(), ORDERS, DAILY_WINDOWS, work, dry_run=False)
     deleted = result.rows.where(F.col("outcome") == "deleted")
-    return deleted.select("order_id", "window_to", "batch_no", purge.deleted_child_rows(ORDERS))
+    return deleted.select("order_id", "window_to", "batch_no", deleted_child_rows(ORDERS))
 
 
 def guarded_purge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def guarded_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     result = purge.purge_guarded(
         shop.source(work), shop.archive(), ORDERS, shop["batch_log"], PUBLISHED_BY, work, dry_run=False
     )
-    return result.rows.select("order_id", BATCH_ID, "outcome", purge.deleted_child_rows(ORDERS))
+    return result.rows.select("order_id", BATCH_ID, "outcome", deleted_child_rows(ORDERS))
 
 
 def purge_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing, contextmanager
-from datetime import datetime
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +63,7 @@ class JdbcSource:
 
     def _read_in_parallel(self, relation: str, column: str, low: Any, high: Any) -> DataFrame:
         """The bounds only place the cuts between the connections; they do not filter."""
-        if isinstance(low, datetime):
+        if isinstance(low, date):
             low, high = (f"{bound:%Y-%m-%d %H:%M:%S}" for bound in (low, high))
         if low is None or low >= high:
             return self._read(relation)

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from frostline.jobs.conditional import Collection
-from frostline.jobs.purge import Pace
+from frostline.jobs.manifests import Pace
 from frostline.sources.versioned import VersionedTables
 from tests.support import rows, stopped_at
 

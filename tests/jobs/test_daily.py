@@ -7,7 +7,7 @@ import pytest
 from frostline.errors import VerificationFailed
 from frostline.jobs import daily
 from frostline.jobs.daily import Feed, PurgeMode, seed_feeds
-from frostline.jobs.purge import Pace
+from frostline.jobs.manifests import Pace
 from frostline.operators.views import published_rows
 from frostline.plans.batches import illegal_steps
 from frostline.shop.dataset import LINES, ORDERS

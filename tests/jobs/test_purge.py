@@ -8,7 +8,7 @@ import pytest
 
 from frostline import TimeWindow
 from frostline.jobs import purge
-from frostline.jobs.purge import Pace
+from frostline.jobs.manifests import Pace, apply_manifest
 from frostline.jobs.restore import Owner, restore
 from frostline.shop.dataset import LINES, ORDERS
 from frostline.sources.versioned import VersionedTables
@@ -78,6 +78,15 @@ def test_a_window_resumes_after_its_refund_was_deleted(shop_with, work):
     assert left_in(shop.source(work)) == ["", ""]
 
 
+def test_a_hold_placed_while_a_purge_is_stopped_is_heeded(spark, shop, work):
+    with stopped_at(VersionedTables, "commit", call=2):
+        guarded(shop, work, dry_run=False, pace=ONE_BY_ONE)
+    holds = frame(spark, "batch_log", log_rows(*((batch, "PURGING", {"legal_hold": True}) for batch in ("b1", "b2"))))
+    resumed = purge.purge_guarded(shop.source(work), shop.archive(), ORDERS, holds, CUTOFF, work, dry_run=False)
+    assert dict(rows(resumed.rows, "order_id", "outcome")) == {"a": "deleted", "b": "held", "gone": "already_gone"}
+    assert left_in(shop.source(work)) == ["bc", "bc"]
+
+
 def test_a_failed_gate_refuses_everything(shop_with, work):
     shop = shop_with(shop_orders=[A, B], archived_orders=in_batch("b1", A))
     result = first_load(shop, work, dry_run=False)
@@ -89,7 +98,7 @@ def test_what_arrives_after_verification_is_not_deleted(spark, shop, work):
     planned, source = windows(shop, work).rows, shop.source(work)
     late = {ORDERS.table: [order("z", "2024-05-02T13:00")], LINES.table: [line(9, "a")]}
     source.insert(ORDERS, {table: frame(spark, table, records) for table, records in late.items()})
-    done = purge.apply_manifest(source, ORDERS, planned, work, Pace())
+    done = apply_manifest(source, ORDERS, planned, work, Pace())
     assert rows(done, "order_id", "outcome") == [("a", "conflict"), ("b", "deleted")]
     assert left_in(source) == ["acz", "aaac"]
 

@@ -43,7 +43,8 @@ def test_a_resumed_expiry_spares_holds_and_touches_only_days_with_expired_rows(s
     assert left_in(archive) == [["held", "sole", "young"]] * 2
     assert untouched < data_files(f"{work}/curated")
     audit = shop.spark.read.parquet(f"{work}/audit")
-    assert set(rows(audit, "table_name", "archive_batch_id", "rows")) == {(table, "old", 1) for table in ORDERS.tables}
+    removed = {(path, "old", 1) for path in archive.paths.values()}
+    assert set(rows(audit, "table_path", "archive_batch_id", "rows")) == removed
 
 
 def test_without_a_retention_nothing_expires(shop, archive, work):

@@ -9,7 +9,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from frostline import TimeWindow
-from frostline.jobs.purge import Pace, apply_manifest, purge_windows
+from frostline.jobs.manifests import Pace, apply_manifest
+from frostline.jobs.purge import purge_windows
 from frostline.jobs.restore import restore
 from frostline.jobs.windows import archive_window
 from frostline.shop.dataset import LINES, ORDERS

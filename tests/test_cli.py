@@ -64,13 +64,19 @@ def test_the_life_of_a_relational_feed(spark, orders, work):
     assert "|CLOSED|2|20.00|" in orders.run("summary --day 2024-05-01 --through 2024-05-31")
 
     orders.run("hold --batch orders-20240503")
+    orders.run("purge --start 2024-04-01T00:00:00Z --end 2024-05-04T00:00:00Z --apply", exit_code=1)
+    assert "|true|1|1|0|1|" in orders.run("purge --start 2024-05-03T00:00:00Z --end 2024-05-04T00:00:00Z")
     assert "|true|1|1|1|1|" in orders.run("purge-due --apply", "2999-01-01T00:00:00Z")
     orders.run("status", output=["--output", work])
     assert rows(spark.read.parquet(work), "total_rows", "total_lines") == [(2, 1)]
     assert "|insert|1|" in orders.run("restore --batch orders-20240504")
     assert "|orders-20240504|1|1|0|0|1|" in orders.run("expire", "2999-01-01T00:00:00Z")
+    assert rows(spark.read.parquet(f"{orders.file.parent}/root/raw/orders"), "order_id") == [("first",)]
     assert "|orders-20240503|" in orders.run("inventory")
 
+    orders.file.write_text(orders.file.read_text().replace("closed_at_utc", "created_at_utc"))
+    orders.run("daily", exit_code=1)
+
 
 def test_a_landed_first_load_hands_over_to_windows(orders):
     orders.run("verify-landing", exit_code=1)
