@@ -14,9 +14,10 @@ from frostline.operators.documents import RECORD_SCHEMA
 from frostline.plans.watermarks import plan_exports
 from frostline.sources.archive import read_landing
 from frostline.sources.catalog import register
-from frostline.sources.exports import Export, ExportFormat
+from frostline.sources.exports import LINE_SCHEMA, Export, ExportFormat
 from frostline.sources.versioned import VersionedTables
 from frostline.streaming.documents import follow_queue
+from frostline.streaming.exports import follow_exports
 from frostline.streaming.files import landed_files
 
 
@@ -64,6 +65,13 @@ def merge_export(
     return f"{live.count()} live items"
 
 
+def follow(run: Run, *, folder: str) -> str:
+    """Append each new item version among the landed JSON lines in a folder to a table of its own, exactly once."""
+    lines, target = landed_files(run.spark, folder, LINE_SCHEMA, "json"), f"{run.curated.path}_versions"
+    follow_exports(lines, run.config.declaration, target, f"{run.folder('work')}/stream")
+    return target
+
+
 def archive(run: Run, *, folder: str) -> str:
     """Archive the cold, finished documents among the Parquet records in a folder."""
     batch = f"{run.folder('work')}/batch-{run.cutoff:%Y%m%d}"
@@ -80,5 +88,5 @@ def queue(run: Run, *, folder: str) -> DataFrame:
     return queued.where("is_due")
 
 
-ITEM_COMMANDS = (plan, archive_export, verify_export, merge_export)
+ITEM_COMMANDS = (plan, archive_export, verify_export, merge_export, follow)
 DOCUMENT_COMMANDS = (archive, queue)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 
+# The accepted spellings of times, numbers and bytes.
 TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
 NUMBER_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 BASE64_TEXT = r"^[A-Za-z0-9+/]*={0,2}\z"

@@ -97,6 +97,7 @@ def publish_masked(
     """Write a table with some columns replaced by tokens, and return it as stored.
 
     ``masks`` maps a clear column to its token's name and function. Neither the clear values nor the salt are written.
+    The salt does appear in the query plan; ``spark.sql.redaction.string.regex`` keeps it out of Spark's event log.
     """
     unknown = set(masks) - set(rows.columns)
     if unknown:

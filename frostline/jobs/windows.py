@@ -26,6 +26,7 @@ from frostline.sources.relational import Source, select_children
 
 log = logging.getLogger(__name__)
 
+# About ten years. A longer span is taken for a mistyped time.
 MAX_VERIFIED_DAYS = 3_660
 
 

@@ -27,6 +27,7 @@ SMALL_FILE_BYTES = 128 * MIB
 TARGET_FILE_BYTES = 512 * MIB
 SCAN_LIMIT_BYTES = 1_024 * MIB
 
+# A data file's path, with its day captured. Names that start with _ or . are markers and temporary files.
 DATA_FILE = r"^curated/[^/]+/year=((?!0000)\d{4}/month=\d\d/day=\d\d)/[^/_.][^/]*\.parquet\z"
 
 

@@ -14,9 +14,12 @@ BROADCAST_ROWS = ("spark.frostline.broadcastRows", 200_000)
 # Input whose files are no larger than this times a setting above is small enough to need no count or sample.
 STORED_BYTES_PER_ROW = 24
 
+# The sample holds this many rows of a key that is just hot. Keys beyond the heaviest thousand need no splitting.
 SAMPLED_ROWS_PER_HOT_KEY = 200
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 1_024
+
+# The stored bytes that are worth a task of their own, and those that keep a core busy.
 SMALLEST_SPLIT_BYTES = 32 << 10
 FULL_SPLIT_BYTES = 32 << 20
 

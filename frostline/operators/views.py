@@ -17,6 +17,7 @@ from frostline.operators.versions import BATCH_ID, newest, newest_copies
 from frostline.plans.batches import VISIBLE, batches_in
 from frostline.plans.entity import Entity
 
+# The rows of a saved preview.
 PREVIEW_ROWS = 20
 
 

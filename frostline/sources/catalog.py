@@ -11,6 +11,7 @@ from frostline.plans.entity import check_names
 from frostline.sources.day_table import DayTable
 from frostline.sources.storage import Folder
 
+# The rows that a smoke query asks for.
 SMOKE_ROWS = 10
 
 

@@ -10,7 +10,8 @@ import pytest
 from frostline.cli.config import load_config
 from frostline.cli.main import main
 from frostline.shop.dataset import ORDER_DOCUMENTS, ORDER_ITEMS, ORDERS
-from tests.builders import change, document, item, line, order, record, write_table
+from frostline.sources.exports import land_lines
+from tests.builders import change, document, export_lines, frame, item, line, order, record, write_table
 from tests.support import rows
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
@@ -21,7 +22,7 @@ class Feed:
 
     def __init__(self, spark, capsys, folder, example, source=""):
         self.spark, self.capsys, self.file = spark, capsys, folder / example
-        text = re.sub(r"s3a://[\w/-]+", str(folder / "root"), (EXAMPLES / example).read_text())
+        text = re.sub(r"hdfs://[\w/-]+", str(folder / "root"), (EXAMPLES / example).read_text())
         self.file.write_text(re.sub(r"catalog_prefix.*", "", text).split("[source]")[0] + source)
 
     def run(self, command, time="2024-08-01T02:00:00Z", exit_code=0, output=()):
@@ -108,6 +109,13 @@ def test_a_key_value_feed(spark, capsys, tmp_path):
     assert "1liveitems" in feed.run(f"merge-export {arguments}")
 
 
+def test_landed_export_lines_are_followed(spark, capsys, tmp_path, work):
+    lines = export_lines("e1", None, "2024-07-01", [{"Item": item("K-1")}] * 2)
+    land_lines(frame(spark, "kv_export_lines", lines), work)
+    target = Feed(spark, capsys, tmp_path, "kv_orders.toml").run(f"follow --folder {work}").strip()
+    assert rows(spark.read.parquet(target), "order_id") == [("K-1",)]
+
+
 def test_a_document_feed(spark, capsys, tmp_path, work):
     feed = Feed(spark, capsys, tmp_path, "doc_orders.toml")
     records = [record(1, "snapshot", document("D-1", "2024-01-01T00:00:00Z"))]
