@@ -146,9 +146,12 @@ def purge_due(run: Run, *, apply: bool = False) -> DataFrame:
     """Delete the unchanged rows of all batches that are past their grace period and off legal hold."""
     feed, published_by = run.relational_feed(), retention_cutoff(run.time, run.config.grace_period_days)
     folder, log_rows = f"{feed.work}/due-{run.time:%Y%m%d}", run.control.read()
-    return purges.purge_guarded(
+    result = purges.purge_guarded(
         feed.source, feed.curated, feed.entity, log_rows, published_by, folder, dry_run=not apply, pace=feed.pace
-    ).summary()
+    )
+    if apply:
+        purges.log_purged_batches(result, run.control)
+    return result.summary()
 
 
 def reclaim(run: Run) -> str:

@@ -20,12 +20,13 @@ from frostline.operators.children import child_count_column, child_proof, with_c
 from frostline.operators.ordering import with_batch_numbers
 from frostline.operators.skew import lookup
 from frostline.operators.verification import with_archived_flag
-from frostline.operators.versions import BATCH_ID, packed
+from frostline.operators.versions import BATCH_ID, newest, packed
 from frostline.plans.batches import AWAITING_PURGE, VISIBLE, batch_states, held_batches
 from frostline.plans.entity import Entity
 from frostline.plans.windows import TimeWindow
 from frostline.session import concurrently, durable
 from frostline.sources.archive import Archive
+from frostline.sources.control_log import ControlLog
 from frostline.sources.relational import Source
 from frostline.sources.storage import Folder, stored_once, write_once
 
@@ -199,3 +200,18 @@ def purge_guarded(
     rows = apply_manifest(source, entity, manifest, folder, pace)
     write_once(rows.groupBy(BATCH_ID, "outcome").count(), f"{folder}/counts", file_format="json")
     return PurgeResult(entity, True, rows)
+
+
+def log_purged_batches(result: PurgeResult, control: ControlLog) -> None:
+    """After ``purge_guarded``, log each batch as COMPLETED, or as PURGE_PARTIAL if some of its rows were spared."""
+    counts = result.rows.groupBy(BATCH_ID).agg(
+        F.expr("count_if(outcome IN ('deleted', 'already_gone')) AS gone"),
+        F.expr("count_if(outcome NOT IN ('deleted', 'already_gone')) AS spared"),
+    )
+    latest = newest(control.read(), [BATCH_ID], ["log_id"]).where("status != 'COMPLETED' AND legal_hold IS NOT TRUE")
+    steps = "if(status = 'PUBLISHED', 'GRACE_PERIOD', NULL), 'PURGING', if(spared > 0, 'PURGE_PARTIAL', 'COMPLETED')"
+    control.record_rows(
+        latest.join(counts, BATCH_ID)
+        .withColumns({"purged_record_count": F.col("gone"), "purge_conflict_count": F.col("spared")})
+        .withColumn("status", F.expr(f"explode(array_compact(array({steps})))"))
+    )

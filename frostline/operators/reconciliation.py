@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from frostline.functions.rows import TOTAL, all_that_apply, first_that_applies, sum_or_zero
 from frostline.functions.time import utc_date
 from frostline.operators.children import child_proof, copies_on_both_sides
-from frostline.operators.skew import lookup
+from frostline.operators.skew import join_skewed, lookup
 from frostline.operators.versions import BATCH_ID, newest_copies, packed
 from frostline.plans.batches import PURGE_STARTED, batch_states
 from frostline.plans.entity import Child, Entity
@@ -19,9 +19,11 @@ from frostline.plans.entity import Child, Entity
 def duplicate_keys(archive: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The keys with several rows: in how many batches and versions, and whether within batches, across them or both.
 
-    A batch holds one version of a key, however often it repeats it.
+    A batch holds one version of a key, however often it repeats it. The repeated keys are found from the key column
+    alone, and only their rows are compared.
     """
-    copies = archive.groupBy(*columns, BATCH_ID).count().repartition(key)
+    repeated = archive.groupBy(key).count().where("count > 1").select(key)
+    copies = join_skewed(archive, repeated, [key], "left_semi").groupBy(*columns, BATCH_ID).count()
     keys = copies.groupBy(key).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("batches"),
@@ -29,8 +31,8 @@ def duplicate_keys(archive: DataFrame, key: str, columns: Sequence[str]) -> Data
         F.min(BATCH_ID).alias("first_batch_id"),
         F.max(BATCH_ID).alias("last_batch_id"),
     )
-    kind = {"within_batch": F.col("batches") == 1, "across_batches": F.col("batches") == F.col("row_count")}
-    return keys.where(F.col("row_count") > 1).withColumn("kind", first_that_applies(kind, "both"))
+    kind = {"within_batch": F.expr("batches = 1"), "across_batches": F.expr("batches = row_count")}
+    return keys.withColumn("kind", first_that_applies(kind, "both"))
 
 
 def content_drift(source: DataFrame, archive: DataFrame, entity: Entity) -> DataFrame:

@@ -22,11 +22,13 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Tasks, and so files, of a size that needs no compaction; skewed joins are split even at the cost of a shuffle.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job here is dozens of Spark actions, so the fixed cost of planning and compiling each one matters.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 WRITE_DEFAULTS = {

@@ -105,4 +105,6 @@ class ControlLog:
         entry = self.latest_entry(batch_id)
         if not entry:
             raise ArchiveError(f"Batch {batch_id} is not in the control log")
-        self.record([{**entry, "legal_hold": held}])
+        # Logging PUBLISHED again would pass for a fresh success of the feed.
+        status = "GRACE_PERIOD" if entry["status"] == "PUBLISHED" else entry["status"]
+        self.record([{**entry, "status": status, "legal_hold": held}])

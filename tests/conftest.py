@@ -20,8 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        # Thousands of tiny jobs: reuse generated code, and skip the checksum file beside each local file.
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        # The tests write thousands of tiny files, and this spares each its checksum file.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = get_session("local[4,2]", settings)

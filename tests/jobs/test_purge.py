@@ -116,11 +116,18 @@ def test_the_guards_spare_held_changed_incomplete_and_recent_orders(shop_with, w
             ("b2", "PUBLISHED", {"logged_at": at("2025-01-02")}),
         ),
     )
-    outcomes = dict(rows(guarded(shop, work, dry_run=False).rows, "order_id", "outcome"))
+    result = guarded(shop, work, dry_run=False)
+    outcomes = dict(rows(result.rows, "order_id", "outcome"))
     assert outcomes == {"f": "deleted", "h": "held", "c": "conflict", "s": "lines_missing"}
     assert left_in(shop.source(work)) == ["chrs", "s"]
     assert values(shop.spark.read.json(f"{work}/counts"), "outcome") == sorted(outcomes.values())
 
+    control = shop.control_log(work)
+    purge.log_purged_batches(result, control)
+    logged = rows(control.read(), "log_id", "archive_batch_id", "status", "purged_record_count", "purge_conflict_count")
+    states = "GRACE_PERIOD", "PURGING", "PURGE_PARTIAL"
+    assert [entry[1:] for entry in logged[3:]] == [("b1", status, 1, 3) for status in states]
+
 
 def test_a_manifest_is_never_overwritten(shop, work):
     archive, log = shop["archived_orders"], shop["batch_log"]
