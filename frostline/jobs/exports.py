@@ -33,8 +33,12 @@ QUARANTINE_SCHEMA = "line_id bigint, export_id string, json_line string, export
 RUN_SCHEMA = "export_id string, outcome string, appended_rows bigint, watermark timestamp"
 
 
-def _write_by_export(rows: DataFrame, path: str, *subfolders: str) -> None:
-    write_new_partitions(rows.withColumn("export", folder_name("export_id")), path, ["export", *subfolders])
+def _with_export_folder(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("export", folder_name("export_id"))
+
+
+def _set_aside(judged: DataFrame, quarantine: str) -> None:
+    write_new_partitions(_with_export_folder(items.rejected_lines(judged)), quarantine, ["export", "reason"])
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
@@ -48,13 +52,9 @@ def stage_lines(lines: DataFrame, schema: ItemSchema, staging: str, quarantine:
     A bad line never fails the job, and a rerun adds nothing to the exports that are already there.
     """
     judged = durable(items.judge_lines(lines, schema, strict=True))
-    concurrently(
-        lines.sparkSession,
-        [
-            partial(_write_by_export, items.accepted_records(judged), staging),
-            partial(_write_by_export, items.rejected_lines(judged), quarantine, "reason"),
-        ],
-    )
+    records = _with_export_folder(items.accepted_records(judged))
+    stage = partial(write_new_partitions, records, staging, ["export"], arranged=True)
+    concurrently(lines.sparkSession, [stage, partial(_set_aside, judged, quarantine)])
 
 
 def _outcome(export: Export, watermark: datetime | None) -> str:
@@ -96,8 +96,8 @@ class ItemArchive:
         append = partial(self.table.append, rows)
         if len(unmarked) < len(seen.get["exports"]):
             append = partial(self.table.append_missing, rows, ["export_id", *self.schema.key])
-        set_aside = partial(_write_by_export, items.rejected_lines(judged), self.quarantine, "reason")
-        return concurrently(spark, [append, set_aside, rows.count])[-1]
+        *_, images = concurrently(spark, [append, partial(_set_aside, judged, self.quarantine), rows.count])
+        return images
 
     def append(self, export: Export) -> int:
         """Archive the files of one export folder; see ``append_lines``."""

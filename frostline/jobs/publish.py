@@ -44,8 +44,8 @@ def import_archive(parents: DataFrame, children: Mapping[Child, DataFrame], enti
     def file_children(child: Child) -> None:
         copies = parents.groupBy(F.col(entity.key).alias(child.foreign_key), BATCH_ID)
         dates = copies.agg(F.max(entity.date_column).alias("_at"))
-        rows = children[child]
-        dated = join_skewed(rows, dates, [child.foreign_key, BATCH_ID], "left", keep_salt=True)
+        rows, parent = children[child], [child.foreign_key]
+        dated = join_skewed(rows, dates, [*parent, BATCH_ID], "left", hot_by=parent, keep_salt=True)
         archive.table(child.table).replace_days(columns_first(with_day(dated, "_at").drop("_at"), rows.columns))
 
     file_parents = partial(archive.table(entity.table).replace_days, with_day(parents, entity.date_column))
@@ -79,9 +79,8 @@ def publish_validated(
     judged = lookup(staged, manifest.select("business_day", "reason"), ["business_day"], "inner")
     passed = with_day(judged.where(F.col("reason").isNull()).select(*schema.names), entity.date_column)
     failed = judged.where(F.col("reason").isNotNull())
-    _, quarantined = concurrently(
-        spark, [partial(curated.replace_days, passed), partial(stored_once, failed, f"{folder}/quarantine", ["reason"])]
-    )
+    publish = partial(curated.replace_days, passed, arranged=True)
+    _, quarantined = concurrently(spark, [publish, partial(stored_once, failed, f"{folder}/quarantine", ["reason"])])
     published = curated.read().groupBy(day).agg(F.count("*").alias("published_rows"))
     set_aside = quarantined.groupBy("business_day").agg(F.count("*").alias("quarantined_rows"))
     return (

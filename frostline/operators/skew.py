@@ -73,17 +73,19 @@ def join_skewed(
     on: Sequence[str],
     how: str = "inner",
     *,
+    hot_by: Sequence[str] | None = None,
     key_sample: DataFrame | None = None,
     keep_salt: bool = False,
 ) -> DataFrame:
     """Join rows to a side that has one row per key, spreading each hot key of ``many`` over many tasks.
 
     The salt is the input partition. Unlike a hash it also spreads exact copies, and unlike a random number it is the
-    same when a lost task runs again. ``how`` is inner, left, left_semi or left_anti. ``key_sample`` is a cheaper
-    DataFrame with the same keys in which to look for hot ones. With ``keep_salt`` a salted result keeps its ``SALT``
-    column, so that ``write_files`` can split the hot keys too.
+    same when a lost task runs again. ``how`` is inner, left, left_semi or left_anti.
+
+    Hot keys are looked for in ``many``, or in a cheaper ``key_sample`` with the same keys, and by all of ``on`` or
+    just its ``hot_by`` columns. With ``keep_salt`` a salted result keeps ``SALT``, for ``write_files`` to split by.
     """
-    is_hot = find_hot_keys(many if key_sample is None else key_sample, on)
+    is_hot = find_hot_keys(many if key_sample is None else key_sample, hot_by or on)
     if is_hot is None:
         return many.join(one, list(on), how)
     salts = min(int(many.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)

@@ -52,7 +52,7 @@ class DayTable:
     """One day-partitioned table. Rows to be written carry their day already; see ``with_day``.
 
     The partition columns are always text, so month '05' stays '05'. A write may add columns, but one that drops or
-    retypes a column is refused.
+    retypes a column is refused. Rows are shuffled by day unless they are passed as ``arranged`` already.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -132,13 +132,13 @@ class DayTable:
         self._prepare_write(rows)
         write_files(rows, self.path, DAY_COLUMNS, append=True, arranged=arranged)
 
-    def replace_days(self, rows: DataFrame) -> None:
+    def replace_days(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Replace the days that occur in ``rows``, and no others. For loads that hold whole days."""
         self.recover()
         if self.has_rows():
-            self.rewrite(day_folders_of(rows), rows)
+            self.rewrite(day_folders_of(rows), rows, arranged=arranged)
         else:
-            self.append(rows)
+            self.append(rows, arranged=arranged)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows, unique by ``keys``, that their day does not hold yet. Null keys are equal to each other."""
