@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,11 @@ MAX_SALTS = 1_024
 SMALLEST_SPLIT_BYTES = 32 << 10
 FULL_SPLIT_BYTES = 32 << 20
 
+# A key filter takes 32 MiB at most. Up to 16 million keys, about one other value in two hundred passes it.
+MAX_FILTER_WORDS = 1 << 22
+KEYS_PER_FILTER_WORD = 4
+FILTER_BITS_PER_KEY = 5
+
 SALT = "_salt"
 
 
@@ -109,15 +117,36 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return join_skewed(rows, table, on, how)
 
 
+def key_filter(keys: DataFrame, count: int | None = None) -> Callable[[Column], Column]:
+    """A test that every value in the one column of ``keys`` passes, and few other values of that type do.
+
+    It is a Bloom filter of at most ``MAX_FILTER_WORDS`` words, so it fits into every task. With more keys than that
+    size is good for it lets more others pass, but it never rejects a key. Pass the ``count`` of keys if it is known.
+    """
+    words = min(MAX_FILTER_WORDS, 1 + (keys.count() if count is None else count) // KEYS_PER_FILTER_WORD)
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(words)).cast("int")
+
+    def bits(value: Column) -> Column:
+        places = (F.shiftright(F.hash(value), 6 * index) for index in range(FILTER_BITS_PER_KEY))
+        return reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), at) for at in places))
+
+    used = keys.groupBy(word(keys[0]).alias("word")).agg(F.bit_or(bits(keys[0])).alias("bits")).toArrow()
+    bitmap = np.zeros(words, np.int64)
+    bitmap[used["word"].to_numpy()] = used["bits"].to_numpy()
+    holder = keys.sparkSession.createDataFrame(pa.table({"bitmap": pa.ListArray.from_arrays([0, words], bitmap)}))
+    return lambda value: F.get(holder.scalar(), word(value)).bitwiseAND(bits(value)) == bits(value)
+
+
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """At least the rows that match the one column of ``keys``, and as few others as is possible without a shuffle.
+    """At least the rows that match the one column of ``keys``, and few others, found without a shuffle of ``rows``.
 
-    Few keys are broadcast. Of many, the range is used, by which Parquet skips row groups where keys rise with time.
+    The keys' range lets Parquet skip row groups where keys rise with time, and a ``key_filter`` drops the rest.
     """
-    (key,), limit = keys.columns, _setting(rows, BROADCAST_ROWS)
-    if planned_bytes(rows) <= limit * STORED_BYTES_PER_ROW:
+    (key,) = keys.columns
+    if planned_bytes(rows) <= _setting(rows, BROADCAST_ROWS) * STORED_BYTES_PER_ROW:
         return rows
-    value = F.col(key).try_cast(rows.schema[key].dataType)
-    count, low, high = keys.agg(F.count(value), F.min(value), F.max(value)).first()
-    in_range = rows.where(F.col(key).between(low, high))
-    return in_range.join(F.broadcast(keys), key, "left_semi").select(*rows.columns) if count <= limit else in_range
+    typed = keys.select(F.col(key).try_cast(rows.schema[key].dataType).alias(key))
+    count, low, high = typed.agg(F.count(key), F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(low, high) & key_filter(typed, count)(F.col(key)))

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from frostline.operators import skew
 from frostline.operators.skew import find_hot_keys, join_skewed, lookup, narrowed_to, spread
 from tests.support import rows
 
@@ -37,10 +38,18 @@ def test_only_middling_input_is_dealt_out(spark, size, tasks):
     assert spread(spark.range(0, size, 1, 1)).rdd.getNumPartitions() == tasks
 
 
-@pytest.mark.parametrize(("step", "expected"), [(1_000, 500), (2, 499_999)])
-def test_large_rows_are_narrowed_to_few_keys_exactly_and_to_many_by_range(spark, step, expected):
-    narrowed = narrowed_to(spark.range(1_000_000), spark.range(100_000, 600_000, step))
-    assert narrowed.count() == expected
+@pytest.mark.parametrize("step", [1_000, 4])
+def test_large_rows_are_narrowed_to_little_more_than_their_scattered_keys(spark, step):
+    lines, keys = (spark.range(0, 1_000_000, by).selectExpr("md5(string(id)) AS key") for by in (1, step))
+    narrowed = narrowed_to(lines, keys)
+    assert keys.join(narrowed, "key", "left_anti").isEmpty()
+    assert narrowed.count() < keys.count() + 8_000
+
+
+def test_an_overfull_filter_rejects_no_key(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_FILTER_WORDS", 2)
+    keys = spark.range(500)
+    assert keys.where(skew.key_filter(keys)(F.col("id"))).count() == 500
 
 
 def test_keys_of_another_type_are_ranged_in_the_order_of_the_rows(spark, as_if_large):
