@@ -65,16 +65,20 @@ class Folder:
         finally:
             stream.close()
 
-    def create_json(self, name: str, record: Any) -> None:
-        """Write a record whole or not at all. Times and decimals are written as text. Never overwrites."""
+    def create(self, name: str, content: bytes) -> None:
+        """Write a small file whole or not at all. Never overwrites."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._at(draft), False)
         try:
-            stream.write(json.dumps(record, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
 
+    def create_json(self, name: str, record: Any) -> None:
+        """Like ``create``, for a record. Times and decimals are written as text."""
+        self.create(name, json.dumps(record, default=str).encode())
+
 
 class Ledger:
     """Numbered JSON records in a folder, of which the latest is the current state of a job or table."""
