@@ -31,7 +31,7 @@ def _segment_postings(batches: Batches, similarity: Similarity) -> Iterator[Post
             grams = shingle_set(text, similarity.words)
             for bits, signatures, needed in similarity.segment_signatures(grams) if len(grams) else ():
                 # A set with too few segments to be ruled out sends one of them twice, and so always passes.
-                keys.append(signatures if needed > 0 else signatures[[0, 0]])
+                keys.append(signatures if needed > 0 else np.append(signatures, signatures[0]))
                 owners.append(doc_id)
                 tags.append(max(needed, 1) << _CUT_BITS | bits)
         if keys:
