@@ -21,6 +21,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from frostline.functions.rows import sql_text
 from frostline.llm.arrays import GOLDEN, run_bounds
 from frostline.llm.scratch import RELEASE_SHUFFLES, settings, stored
 from frostline.llm.tasks import Batches, Columns, in_portions, map_batches, utf8
@@ -134,10 +135,10 @@ class SuffixIndex:
 
     def _read_level(self, folder: str) -> DataFrame:
         name, order = f"level_{uuid.uuid4().hex}", ", ".join(_ORDER)
-        location = f"{self._path}/{folder}".replace("\\", "\\\\").replace("'", "\\'")
+        location = sql_text(f"{self._path}/{folder}")
         self._spark.sql(
             f"CREATE TABLE {name} ({_LEVEL}) USING parquet CLUSTERED BY ({order}) SORTED BY ({order}) "
-            f"INTO {self._state['buckets']} BUCKETS LOCATION '{location}'"
+            f"INTO {self._state['buckets']} BUCKETS LOCATION {location}"
         )
         try:
             return self._spark.table(name)
@@ -170,7 +171,8 @@ class SuffixIndex:
             folders.append(levels.pop()["folder"])
             batches *= 2
         if len(folders) > 1:
-            folders = [self._write_level(reduce(DataFrame.union, map(self._read_level, folders)))]
+            scanned = (self._read_level(folder).where("spread = 0") for folder in folders)
+            folders = [self._write_level(reduce(DataFrame.union, scanned))]
         levels.append({"batches": batches, "folder": folders[0]})
         self._ledger.append({**self._state, "levels": levels, "matches": {**self._state["matches"], name: matches}})
         self._state = self._ledger.latest
