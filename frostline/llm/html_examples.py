@@ -69,23 +69,32 @@ def _furniture(random: Random, texts: Sequence[str], outer: str, may_be_unmarked
 def rearranged(random: Random, texts: Sequence[str]) -> Example:
     """A page of some of the ``texts``, in a random layout."""
     page = f"{random.choice(['html body'] * 5 + [''])} {random.choice(_WRAPPERS)}"
-    container = random.choice(["article", "article", "article", "main article", "main", "div .content"])
-    inside, is_marked = f"{page} {container}", "article" in container or not marks(page) & marks(CONTAINERS)
+    container = random.choice(["article", "article", "article", "main article", "main", "div .content", "div", ""])
+    stands_out = marks(container) & marks(CONTAINERS) and not marks(page) & marks(CONTAINERS)
+    inside, is_marked = f"{page} {container}", "article" in container or bool(stands_out)
     title = "header h1" if "article" in container and random.random() < 0.2 else "h1"
     leaves = random.choices(random.choice([_LEAVES, _LEAVES, ["p"], ["p", "div", ""]]), k=random.randint(1, 12))
+    leaves = leaves[: random.choice([1, 3, 12, 12])]
     blocks = _run(random, texts, inside, [title] * (random.random() < 0.8) + leaves)
     for _ in range(random.choice([0, 0, 1, 2])):
         place = random.randint(0, len(blocks))
         blocks[place:place] = _furniture(random, texts, inside, may_be_unmarked=False)
-    for _ in range(random.randint(0, 6)):
+    for _ in range(max(0, random.randint(-1, 6))):
         place = random.choice([0, len(blocks)])
         blocks[place:place] = _furniture(random, texts, page, may_be_unmarked=is_marked)
     return blocks, weak_labels(blocks)
 
 
 def without_telling_marks(example: Example) -> Example:
-    """The page as if it had been built from plain ``div`` elements."""
+    """The page as if it had been built from plain ``div`` elements.
+
+    Furniture that is set like prose stays marked, because nothing else could tell it from the article.
+    """
     telling, div = _FURNITURE | marks(CONTAINERS), MARKS["div"]
-    blocks, labels = example
-    plain = [b._replace(path=b.path & ~telling | div, tag=div if b.tag & telling else b.tag) for b in blocks]
-    return plain, labels
+
+    def plain(block: Block, is_main: bool) -> Block:
+        if block.tag & _PROSE and not is_main:
+            return block._replace(path=block.path & ~marks(CONTAINERS) | MARKS["aside"])
+        return block._replace(path=block.path & ~telling | div, tag=div if block.tag & telling else block.tag)
+
+    return list(map(plain, *example)), example[1]

@@ -69,8 +69,8 @@ def fit_labeller(pages: DataFrame, *, sample_pages: int = 400, page_bytes: int =
     small = pages.select(F.col("html").cast("string")).where(F.octet_length("html").between(1, page_bytes))
     sample = [read_blocks(row.html) for row in small.orderBy(F.xxhash64("html")).take(sample_pages)]
     texts = [block.text for blocks in sample for block in blocks if len(block.text) <= 2_000]
-    texts += ["word " * length + "word." for length in range(4, 100, 8)]
     random = Random(seed)
+    texts += [" ".join(random.randbytes(3).hex() for _ in range(words)) + "." for words in range(4, 100)]
     examples = [(blocks, weak_labels(blocks)) for blocks in sample]
     examples += [rearranged(random, texts) for _ in range(REARRANGED_PAGES)]
     return train_labeller(examples + list(map(without_telling_marks, examples[::8])), seed=seed)
