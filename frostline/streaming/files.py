@@ -12,6 +12,9 @@ from frostline.sources.storage import EXACT_JSON
 # A backlog is worked off in batches of this size, so that a stop loses little work.
 BYTES_PER_BATCH = 64 << 30
 
+# By default Spark skips a file that is a week older than the newest one. Copies keep their times, so none may be.
+MAX_FILE_AGE = "3650000d"
+
 
 def landed_files(
     spark: SparkSession,
@@ -22,7 +25,7 @@ def landed_files(
 ) -> DataFrame:
     """A stream of the rows of all files that are, or will be, at any depth of ``path``. Each file is read once."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    options = {"recursiveFileLookup": "true", **EXACT_JSON, **limit}
+    options = {"recursiveFileLookup": "true", "maxFileAge": MAX_FILE_AGE, **EXACT_JSON, **limit}
     parent, name = path.rstrip("/").rsplit("/", 1)
     # As a pattern with one alternative, the path may name a single file as well as a folder.
     return spark.readStream.schema(schema).format(file_format).options(**options).load(f"{parent}/{{{name}}}")

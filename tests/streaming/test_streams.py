@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from datetime import date
 from itertools import count
 from pathlib import Path
@@ -19,11 +21,13 @@ from tests.support import rows, values
 
 @pytest.fixture
 def land(spark, tmp_path):
-    """Add a file to a table's landing folder, and return the stream of that folder."""
+    """Add a file to a table's landing folder, dated 20 days before the last, and return the stream of that folder."""
     numbers = count()
 
     def write(table, *records):
-        write_table(Path(tmp_path, table, "nested", f"{next(numbers)}.parquet"), table, list(records))
+        file = Path(tmp_path, table, "nested", f"{(number := next(numbers))}.parquet")
+        write_table(file, table, list(records))
+        os.utime(file, (time.time(), time.time() - number * 20 * 86_400))
         return landed_files(spark, str(tmp_path / table), TABLES[table], files_per_batch=1)
 
     return write
