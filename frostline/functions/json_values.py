@@ -7,32 +7,77 @@ of the members to descend through.
 
 from __future__ import annotations
 
+import json
+import uuid
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import VariantType, VariantVal
 
 from frostline.functions.rows import evaluated_once
 
 OBJECT = "map<string,variant>"
 ARRAY = "array<variant>"
 
-_END_MARK = "frostline:end-of-record"
+# Spark walks a variant by recursion, and deep nesting would overflow an executor's stack. The second parser therefore
+# folds a value at this depth into an object that holds its text; see ``folded_text``.
+FOLD_DEPTH = 200
+
+# No text can know this mark, so none can end the array early by holding it, or pass for a folded value.
+_MARK = f"m{uuid.uuid4().hex}"
+
+
+def _parse_refused(text: Column) -> Column:
+    """Parse JSON that Spark's parser refuses although it may be valid. Of members with one name, the last counts."""
+
+    # The function calls nothing in this library, so executors need not have it installed.
+    @F.arrow_udf(VariantType())
+    def parse_refused_json(texts: pa.Array) -> pa.Array:
+        def folded(value: object, depth: int) -> object:
+            if isinstance(value, dict | list) and depth == FOLD_DEPTH:
+                return {_MARK: json.dumps(value, separators=(",", ":")).encode().hex() + _MARK}
+            if isinstance(value, dict):
+                return {name: folded(member, depth + 1) for name, member in value.items()}
+            return [folded(element, depth + 1) for element in value] if isinstance(value, list) else value
+
+        def parse(one_text: str) -> dict | None:
+            try:
+                # Python's parser would accept NaN and Infinity, which int refuses.
+                parsed = VariantVal.parseJson(json.dumps(folded(json.loads(one_text, parse_constant=int), 0)))
+            except (ValueError, ArithmeticError, RecursionError):
+                return None
+            return {"value": parsed.value, "metadata": parsed.metadata}
+
+        values = pa.array(map(parse, texts.drop_null().to_pylist()), to_arrow_type(VariantType()))
+        places = pc.subtract(pc.cumulative_sum(texts.is_valid().cast(pa.int64())), 1)
+        return values.take(pc.if_else(texts.is_valid(), places, None))
+
+    return parse_refused_json(text)
 
 
 def with_json_object(rows: DataFrame, text: Column | str, name: str, data_type: str = "variant") -> DataFrame:
     """Add the JSON object in ``text`` as a variant, map or struct; null unless the text is exactly one object.
 
     Spark stops reading after the first value and ignores the rest. The text is therefore parsed as the first of two
-    array elements, which fails if anything follows it. Objects that repeat a member name count as unreadable.
+    array elements, which fails if anything follows it. Spark also refuses repeated member names, very long names and
+    deep nesting, so the few texts that it refuses, and only those, are passed to a second parser.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    text = F.col(text) if isinstance(text, str) else text
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
+    refused = F.when(F.isnull("_pair") & text.rlike(r"^\s*\{"), text)
     whole_object = F.expr(
         f"""
-        CASE WHEN try_variant_get(_pair, '$[1]', 'string') = '{_END_MARK}'
+        CASE WHEN _pair IS NULL THEN try_variant_get(_second, '$', '{data_type}')
+             WHEN try_variant_get(_pair, '$[1]', 'string') = '{_MARK}'
               AND try_variant_get(_pair, '$[0]', 'struct<>') IS NOT NULL
              THEN try_variant_get(_pair, '$[0]', '{data_type}') END
         """
     )
-    return evaluated_once(evaluated_once(rows, "_pair", pair), name, whole_object).drop("_pair")
+    parsed = evaluated_once(rows, "_pair", pair).withColumn("_second", _parse_refused(refused))
+    return evaluated_once(parsed, name, whole_object).drop("_pair", "_second")
 
 
 def _get(value: Column | str, names: tuple[str, ...], data_type: str) -> Column:
@@ -98,3 +143,14 @@ def json_type(value: Column | str) -> Column:
         F.try_element_at(scalar_types, F.schema_of_variant(value)),
         F.lit("number"),
     )
+
+
+def folded_text(value: Column | str) -> Column:
+    """The JSON text of a value that was folded for being nested too deeply; null for any other value."""
+    return F.unhex(F.replace(any_text(value, _MARK), F.lit(_MARK))).cast("string")
+
+
+def json_text(value: Column | str) -> Column:
+    """A value as JSON, with its folded parts written out."""
+    parts = F.split(F.to_json(value), rf'\{{"{_MARK}":"|{_MARK}"\}}')
+    return F.array_join(F.transform(parts, lambda p, i: F.when(i % 2 == 0, p).otherwise(F.unhex(p).cast("string"))), "")

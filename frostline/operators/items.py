@@ -85,11 +85,12 @@ def _value_problems(schema: ItemSchema) -> dict[str, Column]:
     }
 
 
-def judge_lines(lines: DataFrame, schema: ItemSchema, strict: bool) -> DataFrame:
+def judge_lines(lines: DataFrame, schema: ItemSchema, strict: bool, keep: Iterable[str] = ()) -> DataFrame:
     """Decode every line, and give those that must be set aside a ``reason`` and their text.
 
     The reason is the first that applies of unreadable, no_record and bad_key. If ``strict``, an image must also be
-    free of bad_time, bad_amount and missing_required; otherwise such values just decode to null.
+    free of bad_time, bad_amount and missing_required; otherwise such values just decode to null. Columns named in
+    ``keep`` are passed on.
     """
     reason = first_that_applies(
         {"unreadable": F.isnull("record"), "no_record": F.isnull("keyed"), "bad_key": _any_null(schema.key)}
@@ -98,12 +99,12 @@ def judge_lines(lines: DataFrame, schema: ItemSchema, strict: bool) -> DataFrame
         reason = F.coalesce(reason, F.when(F.isnotnull("image"), first_that_applies(_value_problems(schema))))
     judged = decode_lines(lines, schema).withColumn("reason", reason)
     text = F.expr("if(reason IS NULL, NULL, json_line) AS json_line")
-    return judged.select(*ORIGIN, "is_delete", *schema.columns, "reason", text)
+    return judged.select(*ORIGIN, "is_delete", *schema.columns, *keep, "reason", text)
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """The lines that ``judge_lines`` set aside."""
-    return judged.where("reason IS NOT NULL").select("line_id", "export_id", "json_line", "reason")
+    return judged.where("reason IS NOT NULL").select(*ORIGIN, "json_line", "reason")
 
 
 def accepted_records(judged: DataFrame) -> DataFrame:
@@ -139,11 +140,11 @@ def unknown_attributes(lines: DataFrame, schema: ItemSchema, identify_by: Attrib
     return (
         images(lines)
         .withColumns({identify_by.name: identify_by.decode("image"), "unknown": unknown})
-        .selectExpr(
+        .select(
             "line_id",
             identify_by.name,
-            "sort_array(map_keys(unknown)) AS unknown_names",
-            "if(size(unknown) > 0, to_json(unknown), NULL) AS attributes_json",
+            F.sort_array(F.map_keys("unknown")).alias("unknown_names"),
+            F.when(F.size("unknown") > 0, json.json_text("unknown")).alias("attributes_json"),
         )
     )
 

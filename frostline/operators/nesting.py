@@ -63,7 +63,7 @@ def _described(nodes: DataFrame) -> DataFrame:
         "depth",
         F.when(is_well_formed, F.col("tag")).alias("tag"),
         F.when(F.expr("tag IN ('S', 'N', 'B', 'BOOL')"), json.any_text("content")).alias("leaf_text"),
-        F.when(F.size(_children()) > 0, F.col("value")).alias("value"),
+        F.when((F.size(_children()) > 0) | F.isnotnull(json.folded_text("value")), F.col("value")).alias("value"),
     )
 
 
@@ -83,8 +83,13 @@ def flatten_nested(lines: DataFrame) -> DataFrame:
     while True:
         unfinished = Observation()
         reached = _described(_descend(nodes.withColumn("open", F.lit(True)), LEVELS_PER_PASS))
-        reached = durable(reached.observe(unfinished, F.count("value").alias("values")))
+        folds = F.count(json.folded_text("value")).alias("folds")
+        reached = durable(reached.observe(unfinished, F.count("value").alias("values"), folds))
         leaves.append(reached.where("value IS NULL AND tag IS NOT NULL").drop("value"))
         if not unfinished.get["values"]:
             return reduce(DataFrame.unionByName, leaves)
         nodes = reached.where("value IS NOT NULL").select("line_id", "leaf_path", "depth", "value")
+        if unfinished.get["folds"]:
+            unfolded = json.with_json_object(nodes, json.folded_text("value"), "unfolded")
+            is_plain = F.isnull(json.folded_text("value"))
+            nodes = unfolded.withColumn("value", F.when(is_plain, F.col("value")).otherwise(F.col("unfolded")))

@@ -25,10 +25,17 @@ def assert_decodes(spark, column, cases):
 def test_only_one_whole_object_is_readable(spark):
     # Deliberately broken JSON, made up for the test.
     unreadable = ["", "null", "[]", '"{}"', '{"a": 1', "{} {}", "{},{}", "{}]", '{"a": 1} x', "{'a': 1}"]
+    unreadable += ['{},"frostline:end-of-record",7', '{"a": NaN}', '{"a": 1, "a": 2} x', '{"a":' * 100_000]
     found = rows(parsed(spark, [" {} ", *unreadable]).where("value IS NOT NULL"), "n")
     assert found == [(0,)]
 
 
+def test_repeated_names_long_names_and_deep_nesting_are_readable(spark):
+    nested = '{"M": {"x": ' * 600 + "1" + "}}" * 600
+    texts = [f'{{{first}, "a": {{"N": "1.5"}}}}' for first in ('"a": 0', f'"{"n" * 50_001}": 0', f'"deep": {nested}')]
+    assert rows(parsed(spark, ["{", *texts]), Attribute("a", "decimal").decode("value")) == [(None,), *[(1.5,)] * 3]
+
+
 ATTRIBUTE_CASES = {
     "text": [({"S": ""}, ""), ({"S": 5}, None), ({"N": "5"}, None), ("bare", None), ({"NULL": True}, None)],
     "decimal": [({"N": "1e2"}, Decimal(100)), ({"N": 1.5}, None), ({"S": "1"}, None)],

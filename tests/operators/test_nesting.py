@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+from frostline.functions import json_values
+from frostline.operators.items import unknown_attributes
 from frostline.operators.nesting import LEVELS_PER_PASS, flatten_nested
+from frostline.shop.dataset import ORDER_ID, ORDER_ITEMS
 from tests.builders import export_lines, frame
 from tests.support import rows
 
@@ -17,6 +20,15 @@ def test_depth_is_not_limited_to_one_pass(spark):
     assert leaves(spark, {"a": value}) == [("a" + "/0" * levels, levels + 1, "S", "bottom")]
 
 
+def test_values_that_the_second_parser_folded_are_flattened_and_kept_whole(spark, monkeypatch):
+    monkeypatch.setattr(json_values, "FOLD_DEPTH", 6)
+    nested = '{"M":{"x":' * 4 + '{"S":"bottom"}' + "}}" * 4
+    line = f'{{"Item": 0, "Item": {{"a": {nested}}}}}'
+    lines = frame(spark, "kv_export_lines", export_lines("full", None, "2025-01-01", [line]))
+    assert rows(flatten_nested(lines).drop("line_id")) == [("a/x/x/x/x", 5, "S", "bottom")]
+    assert rows(unknown_attributes(lines, ORDER_ITEMS, ORDER_ID), "attributes_json") == [(f'{{"a":{nested}}}',)]
+
+
 def test_empty_containers_are_leaves_and_malformed_values_are_not(spark):
     members = {"set": {"NS": ["1"]}, "no": {"BOOL": False}, "two": {"S": "a", "N": "1"}, "kind": {"L": {}}, "bare": 1}
     assert leaves(spark, {"top": {"S": "flat"}, "empty": {"M": {}}, "m": {"M": members}}) == [

@@ -52,7 +52,8 @@ def test_a_large_log_is_joined_with_salt(spark, odd_dir, as_if_large, capsys):
     assert "Broadcast" not in plan and "_salt" in plan
 
 
-def test_a_line_is_parsed_once_and_never_in_python(spark, odd_dir, capsys):
+def test_a_line_is_parsed_once_and_reaches_python_only_if_spark_refuses_it(spark, odd_dir, capsys):
     plan = plan_of(kv_decode_all_types(spark, odd_dir), capsys)
     assert plan.count("parseJson") == 1
-    assert "Python" not in plan
+    assert len(re.findall(r"\(\d+\) \w*Python", plan)) == 1
+    assert re.search(r"parse_refused_json\(CASE WHEN \(isnull\(_pair", plan)
