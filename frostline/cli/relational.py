@@ -13,8 +13,10 @@ from frostline.jobs import bootstrap, removal
 from frostline.jobs import purge as purges
 from frostline.jobs.daily import Feed, seed_feeds
 from frostline.jobs.extract import extract_in_chunks
+from frostline.jobs.rearchive import rearchive as rearchive_rows
+from frostline.jobs.replica import Replica
 from frostline.jobs.restore import restore as restore_rows
-from frostline.jobs.windows import archive_window, batch_id_of, verify_windows
+from frostline.jobs.windows import archive_window, batch_id_of, verify_windows, window_id_of
 from frostline.operators.lifecycle import source_status
 from frostline.operators.versions import BATCH_ID
 from frostline.plans.batches import holds_on
@@ -22,6 +24,7 @@ from frostline.plans.watermarks import plan_seeds, plan_windows
 from frostline.plans.windows import TimeWindow, retention_cutoff
 from frostline.sources.archive import Archive, read_landing
 from frostline.sources.jdbc import JdbcSource
+from frostline.sources.versioned import VersionedTables
 from frostline.streaming.changes import follow_replica
 from frostline.streaming.files import landed_files
 
@@ -60,7 +63,7 @@ def land(run: Run) -> str:
 def publish_landing(run: Run) -> DataFrame:
     """File the landed load by day, and seed the watermark with its cutoff."""
     cutoff, name = _landed_cutoff(run), run.config.name
-    # Once there is a watermark, later windows share the load's last day, which must not be replaced again.
+    # Once there is a watermark the load is published, and its rows may have expired since.
     if run.control.watermark(name) is None:
         bootstrap.publish_landing(
             run.spark,
@@ -110,7 +113,7 @@ def daily(run: Run) -> str:
 def archive(run: Run, *, start: datetime, end: datetime) -> str:
     """Archive one window to the raw and curated zones, without moving the watermark."""
     feed, window = run.relational_feed(), TimeWindow(start, end)
-    batch_id = batch_id_of(feed.name, window)
+    batch_id = window_id_of(feed.name, window)
     archive_window(feed.source, feed.entity, window, [feed.raw, feed.curated], {BATCH_ID: batch_id})
     feed.refresh_catalog()
     return batch_id
@@ -154,6 +157,27 @@ def purge_due(run: Run, *, apply: bool = False) -> DataFrame:
     return result.summary()
 
 
+def rearchive(run: Run) -> DataFrame:
+    """Publish the cold rows that changed or arrived after their window as a new batch, for purge-due to take."""
+    feed, watermark = run.relational_feed(), run.control.watermark(run.config.name)
+    if watermark is None:
+        raise ArchiveError(f"Feed {feed.name} has no watermark; run first-load")
+    batch_id = f"{feed.name}-{watermark:%Y%m%d}c{run.time:%Y%m%d}"
+    conflicts = rearchive_rows(
+        feed.source,
+        feed.curated,
+        feed.entity,
+        run.control,
+        feed=feed.name,
+        batch_id=batch_id,
+        watermark=watermark,
+        cutoff=watermark,
+        folder=f"{feed.work}/{batch_id}",
+    )
+    feed.refresh_catalog()
+    return conflicts.groupBy("reason", "is_cold").count()
+
+
 def reclaim(run: Run) -> str:
     """Let a PostgreSQL source reuse the space of purged rows and refresh its statistics."""
     feed = run.relational_feed()
@@ -200,6 +224,14 @@ def follow_changes(run: Run, *, folder: str) -> DataFrame:
     return follow_replica(changes, feed.entity.key, columns, run.folder("replica")).groupBy("row_state").count()
 
 
+def reload_replica(run: Run, *, position: int) -> DataFrame:
+    """After capture has lost changes, reload the replica from the source, which must be at that log position."""
+    feed = run.relational_feed()
+    snapshot = feed.source.table(feed.entity.table)
+    replica = Replica(VersionedTables(run.spark, run.folder("replica")), feed.entity.key, snapshot.columns)
+    return replica.reload(snapshot, position).groupBy("repair").count()
+
+
 COMMANDS = (
     first_load,
     land,
@@ -213,10 +245,12 @@ COMMANDS = (
     verify,
     purge,
     purge_due,
+    rearchive,
     reclaim,
     status,
     restore,
     expire,
     roll_back,
     follow_changes,
+    reload_replica,
 )

@@ -11,7 +11,7 @@ from frostline.jobs import compaction
 from frostline.operators import files, views
 from frostline.plans import batches
 from frostline.plans.windows import DayRange
-from frostline.sources.inventory import take_inventory
+from frostline.sources.inventory import replaced_day_files, take_inventory
 
 
 def _days(run: Run, first: date, last: date | None) -> DataFrame:
@@ -40,6 +40,11 @@ def inventory(run: Run) -> DataFrame:
     return take_inventory(run.curated, run.table_name, *dates)
 
 
+def replaced(run: Run) -> DataFrame:
+    """List the curated files that retries, compaction and expiry have replaced, which may now be deleted."""
+    return replaced_day_files(run.curated)
+
+
 def hold(run: Run, *, batch: str, lift: bool = False) -> str:
     """Place a legal hold on a batch, or lift it."""
     run.control.set_legal_hold(batch, not lift)
@@ -51,4 +56,4 @@ def alarms(run: Run) -> DataFrame:
     return batches.alarms(run.control.read(), run.time)
 
 
-COMMANDS = (summary, preview, compact, inventory, hold, alarms)
+COMMANDS = (summary, preview, compact, inventory, replaced, hold, alarms)

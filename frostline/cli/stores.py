@@ -41,8 +41,11 @@ def archive_export(
 ) -> DataFrame:
     """Append one export to the archive and commit its end as the watermark. A full export has no start."""
     report = _item_archive(run).run([Export(export_id, start, end, folder, file_format)], run.control, run.config.name)
-    if report.first().outcome == "gap":
+    outcome = report.first().outcome
+    if outcome == "gap":
         raise ArchiveError(f"Export {export_id} does not reach back to the watermark")
+    if outcome == "refused":
+        raise VerificationFailed(f"Export {export_id} failed validation; deliver it again under the same id")
     return report
 
 

@@ -16,6 +16,10 @@ def _time(value: Column | str, *names: str) -> Column:
     return time_from_text(json.any_text(value, *names))
 
 
+def _epoch_seconds(value: Column | str, *names: str) -> Column:
+    return F.timestamp_seconds(F.regexp_extract(json.string(value, *names), r"^[0-9]{1,10}\z", 0).try_cast("bigint"))
+
+
 def _decimal(value: Column | str, *names: str) -> Column:
     return decimal_from_text(json.string(value, *names))
 
@@ -36,7 +40,9 @@ def _set_of(read: Callable[..., Column]) -> Callable[..., Column]:
 KINDS: dict[str, tuple[str, Callable[..., Column]]] = {
     "text": ("S", json.string),
     "time": ("S", _time),
+    "epoch_seconds": ("N", _epoch_seconds),
     "decimal": ("N", _decimal),
+    "decimal_text": ("S", _decimal),
     "binary": ("B", _binary),
     "boolean": ("BOOL", json.boolean),
     "text_set": ("SS", _set_of(json.string)),
@@ -49,15 +55,20 @@ KINDS: dict[str, tuple[str, Callable[..., Column]]] = {
 
 @dataclass(frozen=True)
 class Attribute:
-    """A declared attribute of an item. ``kind`` is one of ``KINDS``; a decoded map is an item in its turn."""
+    """A declared attribute of an item. ``kind`` is one of ``KINDS``; a decoded map is an item in its turn.
+
+    ``also`` names further kinds of the same type, in which writers have sent the value as well.
+    """
 
     name: str
     kind: str = "text"
     required: bool = True
+    also: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
-        if self.kind not in KINDS:
-            raise ValueError(f"Unknown attribute kind {self.kind!r}; choose from {sorted(KINDS)}")
+        for kind in (self.kind, *self.also):
+            if kind not in KINDS:
+                raise ValueError(f"Unknown attribute kind {kind!r}; choose from {sorted(KINDS)}")
 
     @property
     def tag(self) -> str:
@@ -65,8 +76,7 @@ class Attribute:
 
     def decode(self, item: Column | str) -> Column:
         """The typed value; null if the attribute is absent, lacks the declared tag or is unreadable."""
-        tag, read = KINDS[self.kind]
-        return read(item, self.name, tag)
+        return F.coalesce(*(read(item, self.name, tag) for tag, read in map(KINDS.get, (self.kind, *self.also))))
 
     def state(self, item: Column | str) -> Column:
         """Tell apart a ``value``, an explicit ``null``, any ``other`` tag and a ``missing`` attribute."""

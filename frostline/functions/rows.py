@@ -49,9 +49,14 @@ def total_amount(value: Column | str) -> Column:
     return sum_or_zero(value).cast(TOTAL)
 
 
+def sql_text(value: str) -> str:
+    """Text as a SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def is_one_of(expression: str, values: Iterable[str]) -> Column:
     """``expression IN (values)`` for long lists of text, sent to the JVM in one call rather than one per value."""
-    literals = ", ".join("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
+    literals = ", ".join(map(sql_text, values))
     return F.expr(f"{expression} IN ({literals})") if literals else F.lit(False)
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from frostline.jobs.publish import publish_by_day
 from frostline.operators.verification import compare_counts
-from frostline.operators.versions import BATCH_ID
 from frostline.plans.entity import Entity, check_names, require_columns
 from frostline.plans.windows import TimeWindow, parse_instant, retention_cutoff
 from frostline.session import small_frame
@@ -59,7 +58,7 @@ def publish_landing(
     columns: Sequence[str] | None = None,
     batch_id: str | None = None,
 ) -> DayTable:
-    """File the landed rows under their business day, replacing those days, and register the table if it is named.
+    """File the landed rows under their business day as ``publish_by_day`` does, and register the table if it is named.
 
     Rows without a date belong to no day and stay behind in the landing zone.
     """
@@ -67,7 +66,7 @@ def publish_landing(
     landed = read_landing(spark, landing)
     require_columns(landed, date_column)
     rows = landed.select(*(columns or landed.columns))
-    table = publish_by_day(rows.withColumn(BATCH_ID, F.lit(batch_id)) if batch_id else rows, date_column, target)
+    table = publish_by_day(rows, date_column, target, batch_id)
     if table_name:
         register(table, table_name)
     return table

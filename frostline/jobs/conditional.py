@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.rows import first_that_applies
@@ -38,23 +38,32 @@ class Collection:
     ) -> DataFrame:
         """Delete the ``archived`` keys whose version is still the stored one, in batches by ``order``.
 
-        The manifest is committed before anything is deleted. Each step then commits its deletes, its outcomes and
-        the running counts together, so a restart under the same ``purge_id`` resumes after the last finished step.
+        The manifest is committed before anything is deleted. Each batch then commits its deletes and the running
+        counts together, so a restart under the same ``purge_id`` judges the batches after the last finished one anew.
         Returns the manifest with ``live_version`` and ``outcome``: deleted, already_gone or conflict.
         """
-        store, manifest_table, outcome_table = self.store, f"{purge_id}_manifest", f"{purge_id}_outcomes"
-        if manifest_table not in store:
-            store.commit(store.add(manifest_table, with_batch_numbers(archived, order or self.keys, pace.batch_size)))
-        manifest = store.read(manifest_table)
-        tallies = [F.expr(f"count_if(outcome = '{name}') AS {name}") for name in PURGE_OUTCOMES]
-        for step in pace.steps(manifest, store.progress.get(purge_id, {}).get("done_through")):
-            counts, before = Observation(), store.progress.get(purge_id, {})
-            judged = durable(self._compare(step.of(manifest), "already_gone", "deleted").observe(counts, *tallies))
-            remaining = store.remove(self.table, judged.where("outcome = 'deleted'").select(*self.keys))
-            totals = {name: before.get(name, 0) + count for name, count in counts.get.items()}
-            progress = {purge_id: {**totals, "done_through": step.last}}
-            store.commit(remaining, store.add(outcome_table, judged), progress=progress)
-        return store.read_or_empty(outcome_table, self._compare(manifest, "already_gone", "deleted").schema)
+        store, manifest_table = self.store, f"{purge_id}_manifest"
+        totals = dict(store.progress.get(purge_id, {}))
+        is_done = F.col("batch_start") <= totals.get("done_through", -1)
+        if manifest_table in store:
+            earlier = store.read(manifest_table)
+            to_do = earlier.where(~is_done).drop("live_version", "outcome")
+            manifest = earlier.where(is_done).unionByName(self._compare(to_do, "already_gone", "deleted"))
+        else:
+            numbered = with_batch_numbers(archived, order or self.keys, pace.batch_size)
+            manifest = self._compare(numbered, "already_gone", "deleted")
+        store.commit(store.replace(manifest_table, manifest))
+        to_do = store.read(manifest_table).where(~is_done)
+
+        def batches() -> Iterator[tuple[int, dict]]:
+            tallies = (F.expr(f"count_if(outcome = '{name}') AS {name}") for name in PURGE_OUTCOMES)
+            for batch in to_do.groupBy("batch_start").agg(*tallies).orderBy("batch_start").toLocalIterator():
+                totals.update({name: totals.get(name, 0) + batch[name] for name in PURGE_OUTCOMES})
+                yield batch.batch_start, {purge_id: {**totals, "done_through": batch.batch_start}}
+
+        keys = to_do.where("outcome = 'deleted'").select(*self.keys, "batch_start")
+        store.delete_in_batches(keys, {self.table: self.keys}, batches())
+        return store.read(manifest_table)
 
     def restore(self, archived: DataFrame, restore_id: str) -> DataFrame:
         """Put back the ``archived`` rows whose key is absent, and never replace a stored row.

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from frostline.errors import VerificationFailed
 from frostline.jobs.bootstrap import FIRST_LOAD_SUFFIX
+from frostline.jobs.gate import validate_archived
 from frostline.jobs.manifests import Pace
-from frostline.jobs.purge import purge_windows
+from frostline.jobs.purge import purge_windows, purged_keys
 from frostline.jobs.windows import archive_window, batch_id_of
 from frostline.operators.versions import BATCH_ID
 from frostline.plans.batches import FAILURES, MAIN_LINE, UP_TO_PUBLISHED
@@ -37,7 +38,7 @@ FEED_SETTINGS = ("date_column", "curated_path", "schema_version")
 
 
 class PurgeMode(StrEnum):
-    """The stages by which a feed goes live: archive only, then verify as well, then delete."""
+    """The stages by which a feed goes live: archive and validate only, then prove each key as well, then delete."""
 
     OFF = "off"
     DRY_RUN = "dry-run"
@@ -82,7 +83,7 @@ class Feed:
         return "committed"
 
     def advance_to(self, end: datetime | str, labels: Mapping[str, Any] | None = None) -> str:
-        """Archive, register, verify and purge the window from the watermark to ``end``, and only then commit it.
+        """Archive, register, validate and purge the window from the watermark to ``end``, and only then commit it.
 
         Returns committed, skip or no_watermark. After a stop at any stage the watermark is unchanged. The next run,
         even on a later day, first does that same window again, because its batch may hold the only copy of some rows.
@@ -132,7 +133,7 @@ class Feed:
             zones = [zone for zone in (self.raw, self.curated) if zone]
             archive_window(self.source, self.entity, window, zones, {BATCH_ID: entry[BATCH_ID], **(labels or {})})
             self.refresh_catalog()
-            counts = {} if self.purge == PurgeMode.OFF else self._verify_and_purge(window, entry[BATCH_ID], deleting)
+            counts = self._validate_and_purge(window, entry[BATCH_ID], deleting)
         except Exception as error:
             status = "VALIDATION_FAILED" if isinstance(error, VerificationFailed) else "FAILED"
             self.control.record([{**entry, "status": status, "error_text": type(error).__name__}])
@@ -146,24 +147,23 @@ class Feed:
             for table in self.entity.tables:
                 register(self.curated.table(table), self.catalog_prefix + table)
 
-    def _verify_and_purge(self, window: TimeWindow, batch_id: str, deleting: bool) -> dict[str, int]:
+    def _validate_and_purge(self, window: TimeWindow, batch_id: str, deleting: bool) -> dict[str, int]:
+        """Pass the gate, then prove and purge as the mode says. Return the counts of all attempts together."""
+        source, entity, folder = self.source, self.entity, f"{self.work}/{batch_id}"
+        purged, live = purged_keys(source, entity, folder), source.select(entity, window)
+        validate_archived(self.curated, entity, batch_id, live, f"{folder}/_validation", window.days, purged)
+        if self.purge == PurgeMode.OFF:
+            return {}
         verification, result = purge_windows(
-            self.source,
-            self.curated,
-            self.entity,
-            window,
-            f"{self.work}/{batch_id}",
-            daily=False,
-            dry_run=not deleting,
-            pace=self.pace,
+            source, self.curated, entity, window, folder, daily=False, dry_run=not deleting, pace=self.pace
         )
         if verification.failures:
             raise VerificationFailed(f"{batch_id}: {verification.failures[window.end]}")
-        proof = verification.report.first()
-        counts = {"source_record_count": proof.source_rows, "archive_record_count": proof.archive_rows}
+        proof, gone = verification.report.first(), 0 if purged is None else purged.count()
+        counts = {"source_record_count": gone + proof.source_rows, "archive_record_count": gone + proof.archive_rows}
         if deleting:
-            purged = result.summary().first()
-            counts |= {"purged_record_count": purged.deleted_rows, "purge_conflict_count": purged.skipped_rows}
+            now = result.summary().first()
+            counts |= {"purged_record_count": gone + now.deleted_rows, "purge_conflict_count": now.skipped_rows}
         return counts
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions.time import with_day
 from frostline.operators.documents import ID, current_documents, decode_records
+from frostline.operators.skew import narrowed_to
 from frostline.plans.entity import DocumentSchema
 from frostline.session import concurrently, durable
 from frostline.sources.day_table import DayTable
@@ -21,6 +22,10 @@ def archive_documents(
 ) -> None:
     """Archive the current documents that were finished by the cutoff, as typed rows with their id type and raw text.
 
+    The cold versions are chosen without their text, which is then fetched for them alone. Each is appended unless its
+    day holds it already, so other days are not read, and a document that changed again gains a row with its later
+    ``log_pos``.
+
     ``folder`` belongs to this batch. It receives the records as they came in ``landing``, the unusable ones in
     ``quarantine`` by reason, and last of all ``manifest.json``; a run that finds the manifest changes nothing.
     """
@@ -28,11 +33,14 @@ def archive_documents(
     if batch.exists("manifest.json"):
         return
     reached = Observation()
-    decoded = decode_records(stored_once(records, f"{folder}/landing"), schema.fields)
+    landed = stored_once(records, f"{folder}/landing")
+    decoded = decode_records(landed, schema.fields).withColumn("doc_json", F.expr("if(reason IS NULL, NULL, doc_json)"))
     decoded = durable(decoded.observe(reached, F.max("log_pos").alias("log_pos")))
-    usable = decoded.where("reason IS NULL").select(*ID, "op", *schema.columns, "log_pos", "doc_json")
+    usable = decoded.where("reason IS NULL").select(*ID, "op", *schema.columns, "log_pos")
     unusable = decoded.where("reason IS NOT NULL").select(*records.columns, "reason")
     cold = durable(current_documents(usable).where(schema.is_cold(cutoff)))
+    texts = narrowed_to(landed.select("log_pos", "doc_json"), cold.select("log_pos")).distinct()
+    rows = with_day(cold.join(texts, "log_pos").select(*cold.columns, "doc_json"), schema.date_column)
     document_id = F.struct(*ID)
     contents = cold.agg(
         F.count("*").alias("documents"), F.min(document_id).alias("first_id"), F.max(document_id).alias("last_id")
@@ -40,7 +48,7 @@ def archive_documents(
     *_, summary = concurrently(
         table.spark,
         [
-            partial(table.upsert, with_day(cold, schema.date_column), ID),
+            partial(table.append_missing, rows, [*ID, "log_pos"]),
             partial(write_once, unusable, f"{folder}/quarantine", ["reason"]),
             contents.first,
         ],

@@ -3,60 +3,41 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from frostline.functions.rows import folder_name, is_one_of
+from frostline.errors import VerificationFailed
+from frostline.functions.rows import folder_name
 from frostline.functions.time import DAY_COLUMNS, with_day
+from frostline.jobs.gate import stage_validated
+from frostline.jobs.quarantine import set_aside
 from frostline.operators import items
+from frostline.operators.gate import Gate
 from frostline.operators.reconciliation import reconcile_landing
 from frostline.operators.versions import BATCH_ID
 from frostline.plans.batches import UP_TO_PUBLISHED
 from frostline.plans.entity import ItemSchema
-from frostline.session import concurrently, durable, small_frame
+from frostline.session import concurrently, durable, new_workspace, small_frame
 from frostline.sources.catalog import register
 from frostline.sources.control_log import ControlLog, through_states
 from frostline.sources.day_table import DayTable
+from frostline.sources.deliveries import check_deliveries
 from frostline.sources.exports import Export
 from frostline.sources.keyed_table import KeyedTable
-from frostline.sources.storage import Folder, write_new_partitions
+from frostline.sources.storage import Folder, stored_once
 from frostline.sources.versioned import VersionedTables
 
 log = logging.getLogger(__name__)
 
-QUARANTINE_SCHEMA = "line_id bigint, export_id string, json_line string, export string, reason string"
 RUN_SCHEMA = "export_id string, outcome string, appended_rows bigint, watermark timestamp"
 
 
-def _with_export_folder(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("export", folder_name("export_id"))
-
-
-def _set_aside(judged: DataFrame, quarantine: str) -> None:
-    write_new_partitions(_with_export_folder(items.rejected_lines(judged)), quarantine, ["export", "reason"])
-
-
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """The lines that were set aside, each with its reason."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select("line_id", "export_id", "reason", "json_line")
-
-
-def stage_lines(lines: DataFrame, schema: ItemSchema, staging: str, quarantine: str) -> None:
-    """Send each line either, decoded, to staging, or unchanged to quarantine by export and reason.
-
-    A bad line never fails the job, and a rerun adds nothing to the exports that are already there.
-    """
-    judged = durable(items.judge_lines(lines, schema, strict=True))
-    records = _with_export_folder(items.accepted_records(judged))
-    stage = partial(write_new_partitions, records, staging, ["export"], arranged=True)
-    concurrently(lines.sparkSession, [stage, partial(_set_aside, judged, quarantine)])
-
-
 def _outcome(export: Export, watermark: datetime | None) -> str:
     if watermark is not None and export.end <= watermark:
         return "stale"
@@ -78,30 +59,46 @@ class ItemArchive:
     quarantine: str
     catalog_name: str | None = None
 
-    def append_lines(self, lines: DataFrame) -> int:
+    def append_lines(self, lines: DataFrame, validate_as: str | None = None) -> int:
         """Archive the lines of one or more exports, and return the number of images that they hold.
 
-        Each export leaves a mark before its first write, so that only a retry pays for comparing with the rows that
-        are there already.
+        With ``validate_as``, a batch id, the rows are staged and must pass the gate before any is appended. Each
+        export leaves a mark before its first write, so that only a retry pays for comparing with the rows that are
+        there already.
         """
-        seen, spark = Observation(), self.table.spark
+        seen, counted, spark, path = Observation(), Observation(), self.table.spark, self.table.path
         judged = items.judge_lines(lines, self.schema, strict=False)
         judged = durable(judged.observe(seen, F.collect_set(folder_name("export_id")).alias("exports")))
-        marks = Folder(spark, f"{self.table.path}/_exports")
+        rows = items.archive_rows(items.accepted_records(judged), self.schema)
+        rows = durable(rows.observe(counted, F.count("*").alias("images")))
+        if validate_as is not None:
+            amount = next((a.name for a in self.schema.attributes if a.kind == "decimal"), None)
+            gate, staging = Gate(self.schema.key, self.schema.dates[0], amount), f"{path}/_staged/{uuid.uuid4().hex}"
+            rows = stage_validated(rows, gate, validate_as, staging, f"{path}/_validation")
+
+        marks = Folder(spark, f"{path}/_exports")
         unmarked = [name for name in seen.get["exports"] if not marks.exists(name)]
         for name in unmarked:
             marks.create_json(name, {})
-
-        rows = items.archive_rows(items.accepted_records(judged), self.schema)
         append = partial(self.table.append, rows)
         if len(unmarked) < len(seen.get["exports"]):
             append = partial(self.table.append_missing, rows, ["export_id", *self.schema.key])
-        *_, images = concurrently(spark, [append, partial(_set_aside, judged, self.quarantine), rows.count])
-        return images
+        concurrently(spark, [append, partial(set_aside, judged, self.quarantine)])
+        return counted.get["images"]
 
     def append(self, export: Export) -> int:
-        """Archive the files of one export folder; see ``append_lines``."""
-        appended = self.append_lines(export.read(self.table.spark))
+        """Archive the files of one export folder; see ``append_lines``.
+
+        ``VerificationFailed`` is raised, and nothing appended, if the files are not those of the export's manifest,
+        where it has one, or if their rows do not pass the gate.
+        """
+        spark = self.table.spark
+        if export.has_manifest(spark):
+            findings = check_deliveries(spark, {export.export_id: export.folder})
+            findings = stored_once(findings, f"{self.table.path}/_deliveries/{uuid.uuid4().hex}")
+            if fault := findings.where("finding != 'ok'").first():
+                raise VerificationFailed(f"Export {export.export_id} is not as declared: {fault.file} {fault.finding}")
+        appended = self.append_lines(export.read(spark), validate_as=export.export_id)
         if self.catalog_name:
             register(self.table, self.catalog_name)
         return appended
@@ -112,11 +109,29 @@ class ItemArchive:
         stored = self.table.read().where(F.col("export_id") == export.export_id)
         return reconcile_landing(expected, stored, expected.columns)
 
+    def _commit(self, export: Export, control: ControlLog, feed: str) -> tuple[str, int]:
+        entry = {
+            BATCH_ID: f"{feed}-{export.export_id}",
+            "feed": feed,
+            "export_id": export.export_id,
+            "low_watermark": export.start,
+            "high_watermark": export.end,
+            "curated_path": self.table.path,
+        }
+        try:
+            appended = self.append(export)
+        except VerificationFailed as error:
+            log.error("%s", error)
+            control.record(through_states(entry, [*UP_TO_PUBLISHED[:-1], "VALIDATION_FAILED"]))
+            return "refused", 0
+        control.record(through_states({**entry, "archive_record_count": appended}, UP_TO_PUBLISHED))
+        return "committed", appended
+
     def run(self, exports: Iterable[Export], control: ControlLog, feed: str) -> DataFrame:
         """Archive exports in order of their end, committing the feed's watermark after each, and report on them all.
 
-        An export is 'stale' if it ends at or before the watermark, and a 'gap' if it starts after it or comes before
-        any full export; neither changes anything. Overlap is harmless.
+        An export is 'stale' if it ends at or before the watermark, a 'gap' if it starts after it or comes before any
+        full export, and 'refused' if it fails validation; none of these changes the archive. Overlap is harmless.
         """
         watermark, report = control.watermark(feed), []
         for export in sorted(exports, key=lambda export: (export.end, export.export_id)):
@@ -124,17 +139,8 @@ class ItemArchive:
             if outcome == "gap":
                 log.error("Gap in %s: %s starts at %s, after %s", feed, export.export_id, export.start, watermark)
             if outcome == "committed":
-                appended = self.append(export)
-                entry = {
-                    BATCH_ID: f"{feed}-{export.export_id}",
-                    "feed": feed,
-                    "export_id": export.export_id,
-                    "low_watermark": export.start,
-                    "high_watermark": export.end,
-                    "curated_path": self.table.path,
-                    "archive_record_count": appended,
-                }
-                control.record(through_states(entry, UP_TO_PUBLISHED))
+                outcome, appended = self._commit(export, control, feed)
+            if outcome == "committed":
                 watermark = export.end
             report.append(
                 {"export_id": export.export_id, "outcome": outcome, "appended_rows": appended, "watermark": watermark}
@@ -147,16 +153,17 @@ def merge_exports(lines: DataFrame, schema: ItemSchema, store: VersionedTables,
 
     A deleted item leaves only a tombstone, which keeps an older export that arrives later from bringing it back.
     Tombstones have no business day and share one folder. Each merge is one commit that also records its export, so a
-    restart skips what is done. At the end every item lies in its own day's folder and in no other.
+    restart skips what is done. Every item lies in its own day's folder and in no other.
     """
     dated = with_day(items.keyed_records(lines, schema), *schema.dates)
-    records = durable(dated.withColumns({part: F.expr(f"if(is_delete, NULL, {part})") for part in DAY_COLUMNS}))
+    records = dated.withColumns({part: F.expr(f"if(is_delete, NULL, {part})") for part in DAY_COLUMNS})
+    by_export = records.withColumn("export", folder_name("export_id"))
+    by_export = stored_once(by_export, new_workspace(store.spark, "records"), ["export"])
     current = KeyedTable(store, table, schema.key, items.recency(schema), DAY_COLUMNS)
-    in_order = records.groupBy("export_id").agg(F.max("export_to").alias("end")).orderBy("end", "export_id")
-    for export_id, _ in in_order.collect():
+    exports = by_export.groupBy("export_id", "export").agg(F.max("export_to").alias("end"))
+    for export_id, folder, _ in exports.orderBy("end", "export_id").collect():
         merged = store.progress.get(table, [])
         if export_id not in merged:
-            current.merge(records.where(is_one_of("export_id", [export_id])), {table: [*merged, export_id]})
-    current.settle()
+            current.merge(by_export.where(F.col("export") == folder).drop("export"), {table: [*merged, export_id]})
     live = (current.read() if current.exists() else records).where("NOT is_delete")
     return live.select(*schema.columns, "export_id", *DAY_COLUMNS)

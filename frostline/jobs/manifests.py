@@ -36,8 +36,9 @@ class Step(NamedTuple):
 class Pace:
     """How a purge is cut up.
 
-    ``batch_size`` keys are deleted in one transaction. Progress is saved after ``batches_per_step`` batches, or only
-    at the end if that is None, which suits folders: they rewrite each affected file once per step.
+    ``batch_size`` keys are deleted in one transaction or commit, so a stop leaves whole batches deleted and a rerun
+    goes on with the rest. ``batches_per_step`` batches, or all if that is None, are handed to the source at once: a
+    database stages a step's keys in one table, and a folder rewrites its files once per step.
     """
 
     batch_size: int = 500

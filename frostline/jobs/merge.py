@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from frostline.functions.rows import TOTAL
 from frostline.functions.time import DAY_COLUMNS, utc_date, with_day
 from frostline.operators.changes import SEQUENCE, business_changes, is_delete
-from frostline.operators.skew import lookup
+from frostline.operators.skew import lookup, narrowed_to
 from frostline.operators.versions import BATCH_ID, newest_copies
 from frostline.plans.entity import Entity
+from frostline.plans.windows import DayRange
 from frostline.session import durable
+from frostline.sources.catalog import register_version
 from frostline.sources.keyed_table import KeyedTable
-from frostline.sources.versioned import VersionedTables
+from frostline.sources.versioned import TableVersion, VersionedTables
 
 
 @dataclass(frozen=True)
@@ -25,6 +27,7 @@ class MergedTable:
 
     Purge deletes are ignored, so emptying the source does not erase history. A business delete leaves a tombstone, and
     each row keeps the position of its change; batches of changes may therefore come in any order and more than once.
+    With a ``catalog_name``, plain SQL on that name gives the same rows as ``read``.
     """
 
     store: VersionedTables
@@ -32,6 +35,7 @@ class MergedTable:
     key: str
     columns: Sequence[str]
     dates: Sequence[str]
+    catalog_name: str | None = None
 
     @property
     def _table(self) -> KeyedTable:
@@ -43,17 +47,30 @@ class MergedTable:
             copies = newest_copies(archive, self.key, *self.columns)
             base = copies.selectExpr(*self.columns, f"bigint(NULL) AS {SEQUENCE}", "false AS is_deleted")
             self._table.merge(with_day(base, *self.dates))
+        self.register()
+
+    def prepare(self, changes: DataFrame) -> TableVersion:
+        """Write the days that a batch of changes touches. No reader sees them yet."""
+        rows = business_changes(changes).select(*self.columns, SEQUENCE, is_delete().alias("is_deleted"))
+        return self._table.prepare_merge(with_day(rows, *self.dates))
 
     def apply(self, *batches: DataFrame) -> None:
-        """Merge batches of changes, each as one new version. Afterwards every row lies only in its own day's folder."""
+        """Merge batches of changes, each as one new version, in which every row lies only in its own day's folder."""
         for changes in batches:
-            rows = business_changes(changes).select(*self.columns, SEQUENCE, is_delete().alias("is_deleted"))
-            self._table.merge(with_day(rows, *self.dates))
-        self._table.settle()
+            self.store.commit(self.prepare(changes))
+            self.register()
+
+    @property
+    def _shown(self) -> list[str]:
+        return [*self.columns, SEQUENCE, f"make_date({', '.join(DAY_COLUMNS)}) AS business_day"]
+
+    def register(self) -> None:
+        """Point ``catalog_name``, if there is one, to the published version."""
+        if self.catalog_name:
+            register_version(self.store, self.name, self.catalog_name, self._shown, "NOT is_deleted")
 
     def read(self) -> DataFrame:
-        business_day = F.make_date(*DAY_COLUMNS).alias("business_day")
-        return self._table.read().where("NOT is_deleted").select(*self.columns, SEQUENCE, business_day)
+        return self._table.read().where("NOT is_deleted").selectExpr(*self._shown)
 
 
 @dataclass(frozen=True)
@@ -81,30 +98,28 @@ class DailySummary:
     def refresh(self, archive: DataFrame) -> None:
         """Bring the summary up to date with the batches of ``archive`` that it has not seen.
 
-        Only the days on which a new batch files a key, or on which that key lay before, are aggregated again. For
-        the other days just key, batch and date are read.
+        Only the days on which a new batch files a key, or on which that key lay before, are aggregated again, and only
+        the keys of those days are grouped. For the other days just key, batch and date are read.
         """
-        key, counted = self.entity.key, f"{self.name}_batches"
-        day = utc_date(self.entity.date_column).alias("business_day")
-        rows = archive.select(key, BATCH_ID, day, *self.dimensions, self.entity.checksum_column)
-        batches = rows.select(BATCH_ID).distinct()
-        if self.name not in self.store:
+        store, key, date, counted = self.store, self.entity.key, self.entity.date_column, f"{self.name}_batches"
+        columns = key, BATCH_ID, utc_date(date).alias("business_day"), *self.dimensions, self.entity.checksum_column
+        rows = archive.select(*columns)
+        if self.name not in store:
             summary = self._summarise(newest_copies(rows, key))
-            self.store.commit(self.store.add(self.name, summary), self.store.add(counted, batches))
+            store.commit(store.add(self.name, summary), store.add(counted, rows.select(BATCH_ID).distinct()))
             return
-        new_batches = durable(batches.join(self.store.read(counted), BATCH_ID, "left_anti"))
-        if new_batches.isEmpty():
+        new = durable(lookup(rows.select(key, BATCH_ID), store.read(counted), [BATCH_ID], "left_anti").distinct())
+        if new.isEmpty():
             return
-        new_keys = durable(lookup(rows, new_batches, [BATCH_ID], "left_semi").select(key).distinct())
-        placements = lookup(rows.select(key, "business_day"), new_keys, [key], "left_semi")
-        touched = durable(placements.select("business_day").dropna().distinct())
-        candidates = newest_copies(lookup(rows, touched, ["business_day"], "left_semi"), key)
-        latest = rows.groupBy(key).agg(F.max(BATCH_ID).alias("latest_batch"))
+        placements = narrowed_to(rows, new.select(key)).select(key, "business_day").distinct()
+        touched = durable(placements.join(new, key, "left_semi").select("business_day").dropna().distinct())
+        first, last = touched.agg(F.min("business_day"), F.max("business_day")).first()
+        in_span = archive.where(DayRange(first, last).contains(date) if first else F.lit(False)).select(*columns)
+        candidates = durable(newest_copies(lookup(in_span, touched, ["business_day"], "left_semi"), key))
+        latest = narrowed_to(rows, candidates.select(key)).groupBy(key).agg(F.max(BATCH_ID).alias("latest_batch"))
         fresh = self._summarise(candidates.join(latest, key).where(f"{BATCH_ID} = latest_batch"))
-        summary = self.store.rewrite(
-            self.name, touched, lambda stored: stored.join(touched, "business_day", "left_anti").unionByName(fresh)
-        )
-        self.store.commit(summary, self.store.add(counted, new_batches))
+        summary = store.read(self.name).join(touched, "business_day", "left_anti").unionByName(fresh)
+        store.commit(store.replace(self.name, summary), store.add(counted, new.select(BATCH_ID).distinct()))
 
     def read(self) -> DataFrame:
         return self.store.read(self.name)

@@ -27,10 +27,17 @@ from frostline.sources.day_table import DayTable
 from frostline.sources.storage import EXACT_JSON, stored_once, write_once
 
 
-def publish_by_day(rows: DataFrame, date_column: str, path: str) -> DayTable:
-    """File whole days of rows under their business date, replacing those days. Rows without a date are left out."""
-    table = DayTable(rows.sparkSession, path)
-    table.replace_days(with_day(rows.dropna(subset=date_column), date_column))
+def publish_by_day(rows: DataFrame, date_column: str, path: str, batch_id: str | None = None) -> DayTable:
+    """File rows under their business date. Rows without a date are left out.
+
+    With a ``batch_id`` they are labelled with it and replace that batch's rows. Without, they replace whole days.
+    """
+    table, dated = DayTable(rows.sparkSession, path), rows.dropna(subset=date_column)
+    if batch_id is None:
+        table.replace_days(with_day(dated, date_column))
+    else:
+        labelled = dated.withColumn(BATCH_ID, F.lit(batch_id))
+        table.replace_rows(with_day(labelled, date_column), F.col(BATCH_ID) == batch_id)
     return table
 
 
@@ -61,11 +68,12 @@ def publish_validated(
     schema: StructType,
     curated: DayTable,
     folder: str,
+    batch_id: str,
 ) -> DataFrame:
     """Stage distinct landed rows by day, publish the days that agree with the source, and quarantine the others.
 
     ``folder`` belongs to this load and receives ``staging``, ``manifest`` and ``quarantine``, the last by failed
-    check. A retry finds them and publishes the same days in place of themselves. Returns the manifest of
+    check. A retry finds them and publishes the rows of ``batch_id`` in place of themselves. Returns the manifest of
     ``validate_days`` with each day's ``published_rows`` and ``quarantined_rows`` as counted in those places.
     """
     blocking = [column for column in compare_schemas(schema, landed.schema) if column.blocks_publish]
@@ -77,11 +85,12 @@ def publish_validated(
     manifest = stored_once(validate_days(staged.drop("business_day"), source, entity, dimensions), f"{folder}/manifest")
 
     judged = lookup(staged, manifest.select("business_day", "reason"), ["business_day"], "inner")
-    passed = with_day(judged.where(F.col("reason").isNull()).select(*schema.names), entity.date_column)
+    passed = judged.where(F.col("reason").isNull()).select(*schema.names, F.lit(batch_id).alias(BATCH_ID))
     failed = judged.where(F.col("reason").isNotNull())
-    publish = partial(curated.replace_days, passed, arranged=True)
+    owned = F.col(BATCH_ID) == batch_id
+    publish = partial(curated.replace_rows, with_day(passed, entity.date_column), owned, arranged=True)
     _, quarantined = concurrently(spark, [publish, partial(stored_once, failed, f"{folder}/quarantine", ["reason"])])
-    published = curated.read().groupBy(day).agg(F.count("*").alias("published_rows"))
+    published = curated.read().where(owned).groupBy(day).agg(F.count("*").alias("published_rows"))
     set_aside = quarantined.groupBy("business_day").agg(F.count("*").alias("quarantined_rows"))
     return (
         manifest.join(published, "business_day", "left")

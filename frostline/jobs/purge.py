@@ -18,13 +18,13 @@ from frostline.jobs.manifests import Pace, PurgeResult, apply_manifest
 from frostline.jobs.windows import Verification, verify_windows
 from frostline.operators.children import child_count_column, child_proof, with_child_counts
 from frostline.operators.ordering import with_batch_numbers
-from frostline.operators.skew import lookup
+from frostline.operators.skew import lookup, narrowed_to
 from frostline.operators.verification import with_archived_flag
 from frostline.operators.versions import BATCH_ID, newest, packed
 from frostline.plans.batches import AWAITING_PURGE, VISIBLE, batch_states, held_batches
 from frostline.plans.entity import Entity
 from frostline.plans.windows import TimeWindow
-from frostline.session import concurrently, durable
+from frostline.session import concurrently, durable, durable_table
 from frostline.sources.archive import Archive
 from frostline.sources.control_log import ControlLog
 from frostline.sources.relational import Source
@@ -75,6 +75,19 @@ def purge_first_load(
     return PurgeResult(entity, True, apply_manifest(source, entity, manifest, folder, pace))
 
 
+def _earlier_manifests(source: Source, folder: str) -> DataFrame | None:
+    earlier = [f"{folder}/{name}" for name in Folder(source.spark, folder).glob("attempt-*/manifest")]
+    return source.spark.read.parquet(*earlier) if earlier else None
+
+
+def purged_keys(source: Source, entity: Entity, folder: str) -> DataFrame | None:
+    """The keys that the attempts of ``purge_windows`` in a folder have deleted so far; None before the first."""
+    if (begun := _earlier_manifests(source, folder)) is None:
+        return None
+    keys = begun.select(entity.key).distinct()
+    return durable(keys.join(narrowed_to(source.table(entity.table), keys), entity.key, "left_anti"))
+
+
 def purge_windows(
     source: Source,
     archive: Archive,
@@ -91,9 +104,7 @@ def purge_windows(
     ``folder`` belongs to the span and keeps the manifest of each attempt. After a stop, the next attempt verifies
     what is left in the source and goes on.
     """
-    earlier = [f"{folder}/{name}" for name in Folder(source.spark, folder).glob("attempt-*/manifest")]
-    begun = source.spark.read.parquet(*earlier) if earlier else None
-    verification = verify_windows(source, archive, entity, span, daily, begun)
+    verification = verify_windows(source, archive, entity, span, daily, _earlier_manifests(source, folder))
     passed = verification.report.where("verdict = 'passed'").select("window_to")
     proven = lookup(verification.rows, passed, ["window_to"], "left_semi").withColumn("outcome", F.lit("deleted"))
     manifest = with_batch_numbers(proven, [entity.key], pace.batch_size, within="window_to")
@@ -136,29 +147,31 @@ def write_purge_manifest(
     return archive.sparkSession.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
-def _judge_guarded(
-    source: Source, archive: Archive, entity: Entity, log_rows: DataFrame, published_by: datetime
-) -> DataFrame:
+def _judge_guarded(source: Source, archive: Archive, entity: Entity, log_rows: DataFrame, is_due: Column) -> DataFrame:
+    """Judge the rows themselves first, and prove children only for those that nothing else keeps."""
     live = source.table(entity.table)
-    is_due = F.col("status").isin(*VISIBLE) & (F.col("published_at") <= published_by)
     copies = archive.read(entity.table, like=live.withColumn(BATCH_ID, F.lit("")).schema)
-    judged = _due_versions(copies, log_rows, entity.key, live.columns, is_due)
-    judged = judged.join(packed(live, entity.key, live.columns, "live"), entity.key, "left")
-    lines_missing = F.lit(False)
-    for child in entity.children:
-        lines, count = source.table(child.table), child_count_column(child)
-        proof = child_proof(lines, archive.read(child.table, like=lines.schema), child, lines.columns)
-        counts = proof.drop("archive_lines").toDF(entity.key, count, f"missing_{count}")
-        judged = judged.join(counts, entity.key, "left").fillna(0, [count])
-        lines_missing |= F.col(f"missing_{count}") > 0
     outcome = {
         "held": F.col("held"),
         "already_gone": F.isnull("live"),
         "conflict": F.col("live") != F.struct(*live.columns),
-        "lines_missing": lines_missing,
     }
-    kept = [*live.columns, BATCH_ID, *map(child_count_column, entity.children)]
-    return judged.select(*kept, first_that_applies(outcome, "deleted").alias("outcome"))
+    judged = durable_table(
+        _due_versions(copies, log_rows, entity.key, live.columns, is_due)
+        .join(packed(live, entity.key, live.columns, "live"), entity.key, "left")
+        .select(*live.columns, BATCH_ID, first_that_applies(outcome, "deleted").alias("outcome"))
+    )
+    deletable = judged.where("outcome = 'deleted'").select(entity.key)
+    for child in entity.children:
+        lines, count, parents = source.table(child.table), child_count_column(child), deletable.toDF(child.foreign_key)
+        sides = (narrowed_to(rows, parents) for rows in (lines, archive.read(child.table, like=lines.schema)))
+        counts = child_proof(*sides, child, lines.columns).drop("archive_lines").toDF(entity.key, count, "_missing")
+        proven = {
+            count: F.expr(f"if(outcome = 'deleted', coalesce({count}, 0), 0)"),
+            "outcome": F.expr("if(outcome = 'deleted' AND _missing > 0, 'lines_missing', outcome)"),
+        }
+        judged = judged.join(counts, entity.key, "left").withColumns(proven).drop("_missing")
+    return judged
 
 
 def _with_later_holds(
@@ -180,6 +193,7 @@ def purge_guarded(
     published_by: datetime,
     folder: str,
     *,
+    batch_id: str | None = None,
     dry_run: bool = True,
     pace: Pace = Pace(),
 ) -> PurgeResult:
@@ -187,12 +201,16 @@ def purge_guarded(
 
     The outcome of the others is held, already_gone, conflict or lines_missing; none is ever forced. ``folder`` keeps
     the manifest, the progress and the counts per archive batch. A resumed purge also heeds holds placed meanwhile.
+    ``batch_id`` limits the purge to one batch.
     """
     spark, path = source.spark, f"{folder}/manifest"
     if not dry_run and Folder(spark, path).exists():
         manifest = _with_later_holds(spark.read.parquet(path), source, archive, entity, log_rows)
     else:
-        judged = _judge_guarded(source, archive, entity, log_rows, published_by)
+        is_due = F.col("status").isin(*VISIBLE) & (F.col("published_at") <= published_by)
+        if batch_id is not None:
+            is_due &= F.col(BATCH_ID) == batch_id
+        judged = _judge_guarded(source, archive, entity, log_rows, is_due)
         manifest = with_batch_numbers(judged, [entity.key], pace.batch_size)
         if dry_run:
             return PurgeResult(entity, True, manifest)

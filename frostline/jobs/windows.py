@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.functions.time import closing_midnight, with_day
-from frostline.operators.children import with_child_counts
+from frostline.operators.children import with_child_counts, with_parent_date
 from frostline.operators.skew import join_skewed
 from frostline.operators.verification import compare_windows, sample_missing_keys
 from frostline.operators.versions import BATCH_ID
 from frostline.plans.entity import Child, Entity
-from frostline.plans.windows import TimeWindow, collected_instant, midnight
+from frostline.plans.windows import DayRange, TimeWindow, collected_instant, midnight
 from frostline.session import concurrently, durable, small_frame
 from frostline.sources.archive import Archive
-from frostline.sources.relational import Source, select_children
+from frostline.sources.relational import Source
 
 log = logging.getLogger(__name__)
 
@@ -35,32 +35,62 @@ def batch_id_of(feed: str, window: TimeWindow) -> str:
     return f"{feed}-{window.end:%Y%m%d}" + ("" if window.end == midnight(window.end) else f"T{window.end:%H%M%S}")
 
 
-def archive_window(
-    source: Source,
+def window_id_of(feed: str, window: TimeWindow) -> str:
+    """The id of a batch outside the feed's sequence. It names the start too, so no other window has it."""
+    return batch_id_of(feed, window) + (f"-from{window.start:%Y%m%dT%H%M%S}" if window.start else "-all")
+
+
+def write_batch(
     entity: Entity,
-    window: TimeWindow,
+    parents: DataFrame,
+    child_rows: Callable[[Child], DataFrame],
     zones: Sequence[Archive],
-    labels: Mapping[str, Any] | None = None,
+    labels: Mapping[str, Any],
+    days: DayRange | None = None,
+    replaced_keys: DataFrame | None = None,
 ) -> None:
-    """Copy a window's rows and their children to each zone, all filed under the parent's business day.
+    """File stored ``parents``, and those ``child_rows`` that belong to them, in each zone under the parent's day.
 
-    ``labels`` become constant columns; by default the batch id. The source is read once, so all zones hold the same
-    snapshot. A retry replaces its own rows and no others.
+    ``labels`` become constant columns and include the batch id. Rows of other batches are never touched. The rows that
+    this batch has within ``days`` from an earlier attempt are replaced: all, or those with one of ``replaced_keys``.
     """
-    labels = labels or {BATCH_ID: batch_id_of(entity.table, window)}
-    parents = durable(source.select(entity, window))
+    spark, owned = parents.sparkSession, F.col(BATCH_ID) == labels[BATCH_ID]
 
     def publish(table: str, rows: DataFrame) -> None:
         labelled = rows.withColumns({name: F.lit(value) for name, value in labels.items()})
-        keys = [entity.parent_keys[table]]
-        concurrently(source.spark, [partial(zone.table(table).upsert, labelled, keys, window.days) for zone in zones])
+        keys = None if replaced_keys is None else replaced_keys.toDF(entity.parent_keys[table])
+        concurrently(spark, [partial(zone.table(table).replace_rows, labelled, owned, keys, days) for zone in zones])
 
     def publish_children(child: Child) -> None:
-        rows = select_children(source, entity, child, window, parents)
+        rows = with_parent_date(child_rows(child), child, parents, entity)
         publish(child.table, with_day(durable(rows), "parent_date").drop("parent_date"))
 
     tasks = [partial(publish, entity.table, with_day(parents, entity.date_column))]
-    concurrently(source.spark, tasks + [partial(publish_children, child) for child in entity.children])
+    concurrently(spark, tasks + [partial(publish_children, child) for child in entity.children])
+
+
+def archive_window(
+    source: Source,
+    entity: Entity,
+    window: TimeWindow,
+    zones: Sequence[Archive],
+    labels: Mapping[str, Any] | None = None,
+) -> None:
+    """Copy a window's rows and their children to each zone as one batch; see ``write_batch``.
+
+    ``labels`` may name the batch id, which must stand for this window alone. The source is read once, so all zones
+    hold the same snapshot. A retry replaces its own rows whose key the source still has, also if they have left the
+    window. It keeps those that were purged meanwhile, because it holds their only copy.
+    """
+    write_batch(
+        entity,
+        durable(source.select(entity, window)),
+        lambda child: source.child_rows(entity, child, window),
+        zones,
+        {BATCH_ID: window_id_of(entity.table, window), **(labels or {})},
+        window.days,
+        source.table(entity.table).select(entity.key),
+    )
 
 
 @dataclass(frozen=True)

@@ -16,8 +16,8 @@ from frostline.functions.rows import all_that_apply, evaluated_once, first_that_
 from frostline.functions.time import utc_date, whole_quotient
 from frostline.operators.ordering import in_sequence
 from frostline.operators.skew import lookup
-from frostline.operators.versions import BATCH_ID
-from frostline.plans.batches import VISIBLE, batch_states, batches_in, held_batches
+from frostline.operators.versions import BATCH_ID, newest
+from frostline.plans.batches import FAILURES, VISIBLE, batch_states, batches_in, held_batches
 from frostline.session import durable
 
 MIB = 1 << 20
@@ -127,6 +127,10 @@ def file_problems(files: DataFrame, log: DataFrame) -> DataFrame:
     return judged.select("file_path", F.explode(problems).alias("problem"), BATCH_ID, "size_bytes")
 
 
+def _retention_limits(policies: DataFrame, today: date) -> DataFrame:
+    return policies.select("feed", F.add_months(F.lit(today), F.col("archive_retention_years") * -12).alias("limit"))
+
+
 def storage_usage(files: DataFrame, policies: DataFrame, log: DataFrame, today: date) -> DataFrame:
     """Files and bytes by zone, feed and storage class, with the bytes past retention that may go or are held."""
     groups = ["lake_zone", "feed", "storage_class"]
@@ -135,7 +139,7 @@ def storage_usage(files: DataFrame, policies: DataFrame, log: DataFrame, today:
         .groupBy(*groups, "folder_day", BATCH_ID)
         .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
     )
-    limits = policies.select("feed", F.add_months(F.lit(today), F.col("archive_retention_years") * -12).alias("limit"))
+    limits = _retention_limits(policies, today)
     overdue_bytes, held = F.when(F.col("folder_day") < F.col("limit"), F.col("bytes")), F.col("held").isNotNull()
     return (
         lookup(lookup(cells, limits, ["feed"]), held_batches(log), [BATCH_ID])
@@ -149,6 +153,34 @@ def storage_usage(files: DataFrame, policies: DataFrame, log: DataFrame, today:
     )
 
 
+def dead_files(files: DataFrame, policies: DataFrame, log: DataFrame, today: date) -> DataFrame:
+    """The files that no reader needs, with the first ``reason`` that applies. Those of held batches are never listed.
+
+    A file is 'expired' if its day, or else its batch's last day, is past the feed's retention; of a 'failed_batch' if
+    such a batch staged or published it; and a 'leftover' if it is a staged or temporary file of a published batch.
+    """
+    batches = newest(log.select(BATCH_ID, "log_id", "status", "legal_hold", "high_watermark"), [BATCH_ID], ["log_id"])
+    zone = F.col("lake_zone")
+    is_temporary = F.array_contains(F.split("file_path", "/"), "_temporary")
+    reason = {
+        "expired": F.coalesce("folder_day", utc_date("high_watermark")) < F.col("limit"),
+        "failed_batch": zone.isin("staging", "curated") & F.col("status").isin(*FAILURES),
+        "leftover": F.col("status").isin(*VISIBLE) & ((zone == "staging") | is_temporary),
+    }
+    return (
+        lookup(lookup(with_location(files), _retention_limits(policies, today), ["feed"]), batches, [BATCH_ID])
+        .where("legal_hold IS NOT TRUE")
+        .select("file_path", "lake_zone", "feed", BATCH_ID, first_that_applies(reason).alias("reason"), "size_bytes")
+        .dropna(subset="reason")
+    )
+
+
+def dead_bytes(dead: DataFrame) -> DataFrame:
+    """The ``dead_files`` and their bytes by table and reason."""
+    totals = F.count("*").alias("files"), F.sum("size_bytes").alias("total_bytes")
+    return dead.groupBy("lake_zone", "feed", "reason").agg(*totals)
+
+
 def class_transitions(files: DataFrame, ages: Mapping[str, int], today: date) -> DataFrame:
     """The data files that are not in the storage class for their age, by day folder and class.
 

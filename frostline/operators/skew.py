@@ -139,6 +139,16 @@ def key_filter(keys: DataFrame, count: int | None = None) -> Callable[[Column],
     return lambda value: F.get(holder.scalar(), word(value)).bitwiseAND(bits(value)) == bits(value)
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match no row of ``keys`` in all its columns. At most those that may match are shuffled."""
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti").select(*rows.columns)
+    typed = keys.select(F.struct(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys.columns)))
+    may_match = key_filter(typed)(F.struct(*keys.columns))
+    spared = join_skewed(rows.where(may_match), keys, keys.columns, "left_anti")
+    return rows.where(~may_match).unionByName(spared)
+
+
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """At least the rows that match the one column of ``keys``, and few others, found without a shuffle of ``rows``.
 

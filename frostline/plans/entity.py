@@ -80,13 +80,17 @@ class Entity:
         status = self.status_column if self.terminal_statuses else None
         return list(dict.fromkeys(filter(None, [self.key, self.date_column, self.checksum_column, status])))
 
-    def select(self, rows: DataFrame, window: TimeWindow) -> DataFrame:
-        """The rows in scope. Archiving, verification and purging all select by this one rule."""
-        require_columns(rows, self.key, self.date_column)
-        in_window = rows.where(window.contains(self.date_column))
+    def selects(self, window: TimeWindow) -> Column:
+        """Whether a row is in scope. Archiving, verification and purging all select by this one rule."""
+        in_window = window.contains(self.date_column)
         if not self.terminal_statuses:
             return in_window
-        return in_window.where(F.col(self.status_column).isin(*self.terminal_statuses))
+        return in_window & F.col(self.status_column).isin(*self.terminal_statuses)
+
+    def select(self, rows: DataFrame, window: TimeWindow) -> DataFrame:
+        """The rows in scope."""
+        require_columns(rows, self.key, self.date_column)
+        return rows.where(self.selects(window))
 
 
 @dataclass(frozen=True)
@@ -94,13 +98,14 @@ class ItemSchema:
     """The declared attributes of a key-value table.
 
     ``key`` identifies an item, ``version`` orders its images, and the first of ``dates`` that is not null is its
-    business date.
+    business date. ``number`` tells the versions of the schema itself apart.
     """
 
     attributes: tuple[Attribute, ...]
     key: tuple[str, ...]
     version: str
     dates: tuple[str, ...]
+    number: int = 1
 
     def __post_init__(self) -> None:
         check_names(*self.columns)

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.functions.rows import TOTAL, stacked
 from frostline.jobs.merge import MergedTable
 from frostline.jobs.publish import publish_corrections
+from frostline.jobs.replica import SNAPSHOT_POSITION, Replica
 from frostline.operators import changes
 from frostline.operators.versions import BATCH_ID
 from frostline.plans.windows import parse_instant
-from frostline.session import new_workspace
-from frostline.shop.dataset import ARCHIVED, ORDER_COLUMNS, ORDERS, RUN_TIME, Shop
+from frostline.session import durable, new_workspace
+from frostline.shop.dataset import ARCHIVED, CORRECTION_BATCH, ORDER_COLUMNS, ORDERS, Shop, catalog_name
 from frostline.sources.versioned import VersionedTables
 from frostline.streaming.changes import follow_metrics, follow_replica
 
 # The times at which the changes that had landed by then were merged; a last merge takes the rest.
 MERGE_TIMES = ("2025-03-01T00:00:00Z", "2025-05-01T00:00:00Z")
+BUSINESS_DATES = ("closed_at_utc", "created_at_utc")
 
 
 def cdc_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,17 +45,56 @@ def cdc_merge_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the business changes into the archived orders in three batches, by arrival, and read the table back."""
     shop, landed_at = Shop(spark, data_dir), F.col("landed_at")
     store = VersionedTables(spark, new_workspace(spark, "merged"))
-    table = MergedTable(store, "orders", ORDERS.key, ORDER_COLUMNS, dates=("closed_at_utc", "created_at_utc"))
+    table = MergedTable(store, "orders", ORDERS.key, ORDER_COLUMNS, BUSINESS_DATES)
     table.start_from(shop["archived_orders"])
     landed_by = [F.lit(False), *(landed_at <= parse_instant(time) for time in MERGE_TIMES), F.lit(True)]
     table.apply(*(shop["order_changes"].where(now & ~earlier) for earlier, now in pairwise(landed_by)))
     return table.read()
 
 
+def merged_table_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the merged orders by day in plain SQL: at the start, after a merge, during the next one, and after it."""
+    shop, work = Shop(spark, data_dir), new_workspace(spark, "merged")
+    store, name = VersionedTables(spark, work), catalog_name(work)
+    table = MergedTable(store, "orders", ORDERS.key, ORDER_COLUMNS, BUSINESS_DATES, name)
+    is_early = F.col("landed_at") < parse_instant("2025-04-01T00:00:00Z")
+    early, late = shop["order_changes"].where(is_early), shop["order_changes"].where(~is_early)
+    stages = {
+        "base": partial(table.start_from, shop["archived_orders"]),
+        "first": partial(table.apply, early),
+        "interrupted": partial(table.prepare, late),
+        "second": partial(table.apply, late),
+    }
+    answers = []
+    for stage, step in stages.items():
+        step()
+        totals = spark.sql(
+            f"""
+            SELECT '{stage}' AS stage, coalesce(string(business_day), '') AS business_day, count(*) AS row_count,
+                   CAST(coalesce(sum(amount), 0) AS {TOTAL}) AS total_amount
+            FROM {name} GROUP BY ALL
+            """
+        )
+        answers.append(durable(totals))
+    return stacked(answers)
+
+
+def cdc_rebootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload a replica that lost changes from a snapshot, deliver the old log again, and show each order's repair."""
+    shop, store = Shop(spark, data_dir), VersionedTables(spark, new_workspace(spark, "replica"))
+    replica, log = Replica(store, ORDERS.key, ORDER_COLUMNS), shop["order_changes"]
+    replica.apply(log)
+    (position,) = log.agg(F.max(changes.SEQUENCE)).first()
+    repairs = replica.reload(shop["shop_orders"], position, totals=[ORDERS.checksum_column])
+    replica.apply(log)
+    live = replica.table.read().where("row_state = 'live'")
+    return repairs.join(live, ORDERS.key, "left").select(*ORDER_COLUMNS, "repair", SNAPSHOT_POSITION)
+
+
 def correction_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the late changes of days that are already archived as a new batch."""
     shop, work = Shop(spark, data_dir), new_workspace(spark, "corrections")
-    batch_id, control = f"{ORDERS.table}-{RUN_TIME:%Y%m%d}c", shop.control_log(work)
+    batch_id, control = CORRECTION_BATCH, shop.control_log(work)
     batch = publish_corrections(
         shop["order_changes"], shop["archived_orders"], ORDERS, ARCHIVED.end, f"{work}/curated", batch_id, control
     )

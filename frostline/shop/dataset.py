@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,9 @@ COLD = TimeWindow.up_to(midnight(retention_cutoff(RUN_TIME, HOT_RETENTION_DAYS))
 
 PEAK_DAY = DayRange.of_day(date(2024, 11, 14))
 
+# The id of a batch of corrections, which sorts after that of every window up to the run.
+CORRECTION_BATCH = f"shop_orders-{RUN_TIME:%Y%m%d}c"
+
 FINISHED = ("CLOSED", "CANCELLED")
 
 ORDER_COLUMNS = ("order_id", "customer_id", "status", "amount", "currency", "created_at_utc", "closed_at_utc")
@@ -54,6 +58,14 @@ ORDER_ITEMS = ItemSchema(
     dates=("closed_at", "created_at"),
 )
 
+# Some writers sent the amount as a string and times as epoch seconds, which the second version reads as well.
+_FURTHER_KINDS = {"amount": ("decimal_text",), "updated_at": ("epoch_seconds",), "closed_at": ("epoch_seconds",)}
+LENIENT_ORDER_ITEMS = replace(
+    ORDER_ITEMS,
+    attributes=tuple(replace(a, also=_FURTHER_KINDS.get(a.name, ())) for a in ORDER_ITEMS.attributes),
+    number=2,
+)
+
 ORDER_DOCUMENTS = DocumentSchema(
     fields=(
         Field("customer_id", path="customer.id"),

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.attributes import Attribute
-from frostline.jobs import exports
+from frostline.jobs import exports, quarantine
 from frostline.jobs.conditional import Collection
+from frostline.jobs.time_to_live import EXPIRY, ExpiryRule, schedule_expiry
 from frostline.operators import items, views
 from frostline.operators.nesting import flatten_nested
 from frostline.plans.windows import DayRange, retention_cutoff
@@ -16,9 +17,11 @@ from frostline.shop.dataset import (
     AMOUNT,
     FINISHED,
     HOT_RETENTION_DAYS,
+    LENIENT_ORDER_ITEMS,
     ORDER_ID,
     ORDER_ITEMS,
     PEAK_DAY,
+    RUN_TIME,
     Shop,
     catalog_name,
 )
@@ -30,6 +33,7 @@ from frostline.streaming.exports import follow_exports
 
 FEED = "kv_orders"
 FULL_EXPORT_TIME = "2025-03-01T00:55:00Z"
+EXPIRY_GRACE_DAYS = 14
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +109,16 @@ def kv_conditional_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_both_versions(live.purge(cold.select(*live.keys, live.version), "cold_items"))
 
 
+def kv_ttl_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give finished items an expiry time in a copy of the live table, once their export is published and past grace."""
+    shop, store = Shop(spark, data_dir), VersionedTables(spark, new_workspace(spark, FEED))
+    live = items.live_items(items.keyed_records(shop["kv_export_lines"], ORDER_ITEMS), ORDER_ITEMS)
+    store.commit(store.add("items", live.withColumn(EXPIRY, F.lit(None).cast("timestamp"))))
+    rule = ExpiryRule(FEED, F.col("status").isin(*FINISHED), "closed_at", HOT_RETENTION_DAYS, EXPIRY_GRACE_DAYS)
+    decided = rule.decide(store.read("items"), shop["batch_log"], RUN_TIME)
+    return schedule_expiry(store, "items", ORDER_ITEMS, decided, f"expiry_{RUN_TIME:%Y%m%d}")
+
+
 def kv_restore_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the full export's items that have gone since back into a copy of the live table, overwriting none."""
     live, archived = _live_and_archived(spark, data_dir)
@@ -114,8 +128,15 @@ def kv_restore_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def kv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the good lines, and show the quarantine with the one reason for each bad line."""
     work = new_workspace(spark, FEED)
-    exports.stage_lines(_lines(spark, data_dir), ORDER_ITEMS, f"{work}/staging", f"{work}/quarantine")
-    return exports.read_quarantine(spark, f"{work}/quarantine")
+    quarantine.stage_lines(_lines(spark, data_dir), ORDER_ITEMS, f"{work}/staging", f"{work}/quarantine")
+    return quarantine.read_quarantine(spark, f"{work}/quarantine")
+
+
+def kv_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the bad lines, then release those that the more lenient second version of the schema can read."""
+    work = new_workspace(spark, FEED)
+    quarantine.stage_lines(_lines(spark, data_dir), ORDER_ITEMS, f"{work}/staging", f"{work}/quarantine")
+    return quarantine.replay_quarantine(spark, f"{work}/quarantine", f"{work}/staging", LENIENT_ORDER_ITEMS)
 
 
 def kv_decode_all_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,30 @@ from frostline.functions.rows import TOTAL
 from frostline.jobs import purge
 from frostline.jobs.bootstrap import verify_first_load
 from frostline.jobs.manifests import deleted_child_rows
+from frostline.jobs.publish import import_archive
+from frostline.jobs.rearchive import rearchive
 from frostline.jobs.restore import Owner, restore
 from frostline.jobs.windows import verify_windows
 from frostline.operators import ordering
+from frostline.operators.children import all_child_rows, with_child_counts
 from frostline.operators.lifecycle import source_status
 from frostline.operators.reconciliation import droppable_days, reconcile_purges
 from frostline.operators.versions import BATCH_ID
+from frostline.operators.views import published_rows
 from frostline.plans.windows import TimeWindow, retention_cutoff
 from frostline.session import new_workspace
-from frostline.shop.dataset import ARCHIVED, FIRST_LOAD, GRACE_PERIOD_DAYS, LINES, ORDER_COLUMNS, ORDERS, RUN_TIME, Shop
+from frostline.shop.dataset import (
+    ARCHIVED,
+    COLD,
+    CORRECTION_BATCH,
+    FIRST_LOAD,
+    GRACE_PERIOD_DAYS,
+    LINES,
+    ORDER_COLUMNS,
+    ORDERS,
+    RUN_TIME,
+    Shop,
+)
 
 DAILY_WINDOWS = TimeWindow("2024-10-02T00:00:00Z", ARCHIVED.end)
 PUBLISHED_BY = retention_cutoff(RUN_TIME, GRACE_PERIOD_DAYS)
@@ -66,6 +81,31 @@ def guarded_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.rows.select("order_id", BATCH_ID, "outcome", deleted_child_rows(ORDERS))
 
 
+def rearchive_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the cold orders that a purge would have to spare as a new batch, and purge them after its grace."""
+    shop, work, batch_id = Shop(spark, data_dir), new_workspace(spark, "rearchive"), CORRECTION_BATCH
+    source, control, key = shop.source(work), shop.control_log(work), ORDERS.key
+    archive = import_archive(shop["archived_orders"], {LINES: shop["archived_order_items"]}, ORDERS, f"{work}/curated")
+    times = {"watermark": ARCHIVED.end, "cutoff": COLD.end}
+    conflicts = rearchive(source, archive, ORDERS, control, feed=ORDERS.table, batch_id=batch_id, folder=work, **times)
+
+    published_at, log = control.latest_entry(batch_id)["logged_at"], control.read()
+    purged = purge.purge_guarded(
+        source, archive, ORDERS, log, published_at, f"{work}/purge", batch_id=batch_id, dry_run=False
+    )
+    orders, lines = (archive.read(table) for table in ORDERS.tables)
+    is_new = F.col(BATCH_ID) == batch_id
+    untouched = published_rows(orders, log, key).join(conflicts.where("NOT is_cold"), key, "left_semi")
+    copies = with_child_counts(orders.where(is_new).unionByName(untouched), ORDERS, {LINES: lines.where(is_new)})
+    return (
+        conflicts.select(key, "reason")
+        .join(purged.rows.select(key, "outcome"), key, "left")
+        .join(copies.withColumn("rearchived_lines", all_child_rows(ORDERS)), key, "left")
+        .fillna({"outcome": "hot", "rearchived_lines": 0})
+        .select(key, "reason", "outcome", BATCH_ID, "status", "amount", "closed_at_utc", "rearchived_lines")
+    )
+
+
 def purge_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the unchangeable list of order versions that the next purge may delete."""
     shop = Shop(spark, data_dir)

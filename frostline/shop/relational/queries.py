@@ -11,12 +11,14 @@ from pyspark.sql.types import StructType
 from frostline.functions import masking
 from frostline.functions.rows import TOTAL, total_amount
 from frostline.functions.time import DAY_COLUMNS, with_day
-from frostline.jobs.bootstrap import full_load, publish_landing
+from frostline.jobs.bootstrap import FIRST_LOAD_SUFFIX, full_load, publish_landing
 from frostline.jobs.daily import Feed, PurgeMode
 from frostline.jobs.extract import extract_in_chunks
+from frostline.jobs.gate import publish_through_gate
 from frostline.jobs.publish import publish_by_day, publish_masked, publish_validated
 from frostline.jobs.windows import archive_window
 from frostline.operators.children import all_child_rows, with_child_counts
+from frostline.operators.gate import Gate
 from frostline.operators.verification import DAY_CHECKS
 from frostline.plans.windows import TimeWindow, parse_instant
 from frostline.session import new_workspace
@@ -149,11 +151,26 @@ def validated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         StructType.fromDDL(ORDER_DDL),
         DayTable(spark, f"{work}/curated"),
         f"{work}/first_load",
+        ORDERS.table + FIRST_LOAD_SUFFIX,
     )
     outcome = "state", "published_rows", "quarantined_rows"
     return days.selectExpr("business_day AS closed_day", "staged_rows", "source_rows", *DAY_CHECKS, *outcome)
 
 
+def batch_validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage every batch of the orders, run all six checks against its window, and publish those that pass them all."""
+    shop, work = Shop(spark, data_dir), new_workspace(spark, "gate")
+    return publish_through_gate(
+        shop["archived_orders"],
+        shop["shop_orders"],
+        Gate.of(ORDERS, ["status", "currency"]),
+        ORDERS.table,
+        shop.control_log(work),
+        DayTable(spark, f"{work}/curated"),
+        f"{work}/run",
+    )
+
+
 def catalog_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the days before 2025, add the later ones, and show the partitions that SQL then sees by name."""
     rows, path = Shop(spark, data_dir)["archived_orders"], new_workspace(spark, "orders")

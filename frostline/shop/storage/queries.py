@@ -12,6 +12,7 @@ from frostline.session import durable, new_workspace
 from frostline.shop.dataset import DEEP_ARCHIVE_DAYS, HOT_RETENTION_DAYS, LINES, ORDERS, RUN_TIME, Shop
 from frostline.sources.archive import Archive
 from frostline.sources.inventory import take_inventory
+from frostline.sources.storage import write_once
 
 # The age in days from which a day's files belong in each storage class.
 STORAGE_CLASS_AGES = {"standard": 0, "infrequent": HOT_RETENTION_DAYS, "deep": DEEP_ARCHIVE_DAYS}
@@ -44,6 +45,14 @@ def storage_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.storage_usage(shop["archive_files"], shop["retention_policies"], shop["batch_log"], RUN_TIME.date())
 
 
+def reclaimable_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the expired, failed and leftover files with their bytes, sparing held batches and deleting nothing."""
+    shop, today = Shop(spark, data_dir), RUN_TIME.date()
+    dead = durable(files.dead_files(shop["archive_files"], shop["retention_policies"], shop["batch_log"], today))
+    write_once(files.dead_bytes(dead), new_workspace(spark, "dead_bytes"), file_format="json")
+    return dead
+
+
 def storage_transition_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the day folders whose files are due for a colder storage class, or went to one too early."""
     return files.class_transitions(Shop(spark, data_dir)["archive_files"], STORAGE_CLASS_AGES, RUN_TIME.date())

@@ -1,30 +1,27 @@
-"""Making day tables visible to SQL."""
+"""Making stored tables visible to SQL."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from frostline.errors import ArchiveError
+from frostline.functions.rows import sql_text
 from frostline.functions.time import DAY_COLUMNS
 from frostline.plans.entity import check_names
 from frostline.sources.day_table import DayTable
-from frostline.sources.storage import Folder
+from frostline.sources.storage import Folder, partition_path
+from frostline.sources.versioned import CHANGE, VersionedTables
 
 # The rows that a smoke query asks for.
 SMOKE_ROWS = 10
 
 
-def register(table: DayTable, name: str) -> DataFrame:
-    """Create or update an external table over the folder, pick up its new days, and return it.
-
-    The table is external, so dropping it keeps the files. A name that belongs to another location is refused.
-    """
+def _register_folder(spark: SparkSession, path: str, schema: StructType, by: Sequence[str], name: str) -> None:
     check_names(*name.split("."))
-    spark, schema = table.spark, table.schema
-    if schema is None:
-        raise FileNotFoundError(f"No table at {table.path}")
-    location = Folder(spark, table.path).qualified()
+    location = Folder(spark, path).qualified()
     if spark.catalog.tableExists(name):
         described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
         registered = [row.data_type for row in described if row.col_name == "Location"]
@@ -35,13 +32,39 @@ def register(table: DayTable, name: str) -> DataFrame:
         if added.fields:
             spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
     else:
-        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({', '.join(DAY_COLUMNS)}) LOCATION '{quoted}'"
+            f"PARTITIONED BY ({', '.join(by)}) LOCATION {sql_text(location)}"
         )
     spark.catalog.recoverPartitions(name)
-    return spark.table(name)
+
+
+def register(table: DayTable, name: str) -> DataFrame:
+    """Create or update an external table over the folder, pick up its new days, and return it.
+
+    The table is external, so dropping it keeps the files. A name that belongs to another location is refused.
+    """
+    if (schema := table.schema) is None:
+        raise FileNotFoundError(f"No table at {table.path}")
+    _register_folder(table.spark, table.path, schema, DAY_COLUMNS, name)
+    return table.spark.table(name)
+
+
+def register_version(store: VersionedTables, table: str, name: str, columns: Sequence[str], condition: str) -> None:
+    """Make ``name`` a view of some ``columns`` and rows, both given as SQL, of a partitioned table's published version.
+
+    The view picks that version's partitions from the external table ``name_versions``. Replacing it is one step in
+    the catalog, so a query sees one whole version. Dropping either name keeps the files.
+    """
+    version, folder = store.version(table), f"{store.root}/{table}"
+    partition_by = [CHANGE, *version.partition_by]
+    schema = StructType.fromJson(version.schema).add(CHANGE, "string")
+    _register_folder(store.spark, folder, schema, partition_by, f"{name}_versions")
+    published = ", ".join(sql_text(path.removeprefix(f"{folder}/")) for path in version.paths()) or "NULL"
+    store.spark.sql(
+        f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(columns)} FROM {name}_versions "
+        f"WHERE {partition_path(partition_by)} IN ({published}) AND ({condition})"
+    )
 
 
 def smoke_test(table: DayTable, name: str) -> int:

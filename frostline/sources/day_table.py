@@ -14,17 +14,17 @@ from frostline.errors import ScanLimitExceeded, SchemaMismatch, UnfinishedRewrit
 from frostline.functions.rows import is_one_of, sum_or_zero
 from frostline.functions.time import DAY_COLUMNS
 from frostline.operators.schemas import compare_schemas
-from frostline.operators.skew import SALT, join_skewed
+from frostline.operators.skew import SALT, without_keys
 from frostline.plans.windows import DayRange
-from frostline.sources.storage import Folder, Ledger, write_files
+from frostline.session import durable
+from frostline.sources.storage import NO_VALUE, Folder, Ledger, partition_path, partitions_of, write_files
 
 # A range of days, some day folders, or None for everything, rows without a day included.
 Days = DayRange | Collection[str] | None
 
 _DAY_FIELDS = [StructField(name, StringType()) for name in DAY_COLUMNS]
 _DAY_PATTERN = "year=*/month=*/day=*"
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
-_DAY_FOLDER = " || '/' || ".join(f"'{name}=' || coalesce({name}, '{_NO_DAY}')" for name in DAY_COLUMNS)
+_DAY_FOLDER = partition_path(DAY_COLUMNS)
 
 
 def day_folder() -> Column:
@@ -34,7 +34,7 @@ def day_folder() -> Column:
 
 def day_folders_of(rows: DataFrame) -> list[str]:
     """The folders in which the rows belong: at most one per calendar day."""
-    return sorted(row[0] for row in rows.select(*DAY_COLUMNS).distinct().select(day_folder()).collect())
+    return partitions_of(rows, DAY_COLUMNS)
 
 
 def _within(rows: DataFrame, days: Days) -> DataFrame:
@@ -108,14 +108,18 @@ class DayTable:
         reader = self.spark.read.format("parquet").schema(schema)
         return _within(self._load(reader.options(basePath=self.path, ignoreCorruptFiles=skip_damaged), days), days)
 
-    def files(self, days: Days = None) -> DataFrame:
-        """The ``path``, ``modificationTime``, ``length`` and day of each data file, from the listing alone."""
-        listing = self._load(self.spark.read.format("binaryFile").option("recursiveFileLookup", "true"), days)
+    def listing(self, days: Days = None) -> DataFrame:
+        """A ``binaryFile`` scan of the data files, with the day of each."""
+        files = self._load(self.spark.read.format("binaryFile").option("recursiveFileLookup", "true"), days)
         day_parts = [
-            f"nullif(substring_index(split_part(path, '/', {place}), '=', -1), '{_NO_DAY}') AS {name}"
+            f"nullif(substring_index(split_part(path, '/', {place}), '=', -1), '{NO_VALUE}') AS {name}"
             for place, name in enumerate(DAY_COLUMNS, -4)
         ]
-        return _within(listing.selectExpr("path", "modificationTime", "length", *day_parts), days)
+        return _within(files.selectExpr("*", *day_parts), days)
+
+    def files(self, days: Days = None) -> DataFrame:
+        """The ``path``, ``modificationTime``, ``length`` and day of each data file, from the listing alone."""
+        return self.listing(days).drop("content")
 
     def _prepare_write(self, rows: DataFrame) -> None:
         self.recover()
@@ -149,25 +153,36 @@ class DayTable:
             rows = rows.select("*", key).join(stored, "_key", "left_anti").drop("_key")
         self.append(rows)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], days: DayRange | None = None) -> None:
-        """Add rows, replacing the stored rows with the same ``keys`` within ``days`` and keeping all others.
+    def replace_rows(
+        self,
+        rows: DataFrame,
+        owned: Column | None = None,
+        keys: DataFrame | None = None,
+        days: DayRange | None = None,
+        *,
+        arranged: bool = False,
+    ) -> None:
+        """Add rows in place of those stored within ``days`` that are ``owned`` and match a row of ``keys``.
 
-        A first attempt only appends, so it cannot harm a day that it shares with an earlier window. A retry rewrites
-        the days that hold its keys, and keeps archived rows that have left the source in the meantime.
+        All other rows stay. Where there is nothing to replace, as in the first attempt of a batch, this only appends,
+        so it cannot harm a day that it shares with another batch.
         """
         self._prepare_write(rows)
-        incoming = rows.select(*keys).distinct()
-        taken = []
-        if self.has_rows():
-            stored = self.read(days).select(*keys, *DAY_COLUMNS).distinct()
-            taken = day_folders_of(stored.join(incoming, list(keys), "left_semi"))
+        owned = F.lit(True) if owned is None else F.coalesce(owned, F.lit(False))
+        taken = day_folders_of(self.read(days).where(owned)) if self.has_rows() else []
+        if taken and keys is not None:
+            stored = self.read(taken).where(owned).select(*keys.columns, *DAY_COLUMNS).distinct()
+            matched = durable(stored.join(keys, keys.columns, "left_semi"))
+            taken, keys = day_folders_of(matched), matched.select(*keys.columns).distinct()
         if not taken:
-            self.append(rows)
+            self.append(rows, arranged=arranged)
             return
+        kept = self.read(taken).where(~owned)
+        if keys is not None:
+            kept = kept.unionByName(without_keys(self.read(taken).where(owned), keys))
         in_taken_day = is_one_of(_DAY_FOLDER, taken)
-        kept = join_skewed(self.read(taken), incoming, keys, "left_anti")
         self.rewrite(taken, rows.where(in_taken_day).unionByName(kept, allowMissingColumns=True))
-        self.append(rows.where(~in_taken_day))
+        self.append(rows.where(~in_taken_day), arranged=arranged)
 
     def rewrite(
         self,

@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 from frostline.functions.rows import folder_name
 from frostline.operators.items import parse_ion_lines
 from frostline.plans.windows import collected_instant
-from frostline.sources.storage import EXACT_JSON, write_once
+from frostline.sources.deliveries import DATA, MANIFEST
+from frostline.sources.storage import EXACT_JSON, Folder, write_once
 
 LINE_SCHEMA = T.StructType(
     [
@@ -44,13 +45,17 @@ class Export:
     folder: str
     file_format: ExportFormat = ExportFormat.JSON
 
+    def has_manifest(self, spark: SparkSession) -> bool:
+        return Folder(spark, self.folder).exists(MANIFEST)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        """The lines of all files, compressed or not, at any depth of the export's own folder."""
+        """The lines of all data files, compressed or not, at any depth of the export's own folder."""
+        files = f"{self.folder}/{DATA}" if self.has_manifest(spark) else self.folder
         if self.file_format == ExportFormat.LANDED:
-            return read_landed_lines(spark, self.folder)
+            return read_landed_lines(spark, files)
         lines = (
             spark.read.option("recursiveFileLookup", "true")
-            .text(self.folder)
+            .text(files)
             .select(
                 F.monotonically_increasing_id().alias("line_id"),
                 F.lit(self.export_id).alias("export_id"),

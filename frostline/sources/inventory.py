@@ -1,31 +1,79 @@
-"""Listing a day table's own files in the form that the file reports take."""
+"""What stored tables hold, file by file: their rows, their damaged files, and the files that they no longer read."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.operators.skew import lookup
 from frostline.operators.versions import BATCH_ID
+from frostline.session import durable, small_frame
 from frostline.sources.day_table import DayTable
+from frostline.sources.storage import Folder
+from frostline.sources.versioned import VersionedTables
+
+_FILE = "_metadata.file_path"
+
+
+def _is_empty_parquet(content: str) -> Column:
+    @F.arrow_udf("boolean")
+    def has_footer_without_rows(contents: pa.Array) -> pa.Array:
+        def is_empty(file: pa.Scalar) -> bool:
+            try:
+                return pq.read_metadata(pa.BufferReader(file.as_buffer())).num_rows == 0
+            except (OSError, pa.ArrowException):
+                return False
+
+        return pa.array(map(is_empty, contents), pa.bool_())
+
+    return has_footer_without_rows(content)
+
+
+def inspect_files(rows: DataFrame, listing: DataFrame, *facts: Column) -> DataFrame:
+    """Each listed Parquet file's ``path``, ``length``, ``modificationTime``, ``row_count`` and the given aggregates.
+
+    ``rows`` is a scan of the files that skips what it cannot read, and ``listing`` a ``binaryFile`` scan of the same.
+    Every column is read and the rows are compared with the footer's count. A file that falls short, or has no
+    readable footer, is damaged and has neither ``row_count`` nor facts.
+    """
+    file = F.col(_FILE).alias("file")
+    # A scan that asks for no column takes its number of rows from the footers.
+    footers = rows.groupBy(file).agg(F.count("*").alias("row_count"))
+    digest = F.bit_xor(F.xxhash64(*rows.columns)).alias("digest")
+    read = rows.groupBy(file).agg(F.count("*").alias("row_count"), digest, *facts)
+    listed = listing.select(file, "path", "length", "modificationTime")
+    files = durable(listed.join(read.join(footers, ["file", "row_count"]), "file", "left")).drop("digest")
+
+    rowless = files.where("row_count IS NULL")
+    (longest,) = rowless.agg(F.max("length")).first()
+    if longest is None:
+        return files.drop("file")
+    contents = listing.where(F.col("length") <= longest).select(file, "content")
+    doubtful = lookup(contents, rowless.select("file"), ["file"], "left_semi")
+    opened = durable(doubtful.select("file", _is_empty_parquet("content").alias("empty")))
+    counted = F.coalesce("row_count", F.when(F.col("empty"), 0))
+    return files.join(opened, "file", "left").withColumn("row_count", counted).drop("file", "empty")
 
 
 def take_inventory(table: DayTable, feed: str, *dates: str) -> DataFrame:
     """One row per data file with its size, its rows, their first and last business time and, if only one, their batch.
 
-    The business time is the first of ``dates`` that is not null. Only those columns and the batch id are read, but
-    from every file, so this also shows that the archive is still readable: a damaged file has no ``row_count``.
+    The business time is the first of ``dates`` that is not null. All of every file is read, so this also shows that
+    the archive is still sound: a file that is damaged anywhere has no ``row_count``.
     """
     rows = table.read(skip_damaged=True)
     batch = F.col(BATCH_ID) if BATCH_ID in rows.columns else F.lit(None).cast("string")
-    contents = rows.groupBy(F.substring_index("_metadata.file_path", "/", -4).alias("name")).agg(
+    files = inspect_files(
+        rows,
+        table.listing(),
         F.when(F.min(batch) == F.max(batch), F.min(batch)).alias(BATCH_ID),
-        F.count("*").alias("row_count"),
         F.min(F.coalesce(*dates)).alias("min_event_at"),
         F.max(F.coalesce(*dates)).alias("max_event_at"),
     )
-    listed = table.files().withColumn("name", F.substring_index("path", "/", -4))
-    return listed.join(contents, "name", "left").select(
-        F.concat(F.lit(f"curated/{feed}/"), "name").alias("file_path"),
+    return files.select(
+        F.concat(F.lit(f"curated/{feed}/"), F.substring_index("path", "/", -4)).alias("file_path"),
         BATCH_ID,
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
@@ -34,3 +82,26 @@ def take_inventory(table: DayTable, feed: str, *dates: str) -> DataFrame:
         "min_event_at",
         "max_event_at",
     )
+
+
+def list_files(spark: SparkSession, *folders: str) -> DataFrame:
+    """A ``binaryFile`` scan of the visible files at any depth of those folders that exist."""
+    present = [folder for folder in folders if Folder(spark, folder).exists()]
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(present)
+
+
+def replaced_day_files(table: DayTable) -> DataFrame:
+    """``file_path`` and ``size_bytes`` of the files that retries, compaction and expiry took out of a day table."""
+    runs = [f"{table.path}/{run}" for run in Folder(table.spark, table.path).glob("_replaced/*")]
+    return list_files(table.spark, *runs).selectExpr("path AS file_path", "length AS size_bytes")
+
+
+def replaced_version_files(store: VersionedTables, table: str) -> DataFrame:
+    """``file_path`` and ``size_bytes`` of a versioned table's files that its published version does not read.
+
+    They include those of a change that is not committed, so ask while no job writes to the table.
+    """
+    live = small_frame(store.spark, [{"folder": path} for path in store.version(table).paths()], "folder string")
+    folder = F.regexp_replace("path", "/[^/]*$", "")
+    files = list_files(store.spark, f"{store.root}/{table}").withColumn("folder", folder)
+    return lookup(files, live, ["folder"], "left_anti").selectExpr("path AS file_path", "length AS size_bytes")

@@ -7,19 +7,23 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from frostline.operators.skew import lookup
 from frostline.operators.versions import newest
-from frostline.sources.versioned import VersionedTables
+from frostline.session import durable_table
+from frostline.sources.storage import partitions_of
+from frostline.sources.versioned import TableVersion, VersionedTables
 
-MERGES_PER_SETTLEMENT = 20
+_BUCKET = "key_bucket"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """The row of each key that is greatest in ``order``. Merges may therefore come in any order and more than once.
 
-    A batch of changes touches most files of a large table, so a merge only writes its own rows, and readers choose
-    between them and the stored ones. ``settle`` then rewrites each affected file once for many merges.
+    A merge rewrites the partitions in which its keys lie or will lie, so a read is a plain scan. Without
+    ``partition_by`` the partitions are ``buckets`` of the key, whose number must stay the same for a table.
     """
 
     store: VersionedTables
@@ -27,40 +31,36 @@ class KeyedTable:
     keys: Sequence[str]
     order: Sequence[str]
     partition_by: Sequence[str] = ()
-
-    @property
-    def _unsettled(self) -> str:
-        return f"{self.name}_unsettled"
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return newest(rows, self.keys, self.order)
+    buckets: int = 16
 
     def exists(self) -> bool:
         return self.name in self.store
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        latest = newest(rows, self.keys, self.order)
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets))
+        return latest if self.partition_by else latest.withColumn(_BUCKET, bucket)
+
+    def prepare_reload(self, rows: DataFrame) -> TableVersion:
+        """Write a version that holds these rows and no others. It shows once the store commits it."""
+        return self.store.replace(self.name, self._placed(rows), partition_by=self.partition_by or [_BUCKET])
+
+    def prepare_merge(self, rows: DataFrame) -> TableVersion:
+        """Write a version with a batch of rows merged in. It shows once the store commits it."""
+        if not self.exists():
+            return self.prepare_reload(rows)
+        incoming = durable_table(self._placed(rows))
+        touched = set(partitions_of(incoming, self.partition_by or [_BUCKET]))
+        if self.partition_by:
+            places = self.store.read(self.name).select(*self.keys, *self.partition_by)
+            left = lookup(places, incoming.select(*self.keys), self.keys, "left_semi")
+            touched.update(partitions_of(left, self.partition_by))
+        merged = newest(self.store.read(self.name, touched).unionByName(incoming), self.keys, self.order)
+        return self.store.replace(self.name, merged, touched)
+
     def merge(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
         """Publish a batch of rows, and the job's progress, as one new version of the table."""
-        if self.exists():
-            version = self.store.add(self._unsettled, self._newest(rows))
-        else:
-            version = self.store.add(self.name, self._newest(rows), self.partition_by)
-        self.store.commit(version, progress=progress)
-        if len(version.folders) >= MERGES_PER_SETTLEMENT:
-            self.settle()
-
-    def settle(self) -> None:
-        """Move merged rows into their partitions and leave out what they superseded. Readers notice no change."""
-        if self._unsettled in self.store:
-            merged = self.store.read(self._unsettled)
-            settled = self.store.rewrite(
-                self.name, merged.select(*self.keys), lambda stored: self._newest(stored.unionByName(merged))
-            )
-            self.store.commit(settled, drop=[self._unsettled])
+        self.store.commit(self.prepare_merge(rows), progress=progress)
 
     def read(self) -> DataFrame:
-        stored = self.store.read(self.name)
-        if self._unsettled not in self.store:
-            return stored
-        merged = self.store.read(self._unsettled)
-        contested, others = (stored.join(merged, list(self.keys), how) for how in ("left_semi", "left_anti"))
-        return self._newest(merged.unionByName(contested)).unionByName(others)
+        return self.store.read(self.name).drop(_BUCKET)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 from typing import Protocol
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from frostline.operators.children import child_count_column, with_child_counts, with_parent_date
+from frostline.operators.children import child_count_column, with_child_counts
 from frostline.operators.skew import narrowed_to
 from frostline.plans.entity import Child, Entity
 from frostline.plans.windows import TimeWindow
@@ -44,16 +44,11 @@ class Source(Protocol):
         """Insert rows by table name, parents first and all at once. Keys that exist already are left as they are."""
 
 
-def select_children(source: Source, entity: Entity, child: Child, window: TimeWindow, parents: DataFrame) -> DataFrame:
-    """The child rows of ``parents``, each with its parent's business date in ``parent_date``."""
-    return with_parent_date(source.child_rows(entity, child, window), child, parents, entity)
-
-
 class FolderSource:
     """A source whose tables are Parquet folders, such as a snapshot of a database.
 
-    The folders are never changed. With a ``changes`` folder the source is a writable copy of them: each delete or
-    insert commits all its tables as one version there.
+    The folders are never changed. With a ``changes`` folder the source is a writable copy of them: each insert,
+    and each batch of a delete, commits all its tables as one version there.
     """
 
     def __init__(
@@ -84,16 +79,21 @@ class FolderSource:
         guards = [name for name in parents.columns if name in manifest.columns]
         guards += [child_count_column(child) for child in entity.children]
         version = F.struct(*guards).alias("version")
-        unchanged = live.select(entity.key, version).join(
-            manifest.select(entity.key, version), [entity.key, "version"], "left_semi"
-        )
-        keys = durable(unchanged.select(entity.key))
-        children_first = reversed(entity.parent_keys.items())
-        removals = [partial(self._tables.remove, table, keys.toDF(column)) for table, column in children_first]
-        *versions, deleted = concurrently(self.spark, [*removals, keys.count])
-        self._tables.commit(*versions)
+        planned = manifest.select(entity.key, version, "batch_start")
+        unchanged = planned.join(live.select(entity.key, version), [entity.key, "version"], "left_semi")
+        keys, deleted = durable(unchanged.drop("version")), 0
+
+        def batches() -> Iterator[tuple[int, dict]]:
+            nonlocal deleted
+            for start, count in keys.groupBy("batch_start").count().orderBy("batch_start").toLocalIterator():
+                deleted += count
+                yield start, {"purge": {"done_through": start, "deleted": deleted}}
+
+        children_first = {table: [column] for table, column in reversed(entity.parent_keys.items())}
+        self._tables.delete_in_batches(keys, children_first, batches())
         return deleted
 
     def insert(self, entity: Entity, rows: Mapping[str, DataFrame]) -> None:
+        self._tables.finish_deletes(*entity.tables)
         absent = {name: rows[name].join(self.table(name), key, "left_anti") for name, key in entity.keys.items()}
         self._tables.commit(*concurrently(self.spark, [partial(self._tables.add, *item) for item in absent.items()]))

@@ -24,6 +24,9 @@ EXACT_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSS
 # A hot key is written by this many tasks at least; Spark adds more when the size calls for it.
 HOT_KEY_FILES = 16
 
+# What a partition folder is named after if its value is null.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Folder:
     """A location, with the few file operations that DataFrames do not offer. Names are relative to it."""
@@ -111,6 +114,16 @@ class Ledger:
         self.latest = json.loads(json.dumps(record, default=str))
 
 
+def partition_path(columns: Sequence[str]) -> str:
+    """SQL for the relative folder of a row, for partition values that need no escaping."""
+    return " || '/' || ".join(f"'{name}=' || coalesce(string({name}), '{NO_VALUE}')" for name in columns)
+
+
+def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    """The partition folders in which the rows belong."""
+    return sorted(row[0] for row in rows.select(*columns).distinct().selectExpr(partition_path(columns)).collect())
+
+
 def write_files(
     rows: DataFrame,
     path: str,

@@ -1,47 +1,47 @@
 """Parquet tables whose changes appear whole or not at all, for clusters that have no table format installed.
 
-A change writes a new folder and names the files that it makes obsolete. It takes effect when one small JSON record,
-the next version, lists it; a job that stops earlier leaves the last version as it was. Only the files that hold a
-changed key are rewritten, and no file is ever modified or deleted.
+A change writes whole partitions into a new folder. It takes effect when one small JSON record, the next version,
+points to them; a job that stops earlier leaves the last version as it was. The record names partitions, never files,
+and no file is ever modified or deleted.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import Any
-from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from frostline.errors import ArchiveError
-from frostline.functions.rows import is_one_of
-from frostline.operators.skew import join_skewed, planned_bytes
-from frostline.session import empty_frame
+from frostline.operators.skew import without_keys
+from frostline.session import concurrently, empty_frame
 from frostline.sources.storage import Folder, Ledger, write_files
 
-# A table is rewritten whole if it would fit one file, or has come to lie in so many folders that listing them drags.
-ONE_FILE_BYTES = 128 << 20
-MAX_FOLDERS = 100
-
-_FILE = "_metadata.file_path"
+# The partition column that tells the folders of different changes apart.
+CHANGE = "frostline_commit"
 
 
 @dataclass(frozen=True)
 class TableVersion:
-    """A table as one commit has it, or will have it: the files of ``folders`` less the ``obsolete`` ones."""
+    """A table as one commit has it, or will have it.
+
+    ``partitions`` gives the folders that hold each partition, by its relative path; a table without partition columns
+    has the one partition ''. ``deleted`` points to the keys of a purge that is under way.
+    """
 
     name: str
     schema: dict[str, Any]
     partition_by: Sequence[str] = ()
-    folders: Sequence[str] = ()
-    obsolete: Sequence[str] = ()
+    partitions: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    deleted: Sequence[Mapping[str, Any]] = ()
 
-
-def _plain_path(uri: str) -> str:
-    return unquote(urlparse(uri).path)
+    def paths(self, partitions: Collection[str] | None = None) -> list[str]:
+        names = self.partitions if partitions is None else partitions
+        return [f"{folder}/{name}".rstrip("/") for name in names for folder in self.partitions.get(name, ())]
 
 
 class VersionedTables:
@@ -59,11 +59,11 @@ class VersionedTables:
         schemas: Mapping[str, StructType] | None = None,
     ) -> None:
         self.spark = spark
-        self._root = root and Folder(spark, root).qualified()
+        self.root = root and Folder(spark, root).qualified()
         self._commits = root and Ledger(spark, f"{root}/_versions")
         self._base = dict(base or {})
         self._schemas = dict(schemas or {})
-        self._listings: dict[str, tuple[list[str], DataFrame]] = {}
+        self._last_read: dict[str, tuple[TableVersion, DataFrame]] = {}
 
     def _committed(self, part: str) -> dict[str, Any]:
         return self._commits.latest.get(part, {}) if self._commits else {}
@@ -76,88 +76,95 @@ class VersionedTables:
     def __contains__(self, table: str) -> bool:
         return table in self._committed("tables") or table in self._base
 
-    def _current(self, table: str) -> TableVersion:
+    def version(self, table: str) -> TableVersion:
         if table in self._committed("tables"):
             return TableVersion(**self._committed("tables")[table])
         if table not in self._schemas:
             self._schemas[table] = self.spark.read.parquet(self._base[table]).schema
-        return TableVersion(table, self._schemas[table].jsonValue(), folders=[self._base[table]])
-
-    def _listing(self, version: TableVersion) -> DataFrame:
-        """The rows of all files in the version's folders. Storage is listed once for each version."""
-        folders, rows = self._listings.get(version.name, (None, None))
-        if folders != list(version.folders):
-            reader = self.spark.read.schema(StructType.fromJson(version.schema))
-            if version.partition_by:
-                reader = reader.option("basePath", f"{self._root}/{version.name}")
-            rows = reader.parquet(*version.folders)
-            self._listings[version.name] = list(version.folders), rows
+        return TableVersion(table, self._schemas[table].jsonValue(), partitions={"": [self._base[table]]})
+
+    def _scan(self, version: TableVersion, partitions: Collection[str] | None = None) -> DataFrame:
+        schema, paths = StructType.fromJson(version.schema), version.paths(partitions)
+        if not paths:
+            return empty_frame(self.spark, schema)
+        options = {"basePath": f"{self.root}/{version.name}"} if version.partition_by else {}
+        rows = self.spark.read.schema(schema).options(**options).parquet(*paths).select(*schema.names)
+        for purge in version.deleted:
+            keys = self.spark.read.parquet(purge["keys"]).where(f"batch_start <= {purge['done_through']}")
+            rows = without_keys(rows, keys.drop("batch_start").toDF(*purge["columns"]))
         return rows
 
-    def _scan(self, version: TableVersion, files: Collection[str] | None = None) -> DataFrame:
-        """The live rows, or those of the given files, with the file of each in ``_file``."""
-        columns = (f"`{field['name']}`" for field in version.schema["fields"])
-        wanted = ~is_one_of(_FILE, version.obsolete) if files is None else is_one_of(_FILE, files)
-        return self._listing(version).where(wanted).selectExpr(*columns, f"{_FILE} AS _file")
-
-    def read(self, table: str) -> DataFrame:
-        """The table as of the last commit. The result does not change with later commits."""
-        return self._scan(self._current(table)).drop("_file")
+    def read(self, table: str | TableVersion, partitions: Collection[str] | None = None) -> DataFrame:
+        """A table as of the last commit, or a prepared version, or some partitions. Later commits do not change it."""
+        version = self.version(table) if isinstance(table, str) else table
+        if partitions is not None:
+            return self._scan(version, partitions)
+        if version.name not in self._last_read or self._last_read[version.name][0] != version:
+            self._last_read[version.name] = version, self._scan(version)
+        return self._last_read[version.name][1]
 
     def read_or_empty(self, table: str, schema: StructType) -> DataFrame:
         """Like ``read``, for a table that may not have had its first commit yet."""
         return self.read(table) if table in self else empty_frame(self.spark, schema)
 
-    def _without(self, version: TableVersion, files: Collection[str]) -> TableVersion:
-        """Make files obsolete, and forget the folders that have no live file left."""
-        if not files:
-            return version
-        obsolete = {_plain_path(file): file for file in [*version.obsolete, *files]}
-        live = {_plain_path(file) for file in self._listing(version).inputFiles()} - obsolete.keys()
-        prefixes = {folder: urlparse(Folder(self.spark, folder).qualified()).path for folder in version.folders}
-        kept = {folder: prefix for folder, prefix in prefixes.items() if any(path.startswith(prefix) for path in live)}
-        still_listed = [file for path, file in obsolete.items() if path.startswith(tuple(kept.values()))]
-        return replace(version, folders=list(kept), obsolete=still_listed)
-
-    def _take_out(self, version: TableVersion, keys: DataFrame) -> tuple[DataFrame, TableVersion]:
-        """Split a table into the rows of the files that may hold one of the keys, and a version of the other files."""
-        rows = self._scan(version)
-        if not version.partition_by and planned_bytes(self._listing(version)) < ONE_FILE_BYTES:
-            return rows.drop("_file"), replace(version, folders=(), obsolete=())
-        located = rows.select(*keys.columns, "_file").distinct().join(keys, keys.columns, "left_semi")
-        files = [file for (file,) in located.select("_file").distinct().collect()]
-        return self._scan(version, files).drop("_file"), self._without(version, files)
-
-    def _with_rows(self, version: TableVersion, rows: DataFrame) -> TableVersion:
-        if self._root is None:
-            raise ArchiveError(f"{version.name} was opened read-only")
-        rows = rows.to(StructType.fromJson(version.schema).toNullable())
-        if len(version.folders) >= MAX_FOLDERS:
-            rows = rows.unionByName(self._scan(version).drop("_file"))
-            version = replace(version, folders=(), obsolete=())
-        folder = f"{self._root}/{version.name}/frostline_commit=c{uuid.uuid4().hex}"
-        write_files(rows, folder, version.partition_by)
-        return replace(version, folders=[*version.folders, folder])
+    def _new_folder(self, table: str) -> str:
+        if self.root is None:
+            raise ArchiveError(f"{table} was opened read-only")
+        return f"{self.root}/{table}/{CHANGE}=c{uuid.uuid4().hex}"
+
+    def replace(
+        self, table: str, rows: DataFrame, partitions: Collection[str] | None = None, partition_by: Sequence[str] = ()
+    ) -> TableVersion:
+        """Prepare dropping the given partitions, or all, and adding ``rows``. ``partition_by`` is for a new table."""
+        if table not in self:
+            version = TableVersion(table, rows.schema.toNullable().jsonValue(), list(partition_by))
+        else:
+            if partitions is not None:
+                # A key that is added again must not stay hidden by a purge that was stopped.
+                self.finish_deletes(table)
+            version = self.version(table)
+        folder, columns = self._new_folder(table), version.partition_by
+        write_files(rows.to(StructType.fromJson(version.schema).toNullable()), folder, columns)
+        written = Folder(self.spark, folder).glob("/".join(f"{name}=*" for name in columns)) if columns else [""]
+        dropped = set(version.partitions if partitions is None else partitions)
+        kept = {name: folders for name, folders in version.partitions.items() if name not in dropped}
+        return replace(version, partitions=kept | {name: [*kept.get(name, ()), folder] for name in written}, deleted=())
 
     def add(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> TableVersion:
-        """Prepare adding rows. ``partition_by`` applies if this creates the table."""
-        if table in self:
-            return self._with_rows(self._current(table), rows)
-        return self._with_rows(TableVersion(table, rows.schema.toNullable().jsonValue(), partition_by), rows)
-
-    def rewrite(self, table: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> TableVersion:
-        """Prepare passing the rows of the files that hold one of the ``keys`` through ``change``."""
-        affected, untouched = self._take_out(self._current(table), keys)
-        return self._with_rows(untouched, change(affected))
-
-    def remove(self, table: str, keys: DataFrame) -> TableVersion:
-        """Prepare removing the rows that match a row of ``keys`` in all its columns."""
-        return self.rewrite(table, keys, lambda rows: join_skewed(rows, keys, keys.columns, "left_anti"))
-
-    def commit(
-        self, *versions: TableVersion, drop: Collection[str] = (), progress: Mapping[str, Any] | None = None
-    ) -> None:
+        """Prepare adding rows. Nothing that is stored is written again."""
+        return self.replace(table, rows, (), partition_by)
+
+    def commit(self, *versions: TableVersion, progress: Mapping[str, Any] | None = None) -> None:
         """Publish prepared versions, at most one per table, and the job's progress all at once."""
-        tables = {name: version for name, version in self._committed("tables").items() if name not in drop}
-        tables |= {version.name: asdict(version) for version in versions}
+        tables = self._committed("tables") | {version.name: asdict(version) for version in versions}
         self._commits.append({"tables": tables, "progress": {**self.progress, **(progress or {})}})
+
+    def fold(self, table: str, max_folders: int = 32) -> None:
+        """Upkeep: rewrite the partitions that additions have spread over more than so many folders, and no others."""
+        if scattered := [name for name, held in self.version(table).partitions.items() if len(held) > max_folders]:
+            self.commit(self.replace(table, self.read(table, scattered), scattered))
+
+    def delete_in_batches(
+        self, keys: DataFrame, columns: Mapping[str, Sequence[str]], batches: Iterable[tuple[int, Mapping[str, Any]]]
+    ) -> None:
+        """Delete ``keys``, which also have a ``batch_start``, from the tables that hold them in the given ``columns``.
+
+        The keys are written once. Each of ``batches``, a ``batch_start`` with the progress to record, is then one
+        commit and no Spark job; readers leave out the keys up to there. The tables are rewritten once, at the end.
+        """
+        folder, before = self._new_folder("_deleted_keys"), [self.version(table) for table in columns]
+        write_files(keys, folder)
+        for done_through, progress in batches:
+            purge = {"keys": folder, "done_through": done_through}
+            versions = (replace(v, deleted=[*v.deleted, {**purge, "columns": columns[v.name]}]) for v in before)
+            self.commit(*versions, progress=progress)
+        self.finish_deletes(*columns)
+
+    def finish_deletes(self, *tables: str) -> None:
+        """Write the tables without the keys that purges have deleted so far. Readers notice no change."""
+
+        def rewritten(table: str) -> TableVersion:
+            return self.replace(table, self.read(table))
+
+        if tasks := [partial(rewritten, table) for table in tables if self.version(table).deleted]:
+            self.commit(*concurrently(self.spark, tasks))

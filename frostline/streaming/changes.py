@@ -11,53 +11,56 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.functions.rows import first_that_applies
-from frostline.operators.changes import SEQUENCE, add_metrics, capture_facts, hourly_metrics, is_delete, is_purge
+from frostline.functions.time import utc_month
+from frostline.jobs.replica import Replica
+from frostline.operators.changes import SEQUENCE, add_metrics, capture_facts, hourly_metrics
 from frostline.session import durable, empty_frame
-from frostline.sources.keyed_table import KeyedTable
+from frostline.sources.storage import partitions_of
 from frostline.sources.versioned import VersionedTables
 from frostline.streaming.files import catch_up
 
+_MONTH = "commit_month"
+
 
 def follow_replica(changes: DataFrame, key: str, columns: Sequence[str], root: str) -> DataFrame:
-    """Keep each key's latest change, with a ``row_state`` of live, deleted or purged.
+    """Keep a ``Replica``: each key's latest change, with a ``row_state`` of live, deleted or purged."""
 
-    Deletes are remembered, so an older change that arrives after one cannot revive the row.
-    """
-    state = first_that_applies({"purged": is_purge(), "deleted": is_delete()}, "live")
-    rows = changes.select(*columns, SEQUENCE, state.alias("row_state"))
+    def replica(spark: SparkSession) -> Replica:
+        return Replica(VersionedTables(spark, root), key, columns)
+
+    catch_up(changes, f"{root}/_checkpoint", lambda batch, _: replica(batch.sparkSession).apply(batch))
+    kept = replica(changes.sparkSession)
+    return kept.table.read() if kept.table.exists() else empty_frame(changes.sparkSession, kept.rows_of(changes).schema)
 
-    def replica(spark: SparkSession) -> KeyedTable:
-        return KeyedTable(VersionedTables(spark, root), "replica", [key], [SEQUENCE])
 
-    catch_up(rows, f"{root}/_checkpoint", lambda batch, _: replica(batch.sparkSession).merge(batch))
-    table = replica(changes.sparkSession)
-    return table.read() if table.exists() else empty_frame(changes.sparkSession, rows.schema)
+def _by_month(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn(_MONTH, F.unix_date(utc_month(time)))
 
 
 def follow_metrics(changes: DataFrame, root: str) -> DataFrame:
     """Keep hourly throughput and capture lag; see ``hourly_metrics``.
 
     The positions counted so far are committed together with the metrics, so neither a redelivered change nor a
-    replayed batch counts twice. A batch looks up only the range of positions that it holds.
+    replayed batch counts twice. Both are kept by month of commit, and a batch touches only its own months.
     """
 
     def count_new(batch: DataFrame, _: int) -> None:
         store = VersionedTables(batch.sparkSession, root)
-        facts = durable(capture_facts(batch))
-        if "metrics" not in store:
-            metrics = store.add("metrics", hourly_metrics(facts))
-        else:
+        facts = durable(_by_month(capture_facts(batch), "committed_at"))
+        months, metrics = partitions_of(facts, [_MONTH]), hourly_metrics(facts)
+        if "metrics" in store:
             low, high = facts.select(F.min(SEQUENCE), F.max(SEQUENCE)).first()
-            counted = store.read("counted").where(F.col(SEQUENCE).between(low, high))
+            counted = store.read("counted", months).where(F.col(SEQUENCE).between(low, high))
             facts = durable(facts.join(counted, SEQUENCE, "left_anti"))
-            added = hourly_metrics(facts)
-            hours = added.select("hour_start")
-            metrics = store.rewrite("metrics", hours, lambda stored: add_metrics(stored.unionByName(added)))
-        store.commit(metrics, store.add("counted", facts.select(SEQUENCE)))
+            metrics = add_metrics(store.read("metrics", months).drop(_MONTH).unionByName(hourly_metrics(facts)))
+        store.commit(
+            store.replace("metrics", _by_month(metrics, "hour_start"), months, [_MONTH]),
+            store.add("counted", facts.select(SEQUENCE, _MONTH), [_MONTH]),
+        )
 
     catch_up(changes, f"{root}/_checkpoint", count_new)
     store = VersionedTables(changes.sparkSession, root)
     if "metrics" not in store:
         return hourly_metrics(capture_facts(empty_frame(store.spark, changes.schema)))
-    return store.read("metrics")
+    store.fold("counted")
+    return store.read("metrics").drop(_MONTH)

@@ -8,7 +8,6 @@ import pytest
 
 from frostline import get_session
 from frostline.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS
-from frostline.sources import versioned
 from tests import builders
 
 
@@ -46,7 +45,7 @@ def shop_with(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def as_if_large(spark):
     """Take the paths meant for large data: a few rows make a key hot, nothing is broadcast, no tasks are merged."""
     settings = {
         HOT_KEY_ROWS[0]: "3",
@@ -54,7 +53,6 @@ def as_if_large(spark, monkeypatch):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    monkeypatch.setattr(versioned, "ONE_FILE_BYTES", 0)
     for key, value in settings.items():
         spark.conf.set(key, value)
     yield

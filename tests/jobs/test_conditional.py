@@ -22,7 +22,7 @@ def archived(spark):
 
 
 def test_a_resumed_purge_deletes_only_unchanged_rows_and_counts_each_once(reopen, archived):
-    pace = Pace(batch_size=3, batches_per_step=1)
+    pace = Pace(batch_size=3)
     with stopped_at(VersionedTables, "commit", call=3):
         reopen().purge(archived, "cold", pace=pace)
     items = reopen()

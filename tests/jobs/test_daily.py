@@ -14,7 +14,7 @@ from frostline.shop.dataset import LINES, ORDERS
 from frostline.sources.archive import Archive
 from frostline.sources.control_log import ControlLog
 from frostline.sources.day_table import DayTable
-from frostline.sources.relational import FolderSource
+from frostline.sources.versioned import VersionedTables
 from tests.builders import at, line, log_rows, order, policy
 from tests.support import rows, stopped_at, values
 
@@ -45,8 +45,8 @@ def keys_in(read):
 
 
 STOPS = {
-    "between the tables": (DayTable, "upsert", 2),
-    "between two purge batches": (FolderSource, "delete", 2),
+    "between the tables": (DayTable, "replace_rows", 2),
+    "between two purge batches": (VersionedTables, "commit", 2),
     "before the commit": (ControlLog, "record", 2),
 }
 
@@ -54,7 +54,7 @@ STOPS = {
 @pytest.mark.parametrize("stop", STOPS)
 def test_a_stopped_run_is_finished_by_the_next_even_on_a_later_day(start, stop):
     with stopped_at(*STOPS[stop]):
-        start(pace=Pace(batch_size=1, batches_per_step=1)).advance_to(END)
+        start(pace=Pace(batch_size=1)).advance_to(END)
     feed = start()
     assert feed.control.watermark(feed.name) == WATERMARK
     assert feed.advance_to(NEXT_DAY) == "committed"
@@ -65,6 +65,8 @@ def test_a_stopped_run_is_finished_by_the_next_even_on_a_later_day(start, stop):
     assert values(published_rows(feed.curated.read(ORDERS.table), log, ORDERS.key), "order_id") == ["a", "b"]
     assert values(illegal_steps(log), "archive_batch_id") == ["first"]
     assert feed.control.watermark(feed.name) == NEXT_DAY
+    logged = feed.control.latest_entry("shop_orders-20240502")
+    assert [logged[f"{name}_record_count"] for name in ("source", "archive", "purged")] == [2, 2, 2]
 
 
 @pytest.mark.parametrize("mode", [PurgeMode.OFF, PurgeMode.DRY_RUN])
@@ -77,10 +79,12 @@ def test_without_purging_the_source_stays_and_the_commit_keeps_the_settings(star
     assert feed.source.table(LINES.table).count() == 4
 
 
-def test_a_failed_verification_deletes_and_commits_nothing(start, monkeypatch):
-    monkeypatch.setattr(daily, "archive_window", lambda *_: None)
-    feed = start()
-    with pytest.raises(VerificationFailed, match="missing_keys"):
+@pytest.mark.parametrize(("mode", "finding"), [*((mode, "'count': 2") for mode in PurgeMode), ("on", "missing_keys")])
+def test_a_failed_gate_or_proof_deletes_and_commits_nothing(start, monkeypatch, mode, finding):
+    for step in ["archive_window"] + ["validate_archived"] * (finding == "missing_keys"):
+        monkeypatch.setattr(daily, step, lambda *_: None)
+    feed = start(mode)
+    with pytest.raises(VerificationFailed, match=finding):
         feed.advance_to(END)
     assert feed.control.latest_entry("shop_orders-20240502")["status"] == "VALIDATION_FAILED"
     assert (feed.control.watermark(feed.name), feed.source.table(ORDERS.table).count()) == (WATERMARK, 3)

@@ -1,15 +1,19 @@
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 from pathlib import Path
 
 import pytest
 
-from frostline.jobs.exports import ItemArchive, merge_exports, read_quarantine, stage_lines
-from frostline.shop.dataset import ORDER_ITEMS
+from frostline.jobs.exports import ItemArchive, merge_exports
+from frostline.jobs.quarantine import read_quarantine, replay_quarantine, stage_lines
+from frostline.shop.dataset import LENIENT_ORDER_ITEMS, ORDER_ITEMS
 from frostline.sources.control_log import ControlLog
 from frostline.sources.day_table import DayTable
 from frostline.sources.exports import Export, ExportFormat
+from frostline.sources.storage import Folder
 from frostline.sources.versioned import VersionedTables
 from tests.builders import as_text, at, export_lines, frame, item, item_key
 from tests.support import rows, stopped_at, values
@@ -90,3 +94,32 @@ def test_every_line_lands_in_exactly_one_output_however_often_it_is_staged(spark
     assert values(spark.read.parquet(f"{work}/staging"), "line_id") == [1, 2, 3, 5]
     assert values(read_quarantine(spark, f"{work}/quarantine"), "line_id") == [4, 6]
     assert Path(work, "quarantine/export=full/reason=bad_amount").is_dir()
+
+
+def test_a_cut_off_delivery_is_refused_and_its_redelivery_accepted(spark, archive, export, work):
+    full, control = export("full 1+1", None, "2025-01-01", FULL), ControlLog(spark, f"{work}/log")
+    sound = (file := Path(full.folder, "data/part.gz")).read_bytes()
+    checksum = base64.b64encode(hashlib.md5(sound).digest()).decode()
+    entry = {"dataFileS3Key": "exports/full/data/part.gz", "itemCount": 4, "md5Checksum": checksum}
+    Path(full.folder, "manifest-files.json").write_text(as_text(entry))
+    file.write_bytes(sound[:-20])
+    assert rows(archive.run([full], control, "feed"), "outcome", "watermark") == [("refused", None)]
+    assert archive.table.schema is None and control.watermark("feed") is None
+    file.write_bytes(sound)
+    assert rows(archive.run([full], control, "feed"), "outcome", "appended_rows") == [("committed", 2)]
+
+
+@pytest.mark.parametrize("moves", [3, 5])
+def test_a_stopped_replay_releases_each_line_once_and_keeps_the_rest_under_their_new_reason(spark, work, moves):
+    as_seconds = {"updated_at": {"N": "1730505600"}}
+    images = item("good"), item("mended", amount={"S": "5"}, **as_seconds), item("bad", amount={"S": "x"}, **as_seconds)
+    lines = frame(spark, "kv_export_lines", export_lines("full", None, "2025-01-01", [{"Item": i} for i in images]))
+    staging, quarantine = f"{work}/staging", f"{work}/quarantine"
+    stage_lines(lines, ORDER_ITEMS, staging, quarantine)
+    with stopped_at(Folder, "move", call=moves):
+        replay_quarantine(spark, quarantine, staging, LENIENT_ORDER_ITEMS)
+    for expected in ([(2, "bad_time", None), (3, "bad_time", "bad_amount")], [(3, "bad_amount", "bad_amount")]):
+        replayed = replay_quarantine(spark, quarantine, staging, LENIENT_ORDER_ITEMS)
+        assert rows(replayed, "line_id", "first_reason", "reason") == expected
+    assert rows(spark.read.parquet(staging), "line_id", "amount", "schema_version") == [(1, 10, 1), (2, 5, 2)]
+    assert values(read_quarantine(spark, quarantine), "json_line") == [as_text({"Item": images[2]})]

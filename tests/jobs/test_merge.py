@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from frostline.jobs.merge import DailySummary, MergedTable
+from frostline.jobs.replica import Replica
 from frostline.shop.dataset import ORDER_COLUMNS, ORDERS
 from frostline.sources.versioned import VersionedTables
 from tests.builders import change, frame, in_batch, order
@@ -34,6 +35,32 @@ def test_changes_merge_in_any_order_and_a_stopped_merge_shows_nothing(spark, wor
     assert merged == [("moved", 3, date(2024, 7, 1)), ("purged", None, date(2024, 5, 1))]
 
 
+def test_sql_on_the_name_gives_the_published_rows_and_dropping_it_keeps_them(spark, work):
+    table = MergedTable(VersionedTables(spark, work), "orders", "order_id", ORDER_COLUMNS, ["closed_at_utc"], "merged")
+    table.start_from(frame(spark, "archived_orders", in_batch("b1", order("deleted", None), order("undated", None))))
+    table.apply(frame(spark, "order_changes", LATER))
+    table.prepare(frame(spark, "order_changes", [change(9, "I", order("unpublished", "2024-07-01"))]))
+    for _ in range(2):
+        table.register()
+        assert rows(spark.table("merged")) == rows(table.read())
+        assert values(spark.table("merged"), "order_id") == ["moved", "undated"]
+        spark.sql("DROP VIEW merged")
+        spark.sql("DROP TABLE merged_versions")
+
+
+def test_a_reloaded_replica_ignores_old_changes_takes_new_ones_and_needs_no_second_repair(spark, work):
+    replica = Replica(VersionedTables(spark, work), "order_id", ORDER_COLUMNS)
+    replica.apply(frame(spark, "order_changes", EARLIER))
+    snapshot = frame(spark, "shop_orders", [order("moved", None), order("missed", None)])
+    with stopped_at(VersionedTables, "commit"):
+        replica.reload(snapshot, 2)
+    assert values(replica.table.read(), "order_id") == ["deleted", "moved"]
+    assert values(replica.reload(snapshot, 2, ["amount"]), "repair") == ["delete", "insert", "update"]
+    assert values(replica.reload(snapshot, 2), "repair") == ["none", "none"]
+    replica.apply(frame(spark, "order_changes", [*EARLIER, LATER[0]]))
+    assert rows(replica.table.read(), "order_id", "change_seq") == [("missed", 2), ("moved", 3)]
+
+
 def test_a_refresh_recomputes_only_the_days_that_new_batches_touch(spark, work):
     summary = DailySummary(VersionedTables(spark, work), "daily", ORDERS, ["currency"])
     old = in_batch("b1", order("moves", "2024-05-01"), order("stays", "2024-05-02"), order("reopens", "2024-05-03"))

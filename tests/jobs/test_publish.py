@@ -6,24 +6,26 @@ import pytest
 
 from frostline.errors import SchemaMismatch
 from frostline.functions import masking
-from frostline.jobs.publish import publish_corrections, publish_masked, publish_validated
+from frostline.jobs.publish import publish_by_day, publish_corrections, publish_masked, publish_validated
 from frostline.shop.dataset import ORDERS
 from frostline.sources.day_table import DayTable
 from tests.builders import at, change, frame, in_batch, order
 from tests.support import rows, values
 
 
-def test_only_days_that_agree_are_published_and_a_retry_doubles_nothing(spark, work):
+def test_only_days_that_agree_are_published_and_a_retry_neither_doubles_nor_erases(spark, work):
     sound, stale = order("sound", "2024-05-01"), order("stale", "2024-05-02")
     source = frame(spark, "shop_orders", [sound, {**stale, "currency": "EUR"}])
     landed, curated = frame(spark, "shop_orders", [sound, sound, stale]), DayTable(spark, f"{work}/curated")
     with pytest.raises(SchemaMismatch, match="status missing"):
-        publish_validated(landed.drop("status"), source, ORDERS, ["currency"], source.schema, curated, work)
-    for _ in range(2):
-        days = publish_validated(landed, source, ORDERS, ["currency"], source.schema, curated, work)
+        publish_validated(landed.drop("status"), source, ORDERS, ["currency"], source.schema, curated, work, "b1")
+    publish_validated(landed, source, ORDERS, ["currency"], source.schema, curated, work, "b1")
+    later = frame(spark, "shop_orders", [order("later", "2024-05-01T15:00")])
+    publish_by_day(later, "closed_at_utc", curated.path, "b2")
+    days = publish_validated(landed, source, ORDERS, ["currency"], source.schema, curated, work, "b1")
     outcomes = rows(days, "state", "published_rows", "quarantined_rows")
     assert outcomes == [("PUBLISHED", 1, 0), ("VALIDATION_FAILED", 0, 1)]
-    assert values(curated.read(), "order_id") == ["sound"]
+    assert values(curated.read(), "order_id") == ["later", "sound"]
     assert values(spark.read.parquet(f"{work}/quarantine/reason=totals_equal"), "order_id") == ["stale"]
 
 

@@ -69,6 +69,18 @@ def test_a_stopped_purge_leaves_whole_batches_and_resumes(shop, work, run):
     assert left_in(shop.source()) == ["abc", "aabc"]
 
 
+def test_by_default_each_500_keys_are_a_commit_and_files_are_rewritten_once(shop_with, work):
+    orders = [order(f"{n:04}", "2024-05-01") for n in range(1_200)]
+    lines = [line(n, row["order_id"]) for n, row in enumerate(orders)]
+    shop = shop_with(shop_orders=orders, shop_order_items=lines, archived_orders=in_batch("b1", *orders))
+    with stopped_at(VersionedTables, "commit", call=3):
+        first_load(shop, work, dry_run=False)
+    assert left_in(shop.source(work)) == ["".join(f"{n:04}" for n in range(1_000, 1_200))] * 2
+    assert rows(first_load(shop, work, dry_run=False).summary(), "deleted_rows", "batches") == [(1_200, 3)]
+    assert left_in(shop.source(work)) == ["", ""]
+    assert [len(list(Path(work, "source", table).iterdir())) for table in ORDERS.tables] == [1, 1]
+
+
 def test_a_window_resumes_after_its_refund_was_deleted(shop_with, work):
     refund, sale = order("a", "2024-05-02", "-5.00"), order("b", "2024-05-02")
     shop = shop_with(shop_orders=[refund, sale], archived_orders=in_batch("b1", refund, sale))

@@ -1,15 +1,17 @@
 from __future__ import annotations
 
+import hashlib
 from pathlib import Path
 
 import pytest
 
 from frostline import TimeWindow
+from frostline.jobs.removal import expire
 from frostline.jobs.windows import archive_window, verify_windows
 from frostline.shop.dataset import LINE_COLUMNS, LINES, ORDERS
 from frostline.sources.archive import Archive
 from frostline.sources.relational import FolderSource
-from tests.builders import at, in_batch, line, order, write_table
+from tests.builders import at, frame, in_batch, line, log_rows, order, write_table
 from tests.support import rows, values
 
 MAY_1, MAY_2 = (TimeWindow(at(f"2024-05-0{day}"), at(f"2024-05-0{day + 1}")) for day in (1, 2))
@@ -27,6 +29,59 @@ def test_windows_that_share_a_day_can_be_repeated_in_both_zones(spark, shop_with
         assert "closed_at_utc" not in zone.read(LINES.table).columns
 
 
+@pytest.fixture
+def zones(spark, work):
+    return [Archive.under(spark, f"{work}/{zone}", ORDERS) for zone in ("raw", "curated")]
+
+
+@pytest.fixture
+def archive_as(shop_with, zones):
+    """Archive a window, as a batch, from a source that holds just the given orders with one line each."""
+
+    def run(batch_id, window, *orders):
+        lines = [line(n, row["order_id"]) for n, row in enumerate(orders)]
+        source = shop_with(shop_orders=list(orders), shop_order_items=lines).source()
+        archive_window(source, ORDERS, window, zones, batch_id and {"archive_batch_id": batch_id})
+
+    return run
+
+
+def assert_everywhere(zones, expected):
+    for zone in zones:
+        for table in ORDERS.tables:
+            assert rows(zone.read(table), "order_id", "archive_batch_id") == expected
+
+
+def test_a_held_row_survives_an_overlapping_window_and_expiry(spark, archive_as, zones, work):
+    archive_as("shop_orders-20240503", MAY_2, order("a", "2024-05-02T09:00"))
+    archive_as(None, TimeWindow(MAY_1.start, MAY_2.end), order("a", "2024-05-02T09:00"))
+    log = frame(spark, "batch_log", log_rows(("shop_orders-20240503", "PUBLISHED", {"legal_hold": True})))
+    for zone in zones:
+        expire(zone, ORDERS, log, 1, at("2030-01-01"), f"{work}/audit")
+    assert_everywhere(zones, [("a", "shop_orders-20240503")])
+
+
+def test_an_order_that_closes_again_keeps_its_earlier_copy(archive_as, zones):
+    archive_as("b1", MAY_1, order("a", "2024-05-02"))
+    archive_as("b2", MAY_2, order("a", "2024-05-02T09:00"))
+    assert_everywhere(zones, [("a", "b1"), ("a", "b2")])
+
+
+def test_a_retry_drops_its_reopened_orders_and_keeps_its_purged_ones(archive_as, zones):
+    archive_as("b1", MAY_1, *(order(key, "2024-05-02") for key in ("purged", "reopened", "same")))
+    archive_as("b1", MAY_1, order("reopened", None), order("same", "2024-05-02"))
+    assert_everywhere(zones, [("purged", "b1"), ("same", "b1")])
+
+
+def test_little_more_than_the_lines_of_a_window_is_passed_on(shop_with, as_if_large):
+    keys = [hashlib.md5(bytes(n)).hexdigest() for n in range(2_000)]
+    shop = shop_with(
+        shop_orders=[order(key, "2024-05-02" if n < 100 else "2024-09-01") for n, key in enumerate(keys)],
+        shop_order_items=[line(n, key) for n, key in enumerate(keys)],
+    )
+    assert 100 <= shop.source().child_rows(ORDERS, LINES, MAY_1).count() < 125
+
+
 def test_each_window_gets_the_first_verdict_that_applies(shop_with):
     sound, lost, cheap, short = (order(f"o{day}", f"2024-05-0{day}T12:00") for day in (1, 2, 3, 4))
     shop = shop_with(

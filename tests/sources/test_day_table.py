@@ -3,6 +3,8 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from frostline.errors import ArchiveError, ScanLimitExceeded, SchemaMismatch, Un
 from frostline.functions.time import DAY_COLUMNS, with_day
 from frostline.sources.catalog import register, smoke_test
 from frostline.sources.day_table import DayTable
-from frostline.sources.inventory import take_inventory
+from frostline.sources.inventory import replaced_day_files, take_inventory
 from frostline.sources.storage import Folder
 from tests.builders import at, frame, order
 from tests.support import data_files, rows, stopped_at, values
@@ -44,10 +46,13 @@ def test_replacing_a_day_leaves_the_others_alone(spark, table):
     assert june < data_files(table.path)
 
 
-def test_an_upsert_replaces_its_own_keys_and_keeps_their_neighbours(spark, table):
+def test_a_write_replaces_its_own_rows_and_keeps_their_neighbours(spark, table):
+    owned = F.col("order_id") == "other"
     for status in ("first", "second"):
-        table.upsert(dated(spark, order("other", "2024-05-07T12:00", status=status)), ["order_id"])
+        table.replace_rows(dated(spark, order("other", "2024-05-07T12:00", status=status)), owned)
     assert rows(table.read(), "order_id", "status") == [("june", "CLOSED"), ("may", "CLOSED"), ("other", "second")]
+    replaced = values(replaced_day_files(table), "file_path")
+    assert len(replaced) == 2 and all(MAY in path and "_replaced" in path for path in replaced)
 
 
 def test_columns_may_be_added_but_not_dropped_or_retyped(spark, table):
@@ -104,3 +109,19 @@ def test_an_inventory_shows_a_damaged_file_instead_of_failing(table):
     listed = rows(take_inventory(table, "orders", "closed_at_utc"), "row_count", "min_event_at", "file_path")
     assert listed[0] == (None, None, f"curated/orders/{MAY}/damaged.parquet")
     assert [file[:2] for file in listed[1:]] == [(1, at("2024-05-07")), (1, at("2024-06-01"))]
+
+
+@pytest.mark.parametrize(("row_group", "column"), [(2, 1), (0, 0)], ids=["later row group", "other column"])
+def test_an_inventory_finds_damage_anywhere_in_a_file(table, row_group, column):
+    file = Path(table.path, MAY, "added.parquet")
+    content = {"order_id": list(map(str, range(30_000))), "closed_at_utc": [at("2024-05-07")] * 30_000}
+    pq.write_table(pa.table(content), file, row_group_size=10_000)
+    # Deliberately corrupted for the test.
+    start = pq.read_metadata(file).row_group(row_group).column(column).dictionary_page_offset
+    file.write_bytes((sound := file.read_bytes())[:start] + b"\xff" * 20 + sound[start + 20 :])
+    assert values(take_inventory(table, "orders", "closed_at_utc"), "row_count") == [None, 1, 1]
+
+
+def test_an_inventory_takes_a_file_without_rows_for_sound(table):
+    pq.write_table(pa.table({"order_id": pa.array([], pa.string())}), Path(table.path, MAY, "empty.parquet"))
+    assert values(take_inventory(table, "orders", "closed_at_utc"), "row_count") == [0, 1, 1]

@@ -1,12 +1,13 @@
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
-from frostline.sources import keyed_table
 from frostline.sources.keyed_table import KeyedTable
 from frostline.sources.versioned import VersionedTables
-from tests.support import rows
+from tests.support import plan_of, rows
 
 MERGED = [("added", 1, "z"), ("moves", 2, "z"), ("newer", 5, "x"), ("stays", 1, "y")]
 
@@ -24,19 +25,19 @@ def files_by_key(table):
     return dict(rows(table.store.read("t"), "key", F.input_file_name()))
 
 
-def test_a_merge_shows_at_once_and_settling_rewrites_only_the_affected_files(table):
+def test_a_merge_rewrites_only_the_partitions_of_its_keys_and_a_read_is_a_plain_scan(table, capsys):
     merge(table, ("moves", 1, "x"), ("newer", 5, "x"), ("stays", 1, "y"))
     before = files_by_key(table)
     merge(table, ("moves", 2, "z"), ("newer", 4, "z"), ("added", 1, "z"))
-    assert rows(table.read()) == MERGED and files_by_key(table) == before
-    table.settle()
     after = files_by_key(table)
-    assert rows(table.read()) == rows(table.store.read("t")) == MERGED
+    assert rows(table.read()) == MERGED and "Join" not in plan_of(table.read(), capsys)
     assert after["stays"] == before["stays"] and after["newer"] != before["newer"] and "part=z" in after["moves"]
 
 
-def test_merges_do_not_pile_up(table, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MERGES_PER_SETTLEMENT", 2)
-    for version in (1, 3, 2):
+def test_without_partition_columns_a_merge_rewrites_only_the_buckets_of_its_keys(table):
+    table = replace(table, partition_by=())
+    merge(table, ("a", 1, "x"), ("b", 1, "x"))
+    before = files_by_key(table)
+    for version in (3, 2):
         merge(table, ("a", version, "x"))
-    assert rows(table.store.read("t")) == [("a", 3, "x")]
+    assert rows(table.read()) == [("a", 3, "x"), ("b", 1, "x")] and files_by_key(table)["b"] == before["b"]

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from frostline.errors import ArchiveError
-from frostline.sources import versioned
+from frostline.sources.inventory import replaced_version_files
 from frostline.sources.versioned import VersionedTables
-from tests.support import rows, values
+from tests.support import rows, stopped_at, values
 
 
 def test_nothing_shows_before_the_commit_and_everything_after(spark, work):
@@ -17,13 +19,11 @@ def test_nothing_shows_before_the_commit_and_everything_after(spark, work):
     assert (rows(reopened.read("a")), rows(reopened.read("b")), reopened.progress) == ([(0,)], [(0,)], {"step": 1})
 
 
-@pytest.mark.parametrize("one_file_bytes", [0, versioned.ONE_FILE_BYTES])
-def test_a_base_folder_is_never_changed(spark, work, monkeypatch, one_file_bytes):
-    monkeypatch.setattr(versioned, "ONE_FILE_BYTES", one_file_bytes)
+def test_a_base_folder_is_never_changed(spark, work):
     spark.range(0, 4, 1, 2).write.parquet(f"{work}/base")
     store = VersionedTables(spark, f"{work}/changes", {"t": f"{work}/base"})
     for key in (0, 9, 1):
-        store.commit(store.remove("t", spark.range(key, key + 1)))
+        store.delete_in_batches(spark.sql(f"SELECT {key}L AS id, 0 AS batch_start"), {"t": ["id"]}, [(0, {})])
     assert values(store.read("t"), "id") == [2, 3]
     read_only = VersionedTables(spark, None, {"t": f"{work}/base"})
     assert values(read_only.read("t"), "id") == [0, 1, 2, 3]
@@ -31,10 +31,24 @@ def test_a_base_folder_is_never_changed(spark, work, monkeypatch, one_file_bytes
         read_only.add("t", spark.range(1))
 
 
-def test_many_small_additions_are_folded_together(spark, work, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_FOLDERS", 2)
+def test_a_key_that_is_added_after_a_stopped_delete_shows(spark, work, as_if_large):
     store = VersionedTables(spark, work)
-    for key in range(3):
-        store.commit(store.add("t", spark.range(key, key + 1)))
+    store.commit(store.add("t", spark.range(3)))
+    with stopped_at(VersionedTables, "commit", call=2):
+        store.delete_in_batches(spark.range(2).selectExpr("id", "id AS batch_start"), {"t": ["id"]}, [(0, {}), (1, {})])
+    assert values(store.read("t"), "id") == [1, 2]
+    store.commit(store.add("t", spark.range(1)))
     assert values(store.read("t"), "id") == [0, 1, 2]
-    assert len({file.rsplit("/", 1)[0] for file in store.read("t").inputFiles()}) == 1
+
+
+def test_additions_rewrite_nothing_and_upkeep_folds_only_scattered_partitions(spark, work):
+    store, earlier = VersionedTables(spark, f"{work}/with space"), set()
+    for key, part in enumerate("abbb"):
+        store.commit(store.add("t", spark.sql(f"SELECT {key} AS id, '{part}' AS part"), ["part"]))
+        assert earlier < (earlier := set(store.read("t").inputFiles()))
+    assert rows(replaced_version_files(store, "t")) == []
+    store.fold("t", max_folders=2)
+    folded = set(store.read("t").inputFiles())
+    assert rows(store.read("t")) == list(enumerate("abbb")) and (len(folded), len(folded & earlier)) == (2, 1)
+    assert ["part=b" in path for path in values(replaced_version_files(store, "t"), "file_path")] == [True] * 3
+    assert not any(".parquet" in record.read_text() for record in Path(work).rglob("*.json"))
