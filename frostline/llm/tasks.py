@@ -32,6 +32,9 @@ SMALLEST_TASK_BYTES = 32 << 10
 # Spark gives this size to input of which it knows nothing.
 _UNKNOWN_BYTES = 2**63 - 1
 
+# A checkpoint or cache carries the estimate of the plan behind it, which after a join is far too large.
+_ESTIMATED_INPUTS = ("LogicalRDD", "InMemoryRelation")
+
 _supplied_contexts = WeakSet()
 
 
@@ -58,8 +61,9 @@ def task_count(rows: DataFrame, bytes_per_task: int) -> int:
     """
     usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
-    if size >= _UNKNOWN_BYTES:
+    inputs = [leaves.apply(index) for index in range(leaves.size())]
+    size = sum(leaf.stats().sizeInBytes() for leaf in inputs)
+    if size >= _UNKNOWN_BYTES or any(leaf.nodeName() in _ESTIMATED_INPUTS for leaf in inputs):
         return usual
     return max(1, math.ceil(size / bytes_per_task), min(usual, size // SMALLEST_TASK_BYTES))
 
