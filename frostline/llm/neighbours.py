@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product: a graph built by NN-descent, and greedy search in it.
 
 Distinct vectors are dealt at random into shards of bounded size, so a task can hold a shard's graph and recall does
-not fall as the table grows. All shards are built at once: each round joins the edge table with itself to find the
+not fall as the table grows. All shards are built at once: each pass joins the edge table with itself to find the
 neighbours of neighbours, and every node keeps the best of them. Blocks of queries then search every shard.
 """
 
@@ -145,7 +145,7 @@ class NeighbourGraph:
         *,
         max_results: int = 100,
         degree: int = 24,
-        rounds: int = 4,
+        iterations: int = 4,
         shard_rows: int = SHARD_ROWS,
     ) -> NeighbourGraph:
         """Index every row that ``usable_vectors`` accepts, for searches of up to ``max_results`` neighbours.
@@ -169,7 +169,7 @@ class NeighbourGraph:
             keep_best = partial(_keep_best, degree=degree)
             # The first pass only scores random candidates.
             offers = sized.select("shard", "slot", _random_slots(2 * degree, seed=0).alias("candidates"))
-            for _ in range(rounds + 1):
+            for _ in range(iterations + 1):
                 work = offers.withColumn("block", F.col("slot") % blocks).unionByName(
                     packed.withColumn("block", _each_of(blocks)), allowMissingColumns=True
                 )

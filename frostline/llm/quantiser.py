@@ -10,7 +10,7 @@ import numpy as np
 SUBSPACE_DIMENSIONS = 4
 CODEWORDS = 256
 
-_KMEANS_ROUNDS = 8
+_KMEANS_ITERATIONS = 8
 _POINTS_PER_CODEWORD = 24
 _CELLS_PER_STEP = 1 << 21
 
@@ -30,7 +30,7 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
     """Lloyd's algorithm, started from the first points, which are in random order."""
     centres = points[:count].copy()
-    for _ in range(_KMEANS_ROUNDS):
+    for _ in range(_KMEANS_ITERATIONS):
         owners = _nearest(points, centres)
         sizes = np.bincount(owners, minlength=len(centres))
         sums = np.stack([np.bincount(owners, column, len(centres)) for column in points.T], axis=1)

@@ -13,7 +13,8 @@ from tests.support import rows
 
 def test_long_paths_and_hubs_are_resolved_across_many_tasks(spark, as_if_large):
     nodes = Random(0).sample(range(-200, 200), 400)
-    links = [*pairwise(nodes[:150]), *((nodes[150], node) for node in nodes[150:350]), *zip(nodes[350::2], nodes[351::2])]
+    star = [(nodes[150], node) for node in nodes[150:350]]
+    links = [*pairwise(nodes[:150]), *star, *zip(nodes[350::2], nodes[351::2])]
     with Scratch(spark) as scratch:
         table = small_frame(spark, [{"a": a, "b": b} for a, b in links * 2], "a long, b long")
         found = rows(connected_components(table, scratch, links_per_task=200))

@@ -48,7 +48,8 @@ def test_a_large_group_of_near_copies_is_connected_by_few_pairs(spark, monkeypat
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(1, 100), prose(2, 100)
-    records = (5, text), (3, edited(text, 1, 1)), (7, other), (7, other), (7, "short"), (None, text), (8, None), (9, None)
+    records = [(5, text), (3, edited(text, 1, 1)), (7, other), (7, other), (7, "short")]
+    records += [(None, text), (8, None), (9, None)]
     all_rows = documents(spark, *records)
     kept = drop_near_duplicates(all_rows)
     assert kept.columns == all_rows.columns

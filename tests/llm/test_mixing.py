@@ -17,7 +17,7 @@ def targets_by_resharing(sizes: dict, weights: dict, limit: float) -> dict:
     targets, left = {}, sum(sizes.values())
     while open_sources := sizes.keys() - targets.keys():
         level = left / sum(weights[source] for source in open_sources)
-        full = {source: limit * sizes[source] for source in open_sources if level * weights[source] > limit * sizes[source]}
+        full = {name: limit * sizes[name] for name in open_sources if level * weights[name] > limit * sizes[name]}
         targets |= full or {source: level * weights[source] for source in open_sources}
         left -= sum(full.values())
     return targets

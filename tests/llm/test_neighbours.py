@@ -26,7 +26,7 @@ def table(spark, vectors):
 
 @pytest.fixture(scope="module")
 def graph(table):
-    return NeighbourGraph.build(table, degree=12, rounds=3, shard_rows=2_500)
+    return NeighbourGraph.build(table, degree=12, iterations=3, shard_rows=2_500)
 
 
 def test_a_narrow_beam_finds_nine_in_ten_true_neighbours_with_exact_scores(graph, table, vectors):
@@ -44,7 +44,7 @@ def test_a_narrow_beam_finds_nine_in_ten_true_neighbours_with_exact_scores(graph
     assert graph.recall(queries, 20, beam_width=48) == hits / len(found)
 
 
-def test_the_rounds_bring_most_true_neighbours_into_the_graph(graph):
+def test_the_iterations_bring_most_true_neighbours_into_the_graph(graph):
     nodes = graph.nodes.where("shard = 0").orderBy("slot").collect()
     products = (matrix := np.array([node.vector for node in nodes])) @ matrix.T
     np.fill_diagonal(products, -np.inf)
@@ -56,11 +56,11 @@ def test_few_rows_are_all_returned_and_unusable_ones_take_no_part(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1], [1, 1, 1]]
     usable = [(11, [1, 0]), (12, [1, 0]), (12, [1, 0]), (10, [1, 5]), (13, [-2, 0]), (None, [9, 9])]
     given = embeddings(spark, [*enumerate(unusable), *usable])
-    found = rows(NeighbourGraph.build(given, rounds=1).search(given.where("vec_id <= 11")))
+    found = rows(NeighbourGraph.build(given, iterations=1).search(given.where("vec_id <= 11")))
     assert found == [(10, 1, 11, 1), (10, 2, 12, 1), (10, 3, 13, -2), (11, 1, 10, 1), (11, 2, 12, 1), (11, 3, 13, -2)]
 
 
 @pytest.mark.parametrize("indexed", [[], [(1, [1, 2])]])
 def test_a_query_without_candidates_finds_nothing(spark, indexed):
-    graph = NeighbourGraph.build(embeddings(spark, indexed), rounds=1)
+    graph = NeighbourGraph.build(embeddings(spark, indexed), iterations=1)
     assert rows(graph.search(embeddings(spark, [(1, [1, 2])]))) == []

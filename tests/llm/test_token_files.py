@@ -43,7 +43,8 @@ def test_documents_come_back_in_id_order_with_the_ids_of_the_library(written, ex
 def test_any_span_of_the_stream_can_be_read_alone(written, expected):
     stream = [token for ids in expected for token in ids]
     for start, end in [(0, 1), (7, 90), (len(stream) - 3_000, len(stream) + 5), (9, 9)]:
-        assert [token for _, ids in rows(written[0].span(start, end), "start", "ids") for token in ids] == stream[start:end]
+        parts = rows(written[0].span(start, end), "start", "ids")
+        assert [token for _, ids in parts for token in ids] == stream[start:end]
 
 
 def test_files_have_the_chosen_encoding_small_row_groups_and_page_indexes(written):
