@@ -9,9 +9,11 @@ import pytest
 
 from frostline.cli.config import load_config
 from frostline.cli.main import main
+from frostline.operators.views import published_rows
 from frostline.shop.dataset import ORDER_DOCUMENTS, ORDER_ITEMS, ORDERS
+from frostline.sources.control_log import ControlLog
 from frostline.sources.exports import land_lines
-from tests.builders import change, document, export_lines, frame, item, line, order, record, write_table
+from tests.builders import at, change, document, export_lines, frame, item, line, order, record, write_table
 from tests.support import rows
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
@@ -89,11 +91,29 @@ def test_a_landed_first_load_hands_over_to_windows(orders):
     orders.run(f"purge {span} --apply", exit_code=1)
     orders.run(f"archive {span}")
     assert "|passed|" in orders.run(f"verify {span}")
+    assert "_replaced" not in orders.run("replaced")
+    orders.run(f"archive {span}")
+    assert "_replaced" in orders.run("replaced")
+
+
+def test_what_a_purge_had_to_spare_is_archived_again_once_and_then_purged(spark, orders):
+    for command in ("land", "publish-landing"):
+        orders.run(command)
+    assert "|true|0|0|1|0|" in orders.run("purge-due", "2999-01-01T00:00:00Z")
+    for _ in range(2):
+        assert "|lines_missing|true|1|" in orders.run("rearchive")
+    assert "|true|1|1|0|1|" in orders.run("purge-due --apply", "2999-01-01T00:00:00Z")
+    control = ControlLog(spark, f"{orders.file.parent}/root/control_log")
+    copies = spark.read.parquet(f"{orders.file.parent}/root/curated/orders")
+    assert copies.count() == 2 and control.watermark("orders") == at("2024-05-03T02:00")
+    shown = published_rows(copies, control.read(), "order_id")
+    assert rows(shown, "archive_batch_id") == [("orders-20240503c20240801",)]
 
 
 def test_a_replica_follows_landed_changes(orders, work):
     write_table(Path(work, "1.parquet"), "order_changes", [change(1, "I", order("a", None))])
     assert "|live|1|" in orders.run(f"follow-changes --folder {work}")
+    assert "|insert|3|" in orders.run("reload-replica --position 1")
 
 
 def test_a_key_value_feed(spark, capsys, tmp_path):
