@@ -17,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frostline.llm.samples import bounded_sample
 from frostline.llm.tasks import Batches, Columns, in_portions, map_batches, utf8
 from frostline.session import small_frame
 
@@ -26,8 +27,8 @@ DICTIONARY_BYTES = 110 << 10
 LEVEL = 3
 CALIBRATION_FOLDS = 4
 
-# Added to every text's length, so that a few bytes are not taken for strong evidence.
-_LENGTH_PRIOR = 32
+# Added to every text's length, so that a short text stays near the score of an average one.
+_LENGTH_PRIOR = 600
 
 
 def _parts(text: bytes) -> list[bytes]:
@@ -48,30 +49,32 @@ def _compressed_sizes(texts: Sequence[bytes], dictionary: bytes) -> np.ndarray:
     return np.array([sum(map(len, map(compress, _parts(text)))) for text in texts], float)
 
 
-def _gains(texts: Sequence[bytes], good: bytes, bad: bytes) -> np.ndarray:
+def _evidence(texts: Sequence[bytes], good: bytes, bad: bytes) -> np.ndarray:
+    """Per text: its gain, how far its length lets that count, from 0 to 1, and a constant."""
     saved = _compressed_sizes(texts, bad) - _compressed_sizes(texts, good)
-    return saved / (np.array([len(text) for text in texts]) + _LENGTH_PRIOR)
+    lengths = np.array([len(text) for text in texts], float)
+    return np.stack([saved, lengths, lengths + _LENGTH_PRIOR], axis=1) / (lengths[:, None] + _LENGTH_PRIOR)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def _calibrate(gains: np.ndarray, is_good: np.ndarray, good_share: float) -> tuple[float, float]:
-    """Slope and intercept by Platt's method, with the examples weighted to the true share of good documents."""
+def _calibrate(evidence: np.ndarray, is_good: np.ndarray, good_share: float) -> np.ndarray:
+    """The logistic curve by Platt's method, with the examples weighted to the true share of good documents."""
     good, bad = is_good.sum(), (~is_good).sum()
-    prior = np.array([0.0, np.log(good_share / (1 - good_share))])
+    curve = prior = np.array([0.0, 0.0, np.log(good_share / (1 - good_share))])
     if not good or not bad:
-        return prior[0], prior[1]
+        return prior
     wanted = np.where(is_good, (good + 1) / (good + 2), 1 / (bad + 2))
-    weights = len(gains) * np.where(is_good, good_share / good, (1 - good_share) / bad)
-    inputs, curve, ridge = np.stack([gains, np.ones_like(gains)], axis=1), prior, 1e-5
+    weights = len(evidence) * np.where(is_good, good_share / good, (1 - good_share) / bad)
+    ridge = np.array([1e-5, 1e-3, 1.0])
     for _ in range(100):
-        scores = _logistic(inputs @ curve)
-        gradient = inputs.T @ (weights * (scores - wanted)) + ridge * (curve - prior)
-        curvature = (inputs.T * (weights * scores * (1 - scores))) @ inputs + ridge * np.eye(2)
+        scores = _logistic(evidence @ curve)
+        gradient = evidence.T @ (weights * (scores - wanted)) + ridge * (curve - prior)
+        curvature = (evidence.T * (weights * scores * (1 - scores))) @ evidence + np.diag(ridge)
         curve = curve - 0.5 * np.linalg.solve(curvature, gradient)
-    return curve[0], curve[1]
+    return curve
 
 
 def _draw_examples(
@@ -85,9 +88,9 @@ def _draw_examples(
         counts = dict(labelled.groupBy("good").count().collect())
         usable = labelled.where(F.col("size").between(1, size)).select("good", "draw", "size").distinct()
         drawn = []
-        for good in (True, False):
+        for good, count in usable.groupBy("good").count().collect():
             room = size
-            for row in usable.where(F.col("good") == good).orderBy("draw").take(rows):
+            for row in bounded_sample(usable.where(F.col("good") == good), F.col("draw"), rows, count).collect():
                 if row.size <= room:
                     drawn.append({"draw": row.draw, "good": good})
                     room -= row.size
@@ -105,8 +108,7 @@ class QualityModel:
 
     good: bytes
     bad: bytes
-    slope: float
-    intercept: float
+    curve: tuple[float, ...]
 
     @classmethod
     def fit(
@@ -119,23 +121,23 @@ class QualityModel:
         text gets the same score, the smoothed share of good labels.
         """
         good, bad, good_share = _draw_examples(documents, labels, sample_rows, sample_bytes)
-        gains, is_good = [], []
+        evidence, is_good = [], []
         for fold in range(CALIBRATION_FOLDS):
             seen = ([t for i, t in enumerate(texts) if i % CALIBRATION_FOLDS != fold] for texts in (good, bad))
             unseen_good, unseen_bad = good[fold::CALIBRATION_FOLDS], bad[fold::CALIBRATION_FOLDS]
-            gains.extend(_gains(unseen_good + unseen_bad, *map(_dictionary, seen)))
+            evidence.append(_evidence(unseen_good + unseen_bad, *map(_dictionary, seen)))
             is_good += [True] * len(unseen_good) + [False] * len(unseen_bad)
-        slope, intercept = _calibrate(np.array(gains), np.array(is_good, bool), good_share)
-        return cls(_dictionary(good), _dictionary(bad), float(slope), float(intercept))
+        curve = _calibrate(np.concatenate(evidence), np.array(is_good, bool), good_share)
+        return cls(_dictionary(good), _dictionary(bad), tuple(curve.tolist()))
 
 
 def _score(batches: Batches, shared: Broadcast) -> Iterator[Columns]:
     model = shared.value
     for batch in in_portions(batches, "text"):
         texts = utf8(batch["text"])
-        gains = _gains(texts, model.good, model.bad)
+        evidence = _evidence(texts, model.good, model.bad)
         has_text = np.array([bool(text.strip()) for text in texts])
-        yield batch["doc_id"], gains, _logistic(model.slope * gains + model.intercept) * has_text
+        yield batch["doc_id"], evidence[:, 0], _logistic(evidence @ model.curve) * has_text
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
