@@ -113,6 +113,15 @@ def _maximal_spans(spans: DataFrame) -> DataFrame:
     return edges.select("document", F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("spans"))
 
 
+def _slices(starts: Column, ends: Column) -> Column:
+    """Ranges of the column ``bytes``. It is bound to a variable first, as Spark copies it on every read."""
+
+    def cut(text: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
+
+    return F.transform(F.array("bytes"), cut)[0]
+
+
 def _fetch_stretches(documents: DataFrame, matches: DataFrame, scratch: Scratch, hot_stretches: int) -> DataFrame:
     """The matched stretches with their bytes, and whether their head is ``hot``."""
     crowded = matches.groupBy("head_id").agg((F.count("*") > hot_stretches).alias("hot")).where("hot")
@@ -121,7 +130,8 @@ def _fetch_stretches(documents: DataFrame, matches: DataFrame, scratch: Scratch,
     wanted = scratch.store(marked.groupBy("document").agg(F.collect_set(place).alias("places")))
     texts = documents.select(document_key(), F.col("text").cast("binary").alias("bytes"))
     narrowed = texts.where(key_filter(wanted.select("document"))(F.col("document")))
-    cut = F.transform("places", lambda p: p.withField("stretch", F.substring("bytes", p["start"] + 1, p["length"])))
+    stretches = _slices(F.col("places.start"), F.transform("places", lambda p: p["start"] + p["length"]))
+    cut = F.zip_with("places", stretches, lambda p, stretch: p.withField("stretch", stretch))
     return narrowed.join(wanted, "document").select("document", F.inline(cut))
 
 
@@ -187,7 +197,7 @@ def _kept_pieces(documents: DataFrame, spans: DataFrame) -> DataFrame:
         F.coalesce("spans", F.array()).alias("spans"),
     )
     starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length("bytes"))
-    return joined.withColumn("pieces", F.zip_with(starts, ends, lambda a, b: F.substring("bytes", a + 1, b - a)))
+    return joined.withColumn("pieces", _slices(starts, ends))
 
 
 def _whole_characters(piece: Column) -> Column:
