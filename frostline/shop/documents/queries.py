@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from frostline.functions.extended_json import Field
+from frostline.functions.time import utc_month
 from frostline.jobs.conditional import Collection
 from frostline.jobs.documents import archive_documents
 from frostline.operators import documents
@@ -33,16 +34,22 @@ def document_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("doc_json")
 
 
+def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = documents.usable_records(_records(spark, data_dir), ORDER_DOCUMENTS.retention_fields, "doc_json")
+    return durable(records.withColumn("closed_month", utc_month("closed_at")))
+
+
 def _live_copy(usable: DataFrame) -> Collection:
     """A writable copy of the collection as all records leave it."""
     store = VersionedTables(usable.sparkSession, new_workspace(usable.sparkSession, FEED))
-    store.commit(store.add("documents", documents.current_documents(usable.select(*ID, "log_pos", "op", "doc_json"))))
+    current = documents.current_documents(usable.select(*ID, "log_pos", "op", "doc_json", "closed_month"))
+    store.commit(store.add("documents", current, ["closed_month"]))
     return Collection(store, "documents", ID, "log_pos")
 
 
 def document_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the documents that were cold in the snapshot from a copy of the collection, unless they changed since."""
-    usable = durable(documents.usable_records(_records(spark, data_dir), ORDER_DOCUMENTS.retention_fields, "doc_json"))
+    usable = _usable(spark, data_dir)
     cutoff = midnight(retention_cutoff(SNAPSHOT_TIME, HOT_RETENTION_DAYS))
     cold = documents.snapshot_documents(usable.drop("doc_json")).where(ORDER_DOCUMENTS.is_cold(cutoff))
     outcomes = _live_copy(usable).purge(cold, "cold_documents", order=["closed_at", *ID])
@@ -51,7 +58,7 @@ def document_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the snapshot's documents that have gone since back into a copy of the collection, overwriting none."""
-    usable = durable(documents.usable_records(_records(spark, data_dir), (), "doc_json"))
+    usable = _usable(spark, data_dir)
     outcomes = _live_copy(usable).restore(documents.snapshot_documents(usable), "snapshot")
     return outcomes.withColumnsRenamed({"log_pos": "archived_log_pos", "live_version": "live_log_pos"})
 

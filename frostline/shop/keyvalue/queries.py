@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions.attributes import Attribute
+from frostline.functions.time import utc_month
 from frostline.jobs import exports, quarantine
 from frostline.jobs.conditional import Collection
 from frostline.jobs.time_to_live import EXPIRY, ExpiryRule, schedule_expiry
@@ -88,11 +89,11 @@ def _live_and_archived(spark: SparkSession, data_dir: str) -> tuple[Collection,
     """A writable copy of the table as all exports leave it, and the items as the full export archived them."""
     records = durable(items.keyed_records(_lines(spark, data_dir), ORDER_ITEMS))
     live, archived = (
-        items.live_items(rows, ORDER_ITEMS).select(*ORDER_ITEMS.columns)
+        items.live_items(rows, ORDER_ITEMS).select(*ORDER_ITEMS.columns, utc_month("closed_at").alias("closed_month"))
         for rows in (records, records.where("export_from IS NULL AND NOT is_delete"))
     )
     store = VersionedTables(spark, new_workspace(spark, FEED))
-    store.commit(store.add("items", live))
+    store.commit(store.add("items", live, ["closed_month"]))
     return Collection(store, "items", ORDER_ITEMS.key, ORDER_ITEMS.version), archived
 
 

@@ -14,7 +14,7 @@ from frostline.functions.rows import first_that_applies
 from frostline.operators.skew import lookup
 from frostline.session import durable, small_frame
 from frostline.sources.inventory import list_files
-from frostline.sources.storage import Folder
+from frostline.sources.storage import Folder, decoded_path
 
 MANIFEST = "manifest-files.json"
 DATA = "data"
@@ -29,7 +29,7 @@ def _file_name(path: Column) -> Column:
 
 def _with_export_id(rows: DataFrame, below: str, folders: Mapping[str, str]) -> DataFrame:
     """Add the id of the export in whose folder, below the given name, a row's ``file_path`` lies."""
-    spark, path = rows.sparkSession, F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    spark, path = rows.sparkSession, decoded_path("file_path")
     names = [{"export_id": name, "folder": Folder(spark, folder).qualified()} for name, folder in folders.items()]
     located = rows.withColumn("folder", F.regexp_extract(path, f"^(.*)/{below}(?:/|$)", 1))
     return lookup(located, small_frame(spark, names, "export_id string, folder string"), ["folder"], "inner")

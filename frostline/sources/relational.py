@@ -48,7 +48,8 @@ class FolderSource:
     """A source whose tables are Parquet folders, such as a snapshot of a database.
 
     The folders are never changed. With a ``changes`` folder the source is a writable copy of them: each insert,
-    and each batch of a delete, commits all its tables as one version there.
+    and each batch of a delete, commits all its tables as one version there. A delete ends by rewriting the partitions
+    that held its keys, so keep large tables partitioned by time; a folder without partitions is a single one.
     """
 
     def __init__(

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.operators.skew import SALT
@@ -119,6 +119,16 @@ def partition_path(columns: Sequence[str]) -> str:
     return " || '/' || ".join(f"'{name}=' || coalesce(string({name}), '{NO_VALUE}')" for name in columns)
 
 
+def decoded_path(uri: Column | str) -> Column:
+    """A ``_metadata.file_path`` as a listing spells it."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def partition_of_file(depth: int) -> Column:
+    """The relative folder, so many levels deep, of the file that a row was read from."""
+    return F.substring_index(F.substring_index(decoded_path("_metadata.file_path"), "/", -depth - 1), "/", depth)
+
+
 def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     """The partition folders in which the rows belong."""
     return sorted(row[0] for row in rows.select(*columns).distinct().selectExpr(partition_path(columns)).collect())

@@ -8,18 +8,19 @@ and no file is ever modified or deleted.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from frostline.errors import ArchiveError
-from frostline.operators.skew import without_keys
+from frostline.functions.rows import stacked
+from frostline.operators.skew import lookup, without_keys
 from frostline.session import concurrently, empty_frame
-from frostline.sources.storage import Folder, Ledger, write_files
+from frostline.sources.storage import Folder, Ledger, partition_of_file, write_files
 
 # The partition column that tells the folders of different changes apart.
 CHANGE = "frostline_commit"
@@ -44,11 +45,15 @@ class TableVersion:
         return [f"{folder}/{name}".rstrip("/") for name in names for folder in self.partitions.get(name, ())]
 
 
+def _partitions_in(folder: Folder, columns: Sequence[str]) -> list[str]:
+    return folder.glob("/".join(f"{name}=*" for name in columns)) if columns else [""]
+
+
 class VersionedTables:
     """Tables that are committed together, along with the progress of the job that writes them.
 
-    ``base`` names existing Parquet folders that serve as the first version of a table. They are only ever read, which
-    gives a writable copy of a large table without copying it. Without a ``root`` the tables are read-only.
+    ``base`` names existing Parquet folders that serve, with their partitions, as the first version of a table. They
+    are only ever read, so a large table becomes writable without being copied. Without a ``root`` it is read-only.
     """
 
     def __init__(
@@ -63,6 +68,7 @@ class VersionedTables:
         self._commits = root and Ledger(spark, f"{root}/_versions")
         self._base = dict(base or {})
         self._schemas = dict(schemas or {})
+        self._base_versions: dict[str, TableVersion] = {}
         self._last_read: dict[str, tuple[TableVersion, DataFrame]] = {}
 
     def _committed(self, part: str) -> dict[str, Any]:
@@ -79,20 +85,37 @@ class VersionedTables:
     def version(self, table: str) -> TableVersion:
         if table in self._committed("tables"):
             return TableVersion(**self._committed("tables")[table])
-        if table not in self._schemas:
-            self._schemas[table] = self.spark.read.parquet(self._base[table]).schema
-        return TableVersion(table, self._schemas[table].jsonValue(), partitions={"": [self._base[table]]})
-
-    def _scan(self, version: TableVersion, partitions: Collection[str] | None = None) -> DataFrame:
-        schema, paths = StructType.fromJson(version.schema), version.paths(partitions)
-        if not paths:
-            return empty_frame(self.spark, schema)
-        options = {"basePath": f"{self.root}/{version.name}"} if version.partition_by else {}
-        rows = self.spark.read.schema(schema).options(**options).parquet(*paths).select(*schema.names)
+        if table not in self._base_versions:
+            base, columns = Folder(self.spark, self._base[table]), []
+            while deeper := base.glob("/".join(["*=*"] * (len(columns) + 1))):
+                columns = [level.split("=")[0] for level in deeper[0].split("/")]
+            schema = self._schemas.get(table) or self.spark.read.parquet(base.path).schema
+            columns = columns if set(columns) <= set(schema.names) else []
+            partitions = {name: [base.path] for name in _partitions_in(base, columns)}
+            self._base_versions[table] = TableVersion(table, schema.jsonValue(), columns, partitions)
+        return self._base_versions[table]
+
+    def _stored(self, version: TableVersion, partitions: Collection[str] | None, *columns: Column | str) -> DataFrame:
+        """Some columns of the rows in the version's files, deleted or not."""
+        paths, changes = version.paths(partitions), f"{self.root}/{version.name}"
+        by_root = {changes: [path for path in paths if path.startswith(f"{changes}/")]}
+        if from_base := [path for path in paths if not path.startswith(f"{changes}/")]:
+            by_root[self._base[version.name]] = from_base
+
+        def read(root: str, below: list[str]) -> DataFrame:
+            reader = self.spark.read.schema(StructType.fromJson(version.schema))
+            return (reader.option("basePath", root) if version.partition_by and below else reader).parquet(*below)
+
+        return stacked(read(*item).select(*columns) for item in by_root.items() if item[1] or not paths)
+
+    def _deleted_keys(self, version: TableVersion) -> Iterator[DataFrame]:
         for purge in version.deleted:
             keys = self.spark.read.parquet(purge["keys"]).where(f"batch_start <= {purge['done_through']}")
-            rows = without_keys(rows, keys.drop("batch_start").toDF(*purge["columns"]))
-        return rows
+            yield keys.drop("batch_start").toDF(*purge["columns"])
+
+    def _scan(self, version: TableVersion, partitions: Collection[str] | None = None) -> DataFrame:
+        rows = self._stored(version, partitions, *(f"`{column['name']}`" for column in version.schema["fields"]))
+        return reduce(without_keys, self._deleted_keys(version), rows)
 
     def read(self, table: str | TableVersion, partitions: Collection[str] | None = None) -> DataFrame:
         """A table as of the last commit, or a prepared version, or some partitions. Later commits do not change it."""
@@ -123,11 +146,13 @@ class VersionedTables:
                 # A key that is added again must not stay hidden by a purge that was stopped.
                 self.finish_deletes(table)
             version = self.version(table)
-        folder, columns = self._new_folder(table), version.partition_by
-        write_files(rows.to(StructType.fromJson(version.schema).toNullable()), folder, columns)
-        written = Folder(self.spark, folder).glob("/".join(f"{name}=*" for name in columns)) if columns else [""]
-        dropped = set(version.partitions if partitions is None else partitions)
-        kept = {name: folders for name, folders in version.partitions.items() if name not in dropped}
+        return self._written(version, rows, version.partitions if partitions is None else partitions)
+
+    def _written(self, version: TableVersion, rows: DataFrame, dropped: Collection[str]) -> TableVersion:
+        folder = self._new_folder(version.name)
+        write_files(rows.to(StructType.fromJson(version.schema).toNullable()), folder, version.partition_by)
+        written = _partitions_in(Folder(self.spark, folder), version.partition_by)
+        kept = {name: version.partitions[name] for name in sorted(version.partitions.keys() - set(dropped))}
         return replace(version, partitions=kept | {name: [*kept.get(name, ()), folder] for name in written}, deleted=())
 
     def add(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> TableVersion:
@@ -150,7 +175,7 @@ class VersionedTables:
         """Delete ``keys``, which also have a ``batch_start``, from the tables that hold them in the given ``columns``.
 
         The keys are written once. Each of ``batches``, a ``batch_start`` with the progress to record, is then one
-        commit and no Spark job; readers leave out the keys up to there. The tables are rewritten once, at the end.
+        commit and no Spark job; readers leave out the keys up to there. Files are rewritten once, at the end.
         """
         folder, before = self._new_folder("_deleted_keys"), [self.version(table) for table in columns]
         write_files(keys, folder)
@@ -161,10 +186,16 @@ class VersionedTables:
         self.finish_deletes(*columns)
 
     def finish_deletes(self, *tables: str) -> None:
-        """Write the tables without the keys that purges have deleted so far. Readers notice no change."""
-
-        def rewritten(table: str) -> TableVersion:
-            return self.replace(table, self.read(table))
-
-        if tasks := [partial(rewritten, table) for table in tables if self.version(table).deleted]:
+        """Rewrite the partitions that hold keys which purges have deleted so far. Readers notice no change."""
+
+        def rewritten(version: TableVersion) -> TableVersion:
+            touched = [""]
+            if version.partition_by:
+                keys, folder = stacked(self._deleted_keys(version)), partition_of_file(len(version.partition_by))
+                places = self._stored(version, None, *keys.columns, folder.alias("_partition"))
+                holding = lookup(places, keys, keys.columns, "left_semi").select("_partition").distinct()
+                touched = [name for (name,) in holding.collect()]
+            return self._written(version, self._scan(version, touched), touched)
+
+        if tasks := [partial(rewritten, version) for version in map(self.version, tables) if version.deleted]:
             self.commit(*concurrently(self.spark, tasks))

@@ -31,6 +31,15 @@ def test_a_base_folder_is_never_changed(spark, work):
         read_only.add("t", spark.range(1))
 
 
+def test_a_delete_rewrites_only_the_partitions_of_a_base_that_hold_its_keys(spark, work):
+    parts = spark.sql("FROM VALUES (0L, 'a: 1+1'), (1L, 'a: 1+1'), (2L, 'b'), (3L, NULL) AS t(id, part)")
+    parts.coalesce(1).write.partitionBy("part").parquet(f"{work}/base")
+    store = VersionedTables(spark, f"{work}/changes", {"t": f"{work}/base"})
+    store.delete_in_batches(spark.range(0, 4, 3).selectExpr("id", "0 AS batch_start"), {"t": ["id"]}, [(0, {})])
+    assert rows(store.read("t")) == [(1, "a: 1+1"), (2, "b")]
+    assert ["/base/part=b/" in file for file in sorted(store.read("t").inputFiles())] == [True, False]
+
+
 def test_a_key_that_is_added_after_a_stopped_delete_shows(spark, work, as_if_large):
     store = VersionedTables(spark, work)
     store.commit(store.add("t", spark.range(3)))
