@@ -6,7 +6,7 @@ by their *head*, the leading quarter of ``min_length``. The windows that elected
 
 A new batch gets a suffix array of its own, which is merge-scanned against every existing level for equal heads. Then
 levels of equal size merge, like the digits of a binary counter: n batches lie in at most log2(n) + 1 levels, and each
-suffix is rewritten that often. A level is a table bucketed and sorted by head, so scans and merges need no shuffle.
+suffix is rewritten that often. A level is a table bucketed and sorted by head, so a scan shuffles no level.
 """
 
 from __future__ import annotations
