@@ -12,10 +12,11 @@ Layouts, words and answers cross the shuffles as compressed arrays, which togeth
 
 from __future__ import annotations
 
+import pickle
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import pairwise
+from itertools import pairwise, repeat
 from pathlib import Path
 
 import numpy as np
@@ -40,11 +41,13 @@ INPUT_BYTES_PER_SHARD = 16 << 20
 # The words, or ids, that a task turns into results at once.
 _ITEMS_PER_STEP = 100_000
 
-# A layout is filed under this number in place of a shard's. Words are parted by a byte that UTF-8 never uses.
-_LAYOUT = -1
+# Words are parted by a byte that UTF-8 never uses.
 _SEPARATOR = b"\xff"
 
-_PARTS = "route int, block binary, shard int, doc_ids array<long>, arrays array<binary>"
+# In a packed array, this byte stands for any value that is not among the commonest.
+_OTHER = 255
+
+_PART = "block binary, shard int, parts int, layout binary"
 
 
 @lru_cache(maxsize=2)
@@ -59,29 +62,45 @@ def _require_separate_words(model: bytes) -> None:
         raise ValueError("The model must mark the start of every word, and no piece may span two words")
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress small integers, with the bytes of equal significance side by side."""
+def _planes(values: np.ndarray) -> bytes:
     return zstandard.compress(values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Compress small integers: the commonest take a byte each, and the others follow with like bytes side by side."""
+    counts = np.bincount(values, minlength=_OTHER + 1)
+    commonest, short = np.argpartition(-counts, _OTHER)[:_OTHER], np.full(len(counts), _OTHER, np.uint8)
+    short[commonest] = np.arange(_OTHER)
+    codes = short[values]
+    head = zstandard.compress(codes.tobytes(), 1)
+    return len(head).to_bytes(4) + head + _planes(np.concatenate([commonest, values[codes == _OTHER]]))
+
+
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.tobytes(), "<i4")
+    cut = 4 + int.from_bytes(packed[:4])
+    codes, planes = (np.frombuffer(zstandard.decompress(part), np.uint8) for part in (packed[4:cut], packed[cut:]))
+    spelled_out = np.frombuffer(planes.reshape(4, -1).T.tobytes(), "<i4")
+    values = spelled_out.take(codes, mode="clip")
+    values[codes == _OTHER] = spelled_out[_OTHER:]
+    return values
 
 
 def _split_blocks(batches: Batches, shards: int, block_bytes: int) -> Iterator[Columns]:
+    """For each block, one part per shard: the words to ask for there, and an equal share of the layout."""
     for batch in in_portions(batches, "text", block_bytes):
         words, codes, bounds = split_chunks([b" " + text if text else text for text in utf8(batch["text"])])
-        homes = np.fromiter(map(xxhash.xxh32_intdigest, words), np.uint32, len(words)) % shards
+        # A block of empty texts still needs a part for its layout.
+        words = words or [b" "]
+        homes = np.fromiter(map(xxhash.xxh32_intdigest, words), np.int64, len(words)) % shards
         # A word's first use has the next unused code, so a zero says as much and compresses better.
         is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-        layout = [_pack(np.where(is_first, 0, codes + 1)), _pack(bounds), _pack(homes)]
-        doc_ids = batch["doc_id"].to_pylist()
-        block = xxhash.xxh3_128_digest(b"".join([repr(doc_ids).encode(), *layout, _SEPARATOR.join(words)]))
-        parts = [(int.from_bytes(block) % shards, block, _LAYOUT, doc_ids, layout)]
-        for shard, chosen in grouped(homes):
-            asked = zstandard.compress(_SEPARATOR.join([words[index] for index in chosen.tolist()]))
-            parts.append((shard, block, shard, None, [asked]))
-        yield zip(*parts)
+        arrays = np.where(is_first, 0, codes + 1), np.diff(bounds), homes
+        layout = pickle.dumps([batch["doc_id"].to_pylist(), *map(_pack, arrays)])
+        block = xxhash.xxh3_128_digest(layout + _SEPARATOR.join(words))
+        asked = {shard: _SEPARATOR.join([words[i] for i in chosen.tolist()]) for shard, chosen in grouped(homes)}
+        shares = [share.tobytes() for share in np.array_split(np.frombuffer(layout, np.uint8), len(asked))]
+        parts = len(asked)
+        yield [block] * parts, list(asked), [parts] * parts, shares, list(map(zstandard.compress, asked.values()))
 
 
 def _answer_blocks(batches: Batches, model: Broadcast) -> Iterator[Columns]:
@@ -94,11 +113,8 @@ def _answer_blocks(batches: Batches, model: Broadcast) -> Iterator[Columns]:
 
     table = ChunkTable(segment)
     for batch in batches:
-        arrays = batch["arrays"].to_pylist()
-        for index in np.flatnonzero(batch["shard"].to_numpy() != _LAYOUT):
-            lengths, ids = table.lookup(zstandard.decompress(arrays[index][0]).split(_SEPARATOR))
-            arrays[index] = [_pack(lengths), zstandard.compress(ids.tobytes())]
-        yield [*batch.columns[:-1], arrays]
+        answers = [table.lookup(zstandard.decompress(words).split(_SEPARATOR)) for words in batch["words"].to_pylist()]
+        yield [*batch.columns[:-1], *(list(map(_pack, column)) for column in zip(*answers))]
 
 
 def _decoded(model: bytes, bounds: np.ndarray, ids: np.ndarray) -> list[str]:
@@ -106,26 +122,23 @@ def _decoded(model: bytes, bounds: np.ndarray, ids: np.ndarray) -> list[str]:
 
 
 def _assemble_block(batches: Batches, decoder: Broadcast | None) -> Iterator[Columns]:
-    parts = pa.Table.from_batches(batches).to_pylist()
-    answers = {part["shard"]: part["arrays"] for part in parts if part["shard"] != _LAYOUT}
-    layouts = [part for part in parts if part["shard"] == _LAYOUT]
-    if not layouts or sorted(answers) != np.unique(_unpack(layouts[0]["arrays"][2])).tolist():
+    received = pa.Table.from_batches(batches).sort_by("shard").to_pylist()
+    parts = list({part["shard"]: part for part in received}.values())
+    # Blocks with the same rows have the same name, and each of them counts.
+    copies, stray = divmod(len(received), len(parts))
+    if stray or len(parts) != parts[0]["parts"]:
         raise RuntimeError("The input changed while a lost task ran again; write it to a table before encoding it")
-    codes, bounds, homes = map(_unpack, layouts[0]["arrays"])
-    codes = np.where(codes == 0, np.cumsum(codes == 0, dtype=np.int32), codes) - 1
-    ids = np.frombuffer(b"".join(zstandard.decompress(answers[shard][1]) for shard in sorted(answers)), "<i4")
-    starts, lengths, used = np.zeros(len(homes), np.int64), np.zeros(len(homes), np.int32), 0
-    for shard, chosen in grouped(homes):
-        lengths[chosen] = _unpack(answers[shard][0])
-        ends = used + bounds_of(lengths[chosen])
-        starts[chosen], used = ends[:-1], ends[-1]
+    doc_ids, *arrays = pickle.loads(b"".join(part["layout"] for part in parts))
+    codes, words_per_text, homes = map(_unpack, arrays)
+    codes, bounds = np.where(codes == 0, np.cumsum(codes == 0, dtype=np.int32), codes) - 1, bounds_of(words_per_text)
+    answered, ids = (np.concatenate([_unpack(part[name]) for part in parts]) for name in ("lengths", "ids"))
+    place = np.argsort(np.argsort(homes, kind="stable"))
+    starts, lengths = bounds_of(answered)[place], answered[place]
     for first, last in portions(np.diff(bounds), _ITEMS_PER_STEP):
         edges = bounds[first : last + 1]
         joined = ids_by_position(codes[edges[0] : edges[-1]], edges - edges[0], starts, lengths, ids)
         results = [as_lists(*joined), *([_decoded(decoder.value, *joined)] if decoder else [])]
-        # Blocks with the same rows have the same name, and each of them counts.
-        for layout in layouts:
-            yield [layout["doc_ids"][first:last], *results]
+        yield from repeat([doc_ids[first:last], *results], copies)
 
 
 def encode_pieces(
@@ -141,8 +154,9 @@ def encode_pieces(
     shared = documents.sparkSession.sparkContext.broadcast(model)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     shards = task_count(texts, INPUT_BYTES_PER_SHARD)
-    asked = map_batches(texts, partial(_split_blocks, shards=shards, block_bytes=block_bytes), _PARTS)
-    answered = map_groups(asked, ["route"], shards, partial(_answer_blocks, model=shared), _PARTS)
+    asked = map_batches(texts, partial(_split_blocks, shards=shards, block_bytes=block_bytes), f"{_PART}, words binary")
+    answer = partial(_answer_blocks, model=shared)
+    answered = map_groups(asked, ["shard"], shards, answer, f"{_PART}, lengths binary, ids binary")
     assemble = partial(_assemble_block, decoder=shared if with_decoded else None)
     schema = "doc_id long, ids array<int>" + (", decoded string" if with_decoded else "")
     return map_groups(answered, ["block"], shards, assemble, schema)
