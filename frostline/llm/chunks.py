@@ -7,71 +7,87 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 
-from frostline.llm.arrays import bounds_of, ranges
+from frostline.llm.arrays import as_lists, bounds_of, flat_values
 
-ID_TYPE = np.dtype("<i4")
+ID_LISTS = pa.list_(pa.int32())
 
 
 class Chunked(NamedTuple):
     """Texts as ``codes`` into their ``distinct`` chunks, which are in order of appearance, and each text's bounds."""
 
-    distinct: list[bytes]
+    distinct: pa.Array
     codes: np.ndarray
     bounds: np.ndarray
 
 
-def split_chunks(texts: Sequence[bytes]) -> Chunked:
-    """Cut UTF-8 texts before each space that follows a visible character and does not end the text.
+def follows_visible(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the character before each place in UTF-8 bytes is surely neither white space nor the marker for it.
 
-    A chunk is thus a word with the white space before it. Characters from the blocks that hold Unicode's other
-    spaces and the whitespace marker do not count as visible, which at worst leaves two words in one chunk.
+    Characters from the blocks that hold these do not count as visible, which at worst leaves two words in one chunk.
+    """
+    last, second, third = (data[np.maximum(places - back, 0)] for back in (1, 2, 3))
+    up_to_two_bytes = (last > 0x20) & (last < 0x7F) | (second >= 0xC3) & (second <= 0xDF)
+    return up_to_two_bytes | (third == 0xE0) | (third >= 0xE4) & (third <= 0xEE)
+
+
+def split_chunks(texts: Sequence[bytes], separators: bytes = b" ") -> Chunked:
+    """Cut UTF-8 texts before each separator that follows a visible character and does not end the text.
+
+    A chunk is thus a word with the white space before it.
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
     edges = bounds_of([len(text) for text in texts])
-    spaces = np.flatnonzero(data == 0x20)
-    last, second, third = (data[np.maximum(spaces - back, 0)] for back in (1, 2, 3))
-    visible = (last > 0x20) & (last < 0x7F) | (second >= 0xC3) & (second <= 0xDF)
-    visible |= (third == 0xE0) | (third >= 0xE4) & (third <= 0xEE)
+    spaces = np.flatnonzero(np.logical_or.reduce([data == separator for separator in separators]))
     cut = np.zeros(len(data) + 1, bool)
-    cut[spaces[visible]] = True
+    cut[spaces[follows_visible(data, spaces)]] = True
     cut[edges - 1] = False
     cut[edges] = True
     starts = np.flatnonzero(cut)
     buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
     chunks = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).dictionary_encode()
-    distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return Chunked(distinct, chunks.indices.to_numpy(), np.searchsorted(starts, edges))
+    return Chunked(chunks.dictionary, chunks.indices.to_numpy(), np.searchsorted(starts, edges))
+
+
+def chunk_hashes(chunks: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, chunks.to_numpy(zero_copy_only=False)), np.uint64, len(chunks))
+
+
+def joined(chunks: pa.Array, separator: bytes = b"") -> bytes:
+    return pc.binary_join(as_lists([0, len(chunks)], chunks), pa.scalar(separator, chunks.type))[0].as_py()
 
 
-def ids_by_position(
-    codes: np.ndarray, bounds: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ids: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Replace each code by its chunk's run of ``ids``. Return the new bounds of the texts and all their ids."""
-    counts = lengths[codes]
-    return bounds_of(counts)[bounds], ids[ranges(starts[codes], counts)]
+def ids_by_position(codes: np.ndarray, bounds: np.ndarray, ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace each code by its chunk's ``ids``. Return the new bounds of the texts and all their ids."""
+    placed = ids.take(codes)
+    return placed.offsets.to_numpy()[bounds].astype(np.int64), flat_values(placed)
 
 
 class ChunkTable:
     """The ids of chunks, each segmented once. When its memory is used up it keeps what it has, the commonest."""
 
-    # What a dictionary spends on an entry besides the bytes of its key and value.
-    _ENTRY_BYTES = 120
-
-    def __init__(self, segment: Callable[[list[bytes]], list[bytes]], capacity_bytes: int = 96 << 20) -> None:
-        """``segment`` gives the ids of each chunk as the bytes of an ``ID_TYPE`` array."""
-        self._segment = segment
-        self._free = capacity_bytes
-        self._known: dict[bytes, bytes] = {}
-
-    def lookup(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The number of ids of each of some distinct chunks, and all their ids."""
-        found = list(map(self._known.get, chunks))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for index, ids in zip(missing, self._segment([chunks[index] for index in missing]), strict=True):
-            found[index] = ids
-            if (cost := self._ENTRY_BYTES + len(chunks[index]) + len(ids)) <= self._free:
-                self._known[chunks[index]] = ids
-                self._free -= cost
-        lengths = np.fromiter(map(len, found), np.int32, len(found)) // ID_TYPE.itemsize
-        return lengths, np.frombuffer(b"".join(found), ID_TYPE)
+    def __init__(self, segment: Callable[[pa.Array], pa.ListArray], capacity_bytes: int = 32 << 20) -> None:
+        self._segment, self._capacity = segment, capacity_bytes
+        # The table starts with the empty chunk under the greatest hash, so that every search ends on some entry.
+        self._chunks, self._ids = pa.array([b""], pa.large_binary()), pa.array([[]], ID_LISTS)
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def lookup(self, chunks: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct chunks."""
+        hashes, places = chunk_hashes(chunks), np.zeros(len(chunks), np.int32)
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        places[order] = self._places[slots]
+        is_new = pc.not_equal(self._chunks.take(places), chunks).to_numpy(zero_copy_only=False)[order]
+        new, known_ids = order[is_new], self._ids.take(places)
+        new_ids = self._segment(new_chunks := chunks.take(new))
+        if self._chunks.nbytes + self._ids.nbytes + new_chunks.nbytes + new_ids.nbytes <= self._capacity:
+            self._hashes = np.insert(self._hashes, slots[is_new], hashes[new])
+            self._places = np.insert(self._places, slots[is_new], len(self._chunks) + np.arange(len(new)))
+            self._chunks = pa.concat_arrays([self._chunks, new_chunks])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        sources = np.arange(len(chunks))
+        sources[new] = len(chunks) + np.arange(len(new))
+        return pa.concat_arrays([known_ids, new_ids]).take(sources)

@@ -13,10 +13,9 @@ Layouts, words and answers cross the shuffles as compressed arrays, which togeth
 from __future__ import annotations
 
 import pickle
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import pairwise, repeat
+from itertools import chain, pairwise, repeat
 from pathlib import Path
 
 import numpy as np
@@ -30,13 +29,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.llm.arrays import as_lists, bounds_of, flat_values, grouped, portions
-from frostline.llm.chunks import ChunkTable, ids_by_position, split_chunks
+from frostline.llm.chunks import ID_LISTS, ChunkTable, chunk_hashes, ids_by_position, joined, split_chunks
 from frostline.llm.tasks import Batches, Columns, in_portions, map_batches, map_groups, task_count, utf8
 
 MARKER = "▁"
 
 BLOCK_BYTES = 8 << 20
-INPUT_BYTES_PER_SHARD = 16 << 20
+INPUT_BYTES_PER_TASK = 16 << 20
 
 # The words, or ids, that a task turns into results at once.
 _ITEMS_PER_STEP = 100_000
@@ -90,14 +89,14 @@ def _split_blocks(batches: Batches, shards: int, block_bytes: int) -> Iterator[C
     for batch in in_portions(batches, "text", block_bytes):
         words, codes, bounds = split_chunks([b" " + text if text else text for text in utf8(batch["text"])])
         # A block of empty texts still needs a part for its layout.
-        words = words or [b" "]
-        homes = np.fromiter(map(xxhash.xxh32_intdigest, words), np.int64, len(words)) % shards
+        words = words if len(words) else pa.array([b" "], words.type)
+        homes = (chunk_hashes(words) % shards).astype(np.int64)
         # A word's first use has the next unused code, so a zero says as much and compresses better.
         is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
         arrays = np.where(is_first, 0, codes + 1), np.diff(bounds), homes
         layout = pickle.dumps([batch["doc_id"].to_pylist(), *map(_pack, arrays)])
-        block = xxhash.xxh3_128_digest(layout + _SEPARATOR.join(words))
-        asked = {shard: _SEPARATOR.join([words[i] for i in chosen.tolist()]) for shard, chosen in grouped(homes)}
+        block = xxhash.xxh3_128_digest(layout + joined(words, _SEPARATOR))
+        asked = {shard: joined(words.take(chosen), _SEPARATOR) for shard, chosen in grouped(homes)}
         shares = [share.tobytes() for share in np.array_split(np.frombuffer(layout, np.uint8), len(asked))]
         parts = len(asked)
         yield [block] * parts, list(asked), [parts] * parts, shares, list(map(zstandard.compress, asked.values()))
@@ -106,15 +105,19 @@ def _split_blocks(batches: Batches, shards: int, block_bytes: int) -> Iterator[C
 def _answer_blocks(batches: Batches, model: Broadcast) -> Iterator[Columns]:
     processor = _processor(model.value)
 
-    def segment(words: list[bytes]) -> list[bytes]:
+    def segment(words: pa.Array) -> pa.ListArray:
         # The library puts the first marker back itself.
-        encoded = processor.encode([word[1:] for word in words], num_threads=1) if words else []
-        return [array("i", ids).tobytes() for ids in encoded]
+        bare = [word[1:] for word in words.to_numpy(zero_copy_only=False)]
+        return pa.array(processor.encode(bare, num_threads=1) if bare else [], ID_LISTS)
 
     table = ChunkTable(segment)
-    for batch in batches:
-        answers = [table.lookup(zstandard.decompress(words).split(_SEPARATOR)) for words in batch["words"].to_pylist()]
-        yield [*batch.columns[:-1], *(list(map(_pack, column)) for column in zip(*answers))]
+    for batch in in_portions(batches, "words"):
+        requests = [zstandard.decompress(words).split(_SEPARATOR) for words in batch["words"].to_pylist()]
+        words = pa.array(list(chain.from_iterable(requests)), pa.large_binary()).dictionary_encode()
+        ids = table.lookup(words.dictionary).take(words.indices)
+        answers = [ids[start:end] for start, end in pairwise(bounds_of(list(map(len, requests))))]
+        lengths = [_pack(answer.value_lengths().to_numpy()) for answer in answers]
+        yield [*batch.columns[:-1], lengths, [_pack(flat_values(answer)) for answer in answers]]
 
 
 def _decoded(model: bytes, bounds: np.ndarray, ids: np.ndarray) -> list[str]:
@@ -133,11 +136,11 @@ def _assemble_block(batches: Batches, decoder: Broadcast | None) -> Iterator[Col
     codes, bounds = np.where(codes == 0, np.cumsum(codes == 0, dtype=np.int32), codes) - 1, bounds_of(words_per_text)
     answered, ids = (np.concatenate([_unpack(part[name]) for part in parts]) for name in ("lengths", "ids"))
     place = np.argsort(np.argsort(homes, kind="stable"))
-    starts, lengths = bounds_of(answered)[place], answered[place]
+    word_ids = as_lists(bounds_of(answered), ids).take(place)
     for first, last in portions(np.diff(bounds), _ITEMS_PER_STEP):
         edges = bounds[first : last + 1]
-        joined = ids_by_position(codes[edges[0] : edges[-1]], edges - edges[0], starts, lengths, ids)
-        results = [as_lists(*joined), *([_decoded(decoder.value, *joined)] if decoder else [])]
+        placed = ids_by_position(codes[edges[0] : edges[-1]], edges - edges[0], word_ids)
+        results = [as_lists(*placed), *([_decoded(decoder.value, *placed)] if decoder else [])]
         yield from repeat([doc_ids[first:last], *results], copies)
 
 
@@ -153,13 +156,15 @@ def encode_pieces(
     _require_separate_words(model)
     shared = documents.sparkSession.sparkContext.broadcast(model)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    shards = task_count(texts, INPUT_BYTES_PER_SHARD)
-    asked = map_batches(texts, partial(_split_blocks, shards=shards, block_bytes=block_bytes), f"{_PART}, words binary")
+    tasks = task_count(texts, INPUT_BYTES_PER_TASK)
+    shards = tasks
+    split = partial(_split_blocks, shards=shards, block_bytes=block_bytes)
+    asked = map_batches(texts, split, f"{_PART}, words binary")
     answer = partial(_answer_blocks, model=shared)
     answered = map_groups(asked, ["shard"], shards, answer, f"{_PART}, lengths binary, ids binary")
     assemble = partial(_assemble_block, decoder=shared if with_decoded else None)
     schema = "doc_id long, ids array<int>" + (", decoded string" if with_decoded else "")
-    return map_groups(answered, ["block"], shards, assemble, schema)
+    return map_groups(answered, ["block"], tasks, assemble, schema)
 
 
 def _decode_rows(batches: Batches, model: Broadcast) -> Iterator[Columns]:

@@ -11,18 +11,20 @@ import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import Literal
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from frostline.llm.arrays import as_lists, bounds_of
-from frostline.llm.chunks import ID_TYPE, ChunkTable, ids_by_position, split_chunks
+from frostline.llm.chunks import ChunkTable, follows_visible, ids_by_position, joined, split_chunks
 from frostline.llm.scratch import RELEASE_SHUFFLES, settings
 from frostline.llm.tasks import Batches, Columns, in_portions, map_batches, task_count, utf8
 from frostline.operators.skew import lookup
@@ -30,7 +32,8 @@ from frostline.operators.skew import lookup
 _TOKENS = "shard int, doc_id long, offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, n_documents long, n_tokens long, start long"
 
-_WORDS_PER_CALL = 500
+_WORDS_PER_CALL = 100
+_SEPARATORS = b" \n"
 
 
 @dataclass(frozen=True)
@@ -69,27 +72,21 @@ class _ByteEncoder:
             self._token_bytes[token_id] = len(added.content.encode())
         self._table = ChunkTable(self._segment)
 
-    def _ids(self, text: bytes) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
-
-    def _segment(self, chunks: list[bytes]) -> list[bytes]:
-        """Chunks from a space to a visible character stay apart when joined, so many of them share one call."""
-        words = [chunk for chunk in chunks if chunk[0] == 0x20 and not chunk.decode()[-1].isspace()]
-        found = {}
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            group = words[start : start + _WORDS_PER_CALL]
-            ids = self._ids(b"".join(group))
-            cuts = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(list(map(len, group))))
-            packed = ids.tobytes()
-            found.update(zip(group, [packed[a:b] for a, b in pairwise((cuts * ID_TYPE.itemsize).tolist())]))
-        return [found.get(chunk) or self._ids(chunk).tobytes() for chunk in chunks]
+    def _segment(self, chunks: pa.Array) -> pa.ListArray:
+        """A chunk that ends visibly stays apart from one that starts with a space, so many chunks share one call."""
+        text, edges = joined(chunks), bounds_of(pc.binary_length(chunks).to_numpy())
+        data, starts = np.frombuffer(text, np.uint8), edges[:-1]
+        may_join = np.isin(data[starts], list(_SEPARATORS)) & follows_visible(data, starts)
+        may_join[::_WORDS_PER_CALL] = False
+        calls = (text[start:end].decode() for start, end in pairwise([*starts[~may_join], len(text)]))
+        encodings = (self._tokenizer.encode_batch_fast([call], add_special_tokens=False)[0] for call in calls)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        return as_lists(np.searchsorted(bounds_of(self._token_bytes[ids]), edges), ids)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The bounds of each text's ids, and all ids."""
-        chunks, codes, bounds = split_chunks(texts)
-        lengths, ids = self._table.lookup(chunks)
-        return ids_by_position(codes, bounds, bounds_of(lengths), lengths, ids)
+        chunks, codes, bounds = split_chunks(texts, _SEPARATORS)
+        return ids_by_position(codes, bounds, self._table.lookup(chunks))
 
 
 _encoder = lru_cache(maxsize=1)(_ByteEncoder)
@@ -106,7 +103,7 @@ def _require_byte_level(definition: str) -> None:
 
 def _encode_shard(batches: Batches, definition: Broadcast, end_id: int) -> Iterator[Columns]:
     shard, written = TaskContext.get().partitionId(), 0
-    for batch in in_portions(batches, "text"):
+    for batch in in_portions(batches, "text", 4 << 20):
         bounds, ids = _encoder(definition.value).encode(utf8(batch["text"]))
         ids = np.insert(ids, bounds[1:], end_id)
         bounds += np.arange(len(bounds))
