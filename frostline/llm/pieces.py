@@ -37,6 +37,9 @@ MARKER = "▁"
 BLOCK_BYTES = 8 << 20
 INPUT_BYTES_PER_TASK = 16 << 20
 
+# With more shards, a block would ask each for too few words to compress. A shard streams its requests.
+MAX_SHARDS = 2_048
+
 # The words, or ids, that a task turns into results at once.
 _ITEMS_PER_STEP = 100_000
 
@@ -69,6 +72,7 @@ def _pack(values: np.ndarray) -> bytes:
     """Compress small integers: the commonest take a byte each, and the others follow with like bytes side by side."""
     counts = np.bincount(values, minlength=_OTHER + 1)
     commonest, short = np.argpartition(-counts, _OTHER)[:_OTHER], np.full(len(counts), _OTHER, np.uint8)
+    commonest[counts[commonest] < 2] = 0
     short[commonest] = np.arange(_OTHER)
     codes = short[values]
     head = zstandard.compress(codes.tobytes(), 1)
@@ -157,9 +161,10 @@ def encode_pieces(
     shared = documents.sparkSession.sparkContext.broadcast(model)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     tasks = task_count(texts, INPUT_BYTES_PER_TASK)
-    shards = tasks
+    shards = min(tasks, MAX_SHARDS)
     split = partial(_split_blocks, shards=shards, block_bytes=block_bytes)
-    asked = map_batches(texts, split, f"{_PART}, words binary")
+    # The sort makes a task that runs again after a loss form the same blocks.
+    asked = map_batches(texts.sortWithinPartitions("doc_id", "text"), split, f"{_PART}, words binary")
     answer = partial(_answer_blocks, model=shared)
     answered = map_groups(asked, ["shard"], shards, answer, f"{_PART}, lengths binary, ids binary")
     assemble = partial(_assemble_block, decoder=shared if with_decoded else None)
