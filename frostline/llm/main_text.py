@@ -21,6 +21,7 @@ from frostline.llm.arrays import bounds_of, ranges
 from frostline.llm.bilstm import BiLstm
 from frostline.llm.html_blocks import MARKS, Block, read_blocks
 from frostline.llm.html_examples import Example, rearranged, weak_labels, without_telling_marks
+from frostline.llm.samples import bounded_sample
 from frostline.llm.tasks import Batches, Columns, in_portions, map_batches
 
 WORD_BUCKETS = 64
@@ -66,8 +67,9 @@ def fit_labeller(pages: DataFrame, *, sample_pages: int = 400, page_bytes: int =
     The sample holds at most ``sample_pages`` whole pages of at most ``page_bytes`` each. Without any, the labeller
     learns from rearranged placeholder text alone.
     """
-    small = pages.select(F.col("html").cast("string")).where(F.octet_length("html").between(1, page_bytes))
-    sample = [read_blocks(row.html) for row in small.orderBy(F.xxhash64("html")).take(sample_pages)]
+    small = pages.select("page_id", "url", "html").where(F.octet_length("html").between(1, page_bytes))
+    drawn = bounded_sample(small, F.struct("page_id", "url"), sample_pages, pages.count())
+    sample = [read_blocks(row.html) for row in drawn.collect()]
     texts = [block.text for blocks in sample for block in blocks if len(block.text) <= 2_000]
     random = Random(seed)
     texts += [" ".join(random.randbytes(3).hex() for _ in range(words)) + "." for words in range(4, 100)]
