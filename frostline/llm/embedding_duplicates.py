@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from frostline.llm.arrays import as_lists, as_matrix, bounds_of, flat_values, rows_as_lists
 from frostline.llm.components import connected_components, spanning_stars
 from frostline.llm.quantiser import ProductQuantiser
+from frostline.llm.samples import bounded_sample
 from frostline.llm.scratch import Scratch, stored
 from frostline.llm.tasks import Batches, Columns, map_batches, map_groups, task_count
 from frostline.llm.vectors import unit_rows, usable_vectors
@@ -111,7 +112,7 @@ def _find_links(
     count, length = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not count:
         return distinct.sparkSession.createDataFrame([], schema).limit(0)
-    drawn = distinct.orderBy(F.xxhash64("vec_id")).limit(min(sample_rows, MAX_SAMPLE_VALUES // length))
+    drawn = bounded_sample(distinct, F.col("vec_id"), min(sample_rows, MAX_SAMPLE_VALUES // length), count)
     sample = unit_rows(as_matrix(drawn.select("vector").toArrow()["vector"]))
     quantiser = ProductQuantiser.fit(sample, max(1, min(math.isqrt(count), len(sample) // SAMPLE_ROWS_PER_LIST)))
     reach = math.sqrt(2 - 2 * threshold) / 2 * min(1.0, deviations / math.sqrt(quantiser.spread))
