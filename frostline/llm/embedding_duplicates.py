@@ -40,14 +40,14 @@ _CELLS_PER_STEP = 1 << 18
 _TABLE_TOLERANCE = 1e-4
 
 
-def _file_vectors(batches: Batches, shared: Broadcast, reach: float) -> Iterator[Columns]:
+def _file_vectors(batches: Batches, shared: Broadcast, radius: float, deviations: float) -> Iterator[Columns]:
     quantiser = shared.value
     step = max(1, _CELLS_PER_STEP // len(quantiser.centroids))
     for batch in batches:
         for start in range(0, len(batch), step):
             rows = batch.slice(start, step)
             units = unit_rows(as_matrix(rows["vector"]))
-            homes, probed = quantiser.probe(units, reach)
+            homes, probed = quantiser.probe(units, radius, deviations)
             codes, errors = quantiser.encode(units, homes)
             probes = as_lists(bounds_of(probed.sum(axis=1)), np.nonzero(probed)[1].astype(np.int32))
             yield *rows.columns, homes, probes, rows_as_lists(codes.view(np.int8)), errors
@@ -115,11 +115,11 @@ def _find_links(
     drawn = bounded_sample(distinct, F.col("vec_id"), min(sample_rows, MAX_SAMPLE_VALUES // length), count)
     sample = unit_rows(as_matrix(drawn.select("vector").toArrow()["vector"]))
     quantiser = ProductQuantiser.fit(sample, max(1, min(math.isqrt(count), len(sample) // SAMPLE_ROWS_PER_LIST)))
-    reach = math.sqrt(2 - 2 * threshold) / 2 * min(1.0, deviations / math.sqrt(quantiser.spread))
 
     shared = distinct.sparkSession.sparkContext.broadcast(quantiser)
     filed = f"{distinct.schema.toDDL()}, home long, probes array<int>, codes array<byte>, error double"
-    index = scratch.store(map_batches(distinct, partial(_file_vectors, shared=shared, reach=reach), filed))
+    file_vectors = partial(_file_vectors, shared=shared, radius=math.sqrt(2 - 2 * threshold), deviations=deviations)
+    index = scratch.store(map_batches(distinct, file_vectors, filed))
     compare, tasks = partial(_compare_tile, shared=shared, threshold=threshold), task_count(index, INDEX_BYTES_PER_TASK)
     return map_groups(_tiles(index, tile_rows), ["list", "row", "column"], tasks, compare, schema)
 
@@ -137,9 +137,8 @@ def duplicate_embeddings(
     Returns for each ``vec_id`` its ``n_links``, its ``component_id`` (the smallest id that links reach) and whether it
     is ``kept`` as that smallest. The quantiser is fitted on at most ``sample_rows`` vectors, and all are indexed.
 
-    Of two linked vectors in different lists, one lies within half their distance of the border, and typically within
-    that divided by the root of the vectors' dimension. Probes reach ``deviations`` times as far as is typical: 4 misses
-    about one pair in ten thousand right at the threshold, and infinity provably none.
+    ``deviations`` sets how far probes reach; see ``ProductQuantiser.probe``. With 4, a pair right at the threshold is
+    rarely missed, and with infinity provably never.
 
     Vectors that ``usable_vectors`` leaves out link with nothing. Rows that share an id, the null id too, give one row.
     Equal vectors always link. Other columns are ignored, and no rows give no rows.

@@ -59,12 +59,19 @@ class ProductQuantiser:
         spread = max(1.0, variances.sum() ** 2 / max((variances**2).sum(), 1e-30))
         return cls(centroids, tuple(_kmeans(part, CODEWORDS) for part in _subspaces(residuals)), float(spread))
 
-    def probe(self, units: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's own list, and a mask of the lists whose border with that one lies within ``reach`` of it."""
+    def probe(self, units: np.ndarray, radius: float, deviations: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's own list, and a mask of the lists in which it looks for vectors within ``radius``.
+
+        Of two such vectors in different lists, one lies within half the radius of the border, and typically within
+        that divided by the root of ``spread``. Probes reach ``deviations`` times as far as is typical. Centroids that
+        are within the radius of each other split one crowd along its own differences, so there they reach all the way.
+        """
         distances = squared_distances(units, self.centroids)
         homes = distances.argmin(axis=1)
         gaps = np.sqrt(np.maximum(squared_distances(self.centroids[homes], self.centroids), 0))
-        return homes, distances - distances.min(axis=1, keepdims=True) <= 2 * reach * gaps + 1e-9
+        likely = min(1.0, deviations / math.sqrt(self.spread)) * gaps
+        slack = radius * np.maximum(likely, np.minimum(gaps, radius))
+        return homes, distances - distances.min(axis=1, keepdims=True) <= slack + 1e-9
 
     def encode(self, units: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's codes, and its distance from the point that they stand for."""
