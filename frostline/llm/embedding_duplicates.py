@@ -22,13 +22,11 @@ from pyspark.sql import functions as F
 from frostline.llm.arrays import as_lists, as_matrix, bounds_of, flat_values, rows_as_lists
 from frostline.llm.components import connected_components, spanning_stars
 from frostline.llm.quantiser import ProductQuantiser
-from frostline.llm.samples import bounded_sample
 from frostline.llm.scratch import Scratch, stored
 from frostline.llm.tasks import Batches, Columns, map_batches, map_groups, task_count
-from frostline.llm.vectors import unit_rows, usable_vectors
+from frostline.llm.vectors import unit_rows, unit_sample, usable_vectors
 
-# The most values that the training sample may hold, whatever the vectors' length, and its least rows per list.
-MAX_SAMPLE_VALUES = 1 << 24
+# There are no more lists than leave each so many rows of the training sample.
 SAMPLE_ROWS_PER_LIST = 16
 
 TILE_ROWS = 8_192
@@ -112,8 +110,7 @@ def _find_links(
     count, length = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not count:
         return distinct.sparkSession.createDataFrame([], schema).limit(0)
-    drawn = bounded_sample(distinct, F.col("vec_id"), min(sample_rows, MAX_SAMPLE_VALUES // length), count)
-    sample = unit_rows(as_matrix(drawn.select("vector").toArrow()["vector"]))
+    sample = unit_sample(distinct, F.col("vec_id"), sample_rows, count, length)
     quantiser = ProductQuantiser.fit(sample, max(1, min(math.isqrt(count), len(sample) // SAMPLE_ROWS_PER_LIST)))
 
     shared = distinct.sparkSession.sparkContext.broadcast(quantiser)

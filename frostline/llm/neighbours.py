@@ -1,12 +1,16 @@
 """Approximate nearest neighbours by inner product: a graph built by NN-descent, and greedy search in it.
 
-Distinct vectors are dealt at random into shards of bounded size, so a task can hold a shard's graph and recall does
-not fall as the table grows. All shards are built at once: each pass joins the edge table with itself to find the
-neighbours of neighbours, and every node keeps the best of them. Blocks of queries then search every shard.
+Distinct vectors are divided into regions by direction, and a region is dealt into shards of bounded size, so a task
+can hold a shard's graph however crowded its region is. All shards are built at once: each pass joins the edge table
+with itself to find the neighbours of neighbours, and every node keeps the best of them.
+
+A query searches the shards of its nearest regions. How many it needs depends on the data, so a few queries first
+search every shard, and the regions in which they find their neighbours set the number for all.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,25 +22,32 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from frostline.llm.arrays import as_matrix, flat_values, ranges, run_bounds
+from frostline.llm.arrays import as_matrix, bounds_of, flat_values, ranges, run_bounds
 from frostline.llm.graph_search import beam_search, distinct_in_rows, pair_products
+from frostline.llm.regions import Regions
+from frostline.llm.samples import bounded_sample
 from frostline.llm.scratch import Scratch, stored
 from frostline.llm.tasks import Batches, Columns, map_groups
 from frostline.llm.vectors import unit_rows, usable_vectors
 
+log = logging.getLogger(__name__)
+
 SHARD_ROWS = 16_384
 
 # The nodes whose candidates one task scores, and the queries with which it searches a shard.
 NODES_PER_TASK = 1_024
 QUERIES_PER_TASK = 1_024
 
+# The queries that search every shard, to learn how many regions the others must visit.
+PILOT_QUERIES = 256
+
 _NODES_PER_STEP = 128
 _PACKED = "shard int, rows int, packed binary"
 _EDGES = "shard int, slot int, other int, score float"
-_FOUND = "query_id long, vec_id long, score double"
+_FOUND = "query_id long, probe int, vec_id long, score double"
 
 
-def _each_of(count: int) -> Column:
+def _each_of(count: int | Column) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
@@ -114,12 +125,12 @@ def _search_shard(batches: Batches, count: int, width: int) -> Iterator[Columns]
 
     copies, all_ids = pc.list_value_length(nodes["ids"]).to_numpy(), flat_values(nodes["ids"])
     first_copy, found = np.cumsum(copies) - copies, []
-    for query_id, query, beam in zip(asked["query_id"].to_pylist(), queries, beams):
+    for query_id, probe, query, beam in zip(asked["query_id"].to_pylist(), asked["probe"].to_pylist(), queries, beams):
         ids = all_ids[ranges(first_copy[beam], copies[beam])]
         scores = np.repeat(_exact_products(query, vectors[beam]), copies[beam])
         best = np.lexsort((ids, -scores))
         best = best[ids[best] != query_id][:count]
-        found.append((np.full(len(best), query_id), ids[best], scores[best]))
+        found.append((np.full(len(best), query_id), np.full(len(best), probe), ids[best], scores[best]))
     yield [np.concatenate(column) for column in zip(*found)]
 
 
@@ -130,14 +141,58 @@ def _distinct_vectors(vectors: DataFrame, ids_kept: int) -> DataFrame:
     return first_copies.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
 
 
+def _layout(located: DataFrame, shard_rows: int) -> DataFrame:
+    """One row per ``region``, so a bounded table: its ``nodes``, and its ``shards``, numbered from ``first_shard``."""
+    sizes = located.groupBy("region").agg(F.count("*").alias("nodes"))
+    regions = sizes.withColumn("shards", F.ceil(F.col("nodes") / shard_rows).cast("int")).toArrow().sort_by("region")
+    first_shards = pa.array(bounds_of(regions["shards"].to_numpy())[:-1], pa.int32())
+    return located.sparkSession.createDataFrame(regions.append_column("first_shard", first_shards))
+
+
+def _in_shards(located: DataFrame, layout: DataFrame) -> DataFrame:
+    """Give each node a ``shard`` of its region at random, and a ``slot`` there, counted from 0."""
+    smallest_id = F.get("ids", 0)
+    shard = F.col("first_shard") + F.pmod(F.xxhash64(smallest_id), "shards").cast("int")
+    nodes = located.join(F.broadcast(layout), "region").select("region", shard.alias("shard"), "vector", "ids")
+    return nodes.withColumn("slot", F.row_number().over(Window.partitionBy("shard").orderBy(smallest_id)) - 1)
+
+
+def _descend(nodes: DataFrame, scratch: Scratch, degree: int, iterations: int) -> DataFrame:
+    """The stored ``nodes`` with their ``edges``, by NN-descent in all shards at once."""
+    count, shards = nodes.agg(F.count("*"), F.coalesce(F.max("shard"), F.lit(0)) + 1).first()
+    blocks = max(1, math.ceil(count / shards / NODES_PER_TASK))
+    packed = scratch.store(map_groups(nodes, ["shard"], shards, _pack_shard, _PACKED))
+    sized = nodes.join(packed.select("shard", "rows"), "shard")
+
+    keep_best = partial(_keep_best, degree=degree)
+    # The first pass only scores random candidates.
+    offers = sized.select("shard", "slot", _random_slots(2 * degree, seed=0).alias("candidates"))
+    for _ in range(iterations + 1):
+        work = offers.withColumn("block", F.col("slot") % blocks).unionByName(
+            packed.withColumn("block", _each_of(blocks)), allowMissingColumns=True
+        )
+        edges = map_groups(work, ["shard", "block"], shards * blocks, keep_best, _EDGES)
+        graph = scratch.store(_neighbourhoods(edges, degree))
+        offers = _neighbours_of_neighbours(graph)
+
+    # A few random edges lead out of clusters, whose members choose only each other.
+    edges = F.array_union(F.coalesce("around", F.array()), _random_slots(2, seed=1)).alias("edges")
+    return sized.join(graph, ["shard", "slot"], "left").select(*nodes.columns, edges)
+
+
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``nodes`` is a stored table: ``shard``, ``slot``, ``vector``, its ``ids``, and ``edges`` to other slots."""
+    """An index. ``nodes`` is a stored table: ``region``, ``shard``, ``slot``, ``vector``, ``ids`` and ``edges``."""
 
     nodes: DataFrame
-    shards: int
+    regions: Regions
+    layout: DataFrame
     max_results: int
 
+    @property
+    def shards(self) -> int:
+        return self.layout.agg(F.sum("shards")).first()[0] or 0
+
     @classmethod
     def build(
         cls,
@@ -154,62 +209,73 @@ class NeighbourGraph:
         """
         with Scratch(embeddings.sparkSession) as scratch:
             distinct = scratch.store(_distinct_vectors(usable_vectors(embeddings), max_results + 1))
-            count = distinct.count()
-            shards = max(1, math.ceil(count / shard_rows))
-            blocks = max(1, math.ceil(count / shards / NODES_PER_TASK))
-            smallest_id = F.get("ids", 0)
-            nodes = scratch.store(
-                distinct.withColumn("shard", F.pmod(F.xxhash64(smallest_id), F.lit(shards)).cast("int")).withColumn(
-                    "slot", F.row_number().over(Window.partitionBy("shard").orderBy(smallest_id)) - 1
-                )
-            )
-            packed = scratch.store(map_groups(nodes, ["shard"], shards, _pack_shard, _PACKED))
-            sized = nodes.join(packed.select("shard", "rows"), "shard")
-
-            keep_best = partial(_keep_best, degree=degree)
-            # The first pass only scores random candidates.
-            offers = sized.select("shard", "slot", _random_slots(2 * degree, seed=0).alias("candidates"))
-            for _ in range(iterations + 1):
-                work = offers.withColumn("block", F.col("slot") % blocks).unionByName(
-                    packed.withColumn("block", _each_of(blocks)), allowMissingColumns=True
-                )
-                edges = map_groups(work, ["shard", "block"], shards * blocks, keep_best, _EDGES)
-                graph = scratch.store(_neighbourhoods(edges, degree))
-                offers = _neighbours_of_neighbours(graph)
-
-            # A few random edges lead out of clusters, whose members choose only each other.
-            edges = F.array_union(F.coalesce("around", F.array()), _random_slots(2, seed=1)).alias("edges")
-            linked = sized.join(graph, ["shard", "slot"], "left").select("shard", "slot", "vector", "ids", edges)
-            return cls(stored(linked), shards, max_results)
-
-    def search(self, queries: DataFrame, count: int = 20, *, beam_width: int = 256) -> DataFrame:
+            regions = Regions.fit(distinct, F.get("ids", 0), math.ceil(distinct.count() / shard_rows))
+            located = scratch.store(regions.nearest(distinct))
+            layout = _layout(located, shard_rows)
+            nodes = _descend(scratch.store(_in_shards(located, layout)), scratch, degree, iterations)
+            return cls(stored(nodes), regions, layout, max_results)
+
+    def _visit(self, asked: DataFrame, probes: int, count: int, beam_width: int) -> DataFrame:
+        """Search the shards of each query's nearest regions. A region with many visitors takes them in blocks."""
+        visits = self.regions.nearest(asked, probes)
+        blocks = F.ceil(F.count("*") / QUERIES_PER_TASK).cast("int").alias("blocks")
+        visited = F.broadcast(stored(visits.groupBy("region").agg(blocks).join(F.broadcast(self.layout), "region")))
+        tasks = visited.agg(F.sum(F.col("blocks") * F.col("shards"))).first()[0] or 1
+
+        block = F.pmod(F.xxhash64("query_id"), "blocks").cast("int").alias("block")
+        shard = F.explode(F.sequence("first_shard", F.col("first_shard") + F.col("shards") - 1)).alias("shard")
+        visitors = visits.join(visited, "region").select(shard, block, "query_id", "probe", "vector")
+        hosts = self.nodes.join(visited, "region").select(*self.nodes.columns, _each_of(F.col("blocks")).alias("block"))
+        work = hosts.drop("region").unionByName(visitors, allowMissingColumns=True)
+        search = partial(_search_shard, count=count, width=beam_width)
+        found = map_groups(work, ["shard", "block"], tasks, search, _FOUND)
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.withColumn("rank", rank).where(F.col("rank") <= count)
+
+    def _probes_needed(self, asked: DataFrame, count: int, beam_width: int, coverage: float) -> int:
+        """How many of its nearest regions hold the share ``coverage`` of a query's neighbours, on average."""
+        if self.regions.count == 1 or coverage == 1:
+            return self.regions.count
+        pilots = bounded_sample(asked, F.col("query_id"), PILOT_QUERIES, asked.count())
+        found = self._visit(pilots, self.regions.count, count, beam_width)
+        return math.ceil(found.agg(F.percentile("probe", coverage)).first()[0] or 0) + 1
+
+    def _probes_to_fill(self, count: int) -> int:
+        """How many regions give any query ``count`` candidates besides itself, even if they are the smallest."""
+        sizes = np.zeros(self.regions.count, np.int64)
+        for region, nodes in self.layout.select("region", "nodes").collect():
+            sizes[region] = nodes
+        return min(self.regions.count, int((np.cumsum(np.sort(sizes)) <= count).sum()) + 1)
+
+    def search(
+        self, queries: DataFrame, count: int = 20, *, beam_width: int = 256, coverage: float = 0.99
+    ) -> DataFrame:
         """The ``count`` rows found with the largest inner product for each query's ``embedding``, or all if fewer.
 
+        Queries visit as many regions as hold the share ``coverage`` of the neighbours that ``PILOT_QUERIES`` of them
+        find in the whole index. With a coverage of 1 they visit all.
+
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, which is exact in double precision. Ties go
         to the smaller id. A query never finds the row with its own ``vec_id``. Queries that ``usable_vectors`` leaves
         out or that differ in length from the index get no rows, as with an empty index. Other columns are ignored.
         """
         if not 0 < count <= min(self.max_results, beam_width - 1):
             raise ValueError(f"Ask for 1 to {self.max_results} neighbours, and fewer than the beam is wide")
+        if not 0 < coverage <= 1:
+            raise ValueError(f"The coverage is a share above 0 and at most 1, not {coverage}")
         length = self.nodes.select(F.size("vector")).limit(1).scalar()
         asked = stored(usable_vectors(queries.where(F.size("embedding") == length)).toDF("query_id", "vector"))
-        blocks = max(1, math.ceil(asked.count() / QUERIES_PER_TASK))
-        block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")
-        work = self.nodes.withColumn("block", _each_of(blocks)).unionByName(
-            asked.withColumns({"block": block, "shard": _each_of(self.shards)}), allowMissingColumns=True
-        )
-        search = partial(_search_shard, count=count, width=beam_width)
-        found = map_groups(work, ["shard", "block"], self.shards * blocks, search, _FOUND)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
+        probes = max(self._probes_needed(asked, count, beam_width, coverage), self._probes_to_fill(count))
+        log.info("Each query visits %d of %d regions", probes, self.regions.count)
+        return self._visit(asked, probes, count, beam_width).select("query_id", "rank", "vec_id", "score")
 
-    def recall(self, queries: DataFrame, count: int = 20, *, beam_width: int = 256) -> float:
-        """The share of the true nearest neighbours that ``search`` finds; 1 if there are none.
+    def recall(self, queries: DataFrame, count: int = 20, **options) -> float:
+        """The share of the true nearest neighbours that ``search`` finds with these options; 1 if there are none.
 
         The truth comes from a beam that holds every node, which is brute force, so pass a sample of the queries.
         """
         largest_shard = self.nodes.agg(F.max("slot")).first()[0] or 0
-        truth = self.search(queries, count, beam_width=largest_shard + count + 1)
-        found = self.search(queries, count, beam_width=beam_width).select("query_id", "vec_id", F.lit(1).alias("hit"))
+        truth = self.search(queries, count, beam_width=largest_shard + count + 1, coverage=1)
+        found = self.search(queries, count, **options).select("query_id", "vec_id", F.lit(1).alias("hit"))
         hits, total = truth.join(found, ["query_id", "vec_id"], "left").agg(F.count("hit"), F.count("*")).first()
         return hits / total if total else 1.0

@@ -27,7 +27,7 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([squared_distances(step, centres).argmin(axis=1) for step in steps])
 
 
-def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
+def kmeans(points: np.ndarray, count: int) -> np.ndarray:
     """Lloyd's algorithm, started from the first points, which are in random order."""
     centres = points[:count].copy()
     for _ in range(_KMEANS_ITERATIONS):
@@ -52,12 +52,12 @@ class ProductQuantiser:
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int) -> ProductQuantiser:
-        centroids = _kmeans(sample.astype(np.float32), lists).astype(np.float64)
+        centroids = kmeans(sample.astype(np.float32), lists).astype(np.float64)
         some = sample[-CODEWORDS * _POINTS_PER_CODEWORD :]
         residuals = some - centroids[_nearest(some, centroids)]
         variances = np.linalg.svd(residuals, compute_uv=False) ** 2
         spread = max(1.0, variances.sum() ** 2 / max((variances**2).sum(), 1e-30))
-        return cls(centroids, tuple(_kmeans(part, CODEWORDS) for part in _subspaces(residuals)), float(spread))
+        return cls(centroids, tuple(kmeans(part, CODEWORDS) for part in _subspaces(residuals)), float(spread))
 
     def probe(self, units: np.ndarray, radius: float, deviations: float) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's own list, and a mask of the lists in which it looks for vectors within ``radius``.

@@ -1,11 +1,17 @@
-"""Which embeddings can be compared."""
+"""Which embeddings can be compared, and bounded samples of them."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from frostline.llm.arrays import as_matrix
+from frostline.llm.samples import bounded_sample
+
+# The most values that a training sample may hold, whatever the vectors' length.
+MAX_SAMPLE_VALUES = 1 << 24
+
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id`` and ``vector`` of the rows that take part in a comparison.
@@ -24,3 +30,9 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Each row at length 1, in double precision, however large or small its components are."""
     scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def unit_sample(rows: DataFrame, key: Column, limit: int, count: int, length: int) -> np.ndarray:
+    """The directions of at most ``limit`` of ``count`` rows, in random order. Each ``vector`` is ``length`` long."""
+    drawn = bounded_sample(rows, key, min(limit, MAX_SAMPLE_VALUES // length), count)
+    return unit_rows(as_matrix(drawn.select("vector").toArrow()["vector"]))

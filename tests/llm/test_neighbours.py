@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import logging
 import math
 
 import numpy as np
@@ -52,6 +53,33 @@ def test_the_iterations_bring_most_true_neighbours_into_the_graph(graph):
     assert graph.shards == 2 and np.mean(shares) > 0.8
 
 
+def probes_logged(caplog) -> tuple[int, int]:
+    return [record.args for record in caplog.records if record.name == "frostline.llm.neighbours"][-1]
+
+
+def test_queries_on_clustered_vectors_visit_few_regions_and_still_find_their_neighbours(spark, caplog):
+    caplog.set_level(logging.INFO, "frostline.llm.neighbours")
+    random = np.random.default_rng(1)
+    points = random.normal(size=(40, 16))[random.integers(40, size=2_400)] + random.normal(0, 0.2, (2_400, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    given = embeddings(spark, enumerate(points.tolist()))
+    graph = NeighbourGraph.build(given, degree=8, iterations=1, shard_rows=200)
+    found = set(rows(graph.search(given.where("vec_id % 4 = 0"), 10, beam_width=32), "query_id", "vec_id"))
+
+    products = points @ points.T
+    np.fill_diagonal(products, -np.inf)
+    truth = {(query, n) for query in range(0, len(points), 4) for n in np.argsort(-products[query])[:10].tolist()}
+    probes, regions = probes_logged(caplog)
+    assert probes <= 3 and regions == 12 < graph.shards
+    assert len(found) == len(truth) and len(found & truth) >= 0.95 * len(truth)
+
+
+def test_regions_smaller_than_an_answer_are_visited_until_it_is_full(spark):
+    given = embeddings(spark, enumerate(np.random.default_rng(2).normal(size=(64, 4)).tolist()))
+    graph = NeighbourGraph.build(given, iterations=0, shard_rows=16)
+    assert graph.regions.count == 4 and graph.search(given, 30, coverage=0.01).count() == 64 * 30
+
+
 def test_few_rows_are_all_returned_and_unusable_ones_take_no_part(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1], [1, 1, 1]]
     usable = [(11, [1, 0]), (12, [1, 0]), (12, [1, 0]), (10, [1, 5]), (13, [-2, 0]), (None, [9, 9])]
