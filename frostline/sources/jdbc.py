@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing, contextmanager
@@ -9,6 +10,7 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from frostline.operators.children import child_count_column
@@ -20,7 +22,11 @@ SPLITTABLE_TYPES = (T.IntegralType, T.DateType, T.TimestampType)
 # PostgreSQL's way to make the space of deleted rows reusable and to refresh a table's statistics.
 RECLAIM_STATEMENT = "VACUUM (ANALYZE) {table}"
 
+# The parents that one transaction of an insert holds, on average.
+INSERT_BATCH_ROWS = 500
+
 _PARENT_DATE = "parent__date"
+_INSERT_BATCH = "insert__batch"
 
 
 def _quoted(*names: str) -> str:
@@ -177,18 +183,30 @@ class JdbcSource:
                 deleted += self._commit(connection, [f"DELETE {from_batch} AND ({has_changed})", *deletes])[-1]
         return deleted
 
-    def insert(self, entity: Entity, rows: Mapping[str, DataFrame]) -> None:
-        """Stage the rows, where a repeated task does no harm, and move them over in one transaction."""
+    def _copy_absent(self, table: str, key: str, columns: Sequence[str], staging: str) -> str:
+        """The statement that inserts the staged rows whose key a table lacks. Conditions on ``s`` may follow."""
+        name, key, columns = self._name(table), _quoted(key), _quoted(*columns)
+        return (
+            f"INSERT INTO {name} ({columns}) SELECT DISTINCT {columns} FROM {staging} s "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {name} t WHERE t.{key} = s.{key})"
+        )
+
+    def insert(self, entity: Entity, rows: Mapping[str, DataFrame], batch_rows: int = INSERT_BATCH_ROWS) -> None:
+        """Stage the rows, where a repeated task does no harm, and move them over in one short transaction per batch.
+
+        A batch is chosen by the hash of the parent's key, so a parent and its children always share one.
+        """
+        parents = rows[entity.table]
+        batches, key_type = max(1, math.ceil(parents.count() / batch_rows)), parents.schema[entity.key].dataType
         with self._transactions() as connection, ExitStack() as stack:
-            statements = []
-            for name, key in entity.keys.items():
-                staging = stack.enter_context(self._staged(connection, rows[name], name))
-                table, columns = self._name(name), _quoted(*rows[name].columns)
-                statements.append(
-                    f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging} s "
-                    f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{_quoted(key)} = s.{_quoted(key)})"
-                )
-            self._commit(connection, statements)
+            copies = []
+            for table, key in entity.keys.items():
+                batch = F.pmod(F.xxhash64(F.col(entity.parent_keys[table]).try_cast(key_type)), F.lit(batches))
+                numbered = rows[table].withColumn(_INSERT_BATCH, batch)
+                staging = stack.enter_context(self._staged(connection, numbered, table, [_INSERT_BATCH]))
+                copies.append(self._copy_absent(table, key, rows[table].columns, staging))
+            for number in range(batches):
+                self._commit(connection, [f"{copy} AND s.{_quoted(_INSERT_BATCH)} = {number}" for copy in copies])
 
     def reclaim(self, entity: Entity, statement: str = RECLAIM_STATEMENT) -> None:
         """Run the database's upkeep on the entity's tables after a purge, outside any transaction."""

@@ -41,7 +41,7 @@ class Source(Protocol):
         """
 
     def insert(self, entity: Entity, rows: Mapping[str, DataFrame]) -> None:
-        """Insert rows by table name, parents first and all at once. Keys that exist already are left as they are."""
+        """Insert rows by table name. A parent appears together with its children, and existing keys are left alone."""
 
 
 class FolderSource:

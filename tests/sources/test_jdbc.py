@@ -106,6 +106,27 @@ def test_a_failing_batch_is_rolled_back_whole(database, work):
     assert database.order_ids(LINES.table) == ["b", "before", "open"]
 
 
+def test_an_insert_that_fails_midway_leaves_whole_orders_and_can_be_run_again(spark, database):
+    ids = [f"r{number}" for number in range(8)]
+    wanted = {
+        ORDERS.table: frame(spark, ORDERS.table, [order(key, "2024-01-01") for key in ids]),
+        LINES.table: frame(spark, LINES.table, [line(10 + number, key) for number, key in enumerate(ids)]),
+    }
+
+    def inserted(table):
+        return [key for key in database.order_ids(table) if key in ids]
+
+    in_last_batch = wanted[ORDERS.table].selectExpr("max_by(order_id, pmod(xxhash64(order_id), 4))").first()[0]
+    database.execute(f"""ALTER TABLE "{LINES.table}" ADD CONSTRAINT refusal CHECK ("order_id" <> '{in_last_batch}')""")
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        database.source.insert(ORDERS, wanted, batch_rows=2)
+    assert [] != inserted(ORDERS.table) == inserted(LINES.table) and in_last_batch not in inserted(ORDERS.table)
+
+    database.execute(f'ALTER TABLE "{LINES.table}" DROP CONSTRAINT refusal')
+    database.source.insert(ORDERS, wanted, batch_rows=2)
+    assert inserted(ORDERS.table) == inserted(LINES.table) == ids
+
+
 def test_upkeep_runs_on_every_table(database):
     database.source.reclaim(ORDERS, 'ALTER TABLE {table} ADD COLUMN "reclaimed" INT')
     assert all("reclaimed" in database.source.table(table).columns for table in ORDERS.tables)
