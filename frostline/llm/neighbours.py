@@ -35,13 +35,14 @@ log = logging.getLogger(__name__)
 SHARD_ROWS = 16_384
 
 # The nodes whose candidates one task scores, and the queries with which it searches a shard.
-NODES_PER_TASK = 1_024
-QUERIES_PER_TASK = 1_024
+NODES_PER_TASK = 4_096
+QUERIES_PER_TASK = 2_048
 
 # The queries that search every shard, to learn how many regions the others must visit.
 PILOT_QUERIES = 256
 
 _NODES_PER_STEP = 128
+_QUERIES_PER_STEP = 512
 _PACKED = "shard int, rows int, packed binary"
 _EDGES = "shard int, slot int, other int, score float"
 _FOUND = "query_id long, probe int, vec_id long, score double"
@@ -66,18 +67,18 @@ def _pack_shard(batches: Batches) -> Iterator[Columns]:
 
 
 def _keep_best(batches: Batches, degree: int) -> Iterator[Columns]:
-    """Score the candidates of a block of nodes, and give each node edges to its best ones."""
+    """Give each node of a block edges to the best of its neighbours and their neighbours."""
     table = pa.Table.from_batches(batches)
     (shard,) = table.filter(pc.is_valid(table["packed"])).select(["shard", "rows", "packed"]).to_pylist()
-    offers, blank = table.filter(pc.is_valid(table["slot"])).sort_by("slot"), shard["rows"]
+    lists, blank = table.filter(pc.is_valid(table["slot"])), shard["rows"]
     vectors = np.frombuffer(shard["packed"], np.float16).reshape(blank, -1).astype(np.float32)
-    owners = np.repeat(offers["slot"].to_numpy(), pc.list_value_length(offers["candidates"]).to_numpy())
-    candidates, bounds = flat_values(offers["candidates"]), run_bounds(owners)
-    for start in range(0, len(bounds) - 1, _NODES_PER_STEP):
-        edges = bounds[start : start + _NODES_PER_STEP + 1]
-        slots = owners[edges[:-1]]
-        offered = _padded(np.arange(len(slots)), np.diff(edges), candidates[edges[0] : edges[-1]], len(slots), blank)
-        offered = distinct_in_rows(offered, blank)
+    lengths = pc.list_value_length(lists["around"]).to_numpy()
+    around = _padded(lists["slot"].to_numpy(), lengths, flat_values(lists["around"]), blank + 1, blank)
+    members = np.sort(lists.filter(lists["member"])["slot"].to_numpy())
+    for start in range(0, len(members), _NODES_PER_STEP):
+        slots = members[start : start + _NODES_PER_STEP]
+        near = around[slots]
+        offered = distinct_in_rows(np.hstack([near, around[near].reshape(len(slots), -1)]), blank)
         rows, places = np.nonzero((offered != blank) & (offered != slots[:, None]))
         scores = np.full(offered.shape, -np.inf, np.float32)
         scores[rows, places] = pair_products(vectors, slots[rows], vectors, offered[rows, places])
@@ -95,10 +96,14 @@ def _neighbourhoods(edges: DataFrame, degree: int) -> DataFrame:
     return ends.groupBy("shard", "slot").agg(F.slice(F.array_distinct(ranked), 1, 2 * degree).alias("around"))
 
 
-def _neighbours_of_neighbours(graph: DataFrame) -> DataFrame:
-    steps = graph.select("shard", "slot", F.explode("around").alias("via"))
-    onward = graph.selectExpr("shard", "slot AS via", "array_append(around, slot) AS candidates")
-    return steps.join(onward, ["shard", "via"]).drop("via")
+def _neighbours_of_neighbours(graph: DataFrame, blocks: int) -> DataFrame:
+    """For each ``block`` of nodes, what lies ``around`` every ``member`` and around every neighbour of one.
+
+    A node is the neighbour of many in a block, but its list is joined to the block only once.
+    """
+    reached = F.explode(F.array_append("around", F.col("slot"))).alias("slot")
+    steps = graph.select("shard", (F.col("slot") % blocks).alias("block"), reached).distinct()
+    return steps.join(graph, ["shard", "slot"]).withColumn("member", F.col("slot") % blocks == F.col("block"))
 
 
 def _random_slots(count: int, seed: int) -> Column:
@@ -121,7 +126,8 @@ def _search_shard(batches: Batches, count: int, width: int) -> Iterator[Columns]
     degrees = pc.list_value_length(nodes["edges"]).to_numpy()
     edges = _padded(np.arange(len(nodes)), degrees, flat_values(nodes["edges"]), len(nodes), len(nodes))
     scaled = (vectors / np.abs(vectors).max()).astype(np.float32)
-    beams = beam_search(unit_rows(queries).astype(np.float32), scaled, edges, width)
+    steps = np.array_split(unit_rows(queries).astype(np.float32), math.ceil(len(queries) / _QUERIES_PER_STEP))
+    beams = np.concatenate([beam_search(step, scaled, edges, width) for step in steps])
 
     copies, all_ids = pc.list_value_length(nodes["ids"]).to_numpy(), flat_values(nodes["ids"])
     first_copy, found = np.cumsum(copies) - copies, []
@@ -165,15 +171,14 @@ def _descend(nodes: DataFrame, scratch: Scratch, degree: int, iterations: int) -
     sized = nodes.join(packed.select("shard", "rows"), "shard")
 
     keep_best = partial(_keep_best, degree=degree)
-    # The first pass only scores random candidates.
-    offers = sized.select("shard", "slot", _random_slots(2 * degree, seed=0).alias("candidates"))
+    graph = sized.select("shard", "slot", _random_slots(degree, seed=0).alias("around"))
+    # The first pass starts from random edges, so it only scores random candidates.
     for _ in range(iterations + 1):
-        work = offers.withColumn("block", F.col("slot") % blocks).unionByName(
+        work = _neighbours_of_neighbours(graph, blocks).unionByName(
             packed.withColumn("block", _each_of(blocks)), allowMissingColumns=True
         )
         edges = map_groups(work, ["shard", "block"], shards * blocks, keep_best, _EDGES)
         graph = scratch.store(_neighbourhoods(edges, degree))
-        offers = _neighbours_of_neighbours(graph)
 
     # A few random edges lead out of clusters, whose members choose only each other.
     edges = F.array_union(F.coalesce("around", F.array()), _random_slots(2, seed=1)).alias("edges")

@@ -53,7 +53,7 @@ class Regions:
         return cls(len(centroids), rows.sparkSession.sparkContext.broadcast(centroids.astype(np.float64)))
 
     def nearest(self, rows: DataFrame, count: int = 1) -> DataFrame:
-        """Each row once for each of the ``count`` regions nearest to its ``vector``: ``probe`` from 0, and ``region``."""
+        """Each row with every ``region`` of the ``count`` nearest to its ``vector``, ranked by ``probe`` from 0."""
         if self.count == 1:
             return rows.withColumns({"probe": F.lit(0), "region": F.lit(0)})
         rank = partial(_nearest_regions, centroids=self.centroids, count=count)
