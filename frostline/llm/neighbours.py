@@ -10,6 +10,7 @@ search every shard, and the regions in which they find their neighbours set the
 
 from __future__ import annotations
 
+import io
 import logging
 import math
 from collections.abc import Iterator
@@ -44,7 +45,7 @@ PILOT_QUERIES = 256
 _NODES_PER_STEP = 128
 _QUERIES_PER_STEP = 512
 _PACKED = "shard int, rows int, packed binary"
-_EDGES = "shard int, slot int, other int, score float"
+_EDGES = "shard int, slot int, other int, score double"
 _FOUND = "query_id long, probe int, vec_id long, score double"
 
 
@@ -59,11 +60,19 @@ def _padded(rows: np.ndarray, lengths: np.ndarray, values: np.ndarray, height: i
     return matrix
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Vectors scaled alike, in double precision. With less, the products of near copies round to the same value."""
+    vectors = vectors.astype(np.float64)
+    vectors /= np.abs(vectors).max()
+    return vectors
+
+
 def _pack_shard(batches: Batches) -> Iterator[Columns]:
-    """A shard's vectors as one value, scaled alike and in half precision, which is enough to choose edges by."""
+    """A shard's vectors as one value, unrounded: near copies differ only in their last digits."""
     nodes = pa.Table.from_batches(batches).sort_by("slot")
-    vectors = as_matrix(nodes["vector"])
-    yield [nodes["shard"][0].as_py()], [len(nodes)], [(vectors / np.abs(vectors).max()).astype(np.float16).tobytes()]
+    vectors, packed = as_matrix(nodes["vector"]), io.BytesIO()
+    np.save(packed, vectors if vectors.dtype == np.float32 else vectors.astype(np.float64))
+    yield [nodes["shard"][0].as_py()], [len(nodes)], [packed.getvalue()]
 
 
 def _keep_best(batches: Batches, degree: int) -> Iterator[Columns]:
@@ -71,7 +80,7 @@ def _keep_best(batches: Batches, degree: int) -> Iterator[Columns]:
     table = pa.Table.from_batches(batches)
     (shard,) = table.filter(pc.is_valid(table["packed"])).select(["shard", "rows", "packed"]).to_pylist()
     lists, blank = table.filter(pc.is_valid(table["slot"])), shard["rows"]
-    vectors = np.frombuffer(shard["packed"], np.float16).reshape(blank, -1).astype(np.float32)
+    vectors = _scaled(np.load(io.BytesIO(shard["packed"])))
     lengths = pc.list_value_length(lists["around"]).to_numpy()
     around = _padded(lists["slot"].to_numpy(), lengths, flat_values(lists["around"]), blank + 1, blank)
     members = np.sort(lists.filter(lists["member"])["slot"].to_numpy())
@@ -80,7 +89,7 @@ def _keep_best(batches: Batches, degree: int) -> Iterator[Columns]:
         near = around[slots]
         offered = distinct_in_rows(np.hstack([near, around[near].reshape(len(slots), -1)]), blank)
         rows, places = np.nonzero((offered != blank) & (offered != slots[:, None]))
-        scores = np.full(offered.shape, -np.inf, np.float32)
+        scores = np.full(offered.shape, -np.inf)
         scores[rows, places] = pair_products(vectors, slots[rows], vectors, offered[rows, places])
         best = np.argpartition(-scores, min(degree, scores.shape[1]) - 1, axis=1)[:, :degree]
         others, scores = np.take_along_axis(offered, best, 1), np.take_along_axis(scores, best, 1)
@@ -125,8 +134,8 @@ def _search_shard(batches: Batches, count: int, width: int) -> Iterator[Columns]
     vectors, queries = as_matrix(nodes["vector"]), as_matrix(asked["vector"])
     degrees = pc.list_value_length(nodes["edges"]).to_numpy()
     edges = _padded(np.arange(len(nodes)), degrees, flat_values(nodes["edges"]), len(nodes), len(nodes))
-    scaled = (vectors / np.abs(vectors).max()).astype(np.float32)
-    steps = np.array_split(unit_rows(queries).astype(np.float32), math.ceil(len(queries) / _QUERIES_PER_STEP))
+    scaled = _scaled(vectors)
+    steps = np.array_split(unit_rows(queries), math.ceil(len(queries) / _QUERIES_PER_STEP))
     beams = np.concatenate([beam_search(step, scaled, edges, width) for step in steps])
 
     copies, all_ids = pc.list_value_length(nodes["ids"]).to_numpy(), flat_values(nodes["ids"])

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from frostline.llm.neighbours import NeighbourGraph
+from frostline.llm.vectors import unit_rows
 from tests.llm.corpus import embeddings
 from tests.support import rows
 
@@ -53,6 +54,25 @@ def test_the_iterations_bring_most_true_neighbours_into_the_graph(graph):
     assert graph.shards == 2 and np.mean(shares) > 0.8
 
 
+@pytest.mark.parametrize(("noise", "kind"), [(1e-3, "float"), (1e-5, "double")])
+def test_near_copies_that_are_a_third_of_the_rows_find_their_true_neighbours(spark, noise, kind):
+    random = np.random.default_rng(3)
+    points = unit_rows(random.normal(size=(4_500, 16)))
+    points[::3] = unit_rows(points[0] + random.normal(0, noise, (1_500, 16)))
+    given = embeddings(spark, enumerate(points.tolist()))
+    given = given.withColumn("embedding", given["embedding"].cast(f"array<{kind}>"))
+    graph = NeighbourGraph.build(given, degree=12, iterations=3)
+    found = set(rows(graph.search(given.where("vec_id % 20 = 0"), 20, beam_width=48), "query_id", "vec_id"))
+
+    points = points.astype(np.float32 if kind == "float" else np.float64).astype(np.float64)
+    recalls = []
+    for query in range(0, len(points), 20):
+        truth = [n for n in np.argsort(-(points @ points[query])).tolist() if n != query][:20]
+        recalls.append(np.mean([(query, n) in found for n in truth]))
+    in_group, overall = np.mean(recalls[::3]), np.mean(recalls)
+    assert min(in_group, overall) >= 0.95
+
+
 def probes_logged(caplog) -> tuple[int, int]:
     return [record.args for record in caplog.records if record.name == "frostline.llm.neighbours"][-1]
 
