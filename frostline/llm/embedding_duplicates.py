@@ -125,7 +125,7 @@ def duplicate_embeddings(
     embeddings: DataFrame,
     threshold: float = 0.95,
     *,
-    deviations: float = 4.0,
+    deviations: float = math.inf,
     sample_rows: int = 32_768,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
@@ -134,8 +134,8 @@ def duplicate_embeddings(
     Returns for each ``vec_id`` its ``n_links``, its ``component_id`` (the smallest id that links reach) and whether it
     is ``kept`` as that smallest. The quantiser is fitted on at most ``sample_rows`` vectors, and all are indexed.
 
-    ``deviations`` sets how far probes reach; see ``ProductQuantiser.probe``. With 4, a pair right at the threshold is
-    rarely missed, and with infinity provably never.
+    ``deviations`` sets how far probes reach; see ``ProductQuantiser.probe``. By default no pair is missed. A finite
+    reach loses links, above all in a group that varies in fewer directions than the other rows.
 
     Vectors that ``usable_vectors`` leaves out link with nothing. Rows that share an id, the null id too, give one row.
     Equal vectors always link. Other columns are ignored, and no rows give no rows.

@@ -37,6 +37,16 @@ def test_links_and_groups_are_those_of_all_pairs(spark, dimensions, options):
     assert rows(found) == [(n, degree[n], first, n == first) for n, first in smallest.items()]
 
 
+def test_no_link_is_lost_in_a_crowd_that_varies_in_fewer_directions_than_the_other_rows(spark):
+    vectors = np.random.default_rng(1).normal(size=(3_000, 64))
+    vectors[::3, 5:] = 0
+    links = [(a, b) for a, b in np.argwhere(unit_rows(vectors) @ unit_rows(vectors).T >= 0.95).tolist() if a != b]
+    degree, smallest = Counter(a for a, _ in links), components(range(len(vectors)), links)
+    found = rows(duplicate_embeddings(embeddings(spark, enumerate(vectors.tolist()))))
+    assert sum(row[1] for row in found) == len(links)
+    assert found == [(n, degree[n], first, n == first) for n, first in smallest.items()]
+
+
 def test_unusable_vectors_link_with_nothing_and_an_id_gives_one_row(spark):
     unusable = [None, None, [], [0, 0], [0, 0], [1, None], [1, math.nan], [1, math.nan], [1, math.inf], [1, 1, 0]]
     given = [*enumerate(unusable), (20, [1, 1]), (20, [1, 1]), (21, [2, 2]), (None, [1, 1])]
