@@ -17,7 +17,8 @@ from frostline.llm.pieces import encode_pieces
 from frostline.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, read_table, vocabulary_file
 from frostline.llm.scratch import stored
 
-# About fifty short words: longer than a stock phrase or a licence line, shorter than a copied paragraph.
+# A passage has over fifty words, or the bytes of about fifty short ones: more than a stock phrase or a licence line.
+PASSAGE_WORDS = 51
 PASSAGE_BYTES = 200
 
 
@@ -36,7 +37,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that occur more than once, drop documents that had nothing else, and recount ``n_chars``."""
-    return remove_repeated_passages(docs, PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("long"))
+    kept = remove_repeated_passages(docs, PASSAGE_BYTES, min_words=PASSAGE_WORDS)
+    return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 ``SuffixIndex`` finds the sampled suffixes that begin alike. Here these matches are extended: the stretches of one head
 are sorted by what follows it and by what precedes it, and the common lengths of neighbours tell exactly which windows
 repeat. A head with too many stretches for one task has its windows dealt out by their 64-bit fingerprints instead.
+
+Passages that are too short for the index but have many words are found apart, by the 128-bit digests of their windows.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +34,13 @@ WINDOWS_PER_TASK = 2_000_000
 
 _SPANS = "document long, start int, end int"
 
+# What each byte is. Digits and the bytes of characters beyond ASCII count as letters.
+_SPACE, _MARK, _LETTER = range(3)
+_KINDS = bytes(
+    _LETTER if byte > 127 or chr(byte).isalnum() else _SPACE if bytes([byte]).isspace() else _MARK
+    for byte in range(256)
+)
+
 
 def _whole_heads(batches: Batches) -> Iterator[pa.Table]:
     """Portions of rows that are sorted by head, cut only where the head changes."""
@@ -104,6 +114,50 @@ def _covered_by(documents: np.ndarray, starts: np.ndarray, min_length: int) -> C
     return documents[opens], starts[opens], starts[np.roll(opens, -1)] + min_length
 
 
+def _word_windows(text: bytes, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the shortest strings of ``min_words`` words that begin or end with each part of a word.
+
+    A part is a run of letters or one mark, so a passage is also found between different brackets or quotes.
+    """
+    kinds = np.frombuffer((b" " + text + b" ").translate(_KINDS), np.uint8)
+    before, after = kinds[:-1], kinds[1:]
+    edges = (before != after) | (after == _MARK)
+    starts, ends = np.flatnonzero(edges & (after != _SPACE)), np.flatnonzero(edges & (before != _SPACE))
+    opens_word = before[starts] == _SPACE
+    word, first_parts = np.cumsum(opens_word) - 1, np.flatnonzero(opens_word)
+    first = np.flatnonzero(word + min_words <= len(first_parts))
+    # A window that ends with the first part of a word is listed by its start already.
+    last = np.flatnonzero((word >= min_words - 1) & ~opens_word)
+    return (
+        starts[np.concatenate([first, first_parts[word[last] - min_words + 2] - 1])],
+        ends[np.concatenate([first_parts[word[first] + min_words - 1], last])],
+    )
+
+
+def _short_windows(batches: Batches, min_words: int, min_length: int) -> Iterator[Columns]:
+    """Each window of ``min_words`` words that has fewer than ``min_length`` bytes, with its digest."""
+    for batch in in_portions(batches, "text", 1 << 20):
+        texts = utf8(batch["text"])
+        joined, bounds = b" ".join(texts), bounds_of([len(text) + 1 for text in texts])
+        starts, ends = _word_windows(joined, min_words)
+        short = ends - starts < min_length
+        starts, ends = starts[short], ends[short]
+        rows = np.searchsorted(bounds, starts, "right") - 1
+        inside = ends < bounds[rows + 1]
+        rows, starts, ends = rows[inside], starts[inside], ends[inside]
+        digests = [xxhash.xxh3_128_digest(joined[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+        yield batch["document"].to_numpy()[rows], starts - bounds[rows], ends - starts, digests
+
+
+def _short_matches(documents: DataFrame, scratch: Scratch, min_words: int, min_length: int) -> DataFrame:
+    """``document``, ``start`` and ``length`` of the repeated word windows that are too short for the index."""
+    texts = documents.select(document_key(), F.col("text").cast("string"))
+    find = partial(_short_windows, min_words=min_words, min_length=min_length)
+    windows = scratch.store(map_batches(texts, find, "document long, start int, length int, digest binary"))
+    repeated = scratch.store(windows.groupBy("digest").count().where("count > 1").select("digest"))
+    return lookup(windows, repeated, ["digest"], "left_semi").drop("digest")
+
+
 def _maximal_spans(spans: DataFrame) -> DataFrame:
     """One row per document, with its sorted spans joined where they overlap or touch."""
     edges = spans.groupBy("document").agg(*(F.sort_array(F.collect_list(c)).alias(f"{c}s") for c in ("start", "end")))
@@ -163,14 +217,24 @@ def extend_matches(
 
 
 def repeated_spans(
-    documents: DataFrame, min_length: int = 400, *, batches: int = 4, hot_stretches: int = HOT_HEAD_STRETCHES
+    documents: DataFrame,
+    min_length: int = 400,
+    *,
+    min_words: int | None = None,
+    batches: int = 4,
+    hot_stretches: int = HOT_HEAD_STRETCHES,
 ) -> DataFrame:
     """Find every byte that is covered by a string of ``min_length`` bytes which also starts anywhere else.
 
+    With ``min_words``, a repeated string of so many words counts too, however few its bytes. ASCII white space parts
+    the words, and such a string neither begins nor ends between two letters.
+
     Texts are taken as UTF-8. Matches never cross documents, but may lie in the same one and may overlap. All
     documents are dealt into ``batches`` that enter a temporary ``SuffixIndex`` one by one, which bounds the size of
     each shuffle; the result does not depend on their number. It is a stored table for ``cut_spans``.
     """
+    if min_words is not None and min_words < 2:
+        raise ValueError(f"A passage has at least two words, not {min_words}")
     spark = documents.sparkSession
     with Scratch(spark) as scratch:
         with Scratch(spark) as index_folder:
@@ -179,6 +243,9 @@ def repeated_spans(
             for batch in range(batches):
                 index.add(str(batch), documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
             matches = scratch.store(index.matches())
+        if min_words:
+            short = _short_matches(documents, scratch, min_words, min_length)
+            matches = matches.unionByName(short, allowMissingColumns=True)
         return extend_matches(documents, matches, min_length, hot_stretches)
 
 
@@ -220,12 +287,12 @@ def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-def remove_repeated_passages(documents: DataFrame, min_length: int = 400) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, min_length: int = 400, *, min_words: int | None = None) -> DataFrame:
     """The rows with all their columns, and with ``text`` cut as by ``cut_spans`` but to whole characters.
 
     A row from which nothing is cut stays as it is. One of which only white space remains is dropped.
     """
-    cut = _kept_pieces(documents, repeated_spans(documents, min_length))
+    cut = _kept_pieces(documents, repeated_spans(documents, min_length, min_words=min_words))
     unchanged = F.size("spans") == 0
     text = F.when(unchanged, F.col("row.text")).otherwise(F.array_join(F.transform("pieces", _whole_characters), ""))
     remaining = cut.where(unchanged | text.rlike(r"\S"))

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from itertools import combinations
 from pathlib import Path
 from random import Random
 
@@ -57,6 +60,24 @@ def test_batches_meet_all_levels_and_equal_levels_merge_while_crowded_heads_are_
         SuffixIndex(spark, work, 400)
 
 
+def test_strings_with_enough_words_are_cut_along_with_those_with_enough_bytes(spark, as_if_large):
+    # Jumbles of letters and marks, made up for the test.
+    random, parts = Random(1), ["a ", "b ", "a ", "é\n", "(", ". ", " ", "ab", "longer "]
+    texts = ["", "x" * 41, *["c " * 9] * 9, *("".join(random.choices(parts, k=40)) for _ in range(150))]
+    expected = [{at for span in spans for at in range(*span)} for spans, _ in without_repeats(texts, LENGTH)]
+    places = defaultdict(list)
+    for row, text in enumerate(map(str.encode, texts)):
+        for first, last in combinations(re.finditer(rb"[a-z\x80-\xff]+|\S", text), 2):
+            places[text[first.start() : last.end()]].append((row, range(first.start(), last.end())))
+    for string, found in places.items():
+        if len(found) > 1 and len(string.split()) >= 6:
+            for row, covered in found:
+                expected[row].update(covered)
+    given = documents(spark, *texts)
+    cut = cut_spans(given, repeated_spans(given, LENGTH, min_words=6, batches=1)).orderBy("doc_id").collect()
+    assert [{at for span in row.spans for at in range(*span)} for row in cut] == expected
+
+
 def test_every_window_lies_in_one_stretch_and_holds_its_head():
     text, next_window = prose(9, 12_000).encode(), 0
     for start, suffix, end in elected_suffixes(text, 400, 100):

@@ -31,6 +31,15 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, work
     assert rows(tokens, "doc_id", "ids") == [(n, library.encode(texts[n])) for n in taken]
 
 
+def test_a_shared_passage_of_over_fifty_words_is_cut_however_few_its_bytes(spark, work):
+    # Runs of one-letter words, made up for the test.
+    passage, fifty = (" ".join(word[0] for word in prose(words, words).split()) for words in (51, 50))
+    cut = {f"one {passage} two": "one  two", f"x({passage})": "x()", " ".join("z" * 52) + " end": " end"}
+    whole = [f"red {fifty} sun", f"bed {fifty} sea", " ".join("y" * 51), passage[:49], passage[50:]]
+    kept = corpus_pipeline.distinct_passages(spark, documents(spark, *cut, *whole), work)
+    assert len(passage) == 101 and rows(kept, "doc_id", "text") == list(enumerate([*cut.values(), *whole]))
+
+
 def test_an_empty_table_passes_through_all_stages(spark, work):
     documents(spark).write.parquet(f"{work}/documents.parquet")
     result = corpus_pipeline.run(spark, work)
