@@ -47,8 +47,13 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row of the mix, repeats included: ``doc_id``, ``ids`` and ``n_tokens``."""
-    return encode_pieces(docs, vocabulary_file(PIECE_MODEL)).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Encode every row of the mix, repeats included, and decode it again.
+
+    Returns ``doc_id``, ``ids``, ``n_tokens`` and ``decoded_sha256``, the hash of the text that the ids give back.
+    """
+    return encode_pieces(docs, vocabulary_file(PIECE_MODEL), with_decoded=True).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
 
 
 STAGES = [

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+from hashlib import sha256
+
 import sentencepiece
 
 import corpus_pipeline
 from frostline.llm.scratch import stored
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import AWKWARD_TEXTS, documents, edited, prose
 from tests.support import rows, values
 
 
@@ -40,7 +42,16 @@ def test_a_shared_passage_of_over_fifty_words_is_cut_however_few_its_bytes(spark
     assert len(passage) == 101 and rows(kept, "doc_id", "text") == list(enumerate([*cut.values(), *whole]))
 
 
+def test_every_row_of_the_mix_is_decoded_again(spark, work, piece_model):
+    records = [*enumerate(AWKWARD_TEXTS), *[(99, prose(4, 9))] * 3]
+    library, expected = sentencepiece.SentencePieceProcessor(model_file=piece_model), []
+    for doc_id, text in records:
+        ids = library.encode(text or "")
+        expected.append((doc_id, ids, len(ids), sha256(library.decode(ids).encode()).hexdigest()))
+    assert rows(corpus_pipeline.token_ids(spark, documents(spark, *records), work)) == expected
+
+
 def test_an_empty_table_passes_through_all_stages(spark, work):
     documents(spark).write.parquet(f"{work}/documents.parquet")
     result = corpus_pipeline.run(spark, work)
-    assert result.columns == ["doc_id", "ids", "n_tokens"] and rows(result) == []
+    assert result.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"] and rows(result) == []
