@@ -2,8 +2,9 @@
 
 Every distinct vector is filed in its nearest list and probes the lists whose border is near. Table lookups give its
 distance to the coded vectors there. A pair is dropped only if that distance, less the code's known error, is too
-large; the others are judged by their exact cosine. Lists are cut into tiles of bounded size, and a tile returns one
-count and one spanning link per vector, never its pairs.
+large; the others are judged by their exact cosine. Neighbouring lists are bundled, so that a vector travels once to all
+that it probes in a bundle. Bundles are cut into tiles of bounded size, and a tile returns one count and one spanning
+link per vector and list, never its pairs.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.llm.arrays import as_lists, as_matrix, bounds_of, flat_values, rows_as_lists
+from frostline.llm.arrays import as_lists, as_matrix, bounds_of, flat_values, grouped, rows_as_lists
 from frostline.llm.components import connected_components, spanning_stars
-from frostline.llm.quantiser import ProductQuantiser
+from frostline.llm.quantiser import ProductQuantiser, squared_distances
 from frostline.llm.scratch import Scratch, stored
 from frostline.llm.tasks import Batches, Columns, map_batches, map_groups, task_count
 from frostline.llm.vectors import unit_rows, unit_sample, usable_vectors
+from frostline.session import small_frame
 
 # There are no more lists than leave each so many rows of the training sample.
 SAMPLE_ROWS_PER_LIST = 16
@@ -32,6 +34,9 @@ SAMPLE_ROWS_PER_LIST = 16
 TILE_ROWS = 8_192
 INDEX_BYTES_PER_TASK = 2 << 20
 
+# A tile of several lists holds up to so many times the visitors of one. It works on only one list's at a time.
+_VISITOR_BLOCKS = 4
+
 _CELLS_PER_STEP = 1 << 18
 
 # Covers the single precision of the distance tables.
@@ -51,34 +56,67 @@ def _file_vectors(batches: Batches, shared: Broadcast, radius: float, deviations
             yield *rows.columns, homes, probes, rows_as_lists(codes.view(np.int8)), errors
 
 
-def _tiles(index: DataFrame, tile_rows: int) -> DataFrame:
-    """The members of each list and its visitors, in blocks, repeated so that every two blocks meet once."""
-    common = "vec_id", "copies", "vector", "home"
-    members = index.select(*common, F.col("home").alias("list"), "probes", "codes", "error")
-    visitors = index.select(*common, F.explode("probes").alias("list"))
+def _bundles(centroids: np.ndarray, sizes: np.ndarray, limit: int) -> Iterator[np.ndarray]:
+    """The lists that are not empty, in groups of neighbours with at most ``limit`` members. A larger list is alone."""
+    left = np.flatnonzero(sizes)
+    while len(left):
+        left = left[np.argsort(squared_distances(centroids[left[:1]], centroids[left])[0], kind="stable")]
+        lists, left = np.split(left, [max(1, np.count_nonzero(sizes[left].cumsum() <= limit))])
+        yield lists
+
+
+def _plan_tiles(index: DataFrame, centroids: np.ndarray, tile_rows: int, tasks: int) -> tuple[np.ndarray, DataFrame]:
+    """Each list's bundle, named by its first tile, and a table of each ``bundle`` with its lists and grid of tiles."""
     # One row per list, and there are no more lists than rows in the bounded sample.
-    blocks = visitors.groupBy("list").agg(
-        F.ceil(F.count_if(F.col("home") == F.col("list")) / tile_rows).alias("rows"),
-        F.ceil(F.count("*") / tile_rows).alias("columns"),
+    counts = (
+        index.select("home", F.explode("probes").alias("list"))
+        .groupBy("list")
+        .agg(F.count_if(F.col("home") == F.col("list")).alias("members"), F.count("*").alias("visitors"))
+        .toArrow()
     )
+    members, visitors = (np.bincount(counts["list"], counts[name], len(centroids)) for name in ("members", "visitors"))
+    # A small index is cut finer, to leave a tile for each task.
+    side = math.ceil(members.sum() / math.sqrt(tasks))
+    bundle_of, grids, first = np.full(len(centroids), -1), [], 0
+    for lists in _bundles(centroids, members, min(side, tile_rows)):
+        most_visitors = min(visitors[lists].sum(), members.sum())
+        rows = math.ceil(members[lists].sum() / tile_rows)
+        columns = math.ceil(
+            max(visitors[lists].max() / tile_rows, most_visitors / min(side, _VISITOR_BLOCKS * tile_rows))
+        )
+        grids.append({"bundle": first, "lists": lists.tolist(), "rows": rows, "columns": columns})
+        bundle_of[lists] = first
+        first += rows * columns
+    return bundle_of, small_frame(index.sparkSession, grids, "bundle long, lists array<int>, rows long, columns long")
+
+
+def _tiles(index: DataFrame, centroids: np.ndarray, tile_rows: int, tasks: int) -> DataFrame:
+    """The members of each bundle and its visitors, in blocks, repeated so that every two blocks meet in one ``tile``.
+
+    A visitor has no ``error``, and only the ``probes`` that lie in the bundle.
+    """
+    bundle_of, grids = _plan_tiles(index, centroids, tile_rows, tasks)
+    bundles, common = F.lit(bundle_of), ("vec_id", "copies", "vector", "home", "probes")
+    probed = F.array_distinct(F.transform("probes", lambda probe: bundles[probe]))
+    members = index.select(*common, bundles[F.col("home")].alias("bundle"), "codes", "error")
+    visitors = index.select(*common, F.explode(probed).alias("bundle"))
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            side.join(F.broadcast(blocks.where("rows > 0")), "list")
+            side.join(F.broadcast(grids), "bundle")
             .withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}s"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .drop("rows", "columns")
         )
 
-    return dealt(members, "row", "column").unionByName(dealt(visitors, "column", "row"), allowMissingColumns=True)
+    visits = dealt(visitors, "column", "row").withColumn("probes", F.array_intersect("probes", "lists"))
+    both = dealt(members, "row", "column").unionByName(visits, allowMissingColumns=True)
+    tile = F.col("bundle") + F.col("row") * F.col("columns") + F.col("column")
+    return both.select(tile.alias("tile"), *common, "codes", "error")
 
 
-def _compare_tile(batches: Batches, shared: Broadcast, threshold: float) -> Iterator[Columns]:
-    tile = pa.Table.from_batches(batches)
-    members, visitors = tile.filter(pc.is_valid(tile["codes"])), tile.filter(pc.is_null(tile["codes"]))
-    if not len(members) or not len(visitors):
-        return
-    both, held = pa.concat_tables([members, visitors]), len(members)
+def _compare_list(both: pa.Table, held: int, shared: Broadcast, threshold: float) -> Columns:
+    """The links between the first ``held`` rows, which are members of one list, and the others, which visit it."""
+    members = both.slice(0, held)
     ids, copies, homes = (both[name].to_numpy() for name in ("vec_id", "copies", "home"))
     units, codes = unit_rows(as_matrix(both["vector"])), as_matrix(members["codes"]).view(np.uint8)
     limits = (math.sqrt(2 - 2 * threshold) + members["error"].to_numpy()[:, None]) ** 2 + _TABLE_TOLERANCE
@@ -99,7 +137,18 @@ def _compare_tile(batches: Batches, shared: Broadcast, threshold: float) -> Iter
         links += np.bincount(member, copies[visitor], len(both)) + np.bincount(visitor, copies[member], len(both))
         nodes, roots = spanning_stars(np.concatenate([nodes, ids[member]]), np.concatenate([roots, ids[visitor]]))
     linked, root_of = ids[links > 0].tolist(), dict(zip(nodes.tolist(), roots.tolist()))
-    yield linked, links[links > 0].astype(np.int64), [root_of.get(vec_id) for vec_id in linked]
+    return linked, links[links > 0].astype(np.int64), [root_of.get(vec_id) for vec_id in linked]
+
+
+def _compare_tile(batches: Batches, shared: Broadcast, threshold: float) -> Iterator[Columns]:
+    tile = pa.Table.from_batches(batches).combine_chunks()
+    is_member = pc.is_valid(tile["error"]).to_numpy()
+    members, probers = np.flatnonzero(is_member), pc.list_parent_indices(tile["probes"]).to_numpy()
+    visitors, visited = probers[~is_member[probers]], flat_values(tile["probes"])[~is_member[probers]]
+    for home, rows in grouped(tile["home"].to_numpy()[members]):
+        both = np.concatenate([members[rows], visitors[visited == home]])
+        if len(both) > len(rows):
+            yield _compare_list(tile.take(both), len(rows), shared, threshold)
 
 
 def _find_links(
@@ -118,7 +167,7 @@ def _find_links(
     file_vectors = partial(_file_vectors, shared=shared, radius=math.sqrt(2 - 2 * threshold), deviations=deviations)
     index = scratch.store(map_batches(distinct, file_vectors, filed))
     compare, tasks = partial(_compare_tile, shared=shared, threshold=threshold), task_count(index, INDEX_BYTES_PER_TASK)
-    return map_groups(_tiles(index, tile_rows), ["list", "row", "column"], tasks, compare, schema)
+    return map_groups(_tiles(index, quantiser.centroids, tile_rows, tasks), ["tile"], tasks, compare, schema)
 
 
 def duplicate_embeddings(

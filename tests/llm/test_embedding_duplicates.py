@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from frostline.llm.embedding_duplicates import duplicate_embeddings
+from frostline.llm.tasks import map_groups
 from frostline.llm.vectors import unit_rows
 from tests.llm.corpus import components, embeddings
 from tests.support import rows
@@ -28,6 +29,19 @@ def planted(dimensions: int) -> np.ndarray:
     return vectors[random.permutation(len(vectors))]
 
 
+@pytest.fixture
+def sent_to_tiles(monkeypatch) -> list:
+    """Receives the rows of all tiles of each search, as an Arrow table."""
+    sent = []
+
+    def recording(tiles, *args):
+        sent.append(tiles.toArrow())
+        return map_groups(tiles, *args)
+
+    monkeypatch.setattr("frostline.llm.embedding_duplicates.map_groups", recording)
+    return sent
+
+
 @pytest.mark.parametrize(("dimensions", "options"), [(64, {}), (7, {"deviations": math.inf, "tile_rows": 150})])
 def test_links_and_groups_are_those_of_all_pairs(spark, dimensions, options):
     vectors = planted(dimensions)
@@ -47,6 +61,23 @@ def test_no_link_is_lost_in_a_crowd_that_varies_in_fewer_directions_than_the_oth
     assert found == [(n, degree[n], first, n == first) for n, first in smallest.items()]
 
 
+def test_a_vector_travels_once_to_the_lists_that_it_probes_in_a_bundle(spark, sent_to_tiles):
+    vectors = np.random.default_rng(2).normal(size=(2_500, 64))
+    duplicate_embeddings(embeddings(spark, enumerate(vectors.tolist())))
+    (tiles,) = sent_to_tiles
+    assert len(tiles) <= 5 * len(vectors)
+
+
+def test_a_crowd_is_cut_into_small_tiles_and_keeps_all_its_links(spark, sent_to_tiles):
+    random = np.random.default_rng(3)
+    vectors = unit_rows(random.normal(size=(1_500, 64)))
+    vectors[:500] = near(random, vectors[[0] * 500], np.full(500, 0.999))
+    found = duplicate_embeddings(embeddings(spark, enumerate(vectors.tolist())), sample_rows=200, tile_rows=100)
+    assert rows(found) == [(n, 499, 0, n == 0) if n < 500 else (n, 0, n, True) for n in range(1_500)]
+    (tiles,) = sent_to_tiles
+    assert max(Counter(tiles["tile"].to_pylist()).values()) <= 500
+
+
 def test_unusable_vectors_link_with_nothing_and_an_id_gives_one_row(spark):
     unusable = [None, None, [], [0, 0], [0, 0], [1, None], [1, math.nan], [1, math.nan], [1, math.inf], [1, 1, 0]]
     given = [*enumerate(unusable), (20, [1, 1]), (20, [1, 1]), (21, [2, 2]), (None, [1, 1])]
@@ -54,5 +85,13 @@ def test_unusable_vectors_link_with_nothing_and_an_id_gives_one_row(spark):
     assert rows(duplicate_embeddings(embeddings(spark, given))) == expected
 
 
+def test_copies_and_repeated_ids_share_the_links_of_their_vector(spark):
+    copies = [(5, [0.0, 1.0]), (3, [-0.0, 1.0]), (4, [0.0, 1.0]), (1, [0.01, 1.0]), (8, [-1.0, 0.0]), (7, [-1.0, 0.0])]
+    repeated = [(4, [-1.0, 0.0]), (5, None), (9, [1.0, 0.0]), (9, [0.0, 1.0]), (None, [0.0, 1.0]), (None, None)]
+    linked = [(1, 3, 1, True), (3, 3, 1, False), (4, 3, 1, False), (5, 3, 1, False), (7, 1, 7, True), (8, 1, 7, False)]
+    found = rows(duplicate_embeddings(embeddings(spark, copies + repeated)))
+    assert found == [(None, 0, None, True), *linked, (9, 0, 9, True)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows(duplicate_embeddings(embeddings(spark, []))) == []
