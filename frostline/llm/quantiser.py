@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -81,9 +82,20 @@ class ProductQuantiser:
             errors += ((part - codebook[codes[-1]]) ** 2).sum(axis=1)
         return np.stack(codes, axis=1).astype(np.uint8), np.sqrt(errors)
 
+    @cached_property
+    def _table_factors(self) -> list[np.ndarray]:
+        """Each codeword ``w`` as ``[-2w, w.w, 1]``, whose product with ``[x, 1, x.x]`` is their squared distance."""
+        return [
+            np.column_stack([-2 * codebook, (codebook**2).sum(axis=1), np.ones(len(codebook), np.float32)])
+            for codebook in self.codebooks
+        ]
+
     def table_distances(self, units: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
         """``[coded vector, exact vector]``: squared distances within one list, summed from a table per subspace."""
-        distances = np.zeros((len(codes), len(units)), np.float32)
-        for part, codebook, column in zip(_subspaces(units - self.centroids[home]), self.codebooks, codes.T):
-            distances += squared_distances(codebook, part).take(column, axis=0)
+        distances, ones = np.zeros((len(codes), len(units)), np.float32), np.ones(len(units), np.float32)
+        # In column order, the values of a subspace lie side by side.
+        parts = _subspaces(np.asfortranarray(units - self.centroids[home], np.float32))
+        for part, factors, column in zip(parts, self._table_factors, codes.T):
+            table = factors @ np.vstack([part.T, ones, (part**2).sum(axis=1)])
+            distances += table.take(column, axis=0)
         return distances
