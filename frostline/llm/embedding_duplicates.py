@@ -170,6 +170,14 @@ def _find_links(
     return map_groups(_tiles(index, quantiser.centroids, tile_rows, tasks), ["tile"], tasks, compare, schema)
 
 
+def _for_all_copies(outcomes: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Pass each outcome that has a ``vector`` on to all ids with that vector. The others belong to their own id."""
+    # As the first key, the hash spares the join's sort from comparing whole vectors.
+    copies, repeated = (side.withColumn("hash", F.xxhash64("vector")) for side in (vectors, outcomes.drop("vec_id")))
+    passed_on = copies.join(repeated.where(F.isnotnull("vector")), ["hash", "vector"])
+    return outcomes.where(F.isnull("vector")).unionByName(passed_on.drop("hash")).drop("vector")
+
+
 def duplicate_embeddings(
     embeddings: DataFrame,
     threshold: float = 0.95,
@@ -198,12 +206,16 @@ def duplicate_embeddings(
         found = scratch.store(_find_links(distinct, scratch, threshold, deviations, sample_rows, tile_rows))
         groups = connected_components(found.select("vec_id", "root").dropna(), scratch)
         outcomes = scratch.store(
-            distinct.join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
+            distinct.withColumn("vector", F.when(F.col("copies") > 1, F.col("vector")))
+            .join(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
             .join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
-            .selectExpr("vector", "nvl(links, 0) + copies - 1 AS links", "nvl(component, vec_id) AS component")
+            .selectExpr(
+                "vec_id", "vector", "nvl(links, 0) + copies - 1 AS links", "nvl(component, vec_id) AS component"
+            )
+            .where("links > 0")
         )
         every_id = embeddings.select(F.col("vec_id").cast("long")).distinct()
-        labelled = every_id.join(vectors.join(outcomes, "vector"), "vec_id", "left").selectExpr(
+        labelled = every_id.join(_for_all_copies(outcomes, vectors), "vec_id", "left").selectExpr(
             "vec_id", "coalesce(links, 0) AS n_links", "coalesce(component, vec_id) AS component_id"
         )
         return stored(labelled.withColumn("kept", F.expr("vec_id <=> component_id")))

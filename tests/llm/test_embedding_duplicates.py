@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from frostline.llm.embedding_duplicates import duplicate_embeddings
+from frostline.llm.scratch import Scratch
 from frostline.llm.tasks import map_groups
 from frostline.llm.vectors import unit_rows
 from tests.llm.corpus import components, embeddings
@@ -93,5 +94,20 @@ def test_copies_and_repeated_ids_share_the_links_of_their_vector(spark):
     assert found == [(None, 0, None, True), *linked, (9, 0, 9, True)]
 
 
+def test_only_repeated_vectors_are_stored_with_their_outcome(spark, as_if_large, monkeypatch):
+    tables, store = [], Scratch.store
+
+    def recording(scratch, table):
+        table = store(scratch, table)
+        tables.append(table.toArrow())
+        return table
+
+    monkeypatch.setattr(Scratch, "store", recording)
+    given = [[0.0, 1.0], [-0.0, 1.0], [1.0, 0.0], [2.0, 0.0], [-1.0, 0.0]]
+    found = rows(duplicate_embeddings(embeddings(spark, enumerate(given))))
+    assert found == [(0, 1, 0, True), (1, 1, 0, False), (2, 1, 2, True), (3, 1, 2, False), (4, 0, 4, True)]
+    assert tables[-1]["vector"].drop_null().to_pylist() == [[0.0, 1.0]]
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows(duplicate_embeddings(embeddings(spark, []))) == []
