@@ -99,7 +99,8 @@ def _tiles(index: DataFrame, centroids: np.ndarray, tile_rows: int, tasks: int)
     bundles, common = F.lit(bundle_of), ("vec_id", "copies", "vector", "home", "probes")
     probed = F.array_distinct(F.transform("probes", lambda probe: bundles[probe]))
     members = index.select(*common, bundles[F.col("home")].alias("bundle"), "codes", "error")
-    visitors = index.select(*common, F.explode(probed).alias("bundle"))
+    # Empty codes, not null ones: Spark converts a long run of null lists to Arrow very slowly.
+    visitors = index.select(*common, F.explode(probed).alias("bundle"), F.array().alias("codes"))
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         return (

@@ -69,6 +69,12 @@ def test_a_vector_travels_once_to_the_lists_that_it_probes_in_a_bundle(spark, se
     assert len(tiles) <= 5 * len(vectors)
 
 
+def test_no_null_lists_are_converted_to_arrow(spark, sent_to_tiles):
+    duplicate_embeddings(embeddings(spark, enumerate(np.random.default_rng(2).normal(size=(100, 8)).tolist())))
+    (tiles,) = sent_to_tiles
+    assert [tiles[name].null_count for name in ("vector", "probes", "codes")] == [0, 0, 0]
+
+
 def test_a_crowd_is_cut_into_small_tiles_and_keeps_all_its_links(spark, sent_to_tiles):
     random = np.random.default_rng(3)
     vectors = unit_rows(random.normal(size=(1_500, 64)))
