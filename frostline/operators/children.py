child_archive_gaps: shuffle lines and orders once, by order

Symptom: The report wrote and read 43 MB of shuffle for 35 MB of tables.
Evidence: Lines were shuffled by order and line (25 MB), which scattered each order, so the counts were shuffled again by order (12 MB) and then sorted for a join with the archived orders.
Fix: The three tables are partitioned by order once, in a number of tasks that grows with their files, and the archived orders take part in the count instead of a join. Hot orders and small tables are still spread by line. Nothing is broadcast.
Effect: at 1 GB of input CPU 301 -> 356 s, shuffle 0.52 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.33 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 137 MB; at 6 GB of input CPU 1029 -> 794 s, shuffle 3.15 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.97 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 805 -> 369 MB; with hot keys, at 1 GB of input CPU 374 -> 356 s, shuffle 0.53 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.34 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 336 -> 136 MB.

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frostline.functions.rows import columns_first
+from frostline.functions.rows import columns_first, stacked
 from frostline.operators.skew import join_skewed
 from frostline.plans.entity import Child, Entity
 
@@ -55,18 +55,24 @@ def copies_on_both_sides(source: DataFrame, archive: DataFrame, columns: Sequenc
     )
 
 
-def child_proof(source: DataFrame, archive: DataFrame, child: Child, columns: Sequence[str]) -> DataFrame:
+def child_proof(
+    source: DataFrame, archive: DataFrame, child: Child, columns: Sequence[str], parents: DataFrame | None = None
+) -> DataFrame:
     """Per parent key: its distinct ``source_lines`` and ``archive_lines``, and the ``missing_lines`` among the former.
 
     Two rows are the same line if they agree in ``columns``. Repeated or extra archived rows hide nothing.
+
+    ``parents`` are keys under the name of the foreign key. Each of them gets a row too, and ``has_parent`` tells
+    their rows from the others. A null key is nobody's parent.
     """
+    lines = copies_on_both_sides(source, archive, columns)
     in_source, in_archive = F.col("source_copies") > 0, F.col("archive_copies") > 0
-    return (
-        copies_on_both_sides(source, archive, columns)
-        .groupBy(child.foreign_key)
-        .agg(
-            F.count_if(in_source).alias("source_lines"),
-            F.count_if(in_archive).alias("archive_lines"),
-            F.count_if(~in_archive).alias("missing_lines"),
-        )
-    )
+    totals = [
+        F.count_if(in_source).alias("source_lines"),
+        F.count_if(in_archive).alias("archive_lines"),
+        F.count_if(~in_archive).alias("missing_lines"),
+    ]
+    if parents is not None:
+        lines = stacked([lines, parents.withColumn("_is_parent", F.isnotnull(child.foreign_key))])
+        totals.append((F.count_if("_is_parent") > 0).alias("has_parent"))
+    return lines.groupBy(child.foreign_key).agg(*totals)

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.functions.rows import TOTAL, all_that_apply, first_that_applies, sum_or_zero
+from frostline.functions.rows import TOTAL, all_that_apply, first_that_applies, stacked, sum_or_zero
 from frostline.functions.time import utc_date
-from frostline.operators.children import child_proof, copies_on_both_sides
-from frostline.operators.skew import join_skewed, lookup
+from frostline.operators.children import both_sides, child_proof, copies_on_both_sides
+from frostline.operators.skew import join_skewed, lookup, partitioned_alike
 from frostline.operators.versions import BATCH_ID, newest_copies, packed
 from frostline.plans.batches import PURGE_STARTED, batch_states
 from frostline.plans.entity import Child, Entity
@@ -55,19 +55,22 @@ def content_drift(source: DataFrame, archive: DataFrame, entity: Entity) -> Data
 def child_gaps(
     source_lines: DataFrame, archive: DataFrame, archive_lines: DataFrame, entity: Entity, child: Child
 ) -> DataFrame:
-    """Archived parents whose lines a purge would lose, and archived lines whose parent is not archived."""
-    proof = child_proof(source_lines, archive_lines, child, [child.foreign_key, child.key])
-    suspects = proof.where((F.col("missing_lines") > 0) | (F.col("archive_lines") > 0))
-    parents = archive.select(F.col(entity.key).alias(child.foreign_key), F.lit(True).alias("archived")).distinct()
+    """Archived parents whose lines a purge would lose, and archived lines whose parent is not archived.
+
+    In large tables, one shuffle brings each parent together with its lines. Those of a hot parent are spread by line.
+    """
+    key, line = child.foreign_key, [child.foreign_key, child.key]
+    types = both_sides(source_lines, archive_lines, line).select(*line).schema
+    parent_keys = archive.select(F.col(entity.key).try_cast(types[key].dataType).alias(key))
+    typed = [F.col(name).cast(types[name].dataType) for name in line]
+    parts = partitioned_alike([source_lines.select(typed), archive_lines.select(typed), parent_keys], key)
+    proof = stacked(child_proof(live, archived, child, line, parents) for live, archived, parents in parts)
     problem = {
-        "lines_missing": F.col("archived") & (F.col("missing_lines") > 0),
-        "orphan_lines": F.col("archived").isNull() & (F.col("archive_lines") > 0),
+        "lines_missing": F.col("has_parent") & (F.col("missing_lines") > 0),
+        "orphan_lines": ~F.col("has_parent") & (F.col("archive_lines") > 0),
     }
-    return (
-        suspects.join(parents, child.foreign_key, "left")
-        .select(child.foreign_key, first_that_applies(problem).alias("problem"), *proof.columns[1:])
-        .where(F.col("problem").isNotNull())
-    )
+    counts = "source_lines", "archive_lines", "missing_lines"
+    return proof.select(key, first_that_applies(problem).alias("problem"), *counts).where(F.col("problem").isNotNull())
 
 
 def reconcile_landing(landed: DataFrame, archive: DataFrame, columns: Sequence[str]) -> DataFrame:

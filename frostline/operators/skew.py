@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from frostline.functions.rows import stacked
+
 # Session settings, with their defaults: the rows from which a key is split, and up to which a side is broadcast.
 HOT_KEY_ROWS = ("spark.frostline.hotKeyRows", 100_000)
 BROADCAST_ROWS = ("spark.frostline.broadcastRows", 200_000)
@@ -26,6 +28,15 @@ MAX_SALTS = 1_024
 SMALLEST_SPLIT_BYTES = 32 << 10
 FULL_SPLIT_BYTES = 32 << 20
 
+# The stored bytes of keys that a task groups. Where one task does what several stages would, it holds all their
+# hash tables at once, so there are several such tasks for each of the session's shuffle partitions.
+SMALLEST_GROUPING_BYTES = 256 << 10
+FULL_GROUPING_BYTES = 2 << 20
+GROUPINGS_PER_PARTITION = 4
+
+# Spark gives this size to input of which it knows nothing.
+_UNKNOWN_BYTES = 2**63 - 1
+
 # A key filter takes 32 MiB at most. Up to 16 million keys, about one other value in two hundred passes it.
 MAX_FILTER_WORDS = 1 << 22
 KEYS_PER_FILTER_WORD = 4
@@ -75,6 +86,32 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value, _ in heaviest)})") if heaviest else None
 
 
+def _grouping_tasks(keys: DataFrame) -> int:
+    """Only the size of files raises the usual number, since Spark's estimate of other input can be far too large."""
+    usual = GROUPINGS_PER_PARTITION * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    leaves, size = keys._jdf.queryExecution().optimizedPlan().collectLeaves(), planned_bytes(keys)
+    tables = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    stored = sum(known for table in tables if (known := table.stats().sizeInBytes()) < _UNKNOWN_BYTES)
+    return max(1, min(usual, size // SMALLEST_GROUPING_BYTES), min(size, stored) // FULL_GROUPING_BYTES)
+
+
+def partitioned_alike(tables: Sequence[DataFrame], key: str) -> list[list[DataFrame]]:
+    """The tables partitioned by ``key``, which has one type in all; then their rows with hot keys, if there are any.
+
+    The former can be stacked and grouped without another shuffle, by any columns that include the key. The latter are
+    not partitioned, so that a grouping by more columns still spreads them over its tasks. Nor are tables that are too
+    small to be searched for hot keys.
+    """
+    keys = stacked(table.select(key) for table in tables)
+    if planned_bytes(keys) <= _setting(keys, HOT_KEY_ROWS) * STORED_BYTES_PER_ROW:
+        return [list(tables)]
+    is_hot, tasks = find_hot_keys(keys, [key]), _grouping_tasks(keys)
+    if is_hot is None:
+        return [[table.repartition(tasks, key) for table in tables]]
+    ordinary = [table.where(~is_hot).repartition(tasks, key) for table in tables]
+    return [ordinary, [table.where(is_hot) for table in tables]]
+
+
 def join_skewed(
     many: DataFrame,
     one: DataFrame,
